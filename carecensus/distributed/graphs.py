@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import HotKeys, spread_join
-from carecensus.sources.workspace import cached, materialize
+from carecensus.sources.workspace import cached, checkpoint, materialize
 
 # Arrow batches of edges that one task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
 
+_STEPS_PER_CHECKPOINT = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(src, dst)`` edges: ``(node, component)``.
@@ -46,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _elect_leaders(edges: DataFrame, iteration: int) -> DataFrame:
     """``(node, leader)``. Edges stay where they are, so a hub burdens no single task."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(iteration))
 
     def leaders_within_chunks(batches):
@@ -67,7 +69,8 @@ def _elect_leaders(edges: DataFrame, iteration: int) -> DataFrame:
                 while (leader != leader[leader]).any():
                     leader = leader[leader]
                 a, b = leader[a], leader[b]
-            yield pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(by_rank[leader])})
+            ranked = nodes.take(by_rank)
+            yield pa.record_batch({"node": ranked, "leader": ranked.take(leader)})
 
     node_type = edges.schema["src"].dataType.simpleString()
     return (
@@ -78,25 +81,6 @@ def _elect_leaders(edges: DataFrame, iteration: int) -> DataFrame:
     )
 
 
-def link_by_shared_key(members: DataFrame) -> DataFrame:
-    """Turn ``(node, key)`` rows into edges that connect the nodes of each key.
-
-    Every node is tied to the lowest node of its key, so a key gives as many edges as it has
-    nodes and never all their pairs.
-    """
-    shared = (
-        members.groupBy("key")
-        .agg(F.min("node").alias("dst"), F.max("node").alias("last"))
-        .where(F.col("dst") != F.col("last"))
-    )
-    return (
-        spread_join(members, shared, ["key"])
-        .select(F.col("node").alias("src"), "dst")
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-
-
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links, one per node, to their end: ``(node, target, hops)``.
 
@@ -134,32 +118,47 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Add the PageRank ``score`` to ``nodes``, given distinct ``(src, dst, weight)`` edges.
 
     Scores start equal and sum to 1. A node without outgoing edges shares its score among all.
-    A score is what the node receives over edges plus an equal part of everything else, so only
-    the receipts are stored, and their total tells the equal part.
+
+    In each iteration every node is granted an equal part of whatever didn't travel along an edge.
+    The final score is thus a weighted sum of where one unit per node is after 0, 1, 2, ... steps.
+    Those walks need no total between steps, and shrink as they leave dead ends behind.
     """
     node_count = nodes.count()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    if node_count == 0 or iterations == 0:
+        return nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
+
+    walks = _walks(nodes, edges, iterations, damping)
+    travelling = dict(walks.groupBy("steps").sum("mass").collect())
+    grants = []
+    for _ in range(iterations + 1):
+        under_way = sum(grant * travelling.get(age, 0) for age, grant in enumerate(grants, start=1))
+        grants.insert(0, (1 - under_way) / node_count)
+
+    arrived = F.sum(F.col("mass") * F.lit(grants)[F.col("steps")])
+    received = walks.groupBy(F.col("src").alias("node")).agg(arrived.alias("score"))
+    scored = nodes.join(received, "node", "left")
+    return scored.withColumn("score", F.coalesce("score", F.lit(0.0)) + grants[0])
+
 
+def _walks(nodes: DataFrame, edges: DataFrame, length: int, damping: float) -> DataFrame:
+    """``(steps, src, mass)``: how much is at each node after each step, from one unit per node."""
     hubs = HotKeys.find(edges, ["src"])
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = hubs.join(edges, outgoing).select(
-        "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    received = nodes.select(F.col("node").alias("src"), F.lit(0.0).alias("received")).limit(0)
-
-    def score(receipts: DataFrame) -> Column:
-        rest = receipts.agg(1 - F.coalesce(F.sum("received"), F.lit(0.0))).scalar()
-        return F.coalesce("received", F.lit(0.0)) + rest / node_count
-
-    with cached(hubs.scatter(shares).repartition(*hubs.join_keys)) as placed:
-        for _ in range(iterations):
-            received = materialize(
-                placed.join(hubs.replicate(received), hubs.join_keys, "left")
-                .select("dst", (F.col("share") * score(received)).alias("passed"))
-                .groupBy(F.col("dst").alias("src"))
-                .agg(F.sum("passed").alias("received"))
-            )
-
-    scored = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
-    return scored.withColumn("score", score(received)).drop("received")
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialize(hubs.scatter(hubs.join(edges, outgoing).select("src", "dst", share)))
+
+    position = nodes.select(F.col("node").alias("src"), F.lit(1.0).alias("mass"))
+    stored, unstored = [], []
+    for steps in range(1, length + 1):
+        # The steps between two checkpoints share one shuffle of the edges.
+        position = (
+            shares.join(hubs.replicate(position).hint("merge"), hubs.join_keys)
+            .groupBy(F.col("dst").alias("src"))
+            .agg(F.sum(F.col("share") * F.col("mass")).alias("mass"))
+            .where(F.col("src").isNotNull())
+        )
+        unstored.append(position.withColumn("steps", F.lit(steps)))
+        if len(unstored) == _STEPS_PER_CHECKPOINT or steps == length:
+            stored.append(checkpoint(reduce(DataFrame.union, unstored)))
+            position, unstored = stored[-1].where(F.col("steps") == steps).drop("steps"), []
+    return reduce(DataFrame.union, stored)

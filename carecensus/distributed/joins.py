@@ -24,16 +24,19 @@ _SAMPLED_AT_THRESHOLD = 100
 _SALT = "_salt"
 
 
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the files that a frame reads, as ``explain("cost")`` would show it."""
+def _reads_little(frame: DataFrame) -> bool:
+    """Whether the files behind a frame are too small for its partitioning to matter."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame's rows as text and compare them with the broadcast limit."""
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.get(frame.sparkSession)
+def should_broadcast(lookup: DataFrame, to: DataFrame) -> bool:
+    """Whether ``lookup``, measured as text, is within the limit and worth sending to ``to``."""
+    if _reads_little(to):
+        return False
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES.get(lookup.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class HotKeys:
         """Search a sample for keys with more than ``max_rows`` rows."""
         spark = rows.sparkSession
         if max_rows is None:
-            if _input_bytes(rows) <= SMALL_INPUT_BYTES.get(spark):
+            if _reads_little(rows):
                 return cls(keys, {})
             max_rows = HOT_KEY_ROWS.get(spark)
         fraction = min(1.0, _SAMPLED_AT_THRESHOLD / max_rows)
@@ -75,7 +78,8 @@ class HotKeys:
         """Whether a row has a hot key; never null."""
         if not self:
             return F.lit(False)
-        return F.xxhash64(*self.keys).isin(list(self.parts))
+        key = ", ".join(f"`{name}`" for name in self.keys)
+        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{hot}L' for hot in self.parts)})")
 
     @property
     def join_keys(self) -> list[str]:
@@ -117,6 +121,6 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join with a table that is usually small: broadcast if it measures so, else salted."""
-    if fits_broadcast(lookup):
+    if should_broadcast(lookup, to=rows):
         return rows.join(F.broadcast(lookup), list(on), how)
     return spread_join(rows, lookup, on, how)

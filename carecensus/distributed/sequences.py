@@ -26,8 +26,8 @@ class Sequences:
     keys: Sequence[str]
     order: str
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        hot = HotKeys.find(rows, self.keys)
+    def slice(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """Cut the rows of the hot keys into consecutive slices of about equal size."""
         if not hot:
             return rows
         # Range bounds are drawn by sampling, so the slices are stored before anything uses them.

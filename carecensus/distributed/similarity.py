@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import HotKeys, spread_join
+from carecensus.functions.arrays import evaluated_once, literal_array
 from carecensus.functions.text import ascii_upper, trigrams
 from carecensus.settings import HOT_KEY_ROWS
 from carecensus.sources.workspace import materialize
@@ -21,6 +22,8 @@ from carecensus.sources.workspace import materialize
 # Sets up to this size join on two trigrams. Larger ones would have too many such keys.
 _SHORT_SET = 48
 
+_COUNTERS = 1 << 14
+
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str, threshold: float) -> DataFrame:
     """All pairs of different texts in a block whose trigram Jaccard similarity meets a threshold.
@@ -31,8 +34,8 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, threshold: f
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     least = Fraction(str(threshold))
-    texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    sets = materialize(_rarest_first(texts, block))
+    texts = materialize(rows.select(*block, F.col(text).alias("text")).dropna().distinct())
+    sets = materialize(_rarest_first(texts))
 
     # Each pair is found from its larger set. The smaller set needs a shorter prefix.
     larger = _keyed(sets, block, "larger", least, _SHORT_SET / least)
@@ -51,11 +54,10 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, threshold: f
         .distinct()
     )
 
-    # The one-row explode keeps the comparison above the distinct, so each pair is compared once.
     common = F.size(F.array_intersect(_trigrams("text_a"), _trigrams("text_b"))).cast("long")
     shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
     return (
-        candidates.withColumn("shared", F.explode(F.array(common)))
+        candidates.withColumn("shared", evaluated_once(common))
         .where(shared * least.denominator >= either * least.numerator)
         .select(*block, "text_a", "text_b", (shared / either).alias("similarity"))
     )
@@ -65,15 +67,25 @@ def _trigrams(text: str) -> Column:
     return trigrams(ascii_upper(F.col(text)))
 
 
-def _rarest_first(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Add ``grams``, each text's trigrams in order of their frequency in the block."""
-    grams = texts.withColumn("gram", F.explode(_trigrams("text")))
-    frequencies = grams.groupBy(*block, "gram").count()
-    return (
-        spread_join(grams, frequencies, [*block, "gram"])
-        .groupBy(*block, "text")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
-    )
+def _rarest_first(texts: DataFrame) -> DataFrame:
+    """Add ``grams``, each text's trigrams from rare to common.
+
+    Any fixed order gives the right pairs. So trigrams are counted by hash in a table of constant
+    size, which every task gets, and a text is ordered where it lies.
+    """
+
+    def counter(gram: Column) -> Column:
+        return F.pmod(F.hash(gram), F.lit(_COUNTERS))
+
+    grams = texts.select(F.explode(_trigrams("text")).alias("gram"))
+    counts = dict(grams.groupBy(counter(F.col("gram"))).count().collect())
+    frequency = literal_array([counts.get(index, 0) for index in range(_COUNTERS)], "bigint")
+
+    def with_frequency(gram: Column) -> Column:
+        return F.struct(frequency[counter(gram)].alias("frequency"), gram.alias("gram"))
+
+    ordered = F.sort_array(F.transform(_trigrams("text"), with_frequency))
+    return texts.withColumn("grams", ordered["gram"])
 
 
 def _keyed(

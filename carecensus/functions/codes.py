@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carecensus.defaults import PHYSICIAN_PREFIX, PSYCHOLOGIST_PREFIX
+from carecensus.functions.arrays import distinct_present
 from carecensus.schema import CODE_COLUMNS
 
 
@@ -33,21 +34,16 @@ def as_flag(condition: Column) -> Column:
 
 
 def leading_slot_count() -> Column:
-    """The number of slots before the first null one. Only these give classifications."""
+    """The number of slots before the first null one."""
     count = F.when(F.col(CODE_COLUMNS[0]).isNull(), 0)
     for filled, slot in enumerate(CODE_COLUMNS[1:], start=1):
         count = count.when(F.col(slot).isNull(), filled)
     return count.otherwise(len(CODE_COLUMNS))
 
 
-def leading(per_slot: Column) -> Column:
-    """Cut an array with one entry per slot at the provider's first null slot."""
-    return F.slice(per_slot, 1, leading_slot_count())
-
-
-def distinct_present(values: Column) -> Column:
-    """The distinct non-null entries of an array, in order of first appearance."""
-    return F.array_except(values, F.array(F.lit(None)))
+def leading_codes() -> Column:
+    """The codes before the first null slot, in slot order."""
+    return F.slice(F.array(*CODE_COLUMNS), 1, leading_slot_count())
 
 
 def distinct_codes() -> Column:

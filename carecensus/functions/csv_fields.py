@@ -7,24 +7,23 @@ without notice. These expressions refuse such lines instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carecensus.functions.text import null_if_empty
-
 # A field is wholly quoted with inner quotes doubled, or free of quotes. The quantifiers are
 # possessive so that matching takes linear time and constant stack on lines of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 
 
 def is_well_formed(line: Column) -> Column:
-    return line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line, quotes still on."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The fields of a well-formed line, without outer quotes and with inner ones still doubled."""
+    after_comma = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})'
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(after_comma), 1)
 
 
 def field_value(raw: Column) -> Column:
     """The text that a raw field stands for; null if that is empty."""
-    inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return null_if_empty(F.when(raw.startswith('"'), inner).otherwise(raw))
+    return F.when(raw != "", F.replace(raw, F.lit('""'), F.lit('"')))

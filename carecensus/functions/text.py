@@ -5,9 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In shorter words one letter is too large a part to be taken for a typing error.
-MIN_TYPO_LENGTH = 5
-
 
 def ascii_upper(text: Column) -> Column:
     """Upper-case a-z and leave every other character as it is."""
@@ -28,23 +25,6 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def typo_variants(word: Column) -> Column:
-    """A word, and the word with each one of its letters left out.
-
-    Two words that differ by a dropped, added, changed or swapped letter share a variant, so an
-    equi-join on variants finds them without comparing all pairs. Short words and words with
-    digits only match themselves.
-    """
-    length = F.length(word)
-
-    def without(position: Column) -> Column:
-        return F.concat(F.left(word, position - 1), F.substr(word, position + 1))
-
-    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), length + 1), without))
-    may_be_mistyped = (length >= MIN_TYPO_LENGTH) & ~word.rlike("[0-9]")
-    return F.when(may_be_mistyped, variants).otherwise(F.array(word))
-
-
 def digest(*fields: Column) -> Column:
     """A 128-bit identifier of a tuple of values; null, empty text and field order all count."""
     named = (field.alias(str(position)) for position, field in enumerate(fields))

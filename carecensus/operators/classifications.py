@@ -1,51 +1,52 @@
-"""Counting physicians by the classifications that they hold."""
+"""Counting physicians by the classifications that they hold.
 
-from pyspark.sql import DataFrame, Window
+Physicians are first counted by their list of codes, so the taxonomy is consulted once per list.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import lookup_join
-from carecensus.operators.taxonomy import (
-    classification_entries,
-    classification_lookup,
-    held,
-    look_up_slots,
-    with_classifications,
-    without_unknown_codes,
-)
-from carecensus.schema import CODE_COLUMNS
+from carecensus.operators.taxonomy import count_code_lists, look_up_codes, named_holdings
 from carecensus.sources.workspace import materialize
 
 
-def count_entries(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """``provider_count`` per state and classification, and per state and unknown code."""
+def _physicians(counted: Column | bool = True) -> Column:
+    return F.sum(F.when(F.lit(counted), F.col("provider_count")).otherwise(0))
+
+
+def count_outcomes(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """``provider_count`` per state and ``classification``, and per state and ``unknown_code``.
+
+    Having both lets one pass over the registry feed a count and the report of what it skipped.
+    """
+    return outcomes_of_lists(count_code_lists(physicians, "state"), taxonomy)
+
+
+def outcomes_of_lists(code_lists: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """:func:`count_outcomes` from physicians already counted by state and list of codes."""
     return (
-        classification_entries(physicians, taxonomy)
+        look_up_codes(code_lists, taxonomy)
+        .where(F.col("is_holding") | F.col("unknown_code").isNotNull())
         .groupBy("state", "classification", "unknown_code")
-        .agg(F.count("*").alias("provider_count"))
+        .agg(_physicians().alias("provider_count"))
     )
 
 
-def count_by_state(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def classified(outcomes: DataFrame) -> DataFrame:
     """``(state, classification, provider_count)``, each physician once per classification."""
-    return without_unknown_codes(count_entries(physicians, taxonomy))
+    return outcomes.where(F.col("unknown_code").isNull()).drop("unknown_code")
 
 
-def skipped_codes(entry_counts: DataFrame) -> DataFrame:
-    """The unknown codes among :func:`count_entries`, as ``(code, provider_count)``."""
+def skipped_codes(outcomes: DataFrame) -> DataFrame:
+    """``(code, provider_count)`` for the codes that the taxonomy lacks."""
     return (
-        entry_counts.where(F.col("unknown_code").isNotNull())
+        outcomes.where(F.col("unknown_code").isNotNull())
         .groupBy(F.col("unknown_code").alias("code"))
-        .agg(F.sum("provider_count").alias("provider_count"))
+        .agg(_physicians().alias("provider_count"))
     )
 
 
-def unlisted_codes(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """What :func:`skipped_codes` gives, for callers that don't need the counts."""
-    codes = physicians.select(F.explode(held(F.array(*CODE_COLUMNS))).alias("code"))
-    counts = codes.groupBy("code").agg(F.count("*").alias("provider_count"))
-    return counts.join(taxonomy, "code", "left_anti")
-
-
 def rank_within_state(counts: DataFrame) -> DataFrame:
     """Add ``state_rank``: most physicians first, then the lowest classification, null last."""
     order = F.desc("provider_count"), F.asc_nulls_last("classification")
@@ -53,29 +54,30 @@ def rank_within_state(counts: DataFrame) -> DataFrame:
     return counts.withColumn("state_rank", F.row_number().over(ranking))
 
 
-def top_by_state(counts: DataFrame) -> DataFrame:
-    return rank_within_state(counts).where(F.col("state_rank") == 1).drop("state_rank")
+def top_by_state(outcomes: DataFrame) -> DataFrame:
+    """The classification that most of each state's physicians hold."""
+    ranked = rank_within_state(classified(outcomes))
+    return ranked.where(F.col("state_rank") == 1).drop("state_rank")
 
 
-def _holder_counts(classified: DataFrame) -> DataFrame:
-    """Physicians per state and classification; under a null classification, all of the state's."""
-    each_and_all = F.array_append("classifications", F.lit(None).cast("string"))
+def _count_sets(physicians: DataFrame, taxonomy: DataFrame, *keys: str) -> DataFrame:
+    """The counted code lists that give a named classification, with the sorted set ``held``."""
+    code_lists = count_code_lists(physicians, *keys)
     return (
-        classified.select("state", F.explode(each_and_all).alias("classification"))
-        .groupBy("state", "classification")
-        .agg(F.count("*").alias("holders"))
+        named_holdings(code_lists, taxonomy)
+        .groupBy(*code_lists.columns)
+        .agg(F.sort_array(F.collect_list("classification")).alias("held"))
     )
 
 
 def rollup(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Distinct physicians by state and classification, by either alone, and in total.
 
-    A physician has one state, so sums over states count nobody twice. Only the per-state subtotal
-    has to be counted from the physicians themselves, and no distinct count is needed.
+    A physician has one state, so sums over states count nobody twice. For the subtotals over
+    classifications each physician is counted once more under a null one, which spares a distinct
+    count.
     """
-    counts = _holder_counts(
-        with_classifications(physicians, taxonomy).where(F.size("classifications") > 0)
-    )
+    each_and_any = F.array_append("held", F.lit(None).cast("string"))
     named = F.col("classification").isNotNull()
     within_state = F.when(named, "state_classification").otherwise("state")
     over_states = F.when(named, "classification").otherwise("total")
@@ -84,28 +86,38 @@ def rollup(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
         F.struct(over_states.alias("grain"), F.lit(None).alias("state")),
     )
     return (
-        counts.select(F.inline(levels), "classification", "holders")
+        _count_sets(physicians, taxonomy, "state")
+        .withColumn("classification", F.explode(each_and_any))
+        .select(F.inline(levels), "classification", "provider_count")
         .groupBy("grain", "state", "classification")
-        .agg(F.sum("holders").alias("physician_count"))
+        .agg(_physicians().alias("physician_count"))
     )
 
 
-def supply_by_state(physicians: DataFrame, taxonomy: DataFrame, state_names: DataFrame) -> DataFrame:
+def supply_by_state(
+    physicians: DataFrame, taxonomy: DataFrame, state_names: DataFrame
+) -> DataFrame:
     """Holders and location quotient of every classification in every listed state, zeros too."""
+    counts = materialize(
+        look_up_codes(count_code_lists(physicians, "state"), taxonomy)
+        .groupBy("state", "classification")
+        .agg(
+            _physicians(F.col("is_holding")).alias("holders"),
+            _physicians(F.col("slot") == 1).alias("physicians"),
+        )
+    )
     listed = state_names.select(F.col("state_code").alias("state"))
-    counts = materialize(_holder_counts(with_classifications(physicians, taxonomy)))
     counts = lookup_join(counts, listed, ["state"], "left_semi")
-    named = F.col("classification").isNotNull()
-    states = counts.where(~named).select("state", F.col("holders").alias("state_physicians"))
-    national = counts.where(named).groupBy("classification").agg(F.sum("holders").alias("national"))
+    states = counts.groupBy("state").agg(F.sum("physicians").alias("in_state"))
+    national = counts.groupBy("classification").agg(F.sum("holders").alias("national")).dropna()
 
     every_classification = national.agg(F.collect_list(F.struct("*"))).scalar()
-    all_physicians = states.agg(F.sum("state_physicians")).scalar()
+    all_physicians = states.agg(F.sum("in_state")).scalar()
     holders = F.coalesce("holders", F.lit(0))
-    quotient = (holders / F.col("state_physicians")) / (F.col("national") / all_physicians)
+    quotient = (holders / F.col("in_state")) / (F.col("national") / all_physicians)
     return (
         states.withColumn("every_classification", every_classification)
-        .select("state", "state_physicians", F.inline("every_classification"))
+        .select("state", "in_state", F.inline("every_classification"))
         .join(counts, ["state", "classification"], "left")
         .select(
             "state",
@@ -119,23 +131,20 @@ def supply_by_state(physicians: DataFrame, taxonomy: DataFrame, state_names: Dat
 def pairs(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Count and lift of the classifications that physicians hold together.
 
-    Physicians are first counted by their whole set, of at most fifteen, so pairs are spelled out
-    once per distinct set.
+    Pairs are spelled out once per distinct set of classifications, and a set has at most fifteen.
     """
     sets = materialize(
-        with_classifications(physicians, taxonomy)
-        .groupBy(F.sort_array("classifications").alias("held"))
-        .agg(F.count("*").alias("physicians"))
-    ).where(F.size("held") > 0)
+        _count_sets(physicians, taxonomy).groupBy("held").agg(_physicians().alias("provider_count"))
+    )
     members = sets.select("*", F.posexplode("held").alias("position", "classification_a"))
-    holders = members.groupBy("classification_a").agg(F.sum("physicians"))
+    holders = members.groupBy("classification_a").agg(_physicians())
     later = F.slice("held", F.col("position") + 2, F.size("held"))
-    everyone = sets.agg(F.sum("physicians").cast("double")).scalar()
+    everyone = sets.agg(_physicians().cast("double")).scalar()
     by_chance = F.col("holders_a").cast("double") * F.col("holders_b")
     return (
         members.withColumn("classification_b", F.explode(later))
         .groupBy("classification_a", "classification_b")
-        .agg(F.sum("physicians").alias("pair_count"))
+        .agg(_physicians().alias("pair_count"))
         .join(holders.toDF("classification_a", "holders_a"), "classification_a")
         .join(holders.toDF("classification_b", "holders_b"), "classification_b")
         .select(
@@ -149,21 +158,21 @@ def pairs(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def release_impact(physicians: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Physicians per classification under two taxonomy releases, and who gains or loses it."""
-    old_names, new_names = (
-        classification_lookup(release).select("code", F.col("classification").alias(name))
-        for name, release in (("old", old), ("new", new))
+    code_lists = count_code_lists(physicians)
+    before, after = (
+        named_holdings(code_lists, release).withColumn("is_new", F.lit(is_new))
+        for release, is_new in ((old, False), (new, True))
     )
-    both = materialize(old_names.join(new_names, "code", "full"))
-    slots = look_up_slots(physicians, both.select("code", F.struct("old", "new")), "names")
-    was, now = (F.array_contains(view, F.col("classification")) for view in ("old", "new"))
+    was, now = F.col("was"), F.col("now")
     return (
-        slots.select(held(F.col("names.old")).alias("old"), held(F.col("names.new")).alias("new"))
-        .withColumn("classification", F.explode(F.array_union("old", "new")))
+        before.union(after)
+        .groupBy(*code_lists.columns, "classification")
+        .agg(F.bool_or(~F.col("is_new")).alias("was"), F.bool_or("is_new").alias("now"))
         .groupBy("classification")
         .agg(
-            F.count_if(was).alias("old_count"),
-            F.count_if(now).alias("new_count"),
-            F.count_if(~was).alias("gained"),
-            F.count_if(~now).alias("lost"),
+            _physicians(was).alias("old_count"),
+            _physicians(now).alias("new_count"),
+            _physicians(~was).alias("gained"),
+            _physicians(~now).alias("lost"),
         )
     )

@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.defaults import PHYSICIAN_CATEGORY, PSYCHOLOGIST_CLASSIFICATION
-from carecensus.functions.codes import (
-    as_flag,
-    distinct_present,
-    has_code_prefix,
-    is_physician,
-    is_psychologist,
-)
-from carecensus.operators.taxonomy import look_up_slots
+from carecensus.functions.codes import as_flag, has_code_prefix, is_physician, is_psychologist
+from carecensus.operators.taxonomy import with_listed_count
 from carecensus.schema import ADDRESS_COLUMNS
 
 
@@ -41,15 +35,16 @@ def domestic_only(providers: DataFrame, home_codes: Sequence[str] = ()) -> DataF
     return providers.where(country.isNull() | country.isin(list(home_codes)))
 
 
-def with_classification(providers: DataFrame, taxonomy: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_classification(
+    providers: DataFrame, taxonomy: DataFrame, names: Sequence[str]
+) -> DataFrame:
     """The providers with a code that some taxonomy row files under one of ``names``.
 
     Adds ``matching_codes``, the number of distinct such codes. All slots count.
     """
-    listed = taxonomy.where(F.col("classification").isin(list(names))).select("code").distinct()
-    matches = look_up_slots(providers, listed.select("code", "code"), "matching_codes")
-    count = F.size(distinct_present(F.col("matching_codes")))
-    return matches.withColumn("matching_codes", count).where(F.col("matching_codes") > 0)
+    listing = taxonomy.where(F.col("classification").isin(list(names)))
+    counted = with_listed_count(providers, listing, "matching_codes")
+    return counted.where(F.col("matching_codes") > 0)
 
 
 def count_by_state(providers: DataFrame) -> DataFrame:
@@ -70,24 +65,18 @@ def flag_top_state(counts: DataFrame) -> DataFrame:
 
 def compare_cohort_rules(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per cohort and state, count who is in by code prefix, by taxonomy, or by both."""
-    listings = taxonomy.groupBy("code").agg(
-        F.struct(
-            F.bool_or(F.col("category") == PHYSICIAN_CATEGORY).alias("physician"),
-            F.bool_or(F.col("classification") == PSYCHOLOGIST_CLASSIFICATION).alias("psychologist"),
-        )
-    )
-    verdicts = (
-        F.struct(
-            F.lit(cohort).alias("cohort"),
-            as_flag(prefix_rule).alias("by_prefix"),
-            as_flag(F.array_contains(F.col("listings")[cohort], True)).alias("by_taxonomy"),
-        )
-        for cohort, prefix_rule in (("physician", is_physician()), ("psychologist", is_psychologist()))
-    )
+    rules = {
+        "physician": (is_physician(), F.col("category") == PHYSICIAN_CATEGORY),
+        "psychologist": (is_psychologist(), F.col("classification") == PSYCHOLOGIST_CLASSIFICATION),
+    }
+    verdicts = []
+    for cohort, (prefix_rule, taxonomy_rule) in rules.items():
+        providers = with_listed_count(providers, taxonomy.where(taxonomy_rule), f"{cohort}_codes")
+        verdicts.append(F.struct(F.lit(cohort), as_flag(prefix_rule), F.col(f"{cohort}_codes") > 0))
     by_prefix, by_taxonomy = F.col("by_prefix"), F.col("by_taxonomy")
+    each_verdict = F.inline(F.array(*verdicts)).alias("cohort", "by_prefix", "by_taxonomy")
     return (
-        look_up_slots(providers, listings, "listings")
-        .select("state", F.inline(F.array(*verdicts)))
+        providers.select("state", each_verdict)
         .where(by_prefix | by_taxonomy)
         .groupBy("cohort", "state")
         .agg(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carecensus.distributed.joins import HotKeys
 from carecensus.distributed.sequences import Sequences
 from carecensus.functions.addresses import address
 from carecensus.functions.codes import is_physician
@@ -71,7 +72,8 @@ def _successive_values(providers: DataFrame, updates: DataFrame, value: Column)
     columns = "npi", "version", value.alias("value")
     snapshot = versioned_snapshot(providers).select(*columns).where(F.col("value").isNotNull())
     versions = snapshot.union(versioned_updates(updates).select(*columns).distinct())
-    return _VERSIONS.with_previous(_VERSIONS.slice(versions), "previous", F.col("value"))
+    sliced = _VERSIONS.slice(versions, HotKeys.find(updates, ["npi"]))
+    return _VERSIONS.with_previous(sliced, "previous", F.col("value"))
 
 
 def physician_moves(providers: DataFrame, updates: DataFrame, place: Column) -> DataFrame:

@@ -11,11 +11,11 @@ is rare enough in the registry that a namesake among that many colleagues is unl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.graphs import connected_components, link_by_shared_key
-from carecensus.distributed.joins import spread_join
+from carecensus.distributed.joins import HotKeys, spread_join
+from carecensus.distributed.spelling import cluster_by_spelling, in_shared_blocks
 from carecensus.functions.addresses import normalize_field
 from carecensus.functions.identifiers import clean_phone
-from carecensus.functions.text import null_if_empty, typo_variants
+from carecensus.functions.text import null_if_empty
 from carecensus.schema import ORGANISATION
 from carecensus.sources.workspace import materialize
 
@@ -26,25 +26,24 @@ NAMESAKE_RISK = 0.01
 # the name itself.
 _NEAR_NAMES = 20
 
-# Below this many people, name frequencies say too little, and are read as if there were this many.
+# Name frequencies among fewer people say too little, and are read as if there were this many.
 _MIN_POPULATION = 10_000
 
 
 def resolve_people(providers: DataFrame, namesake_risk: float = NAMESAKE_RISK) -> DataFrame:
-    """One row per individual provider, with ``person_id`` and that person's ``registrations``.
+    """The individual providers, each with ``person_id`` and that person's ``registrations``.
 
     ``person_id`` is the person's lowest npi. ``namesake_risk`` is the highest expected number of
     namesakes at a workplace at which equal names are still taken for one person.
     """
     individuals = providers.where(~F.col("entity_type").eqNullSafe(ORGANISATION))
-    people = materialize(_named_people(individuals))
-    edges = link_by_shared_key(_match_keys(people, namesake_risk))
-    linked = connected_components(materialize(edges))
+    people = materialize(_names_and_places(individuals)).dropna(subset=["last", "first"])
+    clusters = cluster_by_spelling(_mentions(materialize(_candidates(people)), namesake_risk))
+    linked = materialize(clusters.join(people, "node").select("npi", "component"))
     persons = linked.groupBy("component").agg(
-        F.min("node").alias("person_id"), F.count("*").alias("registrations")
+        F.min("npi").alias("person_id"), F.count("*").alias("registrations")
     )
-    duplicates = spread_join(linked, persons, ["component"]).withColumnRenamed("node", "npi")
-    return individuals.join(duplicates, "npi", "left").select(
+    return individuals.join(spread_join(linked, persons, ["component"]), "npi", "left").select(
         *providers.columns,
         F.coalesce("person_id", "npi").alias("person_id"),
         F.coalesce("registrations", F.lit(1)).alias("registrations"),
@@ -55,63 +54,65 @@ def _letters(name: str) -> Column:
     return null_if_empty(F.upper(F.regexp_replace(name, r"\P{L}+", "")))
 
 
-def _named_people(individuals: DataFrame) -> DataFrame:
-    street, city = (normalize_field(F.col(field)) for field in ("address_line1", "city"))
-    return individuals.where(F.col("last_name").isNotNull()).select(
+def _names_and_places(individuals: DataFrame) -> DataFrame:
+    street = F.concat(normalize_field(F.col("address_line1")), F.lit(","), _letters("city"))
+    return individuals.select(
+        F.monotonically_increasing_id().alias("node"),
         "npi",
         _letters("last_name").alias("last"),
         _letters("first_name").alias("first"),
-        F.array(F.concat(street, F.lit(","), city), clean_phone(F.col("phone"))).alias("places"),
+        street.alias("street"),
+        clean_phone(F.col("phone")).alias("phone"),
     )
 
 
 def _candidates(people: DataFrame) -> DataFrame:
     """The people who share a workplace and one name with somebody, as a row per such ``block``.
 
-    ``other`` is the name that remains to be compared, and ``namesakes`` is how many colleagues
+    ``word`` is the name that remains to be compared, and ``namesakes`` is how many colleagues
     would have both names by chance.
     """
-    people = people.dropna(subset=["last", "first"])
-    staff = people.select("npi", "last", "first", F.explode("places").alias("place")).dropna()
+    staff = (
+        people.withColumn("place", F.explode(F.array("street", "phone")))
+        .where(F.col("place").isNotNull())
+        .select("node", "last", "first", F.xxhash64("place").alias("place"))
+    )
     sides = (
-        F.struct(
-            F.struct("place", F.lit(shared).alias("part"), F.col(shared).alias("name")).alias("block"),
-            F.col(other).alias("other"),
-        )
-        for shared, other in (("last", "first"), ("first", "last"))
+        F.struct(F.xxhash64("place", F.lit(name), name).alias("block"), F.lit(name).alias("shared"))
+        for name in ("last", "first")
     )
-    blocked = staff.select("*", F.inline(F.array(*sides)))
-    shared_blocks = blocked.groupBy("block").count().where(F.col("count") > 1)
-    candidates = materialize(spread_join(blocked, shared_blocks, ["block"], "left_semi"))
+    candidates = materialize(in_shared_blocks(staff.select("*", F.inline(F.array(*sides)))))
 
-    for column, counted in (("place", staff), ("last", people), ("first", people)):
-        counts = counted.groupBy(column).agg(F.count("*").alias(f"{column}_count"))
-        candidates = spread_join(candidates, counts, [column])
+    counted = candidates
+    for column, among in (("place", staff), ("last", people), ("first", people)):
+        counts = among.groupBy(column).agg(F.count("*").alias(f"{column}_count"))
+        counted = HotKeys.find(candidates, [column]).join(counted, counts)
     population = max(people.count(), _MIN_POPULATION)
     chance = (F.col("last_count") / population) * (F.col("first_count") / population)
-    namesakes = (F.col("place_count") - 1) * chance
-    return candidates.select(F.col("npi").alias("node"), "block", "other", namesakes.alias("namesakes"))
+    return counted.select(
+        "node",
+        "block",
+        "shared",
+        "first",
+        F.when(F.col("shared") == "last", F.col("first")).otherwise(F.col("last")).alias("word"),
+        ((F.col("place_count") - 1) * chance).alias("namesakes"),
+    )
 
 
-def _match_keys(people: DataFrame, namesake_risk: float) -> DataFrame:
-    """``(node, key)`` such that registrations with an equal key are one person."""
-    candidates = materialize(_candidates(people)).withColumn("initial", F.left("other", F.lit(1)))
-    other, namesakes = F.col("other"), F.col("namesakes")
-    only_first_names = (
-        candidates.where((F.col("block.part") == "last") & (F.length(other) > 1))
+def _mentions(candidates: DataFrame, namesake_risk: float) -> DataFrame:
+    """The names that are rare enough to match on, with initials spelled out where that is safe."""
+    candidates = candidates.withColumn("initial", F.substring("first", 1, 1))
+    is_initial, same_surname = F.length("first") == 1, F.col("shared") == "last"
+    only_names = (
+        candidates.where(same_surname & ~is_initial)
         .groupBy("block", "initial")
-        .agg(F.when(F.min(other) == F.max(other), F.min(other)).alias("only_name"))
-    )
-    spellings = (
-        F.when(F.length(other) == 1, F.array("only_name"))
-        .when(F.length("block.name") == 1, None)
-        .when(namesakes * _NEAR_NAMES <= namesake_risk, typo_variants(other))
-        .otherwise(F.array(other))
+        .agg(F.when(F.min("first") == F.max("first"), F.min("first")).alias("word"))
     )
+    rare = candidates.where(F.col("namesakes") <= namesake_risk)
+    tolerant = ~is_initial & (F.col("namesakes") * _NEAR_NAMES <= namesake_risk)
+    initials = rare.where(same_surname & is_initial).drop("word")
     return (
-        spread_join(candidates, only_first_names, ["block", "initial"], "left")
-        .where(namesakes <= namesake_risk)
-        .select("node", "block", F.explode(spellings).alias("spelling"))
-        .dropna()
-        .select("node", F.struct("block", "spelling").alias("key"))
+        rare.where(~is_initial)
+        .unionByName(spread_join(initials, only_names, ["block", "initial"]))
+        .select("node", "block", "word", tolerant.alias("tolerant"))
     )

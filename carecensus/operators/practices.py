@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys, spread_join
+from carecensus.distributed.joins import HotKeys, lookup_join, spread_join
 from carecensus.functions.addresses import SIZE_BANDS, address, normalized_address, size_band
 from carecensus.functions.dates import parse_date
-from carecensus.operators.taxonomy import with_classifications
+from carecensus.operators.taxonomy import look_up_codes, with_codes
 from carecensus.schema import ADDRESS_COLUMNS
+from carecensus.sources.workspace import materialize
 
 
 def sizes(physicians: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def physician_profiles(physicians: DataFrame) -> DataFrame:
         crowd = members.where(hot.matches()).withColumn("intake", F.struct("address", "since"))
         intakes = crowd.groupBy("intake", "address", "since").count()
         ranked = _with_seniority(intakes, F.col("count")).drop("address", "since", "count")
-        profiles = profiles.unionByName(spread_join(crowd, ranked, ["intake"]).drop("intake"))
+        crowd = lookup_join(crowd, materialize(ranked), ["intake"])
+        profiles = profiles.unionByName(crowd.drop("intake"))
     band = size_band(F.col("practice_size")).alias("size_band")
     return profiles.select("npi", "practice_size", band, "seniority_rank")
 
@@ -134,16 +136,15 @@ def classification_holders(physicians: DataFrame, taxonomy: DataFrame) -> DataFr
     """
     entry = F.when(F.col("classification").isNotNull(), F.struct("classification", "holders"))
     return (
-        with_classifications(physicians, taxonomy)
-        .select(*ADDRESS_COLUMNS, F.posexplode_outer("classifications").alias("nth", "classification"))
+        look_up_codes(with_codes(physicians), taxonomy)
         .groupBy(*ADDRESS_COLUMNS, "classification")
         .agg(
-            F.count("*").alias("holders"),
-            F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("first_mentions"),
+            F.count_if("is_holding").alias("holders"),
+            F.count_if(F.col("slot") == 1).alias("physicians"),
         )
         .groupBy(*ADDRESS_COLUMNS)
         .agg(
-            F.sum("first_mentions").alias("practice_size"),
+            F.sum("physicians").alias("practice_size"),
             F.map_from_entries(F.collect_list(entry)).alias("holders"),
         )
     )

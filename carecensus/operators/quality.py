@@ -1,23 +1,18 @@
 """Checks and profiles of a registry snapshot."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import lookup_join
 from carecensus.functions.addresses import is_domestic
-from carecensus.functions.codes import (
-    distinct_codes,
-    distinct_present,
-    has_slot_gap,
-    is_physician,
-    leading,
-)
+from carecensus.functions.arrays import distinct_present
+from carecensus.functions.codes import distinct_codes, has_slot_gap, is_physician, leading_codes
 from carecensus.functions.dates import is_malformed, parse_date
 from carecensus.functions.identifiers import is_valid_npi
 from carecensus.functions.text import ascii_letters
 from carecensus.operators.cohorts import count_by_state
-from carecensus.operators.taxonomy import look_up_slots
-from carecensus.schema import CODE_COLUMNS, DATE_COLUMNS
+from carecensus.operators.taxonomy import with_listed_count
+from carecensus.schema import DATE_COLUMNS
 
 
 def with_listed_state(providers: DataFrame, state_names: DataFrame) -> DataFrame:
@@ -28,25 +23,20 @@ def with_listed_state(providers: DataFrame, state_names: DataFrame) -> DataFrame
 
 def with_broken_rules(providers: DataFrame, taxonomy: DataFrame, state_names: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the reports' assumptions that a row fails."""
-
-    def is_unknown(code: Column, listed: Column) -> Column:
-        return code.isNotNull() & listed.isNull()
-
     days = {column: F.col(f"parsed_{column}") for column in DATE_COLUMNS}
     enumerated, deactivated, reactivated = days.values()
     rules = {
         "bad_npi": ~is_valid_npi(F.coalesce("npi", F.lit(""))),
         "bad_date": F.greatest(*(is_malformed(F.col(text), day) for text, day in days.items())),
         "slot_gap": has_slot_gap(),
-        "unknown_code": F.array_contains("unknown_slots", True),
+        "unknown_code": F.col("listed_codes") < F.size(distinct_codes()),
         "unlisted_state": is_domestic() & ~F.col("state").eqNullSafe(F.col("listed_state")),
         "deactivated_before_enumeration": deactivated < enumerated,
         "reactivated_without_deactivation": reactivated.isNotNull() & deactivated.isNull(),
     }
     broken = distinct_present(F.array(*(F.when(fails, name) for name, fails in rules.items())))
-    codes = taxonomy.select("code", F.lit(True)).distinct()
     return (
-        look_up_slots(with_listed_state(providers, state_names), codes, "unknown_slots", is_unknown)
+        with_listed_count(with_listed_state(providers, state_names), taxonomy, "listed_codes")
         .withColumns({f"parsed_{column}": parse_date(column) for column in DATE_COLUMNS})
         .select(*providers.columns, broken.alias("broken_rules"))
     )
@@ -57,7 +47,7 @@ def unknown_codes(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
     ``blocking_physicians`` hold the code where a classification run would look it up.
     """
-    looked_up = F.when(is_physician(), leading(F.array(*CODE_COLUMNS))).alias("looked_up")
+    looked_up = F.when(is_physician(), leading_codes()).alias("looked_up")
     codes = providers.select(looked_up, F.explode(distinct_codes()).alias("code"))
     return (
         codes.groupBy("code")

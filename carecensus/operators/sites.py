@@ -9,40 +9,38 @@ unit in a building; an address without a unit belongs to the building's unit if
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.graphs import connected_components, link_by_shared_key
 from carecensus.distributed.joins import spread_join
+from carecensus.distributed.spelling import cluster_by_spelling, in_shared_blocks
 from carecensus.functions.addresses import address, is_domestic, normalize_field
-from carecensus.functions.text import digest, null_if_empty, typo_variants
+from carecensus.functions.text import ascii_upper, digest, null_if_empty
 from carecensus.sources.workspace import materialize
 
-# Street types as they stand in a normalised address.
-STREET_TYPES = (
-    "AVE", "BLVD", "CIR", "CIRCLE", "COURT", "CT", "DR", "HIGHWAY", "HWY", "LANE", "LN",
-    "PARKWAY", "PKWY", "PL", "PLACE", "RD", "ST", "WAY",
-)
+# The street types that can end a normalised address line.
+_STREET_TYPES = "AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY"
+_STREET_TYPE = rf"(?<=\S) +({_STREET_TYPES})\z"
 
 # A word that tells neighbours apart and must match exactly: it has a digit or is one letter.
 _LABEL = r"(?U)\b(?:[^\W\d]*+\d\w*+|\w)\b"
-_COMPASS_POINT = r"\b(?=NORTH\b|SOUTH\b|EAST\b|WEST\b)(\w)\w+"
-_STREET_TYPE = rf"(?<=\S) +({'|'.join(STREET_TYPES)})\z"
+_COMPASS_POINT = r"\b(?=(?:NORTH|SOUTH|EAST|WEST)\b)(\w)\w+"
 
 
 def assign_sites(practices: DataFrame) -> DataFrame:
-    """Add ``site_id`` to a table with one row per distinct address."""
+    """Add ``site_id`` to a table with one row per distinct address.
+
+    An address without a street line, or without any locality, is a site of its own.
+    """
     parsed = materialize(_parse(practices))
-    streets = parsed.where(F.col("name").isNotNull())
-    edges = link_by_shared_key(materialize(_building_keys(streets)))
-    buildings = connected_components(materialize(edges))
+    buildings = cluster_by_spelling(in_shared_blocks(_mentions(parsed)))
     housed = materialize(
-        spread_join(parsed, buildings, ["node"], "left").select(
-            *practices.columns, F.coalesce("component", "node").alias("building"), "node", "unit"
+        parsed.join(buildings, "node", "left").select(
+            *practices.columns, F.coalesce("component", "node").alias("building"), "unit"
         )
     )
     only_unit = F.when(F.min("unit") == F.max("unit"), F.min("unit"))
     summaries = housed.groupBy("building").agg(
-        F.min("node").alias("first_node"), only_unit.alias("only_unit")
+        F.min(address()).alias("first_address"), only_unit.alias("only_unit")
     )
-    site_id = F.hex(digest(F.col("first_node"), F.coalesce("unit", "only_unit")))
+    site_id = F.hex(digest(F.col("first_address"), F.coalesce("unit", "only_unit")))
     return spread_join(housed, summaries, ["building"]).select(
         site_id.alias("site_id"), *practices.columns
     )
@@ -66,43 +64,47 @@ def _labels(text: Column) -> Column:
     return F.array_join(F.regexp_extract_all(text, F.lit(_LABEL), 0), " ")
 
 
-def _postal_area() -> Column:
+def _squeezed(field: str) -> Column:
+    return null_if_empty(ascii_upper(F.regexp_replace(field, r"(?U)\W+", "")))
+
+
+def _postal_area(code: Column) -> Column:
     """A five-digit ZIP code, with the leading zeros that a spreadsheet drops put back."""
-    code = null_if_empty(F.regexp_replace(normalize_field(F.col("postal_code")), "[ -]", ""))
     padded = F.lpad(code, F.when(F.length(code) > 5, 9).otherwise(5), "0")
-    is_zip = is_domestic() & code.rlike(r"\A(?:[0-9]{3,5}|[0-9]{7,9})\z")
+    is_zip = is_domestic() & code.rlike(r"\A[0-9]{1,9}\z")
     return F.when(is_zip, F.substring(padded, 1, 5)).otherwise(code)
 
 
 def _parse(practices: DataFrame) -> DataFrame:
-    """Split addresses into the parts that are compared. ``node`` identifies all but the unit."""
-    line, words = F.col("line"), F.col("words")
-    street_line = F.regexp_replace(normalize_field(F.col("address_line1")), _COMPASS_POINT, "$1")
-    town = F.concat(normalize_field(F.col("city")), F.lit(","), normalize_field(F.col("state")))
-    unplaced = line.isNull() | F.coalesce("town", "area").isNull()
+    """Split addresses into the parts that are compared, and number them as ``node``."""
+    line = F.regexp_replace(normalize_field(F.col("address_line1")), _COMPASS_POINT, "$1")
     return (
-        practices.withColumns({"line": street_line, "town": town, "area": _postal_area()})
-        .withColumn("words", F.trim(F.regexp_replace(line, _LABEL, "")))
+        practices.withColumns({"line": line, "code": _squeezed("postal_code")})
+        .withColumn("words", F.trim(F.regexp_replace("line", _LABEL, "")))
         .select(
             *practices.columns,
-            digest(line, F.col("town"), F.col("area"), F.when(unplaced, address())).alias("node"),
-            _labels(line).alias("house"),
-            F.regexp_replace(words, f"{_STREET_TYPE}|(?U)\\W", "").alias("name"),
-            F.regexp_extract(words, _STREET_TYPE, 1).alias("street_type"),
-            "town",
-            "area",
-            null_if_empty(_labels(normalize_field(F.col("address_line2")))).alias("unit"),
+            F.monotonically_increasing_id().alias("node"),
+            _labels(F.col("line")).alias("house"),
+            F.regexp_replace("words", rf"(?U){_STREET_TYPE}|\W", "").alias("street_name"),
+            F.regexp_extract("words", _STREET_TYPE, 1).alias("street_type"),
+            F.concat(_squeezed("city"), F.lit(","), _squeezed("state")).alias("town"),
+            _postal_area(F.col("code")).alias("area"),
+            null_if_empty(_labels(ascii_upper(F.col("address_line2")))).alias("unit"),
         )
     )
 
 
-def _building_keys(streets: DataFrame) -> DataFrame:
-    """``(node, key)`` such that addresses with an equal key are in one building."""
+def _mentions(parsed: DataFrame) -> DataFrame:
+    """Each street name once for either way of locating its house."""
     localities = F.array("area", F.concat("street_type", F.lit(","), "town"))
     return (
-        streets.select("node", "house", "name", F.explode(localities).alias("locality"))
-        .dropna()
-        .distinct()
-        .withColumn("name", F.explode(typo_variants(F.col("name"))))
-        .select("node", F.concat_ws(",", "house", "name", "locality").alias("key"))
+        parsed.where(F.col("street_name") != "")
+        .withColumn("locality", F.explode(localities))
+        .where(F.col("locality").isNotNull())
+        .select(
+            "node",
+            F.xxhash64("house", "locality").alias("block"),
+            F.col("street_name").alias("word"),
+            F.lit(True).alias("tolerant"),
+        )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carecensus.functions.addresses import address
 from carecensus.functions.dates import parse_date
-from carecensus.operators.taxonomy import with_classifications
+from carecensus.operators.taxonomy import named_holdings, with_codes
 from carecensus.schema import ADDRESS_COLUMNS
 
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
@@ -63,10 +63,9 @@ def tenure_quantiles(physicians: DataFrame, taxonomy: DataFrame, as_of: date) ->
     """Per classification, percentiles of the days that its physicians have been registered."""
     tenure = F.datediff(F.lit(as_of), parse_date("enumeration_date"))
     return (
-        with_classifications(physicians, taxonomy)
-        .select(tenure.alias("tenure"), "classifications")
+        named_holdings(with_codes(physicians), taxonomy)
+        .withColumn("tenure", tenure)
         .where(F.col("tenure") >= 0)
-        .withColumn("classification", F.explode("classifications"))
         .groupBy("classification")
         .agg(
             F.count("*").alias("physician_count"),

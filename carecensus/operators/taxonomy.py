@@ -1,13 +1,13 @@
-"""Looking up providers' specialty codes in the taxonomy."""
-
-from collections.abc import Callable
+"""Looking up providers' specialty codes in the taxonomy, a code list of about a thousand rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import fits_broadcast, spread_join
-from carecensus.functions.codes import distinct_codes, distinct_present, leading
-from carecensus.schema import CODE_COLUMNS
+from carecensus.distributed.joins import lookup_join, spread_join
+from carecensus.functions.codes import distinct_codes, leading_codes
+
+# Up to this many codes are tested as a literal set; more are joined.
+MAX_LITERAL_CODES = 5_000
 
 
 def classification_lookup(taxonomy: DataFrame) -> DataFrame:
@@ -22,80 +22,62 @@ def classification_lookup(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def look_up_slots(
-    providers: DataFrame,
-    lookup: DataFrame,
-    name: str,
-    entry: Callable[[Column, Column], Column] = lambda code, value: value,
-) -> DataFrame:
-    """Add an array with ``entry(code, value)`` for each of the fifteen slots.
+def with_codes(providers: DataFrame) -> DataFrame:
+    """Add ``codes``, those before the first null slot. Only they give classifications."""
+    return providers.withColumn("codes", leading_codes())
 
-    ``lookup`` has two columns, a unique code and its value; the value of any other code is null.
-    Joining each slot to the same broadcast keeps a provider in one row, so duplicates among its
-    slots are removed within the row and the registry is never shuffled by provider.
-    """
-    lookup = lookup.toDF("code", "value")
-    if fits_broadcast(lookup):
-        joined, lookup = providers, F.broadcast(lookup)
-        for slot in CODE_COLUMNS:
-            joined = joined.join(lookup.toDF(slot, f"{slot}_value"), slot, "left")
-        values = [F.col(f"{slot}_value") for slot in CODE_COLUMNS]
-    else:
-        joined = _with_value_map(providers, lookup)
-        values = [F.try_element_at("value_by_code", slot) for slot in CODE_COLUMNS]
-    entries = (entry(F.col(slot), value) for slot, value in zip(CODE_COLUMNS, values))
-    return joined.select(*providers.columns, F.array(*entries).alias(name))
-
-
-def _with_value_map(providers: DataFrame, lookup: DataFrame) -> DataFrame:
-    """For a lookup too large to broadcast: resolve each distinct set of codes once."""
-    providers = providers.withColumn("code_set", F.sort_array(distinct_codes()))
-    codes = providers.select("code_set").distinct().withColumn("code", F.explode("code_set"))
-    maps = (
-        spread_join(codes, lookup, ["code"])
-        .groupBy("code_set")
-        .agg(F.map_from_entries(F.collect_list(F.struct("code", "value"))).alias("value_by_code"))
-    )
-    return spread_join(providers, maps, ["code_set"], "left")
 
+def count_code_lists(providers: DataFrame, *keys: str | Column) -> DataFrame:
+    """``provider_count`` per ``keys`` and list of ``codes``, so that a list is looked up once."""
+    return with_codes(providers).groupBy(*keys, "codes").agg(F.count("*").alias("provider_count"))
 
-def held(per_slot: Column) -> Column:
-    """The distinct non-null entries of a per-slot array, before the first null slot."""
-    return distinct_present(leading(per_slot))
 
+def look_up_codes(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """One row for each of a row's ``codes``, or one in ``slot`` 1 if it has none.
 
-def with_classifications(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Add ``classifications``, the distinct named ones of the codes before the first null slot."""
-    lookup = classification_lookup(taxonomy).select("code", "classification")
-    slots = look_up_slots(providers, lookup, "classifications")
-    return slots.withColumn("classifications", held(F.col("classifications")))
+    ``is_holding`` marks the first listed code of each ``classification``, which may be null.
+    ``unknown_code`` is set at the first occurrence of a code that the taxonomy lacks.
 
+    Each code comes back with all codes of its classification, so whether an earlier slot gave the
+    same one is decided within the row, and the registry is never shuffled to remove repeats.
+    """
+    families = (
+        classification_lookup(taxonomy)
+        .groupBy("classification")
+        .agg(F.collect_list("code").alias("family"))
+        .withColumn("code", F.explode("family"))
+    )
+    slots = rows.select("*", F.posexplode_outer("codes").alias("position", "code"))
+    code, position, family = F.col("code"), F.col("position"), F.col("family")
+    earlier = F.slice("codes", 1, position)
+    return lookup_join(slots, families, ["code"], "left").select(
+        *rows.columns,
+        F.coalesce(position + 1, F.lit(1)).alias("slot"),
+        "classification",
+        (family.isNotNull() & ~F.arrays_overlap(earlier, family)).alias("is_holding"),
+        F.when(family.isNull() & ~F.array_contains(earlier, code), code).alias("unknown_code"),
+    )
 
-def classification_entries(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One row per provider and distinct outcome of its codes before the first null slot.
 
-    An outcome is a ``classification``, which may be null, or else an ``unknown_code``.
-    ``first_slot`` is the lowest slot that gives it. Carrying both kinds lets one pass over the
-    registry feed a count and the report of what that count skipped.
-    """
+def holdings(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """One row per distinct ``classification`` of a row's ``codes``, with its first ``slot``."""
+    return look_up_codes(rows, taxonomy).where("is_holding").drop("is_holding", "unknown_code")
 
-    def outcome(code: Column, listing: Column) -> Column:
-        unknown = F.when(listing.isNull(), code).alias("unknown_code")
-        return F.struct(listing["classification"].alias("classification"), unknown)
 
-    lookup = classification_lookup(taxonomy).select("code", F.struct("classification"))
-    return (
-        look_up_slots(providers, lookup, "outcomes", outcome)
-        .withColumn("outcomes", leading(F.col("outcomes")))
-        .withColumn("outcome", F.explode(F.array_distinct("outcomes")))
-        .select(
-            *providers.columns,
-            "outcome.*",
-            F.array_position("outcomes", F.col("outcome")).cast("int").alias("first_slot"),
-        )
-    )
+def named_holdings(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """:func:`holdings` without the null classification."""
+    return holdings(rows, taxonomy).where(F.col("classification").isNotNull())
+
 
+def with_listed_count(providers: DataFrame, listing: DataFrame, name: str) -> DataFrame:
+    """Add how many of a provider's distinct codes, in any slot, are a ``code`` of ``listing``."""
+    listed = listing.select("code").distinct()
+    few = [row.code for row in listed.take(MAX_LITERAL_CODES + 1)]
+    if len(few) <= MAX_LITERAL_CODES:
+        return providers.withColumn(name, F.size(F.filter(distinct_codes(), lambda c: c.isin(few))))
 
-def without_unknown_codes(entries: DataFrame) -> DataFrame:
-    """Keep the classification entries, or counts of them, that the taxonomy lists."""
-    return entries.where(F.col("unknown_code").isNull()).drop("unknown_code")
+    keyed = providers.withColumn("code_set", distinct_codes())
+    codes = keyed.select("code_set").distinct().withColumn("code", F.explode("code_set"))
+    counts = spread_join(codes, listed, ["code"]).groupBy("code_set").agg(F.count("*").alias(name))
+    counted = spread_join(keyed, counts, ["code_set"], "left")
+    return counted.select(*providers.columns, F.coalesce(name, F.lit(0)).cast("int").alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecensus.functions.addresses import SIZE_BANDS, size_band
-from carecensus.functions.codes import distinct_present
+from carecensus.functions.arrays import distinct_present
 from carecensus.functions.dates import each_month
 from carecensus.operators.cohorts import in_states
 from carecensus.operators.lifecycle import (
@@ -21,7 +21,7 @@ from carecensus.operators.lifecycle import (
     with_typed_dates,
 )
 from carecensus.operators.series import accumulate, fill_calendar
-from carecensus.operators.taxonomy import with_classifications
+from carecensus.operators.taxonomy import named_holdings, with_codes
 from carecensus.schema import ADDRESS_COLUMNS, DATE_COLUMNS
 
 
@@ -76,8 +76,8 @@ def monthly_active_by_classification(
     """``net_change`` and closing ``active_count`` per classification held and month."""
     first_month = F.lit(start.replace(day=1))
     month = F.trunc("event_date", "month")
-    changes = date_entries(with_classifications(physicians, taxonomy)).select(
-        F.explode("classifications").alias("classification"),
+    changes = date_entries(named_holdings(with_codes(physicians), taxonomy)).select(
+        "classification",
         F.when(month <= end, F.greatest(month, first_month)).alias("month_start"),
         F.when(month >= first_month, F.col("delta")).alias("net_change"),
         F.col("delta").alias("active_count"),

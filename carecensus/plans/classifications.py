@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carecensus.operators import classifications, cohorts
-from carecensus.operators.taxonomy import classification_entries, without_unknown_codes
+from carecensus.operators.taxonomy import holdings, with_codes
 from carecensus.plans.inputs import read_delivery, read_physicians_and_taxonomy
 from carecensus.sources import csv_lines
 from carecensus.sources.output import Output
@@ -25,17 +25,17 @@ def physician_classifications(
     Unknown codes are skipped and listed; with ``strict`` they stop the run.
     """
     physicians, taxonomy = read_physicians_and_taxonomy(spark, data_dir)
+    unknown = classifications.skipped_codes(classifications.count_outcomes(physicians, taxonomy))
     with Output.for_job(spark, "physician_classifications", output_dir).new_version() as version:
-        unknown = classifications.unlisted_codes(physicians, taxonomy)
         report_problems(version, UNKNOWN_CODES, unknown, strict)
-    entries = without_unknown_codes(classification_entries(physicians, taxonomy))
-    return entries.select("npi", "state", "classification", "first_slot")
+    held = holdings(with_codes(physicians), taxonomy).withColumnRenamed("slot", "first_slot")
+    return held.select("npi", "state", "classification", "first_slot")
 
 
 def classification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count physicians by state and classification, ranked within each state."""
-    physicians, taxonomy = read_physicians_and_taxonomy(spark, data_dir)
-    return classifications.rank_within_state(classifications.count_by_state(physicians, taxonomy))
+    outcomes = classifications.count_outcomes(*read_physicians_and_taxonomy(spark, data_dir))
+    return classifications.rank_within_state(classifications.classified(outcomes))
 
 
 def domestic_top_classification(
@@ -47,7 +47,7 @@ def domestic_top_classification(
     """
     physicians, taxonomy = read_physicians_and_taxonomy(spark, data_dir)
     domestic = cohorts.domestic_only(physicians, home_codes)
-    return classifications.top_by_state(classifications.count_by_state(domestic, taxonomy))
+    return classifications.top_by_state(classifications.count_outcomes(domestic, taxonomy))
 
 
 def classification_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

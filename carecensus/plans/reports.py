@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from carecensus.defaults import PSYCHOLOGIST_PREFIX, REPORT_STATES, SERIES_END, SERIES_START
 from carecensus.functions.dates import check_window
 from carecensus.operators import classifications, cohorts, lifecycle, practices
-from carecensus.operators.taxonomy import without_unknown_codes
 from carecensus.plans.inputs import (
     read_delivery,
     read_physicians,
@@ -61,22 +60,22 @@ def answer_all(
     """
     check_window(start, end)
     physicians = cohorts.physicians(providers)
-    by_state, histogram, entries, events = run_together(
+    by_state, histogram, outcomes, events = run_together(
         providers.sparkSession,
         lambda: materialize(cohorts.count_by_state(cohorts.psychologists(providers))),
         lambda: materialize(practices.size_histogram(practices.sizes(physicians))),
-        lambda: materialize(classifications.count_entries(physicians, taxonomy)),
+        lambda: materialize(classifications.count_outcomes(physicians, taxonomy)),
         lambda: materialize(lifecycle.count_events(cohorts.in_states(physicians, states))),
     )
     results = {
         TOP_STATE: cohorts.top_state(by_state),
         THREE_PHYSICIANS: practices.count_of_size(histogram, 3),
-        TOP_CLASSIFICATIONS: classifications.top_by_state(without_unknown_codes(entries)),
+        TOP_CLASSIFICATIONS: classifications.top_by_state(outcomes),
         SIZE_DISTRIBUTION: practices.size_distribution(cohorts.in_states(histogram, states)),
         DAILY_SERIES: lifecycle.daily_active(events, start, end),
     }
     problems = {
-        UNKNOWN_CODES: classifications.skipped_codes(entries),
+        UNKNOWN_CODES: classifications.skipped_codes(outcomes),
         MALFORMED_DATES: lifecycle.skipped_dates(events),
     }
     return Answers(results, problems)
@@ -178,10 +177,10 @@ def top_classification_by_state(
     the report. Unknown codes are skipped and listed; with ``strict`` they stop the run.
     """
     physicians, taxonomy = read_physicians_and_taxonomy(spark, data_dir)
-    entries = materialize(classifications.count_entries(physicians, taxonomy))
-    top = classifications.top_by_state(without_unknown_codes(entries))
+    outcomes = materialize(classifications.count_outcomes(physicians, taxonomy))
+    top = classifications.top_by_state(outcomes)
     with Output.for_job(spark, "top_classification_by_state", output_dir).new_version() as version:
-        report_problems(version, UNKNOWN_CODES, classifications.skipped_codes(entries), strict)
+        report_problems(version, UNKNOWN_CODES, classifications.skipped_codes(outcomes), strict)
         write_report(_classification_layout(top), version.table_path(TOP_CLASSIFICATIONS))
     return top
 

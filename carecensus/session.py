@@ -11,6 +11,7 @@ T = TypeVar("T")
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression is slow over fifteen code slots.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

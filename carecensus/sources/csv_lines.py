@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import lookup_join
+from carecensus.functions.arrays import evaluated_once
 from carecensus.functions.csv_fields import field_value, is_well_formed, raw_fields
 from carecensus.schema import CODE_COLUMNS, LINES_SCHEMA
 from carecensus.sources.tables import file_stream
@@ -99,12 +100,12 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     text, is_first = F.col("line_text"), F.col("line_no") == 1
     layouts = (
         lines.where(is_first & (text != "") & is_well_formed(text))
-        .select("file_name", F.explode(F.array(F.transform(raw_fields(text), field_value))))
+        .withColumn("names", evaluated_once(F.transform(raw_fields(text), field_value)))
         .select(
             "file_name",
             F.transform(
                 F.lit(list(headers.values())),
-                lambda header: (F.array_position("col", header) - 1).cast("int"),
+                lambda header: (F.array_position("names", header) - 1).cast("int"),
             ).alias("positions"),
         )
     )
@@ -120,19 +121,18 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         .otherwise(LOADED)
     )
     fields = F.when(F.col("status") == LOADED, raw_fields(text))
-    wanted = (
-        field_value(F.get("fields", F.col("positions")[index])).alias(column)
-        for index, column in enumerate(headers)
-    )
+    # One loop over the positions keeps the generated code small enough for the JVM to compile.
+    picked = F.transform("positions", lambda position: F.get("fields", position))
     return (
         lookup_join(lines, layouts, ["file_name"], "left")
         .withColumn("reason", reason)
         .withColumn("status", status)
-        .withColumn("fields", fields)
+        .withColumn("fields", evaluated_once(fields))
+        .withColumn("values", F.transform(picked, field_value))
         .select(
             "file_name",
             "line_no",
-            *wanted,
+            *(F.get("values", index).alias(column) for index, column in enumerate(headers)),
             "reason",
             F.when(F.col("status") == REJECTED, text).alias("line_text"),
             "status",
@@ -151,9 +151,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def file_ledger(parsed: DataFrame) -> DataFrame:
     """What became of each file's lines after the first."""
-    return parsed.groupBy("file_name").agg(
-        *(
-            F.count_if((F.col("line_no") != 1) & (F.col("status") == status)).alias(f"{status}_lines")
-            for status in (LOADED, REJECTED, EMPTY)
-        )
+    counts = (
+        F.count_if((F.col("line_no") != 1) & (F.col("status") == status)).alias(f"{status}_lines")
+        for status in (LOADED, REJECTED, EMPTY)
     )
+    return parsed.groupBy("file_name").agg(*counts)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import fits_broadcast
+from carecensus.distributed.joins import should_broadcast
 from carecensus.sources.output import Output, Version
 
 # The table is written out in full again once this many batches of changes lie on top of it.
@@ -34,18 +34,19 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._merge(*self._layers())
 
-    def rows_for(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Keys and ``columns`` of the stored rows whose key is in ``wanted``.
+    def with_replaced_rows(self) -> DataFrame:
+        """The stored rows, also those since replaced or removed; cheaper than :meth:`read`."""
+        return reduce(DataFrame.unionByName, self._layers())
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose key is in ``wanted``.
 
         Unless those keys are too many to broadcast, the table is scanned and not shuffled.
         """
-        keys = self._keyed(wanted).select(_KEY)
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
         layers = self._layers()
-        found = self._keyed(self._stack(layers)).join(keys, _KEY, "left_semi").drop(_KEY)
-        newest = self._newest(found) if len(layers) > 1 else found
-        return newest.where(self.keep).select(*self.keys, *columns)
+        found = self._filter_by_keys(self._stack(layers), wanted, "left_semi")
+        newest = self._newest(found) if len(layers) > 1 else found.drop(_NUMBER)
+        return newest.where(self.keep)
 
     def replace(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table, and return it."""
@@ -82,12 +83,17 @@ class KeyedTable:
     def _merge(self, full: DataFrame, *changes: DataFrame) -> DataFrame:
         if not changes:
             return full
-        changed = self._newest(self._stack(changes)) if len(changes) > 1 else changes[0]
-        untouched = self._keyed(full).join(self._keyed(changed), _KEY, "left_anti").drop(_KEY)
+        stacked = self._stack(changes)
+        changed = self._newest(stacked) if len(changes) > 1 else changes[0]
+        untouched = self._filter_by_keys(full, stacked, "left_anti")
         return untouched.unionByName(changed.where(self.keep))
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_KEY, F.struct(*self.keys))
+    def _filter_by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.keys).alias(_KEY)
+        keys = others.select(key)
+        if should_broadcast(keys, to=rows):
+            keys = F.broadcast(keys)
+        return rows.select("*", key).join(keys, _KEY, how).drop(_KEY)
 
     def _newest(self, stacked: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER)))

@@ -1,7 +1,5 @@
 """The input tables of a data folder, where each is ``<name>.parquet``, a file or a folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -37,5 +35,4 @@ def stream_table(
     """Read a table as a stream of its files: those there now, then those added later."""
     reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # A stream accepts a single file only when it is named by a glob.
-    folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

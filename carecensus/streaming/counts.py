@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.functions.addresses import address
-from carecensus.functions.codes import is_physician, is_psychologist
+from carecensus.functions.codes import is_physician, is_psychologist, leading_codes
 from carecensus.operators import classifications, cohorts, lifecycle, practices
-from carecensus.operators.taxonomy import classification_lookup, held, look_up_slots
 from carecensus.schema import ADDRESS_COLUMNS
 from carecensus.streaming.live_count import CountDefinition
 
@@ -41,17 +40,13 @@ def size_distribution(states: Sequence[str]) -> CountDefinition:
 
 
 def top_classification(taxonomy: DataFrame) -> CountDefinition:
-    def entry(code: Column, listing: Column) -> Column:
-        classification = listing["classification"].alias("classification")
-        return F.when(listing.isNotNull(), F.struct("state", classification))
+    """Counts go by list of codes, so a new taxonomy release applies to all of them at once."""
 
-    def with_entries(records: DataFrame) -> DataFrame:
-        lookup = classification_lookup(taxonomy).select("code", F.struct("classification"))
-        slots = look_up_slots(records, lookup, "entries", entry)
-        return slots.withColumn("entries", F.when(is_physician(), held(F.col("entries"))))
+    def report(code_lists: DataFrame) -> DataFrame:
+        return classifications.top_by_state(classifications.outcomes_of_lists(code_lists, taxonomy))
 
-    keys = ["state", "classification"]
-    return CountDefinition(keys, "provider_count", with_entries, classifications.top_by_state)
+    entries = _entries(is_physician(), F.array(F.struct("state", leading_codes().alias("codes"))))
+    return CountDefinition(["state", "codes"], "provider_count", entries, report)
 
 
 def daily_active(states: Sequence[str], start: date, end: date) -> CountDefinition:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from carecensus.functions.codes import is_physician
 from carecensus.operators.deactivations import contradicted_updates
 from carecensus.sources.output import Output
-from carecensus.sources.workspace import cached
 
 _ALERTS = "update_id bigint, npi string, state string, reported_date date"
 
@@ -50,10 +49,7 @@ class DeactivationAlerts:
     def check(self, updates: DataFrame) -> None:
         """Append the alerts that these updates raise and that aren't in the table yet."""
         raised = contradicted_updates(updates, self.reported_dates)
-        with cached(raised.join(self.read(), "update_id", "left_anti")) as new:
-            if not new.isEmpty():
-                with self.output.new_version("alerts") as version:
-                    version.write("alerts", new)
+        self.output.publish(alerts=raised.join(self.read(), "update_id", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.output.read_appended("alerts", _ALERTS)

@@ -10,7 +10,7 @@ from carecensus.operators.history import latest_updates, superseding, versioned_
 from carecensus.session import run_together
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output, Version
-from carecensus.sources.workspace import cached
+from carecensus.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -54,18 +54,17 @@ class LiveCount:
             self._publish(version, self.counts.replace(version, counts))
 
     def apply(self, updates: DataFrame) -> None:
-        arrived = latest_updates(self.definition.with_entries(updates), ["entries"])
-        with cached(arrived):
-            stored = self.contributions.rows_for(arrived, ["entries", "version"])
-            with cached(superseding(arrived, stored)) as newer:
-                if newer.isEmpty():
-                    return
-                with self.output.new_version("updates") as version:
-                    run_together(
-                        self.output.spark,
-                        lambda: self.contributions.upsert(version, newer),
-                        lambda: self._adjust(version, newer),
-                    )
+        """Take in a batch of updates, in any order and with any repeats."""
+        arrived = materialize(latest_updates(self.definition.with_entries(updates), ["entries"]))
+        newer = materialize(superseding(arrived, self.contributions.rows_for(arrived)))
+        if newer.isEmpty():
+            return
+        with self.output.new_version("updates") as version:
+            run_together(
+                self.output.spark,
+                lambda: self.contributions.upsert(version, newer),
+                lambda: self._adjust(version, newer),
+            )
 
     def result(self) -> DataFrame:
         return self.output.read("result")
@@ -74,7 +73,7 @@ class LiveCount:
         """The groups whose count is no longer the snapshot's, with the ``old`` and ``new`` one."""
         keys, count = self.definition.keys, self.definition.count
         steps = self.output.read_appended("adjustments", self.counts.read().schema)
-        now = self.counts.rows_for(steps, [count]).withColumnRenamed(count, "new")
+        now = self.counts.rows_for(steps).withColumnRenamed(count, "new")
         new, net = F.coalesce(F.sum("new"), F.lit(0)), F.sum(count)
         return (
             steps.unionByName(now, allowMissingColumns=True)
@@ -87,7 +86,7 @@ class LiveCount:
         count = self.definition.count
         moves = self._signed(newer, "entries", 1).union(self._signed(newer, "replaces.entries", -1))
         steps = version.write("adjustments", self._total(moves).where(F.col(count) != 0))
-        adjusted = self._total(self.counts.rows_for(steps, [count]).unionByName(steps))
+        adjusted = self._total(self.counts.rows_for(steps).unionByName(steps))
         self._publish(version, self.counts.upsert(version, adjusted))
 
     def _publish(self, version: Version, counts: DataFrame) -> None:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.operators.history import latest_updates, superseding, versioned_snapshot
+from carecensus.operators.history import latest_updates, versioned_snapshot
 from carecensus.schema import PROVIDER_COLUMNS
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
-from carecensus.sources.workspace import cached
 
 
 class StoredRegistry:
@@ -26,12 +25,12 @@ class StoredRegistry:
     def merge(self, updates: DataFrame) -> None:
         """Take over the updates that are newer than the stored records."""
         fields = [column for column in PROVIDER_COLUMNS if column != "npi"]
-        with cached(latest_updates(updates, fields)) as arrived:
-            newer = superseding(arrived, self.table.rows_for(arrived, ["version"]))
-            with cached(newer):
-                if not newer.isEmpty():
-                    with self.output.new_version("updates") as version:
-                        self.table.upsert(version, newer)
+        arrived = latest_updates(updates, fields)
+        # Any update supersedes a snapshot record, so file statistics let this skip the snapshot.
+        stored = self.table.with_replaced_rows().where(F.col("version.update_id").isNotNull())
+        is_stale = (stored["npi"] == arrived["npi"]) & (stored["version"] >= arrived["version"])
+        with self.output.new_version("updates") as version:
+            self.table.upsert(version, arrived.join(stored, is_stale, "left_anti"))
 
     def read(self) -> DataFrame:
         """The registry's columns and ``last_update_id``, which is null for a snapshot record."""

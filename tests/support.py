@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -126,3 +127,20 @@ def session_conf(spark, conf: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The groups that chains of ``(a, b)`` links connect."""
+    group_of = {}
+    for a, b in links:
+        small, large = sorted((group_of.setdefault(a, {a}), group_of.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return {frozenset(group) for group in {id(g): g for g in group_of.values()}.values()}

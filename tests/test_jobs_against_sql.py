@@ -1,9 +1,11 @@
 """Every job whose result SQL can state must return exactly that, with the same column types."""
 
+import re
+
 import pytest
 
 from carecensus.catalog import jobs
-from tests.support import assert_matches_sql, sql_for
+from tests.support import assert_matches_sql, physical_plan, sql_for
 
 stated_jobs = pytest.mark.parametrize(
     "job", [job for job in jobs().values() if sql_for(job)], ids=lambda job: job.__name__
@@ -12,7 +14,9 @@ stated_jobs = pytest.mark.parametrize(
 
 @stated_jobs
 def test_on_sample_data(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql_for(job))
+    result = job(spark, sample_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sample_dir, sql_for(job))
 
 
 @stated_jobs
