@@ -6,7 +6,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType
 from typing import get_args, get_origin
 
 from carecensus.catalog import jobs
@@ -20,28 +19,28 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", default=".", help="folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="new folder for the result as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --save")
-        _add_job_options(command, job)
+        for option in inspect.signature(job).parameters.values():
+            if option.kind is option.KEYWORD_ONLY:
+                command.add_argument(f"--{option.name.replace('_', '-')}", **_parsing_of(option))
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for option in inspect.signature(job).parameters.values():
-        if option.kind is not option.KEYWORD_ONLY:
-            continue
-        kind = next((k for k in get_args(option.annotation) if k is not NoneType), option.annotation)
-        if kind is bool:
-            parsing = {"action": "store_true"}
-        else:
-            parsing = {
-                "type": date.fromisoformat if kind is date else kind,
-                "nargs": "+" if get_origin(option.annotation) is Sequence else None,
-                "help": None if option.default is None else "default: %(default)s",
-            }
-        command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **parsing)
+def _parsing_of(option: inspect.Parameter) -> dict:
+    """How to read a parameter annotated ``bool``, ``T``, ``T | None`` or ``Sequence[T]``."""
+    kind, *_ = get_args(option.annotation) or [option.annotation]
+    if kind is bool:
+        return {"action": "store_true"}
+    return {
+        "type": date.fromisoformat if kind is date else kind,
+        "nargs": "+" if get_origin(option.annotation) is Sequence else None,
+        "default": option.default,
+        "help": None if option.default is None else "default: %(default)s",
+    }
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -12,8 +12,6 @@ from carecensus.sources.workspace import cached, checkpoint, materialize
 # Arrow batches of edges that one task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(src, dst)`` edges: ``(node, component)``.
@@ -118,47 +116,32 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Add the PageRank ``score`` to ``nodes``, given distinct ``(src, dst, weight)`` edges.
 
     Scores start equal and sum to 1. A node without outgoing edges shares its score among all.
-
-    In each iteration every node is granted an equal part of whatever didn't travel along an edge.
-    The final score is thus a weighted sum of where one unit per node is after 0, 1, 2, ... steps.
-    Those walks need no total between steps, and shrink as they leave dead ends behind.
+    A score is what the node receives over edges plus an equal part of everything else, so only
+    the receipts are stored, and their total tells the equal part.
     """
     node_count = nodes.count()
-    if node_count == 0 or iterations == 0:
-        return nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-
-    walks = _walks(nodes, edges, iterations, damping)
-    travelling = dict(walks.groupBy("steps").sum("mass").collect())
-    grants = []
-    for _ in range(iterations + 1):
-        under_way = sum(grant * travelling.get(age, 0) for age, grant in enumerate(grants, start=1))
-        grants.insert(0, (1 - under_way) / node_count)
-
-    arrived = F.sum(F.col("mass") * F.lit(grants)[F.col("steps")])
-    received = walks.groupBy(F.col("src").alias("node")).agg(arrived.alias("score"))
-    scored = nodes.join(received, "node", "left")
-    return scored.withColumn("score", F.coalesce("score", F.lit(0.0)) + grants[0])
+    if node_count == 0:
+        return nodes.withColumn("score", F.lit(0.0))
 
-
-def _walks(nodes: DataFrame, edges: DataFrame, length: int, damping: float) -> DataFrame:
-    """``(steps, src, mass)``: how much is at each node after each step, from one unit per node."""
     hubs = HotKeys.find(edges, ["src"])
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(hubs.scatter(hubs.join(edges, outgoing).select("src", "dst", share)))
-
-    position = nodes.select(F.col("node").alias("src"), F.lit(1.0).alias("mass"))
-    stored, unstored = [], []
-    for steps in range(1, length + 1):
-        # The steps between two checkpoints share one shuffle of the edges.
-        position = (
-            shares.join(hubs.replicate(position).hint("merge"), hubs.join_keys)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(F.sum(F.col("share") * F.col("mass")).alias("mass"))
-            .where(F.col("src").isNotNull())
-        )
-        unstored.append(position.withColumn("steps", F.lit(steps)))
-        if len(unstored) == _STEPS_PER_CHECKPOINT or steps == length:
-            stored.append(checkpoint(reduce(DataFrame.union, unstored)))
-            position, unstored = stored[-1].where(F.col("steps") == steps).drop("steps"), []
-    return reduce(DataFrame.union, stored)
+    shares = hubs.scatter(materialize(hubs.join(edges, outgoing).select("src", "dst", share)))
+    received = nodes.select(F.col("node").alias("src"), F.lit(0.0).alias("received")).limit(0)
+    score = F.lit(1 / node_count)
+
+    # The edges are placed and sorted once; an iteration then moves only scores.
+    keys = hubs.join_keys
+    with cached(shares.repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        for _ in range(iterations):
+            received = checkpoint(
+                placed.join(hubs.replicate(received).hint("merge"), keys, "left")
+                .select("dst", (F.col("share") * score).alias("passed"))
+                .groupBy(F.col("dst").alias("src"))
+                .agg(F.sum("passed").alias("received"))
+            )
+            rest = 1 - (received.agg(F.sum("received")).first()[0] or 0)
+            score = F.coalesce("received", F.lit(0.0)) + rest / node_count
+
+    scored = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
+    return scored.withColumn("score", score).drop("received")

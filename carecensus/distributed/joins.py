@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecensus.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
@@ -21,9 +21,17 @@ MAX_HOT_KEYS = 5_000
 # How many of its rows a key at the hot threshold has in the sample that is searched.
 _SAMPLED_AT_THRESHOLD = 100
 
+# Parts reach tasks by hash, so it takes several per task to load them evenly.
+_PARTS_PER_TASK = 4
+
 _SALT = "_salt"
 
 
+def most_parts(spark: SparkSession) -> int:
+    """The number of parts beyond which splitting spreads rows no further."""
+    return _PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _reads_little(frame: DataFrame) -> bool:
     """Whether the files behind a frame are too small for its partitioning to matter."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -68,8 +76,9 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, {key: min(most, 4 * math.ceil(n / threshold)) for key, n in heaviest})
+        most = most_parts(spark)
+        wanted = ((key, _PARTS_PER_TASK * math.ceil(count / threshold)) for key, count in heaviest)
+        return cls(keys, {key: min(parts, most) for key, parts in wanted})
 
     def __bool__(self) -> bool:
         return bool(self.parts)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys
+from carecensus.distributed.joins import HotKeys, most_parts
 from carecensus.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -30,10 +30,11 @@ class Sequences:
         """Cut the rows of the hot keys into consecutive slices of about equal size."""
         if not hot:
             return rows
+        slices = min(sum(hot.parts.values()), most_parts(rows.sparkSession))
         # Range bounds are drawn by sampling, so the slices are stored before anything uses them.
         sliced = materialize(
             rows.where(hot.matches())
-            .repartitionByRange(sum(hot.parts.values()), *self.keys, self.order)
+            .repartitionByRange(slices, *self.keys, self.order)
             .withColumn(_SLICE, F.spark_partition_id() + 1)
         )
         return rows.where(~hot.matches()).withColumn(_SLICE, F.lit(0)).unionByName(sliced)
@@ -75,9 +76,9 @@ class Sequences:
         )
         return rows.join(summaries, [*self.keys, _SLICE], "left")
 
-    def _within(self, rows: DataFrame):
+    def _within(self, rows: DataFrame) -> WindowSpec:
         slices = [_SLICE] if _SLICE in rows.columns else []
         return Window.partitionBy(*self.keys, *slices).orderBy(self.order)
 
-    def _across(self):
+    def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys, spread_join
+from carecensus.distributed.joins import HotKeys
 from carecensus.functions.arrays import evaluated_once, literal_array
 from carecensus.functions.text import ascii_upper, trigrams
 from carecensus.settings import HOT_KEY_ROWS
@@ -40,6 +40,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, threshold: f
     # Each pair is found from its larger set. The smaller set needs a shorter prefix.
     larger = _keyed(sets, block, "larger", least, _SHORT_SET / least)
     smaller = _keyed(sets, block, "smaller", 2 * least / (1 + least), _SHORT_SET)
+    # A bucket's work is the square of its rows, so it is split much sooner than a hot key.
     crowded_bucket = 10 * math.isqrt(HOT_KEY_ROWS.get(rows.sparkSession))
     candidates = (
         HotKeys.find(larger, [*block, "key"], crowded_bucket)

@@ -43,9 +43,12 @@ def size_band(size: Column) -> Column:
 def normalize_field(text: Column) -> Column:
     """Even out case, punctuation, spacing and abbreviations; null if nothing is left."""
     short_forms = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
+
+    def shorten(word: Column) -> Column:
+        return F.coalesce(F.try_element_at(short_forms, word), word)
+
     words = F.array_remove(F.split(ascii_upper(F.regexp_replace(text, "[.,#]", "")), " "), "")
-    shortened = F.transform(words, lambda word: F.coalesce(F.try_element_at(short_forms, word), word))
-    return null_if_empty(F.array_join(shortened, " "))
+    return null_if_empty(F.array_join(F.transform(words, shorten), " "))
 
 
 def normalized_address() -> dict[str, Column]:

@@ -1,7 +1,7 @@
 """Small general helpers built on arrays."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ def distinct_present(values: Column) -> Column:
     return F.array_except(values, F.array(F.lit(None)))
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, handed to Spark in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

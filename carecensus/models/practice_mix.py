@@ -10,9 +10,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carecensus.functions.arrays import literal_array
 from carecensus.sources.workspace import cached, materialize
 
 
@@ -24,16 +25,16 @@ def segment_practices(practices: DataFrame, segments: int, seed: int) -> DataFra
     if not names:
         return practices.withColumn("segment", F.lit(0))
 
-    def share(name):
+    def share(name: Column) -> Column:
         return F.coalesce(F.try_element_at("holders", name), F.lit(0)) / F.col("practice_size")
 
-    shares = practices.withColumn("shares", array_to_vector(F.transform(F.lit(names), share)))
+    shares = array_to_vector(F.transform(literal_array(names, "string"), share))
     # The assembler stores each profile sparsely, as most practices offer few classifications.
-    profiles = VectorAssembler(inputCols=["shares"], outputCol="features").transform(shares)
+    assembler = VectorAssembler(inputCols=["shares"], outputCol="features")
+    profiles = assembler.transform(practices.withColumn("shares", shares)).drop("shares")
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-    with cached(profiles.select("features")) as training:
-        model = clustering.fit(training)
-    return model.transform(profiles).select(*practices.columns, "segment")
+    with cached(profiles):
+        return materialize(clustering.fit(profiles).transform(profiles).drop("features"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

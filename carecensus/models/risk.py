@@ -9,13 +9,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import lookup_join, spread_join
 from carecensus.functions.addresses import address
+from carecensus.functions.arrays import literal_array
 from carecensus.functions.codes import as_flag, leading_slot_count
 from carecensus.functions.dates import parse_date
 from carecensus.schema import ORGANISATION
@@ -91,7 +92,10 @@ def _fit(cells: DataFrame, traits: Sequence[str]) -> Scorecard:
     examples = cells.select("traits", "deactivated", "count").union(prior)
     encoder = CountVectorizerModel.from_vocabulary(list(traits), "traits", "features")
     encoded = encoder.transform(examples).withColumn("label", F.col("deactivated").cast("int"))
-    fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(encoded)
+    logistic = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=1e-2
+    )
+    fitted = logistic.fit(encoded)
     return {_INTERCEPT: fitted.intercept, **dict(zip(traits, map(float, fitted.coefficients)))}
 
 
@@ -103,7 +107,8 @@ def _risk(weights: Column) -> Column:
 
 
 def _as_map(scorecard: Scorecard) -> Column:
-    return F.map_from_arrays(F.lit(list(scorecard)), F.lit(list(scorecard.values())))
+    weights = literal_array(scorecard.values(), "double")
+    return F.map_from_arrays(literal_array(scorecard, "string"), weights)
 
 
 def _as_table(spark: SparkSession, scorecard: Scorecard) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import lookup_join, spread_join
+from carecensus.distributed.joins import lookup_join
 from carecensus.functions.addresses import address, is_domestic
 from carecensus.functions.text import ascii_letters, digest, null_if_empty
 from carecensus.operators.quality import with_listed_state
@@ -37,7 +37,7 @@ def with_poll(rows: DataFrame, ballots: DataFrame, context: Sequence[str], name:
     )
     if not context:
         return rows.withColumn(name, polls.scalar())
-    return spread_join(rows, polls, context, "left")
+    return lookup_join(rows, polls, context, "left")
 
 
 def winner(poll: Column) -> Column:
@@ -49,12 +49,9 @@ def winner_among_others(poll: Column, own: Column) -> Column:
 
     Taking one vote back can only let the runner-up overtake, so two leaders decide it exactly.
     """
-
-    def recount(leader: Column) -> Column:
-        against = leader["against"] + leader["label"].eqNullSafe(own).cast("int")
-        return F.struct(against.alias("against"), leader["label"].alias("label"))
-
-    best = F.array_min(F.transform(poll["leaders"], recount))
+    first, second = (F.get(poll["leaders"], place) for place in (0, 1))
+    against = first["against"] + first["label"].eqNullSafe(own).cast("int")
+    best = F.least(F.struct(against.alias("against"), first["label"].alias("label")), second)
     others = poll["voters"] - own.isNotNull().cast("int")
     confidence = (-best["against"] / (others + 1)).alias("confidence")
     return F.when(others > 0, F.struct(confidence, best["label"].alias("label")))
@@ -67,8 +64,9 @@ def impute_states(providers: DataFrame, state_names: DataFrame) -> DataFrame:
     those, in ever wider surroundings.
     """
     located = providers.where(is_domestic() & F.coalesce("city", "postal_code").isNotNull())
-    places = with_listed_state(located, state_names).withColumn("zip5", F.left("postal_code", F.lit(5)))
-    wider = {"zip3": F.left("zip5", F.lit(3)), "town": null_if_empty(ascii_letters(F.col("city")))}
+    zip5 = F.substring("postal_code", 1, 5)
+    places = with_listed_state(located, state_names).withColumn("zip5", zip5)
+    wider = {"zip3": F.substring("zip5", 1, 3), "town": null_if_empty(ascii_letters(F.col("city")))}
     ballots = materialize(
         places.groupBy("city", "zip5", F.col("listed_state").alias("label"))
         .agg(F.count("*").alias("votes"))
@@ -88,11 +86,11 @@ def predict_classifications(providers: DataFrame, taxonomy: DataFrame) -> DataFr
     Colleagues at the address vote, and so do holders of the same credential; the surer vote wins.
     A provider's own vote is always left out, so predictions on known rows are a fair test.
     """
-    lookup = classification_lookup(taxonomy).select("code", "classification").toDF("code_1", "label")
+    lookup = classification_lookup(taxonomy).select("code", "classification")
     credential = F.struct("entity_type", ascii_letters(F.col("credential")).alias("letters"))
     addressed = providers.where(F.col("address_line1").isNotNull())
     rows = materialize(
-        lookup_join(addressed, lookup, ["code_1"], "left").select(
+        lookup_join(addressed, lookup.toDF("code_1", "label"), ["code_1"], "left").select(
             "npi", "label", digest(address()).alias("practice"), credential.alias("credential")
         )
     )
@@ -100,9 +98,9 @@ def predict_classifications(providers: DataFrame, taxonomy: DataFrame) -> DataFr
     contexts = {"colleagues": ["practice"], "peers": ["credential"], "everyone": []}
     for poll, context in contexts.items():
         rows = with_poll(rows, ballots, context, poll)
-    colleagues, peers, everyone = (winner_among_others(F.col(poll), F.col("label")) for poll in contexts)
+    own = F.col("label")
+    colleagues, peers, everyone = (winner_among_others(F.col(poll), own) for poll in contexts)
+    predicted = F.coalesce(F.greatest(colleagues, peers), everyone)["label"]
     return rows.select(
-        "npi",
-        F.col("label").alias("known_classification"),
-        F.coalesce(F.greatest(colleagues, peers), everyone)["label"].alias("predicted_classification"),
+        "npi", own.alias("known_classification"), predicted.alias("predicted_classification")
     )

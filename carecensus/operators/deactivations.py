@@ -71,9 +71,7 @@ def unapplied_rows(report: DataFrame, providers: DataFrame) -> DataFrame:
 
 def reconcile(report: DataFrame, providers: DataFrame) -> DataFrame:
     """The cleaned report with the registry's date and state, and how the two agree."""
-    registered = providers.select(
-        "npi", "deactivation_date", "state", F.lit(True).alias("known")
-    )
+    registered = providers.select("npi", "deactivation_date", "state", F.lit(True).alias("known"))
     reported, own = F.col("reported_date"), F.col("registry_date")
     status = (
         F.when(F.col("known").isNull(), "not_in_registry")
@@ -144,9 +142,9 @@ def contradicted_updates(updates: DataFrame, dates: DataFrame) -> DataFrame:
     An update accounts for it with a deactivation or reactivation on or after the reported day.
     """
     last_event = F.greatest(parse_date("deactivation_date"), parse_date("reactivation_date"))
-    distinct = updates.select("update_id", "npi", "state", last_event.alias("last_event")).distinct()
+    changes = updates.select("update_id", "npi", "state", last_event.alias("last_event"))
     return (
-        lookup_join(distinct, dates, ["npi"])
+        lookup_join(changes.distinct(), dates, ["npi"])
         .where(F.col("last_event").isNull() | (F.col("last_event") < F.col("reported_date")))
         .select("update_id", "npi", "state", "reported_date")
     )

@@ -5,15 +5,17 @@ update_id)``, whenever they arrive and however often they are delivered.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys
+from carecensus.distributed.joins import HotKeys, should_broadcast
 from carecensus.distributed.sequences import Sequences
 from carecensus.functions.addresses import address
 from carecensus.functions.codes import is_physician
 from carecensus.functions.dates import parse_date
+from carecensus.schema import PROVIDER_COLUMNS, PROVIDER_FIELDS
 
 _VERSIONS = Sequences(["npi"], "version")
 
@@ -41,6 +43,24 @@ def latest_updates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     return versioned_updates(updates).groupBy("npi").agg(record).select("npi", "record.*")
 
 
+def last_delivered(records: DataFrame) -> DataFrame:
+    """One registry row per npi from loaded CSV records: the last by file name and line."""
+    last = F.max_by(F.struct(*PROVIDER_COLUMNS), F.struct("file_name", "line_no")).alias("last")
+    return records.where(F.col("npi").isNotNull()).groupBy("npi").agg(last).select("last.*")
+
+
+def registry_on(providers: DataFrame, updates: DataFrame, day: date, known_by: date) -> DataFrame:
+    """The registry at the end of ``day``, from the updates received by the end of ``known_by``."""
+    in_force = updates.where(
+        (F.col("changed_at").cast("date") <= day) & (F.col("received_at").cast("date") <= known_by)
+    )
+    updated = in_force.select("npi").distinct()
+    if should_broadcast(updated, to=providers):
+        updated = F.broadcast(updated)
+    latest = latest_updates(in_force, PROVIDER_FIELDS).drop("version")
+    return latest.unionByName(providers.join(updated, "npi", "left_anti"))
+
+
 def superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived records newer than the stored ones, each with the record it ``replaces``."""
     earlier = stored.select("npi", F.struct("*").alias("replaces"))

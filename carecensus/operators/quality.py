@@ -21,7 +21,9 @@ def with_listed_state(providers: DataFrame, state_names: DataFrame) -> DataFrame
     return lookup_join(providers, listed, ["state"], "left")
 
 
-def with_broken_rules(providers: DataFrame, taxonomy: DataFrame, state_names: DataFrame) -> DataFrame:
+def with_broken_rules(
+    providers: DataFrame, taxonomy: DataFrame, state_names: DataFrame
+) -> DataFrame:
     """Add ``broken_rules``, the names of the reports' assumptions that a row fails."""
     days = {column: F.col(f"parsed_{column}") for column in DATE_COLUMNS}
     enumerated, deactivated, reactivated = days.values()

@@ -16,8 +16,10 @@ from carecensus.functions.text import ascii_upper, digest, null_if_empty
 from carecensus.sources.workspace import materialize
 
 # The street types that can end a normalised address line.
-_STREET_TYPES = "AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY"
-_STREET_TYPE = rf"(?<=\S) +({_STREET_TYPES})\z"
+_STREET_TYPE = (
+    r"(?<=\S) +(AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN"
+    r"|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY)\z"
+)
 
 # A word that tells neighbours apart and must match exactly: it has a digit or is one letter.
 _LABEL = r"(?U)\b(?:[^\W\d]*+\d\w*+|\w)\b"

@@ -1,10 +1,10 @@
-"""Estimates from fixed-size summaries, for when an exact answer isn't worth its shuffle."""
+"""Answers from small summaries that merge, in place of a shuffle or sort of all physicians."""
 
 import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecensus.functions.addresses import address
@@ -15,8 +15,8 @@ from carecensus.schema import ADDRESS_COLUMNS
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
 _HLL_PRECISION = 14
 
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
+# The sketches of all tasks are merged in this many groups first, so no task receives them all.
+_MERGE_GROUPS = 512
 
 
 def practice_sketches(physicians: DataFrame) -> DataFrame:
@@ -46,52 +46,60 @@ def practice_estimates(sketches: DataFrame) -> DataFrame:
     return merged.select("grain", "state", "physician_count", "practice_estimate")
 
 
-def _quantiles(column: str, levels: Mapping[str, float]) -> list[Column]:
-    estimates = F.percentile_approx(column, list(levels.values()), _QUANTILE_ACCURACY)
-    return [estimates[index].alias(name) for index, name in enumerate(levels)]
+def crowded_practices(physicians: DataFrame, share: float) -> DataFrame:
+    """The practices with a large share of all physicians, from a frequent-items sketch.
+
+    All with at least ``share`` of them are found, and none with under half of that. The sketch
+    overestimates by at most 3.5 / (its capacity) of the physicians, so it is sized to keep that
+    under a quarter of ``share``.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"The share must be above 0 and at most 1, not {share}.")
+    most_found, capacity = F.lit(math.ceil(2 / share)), F.lit(math.ceil(14 / share))
+    partial = F.call_function("approx_top_k_accumulate", F.to_json(address()), capacity)
+    merged = F.call_function("approx_top_k_combine", "sketch", capacity)
+    heaviest = F.call_function("approx_top_k_estimate", "sketch", most_found)
+    fields = physicians.select(*ADDRESS_COLUMNS).schema
+    return (
+        physicians.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("physicians"), partial.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("physicians").alias("physicians"), merged.alias("sketch"))
+        .select("physicians", F.inline(heaviest))
+        .where(F.col("count") >= 0.75 * share * F.col("physicians"))
+        .select(F.from_json("item", fields).alias("address"), F.col("count").alias("size_estimate"))
+        .select("address.*", "size_estimate")
+    )
 
 
 def size_quantiles(practices: DataFrame) -> DataFrame:
     """Per state, the median and upper percentiles of practice size."""
-    return practices.groupBy("state").agg(
-        F.count("*").alias("practice_count"),
-        *_quantiles("practice_size", {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
-    )
+    quantiles = _percentiles(practices, "state", "practice_size", {"p50": 50, "p90": 90, "p99": 99})
+    return quantiles.withColumnRenamed("count", "practice_count")
 
 
 def tenure_quantiles(physicians: DataFrame, taxonomy: DataFrame, as_of: date) -> DataFrame:
     """Per classification, percentiles of the days that its physicians have been registered."""
-    tenure = F.datediff(F.lit(as_of), parse_date("enumeration_date"))
-    return (
+    tenures = (
         named_holdings(with_codes(physicians), taxonomy)
-        .withColumn("tenure", tenure)
+        .withColumn("tenure", F.datediff(F.lit(as_of), parse_date("enumeration_date")))
         .where(F.col("tenure") >= 0)
-        .groupBy("classification")
-        .agg(
-            F.count("*").alias("physician_count"),
-            *_quantiles("tenure", {"p10": 0.1, "p50": 0.5, "p90": 0.9}),
-        )
     )
+    quantiles = _percentiles(tenures, "classification", "tenure", {"p10": 10, "p50": 50, "p90": 90})
+    return quantiles.withColumnRenamed("count", "physician_count")
 
 
-def crowded_practices(physicians: DataFrame, share: float) -> DataFrame:
-    """The practices with a large share of all physicians, from one frequent-items sketch.
+def _percentiles(rows: DataFrame, key: str, value: str, levels: Mapping[str, int]) -> DataFrame:
+    """Per key, the ``count`` of rows and the least value that reaches each percentage.
 
-    All with at least ``share`` of them are found, and none with under half of that. The sketch
-    overestimates by at most 3.5 / (its capacity) of the physicians, so it is sized to keep that
-    under a quarter of ``share``.
+    Sizes and days take few distinct values. Their histogram is no larger than a quantile sketch,
+    merges in many tasks where a sketch merges in one per key, and has no error.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"The share must be above 0 and at most 1, not {share}.")
-    most_found, capacity = math.ceil(2 / share), math.ceil(14 / share)
-    heaviest = F.call_function(
-        "approx_top_k", F.to_json(address()), F.lit(most_found), F.lit(capacity)
-    )
-    fields = physicians.select(*ADDRESS_COLUMNS).schema
-    return (
-        physicians.agg(F.count("*").alias("physicians"), heaviest.alias("heaviest"))
-        .select("physicians", F.inline("heaviest"))
-        .where(F.col("count") >= 0.75 * share * F.col("physicians"))
-        .select(F.from_json("item", fields).alias("address"), F.col("count").alias("size_estimate"))
-        .select("address.*", "size_estimate")
+    group = Window.partitionBy(key)
+    reached = F.sum("count").over(group.orderBy(value)) * 100 / F.sum("count").over(group)
+    percentiles = (
+        F.min(F.when(F.col("reached") >= level, F.col(value))).alias(name)
+        for name, level in levels.items()
     )
+    histogram = rows.groupBy(key, value).count().withColumn("reached", reached)
+    return histogram.groupBy(key).agg(F.sum("count").alias("count"), *percentiles)

@@ -112,7 +112,9 @@ def survival_curves(physicians: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def event_spikes(event_counts: DataFrame, lookback_days: int, factor: int, min_events: int) -> DataFrame:
+def event_spikes(
+    event_counts: DataFrame, lookback_days: int, factor: int, min_events: int
+) -> DataFrame:
     """The days whose ``event_count`` exceeds ``factor`` times the mean of the days before."""
     lookback = (
         Window.partitionBy("state", "event_type")

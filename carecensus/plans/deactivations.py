@@ -1,7 +1,8 @@
 """Using the deactivation report.
 
 The report went through a spreadsheet, which pads identifiers and appends ``.0`` to them. All jobs
-but ``matched_deactivations`` undo that, and take an identifier's latest reported date.
+but ``matched_deactivations`` undo that, and take an identifier's latest reported date. With
+``report_path`` they read the report from a CSV file in place of the table in ``data_dir``.
 """
 
 from collections.abc import Sequence
@@ -12,32 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 from carecensus.defaults import REPORT_STATES, SERIES_END, SERIES_START
 from carecensus.functions.dates import parse_date
 from carecensus.operators import deactivations
-from carecensus.plans.inputs import read_physicians, read_tables
+from carecensus.plans.inputs import read_deactivations, read_physicians
 from carecensus.sources.output import Output
 from carecensus.sources.tables import read_table
 
 
-def matched_deactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_deactivations(
+    spark: SparkSession, data_dir: str, *, report_path: str | None = None
+) -> DataFrame:
     """Match the rows of the deactivation report to the registry by exact identifier."""
-    return deactivations.match_exactly(*read_tables(spark, data_dir, "deactivations", "providers"))
+    report = read_deactivations(spark, data_dir, report_path)
+    return deactivations.match_exactly(report, read_table(spark, data_dir, "providers"))
 
 
 def deactivation_reconciliation(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Clean the deactivation report and say how each identifier agrees with the registry.
 
     ``status`` is ``not_in_registry``, ``report_undated``, ``registry_undated``, ``same_date`` or
     ``different_date``. Rows without a usable identifier are written to ``quarantine``.
     """
-    report, providers = read_tables(spark, data_dir, "deactivations", "providers")
+    report = read_deactivations(spark, data_dir, report_path)
     output = Output.for_job(spark, "deactivation_reconciliation", output_dir)
     output.publish(quarantine=deactivations.unusable_rows(report))
-    return deactivations.reconcile(report, providers)
+    return deactivations.reconcile(report, read_table(spark, data_dir, "providers"))
 
 
 def deactivation_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the deactivation report's dates into the stored registry.
 
@@ -45,7 +57,8 @@ def deactivation_merge(
     Report rows that can't be used are written to ``set_aside``. Returns each provider's
     deactivation date and whether this run ``set``, ``advanced`` or ``kept`` it.
     """
-    report, snapshot = read_tables(spark, data_dir, "deactivations", "providers")
+    report = read_deactivations(spark, data_dir, report_path)
+    snapshot = read_table(spark, data_dir, "providers")
     output = Output.for_job(spark, "deactivation_merge", output_dir)
     registry = output.read("registry") if output.current() else snapshot
     merged = deactivations.merge_report(registry, report)
@@ -60,11 +73,12 @@ def daily_active_with_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    report_path: str | None = None,
     states: Sequence[str] = REPORT_STATES,
     start: date = SERIES_START,
     end: date = SERIES_END,
 ) -> DataFrame:
     """Correct the daily physician series with the deactivations that only the report knows."""
     physicians = read_physicians(spark, data_dir, states)
-    report = read_table(spark, data_dir, "deactivations")
+    report = read_deactivations(spark, data_dir, report_path)
     return deactivations.daily_active_with_report(physicians, report, start, end)

@@ -4,8 +4,11 @@ A provider's current record is its update with the greatest ``(changed_at, updat
 whole, or else its snapshot row. Late and repeated updates change no result.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from carecensus.defaults import FEED_END
 from carecensus.operators import history
 from carecensus.plans.inputs import read_tables
 from carecensus.schema import REPORTED_COLUMNS
@@ -55,6 +58,16 @@ def practice_sizes_refresh(
     return sizes.changes_since_snapshot().withColumnsRenamed({"old": "old_size", "new": "new_size"})
 
 
+def registry_as_of(
+    spark: SparkSession, data_dir: str, *, day: date = FEED_END, known_by: date | None = None
+) -> DataFrame:
+    """Rebuild the registry as it was known at the end of a day, to reproduce that day's reports.
+
+    A later ``known_by`` also takes in the changes made by ``day`` that only arrived afterwards.
+    """
+    return history.registry_on(*_snapshot_and_feed(spark, data_dir), day, known_by or day)
+
+
 def registry_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses, dates and codes that differ between snapshot and current registry."""
     return history.change_log(*_snapshot_and_feed(spark, data_dir), REPORTED_COLUMNS)

@@ -10,6 +10,14 @@ def _values(record: str) -> str:
 
 REGISTRY_UPSERT = f"SELECT {sql.RECORD}, update_id AS last_update_id FROM {sql.CURRENT_RECORDS}"
 
+REGISTRY_AS_OF = f"""
+SELECT {sql.RECORD}
+FROM (SELECT * FROM providers
+      UNION ALL BY NAME
+      SELECT * FROM provider_updates WHERE greatest(changed_at, received_at) < DATE '2017-11-01')
+QUALIFY row_number() OVER (PARTITION BY npi
+                           ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1"""
+
 PRACTICE_SIZES_REFRESH = f"""
 SELECT {sql.ADDRESS}, count(*) FILTER (NOT is_current) AS old_size,
        count(*) FILTER (is_current) AS new_size

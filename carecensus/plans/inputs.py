@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecensus.operators import cohorts
-from carecensus.sources.csv_lines import read_lines
+from carecensus.sources import csv_lines
 from carecensus.sources.tables import read_table, table_path
 
 
@@ -27,4 +28,15 @@ def read_physicians_and_taxonomy(spark: SparkSession, data_dir: str) -> list[Dat
 
 def read_delivery(spark: SparkSession, data_dir: str, table: str, path: str | None) -> DataFrame:
     """The lines of the CSV files at ``path`` if there is one, or else the stored ``table``."""
-    return read_lines(spark, path or table_path(data_dir, table))
+    return csv_lines.read_lines(spark, path or table_path(data_dir, table))
+
+
+def read_deactivations(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    """The deactivation report, from the CSV file at ``path`` if there is one."""
+    if path is None:
+        return read_table(spark, data_dir, "deactivations")
+    lines = csv_lines.read_lines(spark, path)
+    parsed = csv_lines.parse_lines(lines, csv_lines.DEACTIVATION_HEADERS)
+    rows = parsed.where(F.col("status").isin(csv_lines.LOADED, csv_lines.REJECTED))
+    # An unparsable line stands in for its npi, and so is set aside like any other unusable row.
+    return rows.select(F.coalesce("npi", "line_text").alias("npi"), "deactivation_date")

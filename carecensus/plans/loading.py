@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carecensus.operators.history import last_delivered
 from carecensus.operators.taxonomy import classification_lookup
 from carecensus.plans.inputs import read_delivery
 from carecensus.sources import csv_lines
 from carecensus.sources.deliveries import Deliveries
 from carecensus.sources.output import Output
+from carecensus.sources.workspace import materialize
 
 
 def registry_csv_load(
@@ -28,6 +30,31 @@ def registry_csv_load(
     return deliveries.records()
 
 
+def registry_snapshot_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build the ``providers`` table, which the other jobs read, from registry CSV files.
+
+    Of an npi's records the last by file name and line is kept. Unparsable lines and records
+    without an npi go to ``rejected_lines`` and ``unidentified``. The written version can serve as
+    a ``data_dir``.
+    """
+    lines = read_delivery(spark, data_dir, "registry_lines", registry_path)
+    parsed = materialize(csv_lines.parse_lines(lines, csv_lines.SNAPSHOT_HEADERS))
+    records = csv_lines.loaded_records(parsed)
+    tables = {
+        "providers.parquet": last_delivered(records),
+        "rejected_lines": csv_lines.rejected_lines(parsed),
+        "unidentified": records.where(records["npi"].isNull()),
+    }
+    output = Output.for_job(spark, "registry_snapshot_from_csv", output_dir)
+    return output.publish(**tables)["providers.parquet"]
+
+
 def taxonomy_csv_load(
     spark: SparkSession,
     data_dir: str,

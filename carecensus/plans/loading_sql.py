@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from carecensus.sources.csv_lines import REGISTRY_HEADERS, TAXONOMY_HEADERS
+from carecensus.plans.inputs_sql import RECORD
+from carecensus.sources.csv_lines import REGISTRY_HEADERS, SNAPSHOT_HEADERS, TAXONOMY_HEADERS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -30,6 +31,11 @@ TAXONOMY_RECORDS = records_of("taxonomy_lines", TAXONOMY_HEADERS)
 
 REGISTRY_CSV_LOAD = f"SELECT * FROM {REGISTRY_RECORDS}"
 
+REGISTRY_SNAPSHOT_FROM_CSV = f"""
+SELECT {RECORD} FROM {records_of("registry_lines", SNAPSHOT_HEADERS)}
+WHERE npi IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY npi ORDER BY file_name DESC, line_no DESC) = 1"""
+
 TAXONOMY_CSV_LOAD = f"""
 SELECT code, max(classification) AS classification, count(*) AS record_count
 FROM {TAXONOMY_RECORDS} WHERE code IS NOT NULL GROUP BY code"""

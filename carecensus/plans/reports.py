@@ -282,7 +282,10 @@ def _write_answers(
     version: Version, answers: Answers, start: date, end: date, strict: bool
 ) -> DataFrame:
     """Write problems and reports, and return the numbers that the written reports hold."""
-    checks = (partial(report_problems, version, *problem, strict) for problem in answers.problems.items())
+    checks = (
+        partial(report_problems, version, name, problems, strict)
+        for name, problems in answers.problems.items()
+    )
     run_together(version.spark, *checks)
 
     reports = dict(answers.results)

@@ -33,8 +33,8 @@ def stream_registry_ingest(
 ) -> DataFrame:
     """Load registry CSV files as they land, each once, and keep a ledger of what each held.
 
-    Watches ``landing_dir`` for CSV files or, without one, the lines stored in ``data_dir``; there
-    a CSV file's lines must arrive in one batch. Returns the ledger.
+    Watches ``landing_dir`` for CSV files or, without one, the lines stored in ``data_dir``. Those
+    are always taken all at once, as a CSV file may span several stored files. Returns the ledger.
     """
     output = Output.for_job(spark, "stream_registry_ingest", output_dir)
     deliveries = Deliveries(output)
@@ -42,8 +42,7 @@ def stream_registry_ingest(
         files = csv_lines.stream_files(spark, landing_dir, files_per_batch)
         catch_up(files, output, lambda batch: deliveries.load(csv_lines.number_lines(batch)))
     else:
-        lines = stream_table(spark, data_dir, "registry_lines", files_per_batch)
-        catch_up(lines, output, deliveries.load)
+        catch_up(stream_table(spark, data_dir, "registry_lines"), output, deliveries.load)
     return deliveries.ledger()
 
 

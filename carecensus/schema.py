@@ -10,8 +10,7 @@ CODE_COLUMNS = tuple(f"code_{slot}" for slot in range(1, 16))
 # The columns that the five standing reports depend on.
 REPORTED_COLUMNS = (*ADDRESS_COLUMNS, *DATE_COLUMNS, *CODE_COLUMNS)
 
-PROVIDER_COLUMNS = (
-    "npi",
+PROVIDER_FIELDS = (
     "entity_type",
     "replacement_npi",
     "org_name",
@@ -23,6 +22,7 @@ PROVIDER_COLUMNS = (
     *DATE_COLUMNS,
     *CODE_COLUMNS,
 )
+PROVIDER_COLUMNS = ("npi", *PROVIDER_FIELDS)
 
 # The entity_type of a provider that isn't a person.
 ORGANISATION = "2"

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Lets a task write loaded and rejected rows side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every expression is slow over fifteen code slots.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

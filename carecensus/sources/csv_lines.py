@@ -34,7 +34,17 @@ REGISTRY_HEADERS = {
     },
 }
 
-# The same for a taxonomy release and for the deactivation report.
+# The same for all columns of a snapshot, for a taxonomy release and for the deactivation report.
+SNAPSHOT_HEADERS = {
+    **REGISTRY_HEADERS,
+    "entity_type": "Entity Type Code",
+    "replacement_npi": "Replacement NPI",
+    "org_name": "Provider Organization Name",
+    "last_name": "Provider Last Name",
+    "first_name": "Provider First Name",
+    "credential": "Provider Credential Text",
+    "phone": "Provider Business Practice Location Address Telephone Number",
+}
 TAXONOMY_HEADERS = {"code": "Code", "classification": "Classification"}
 DEACTIVATION_HEADERS = {"npi": "NPI", "deactivation_date": "NPPES Deactivation Date"}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.operators.history import latest_updates, versioned_snapshot
-from carecensus.schema import PROVIDER_COLUMNS
+from carecensus.schema import PROVIDER_COLUMNS, PROVIDER_FIELDS
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
 
@@ -24,8 +24,7 @@ class StoredRegistry:
 
     def merge(self, updates: DataFrame) -> None:
         """Take over the updates that are newer than the stored records."""
-        fields = [column for column in PROVIDER_COLUMNS if column != "npi"]
-        arrived = latest_updates(updates, fields)
+        arrived = latest_updates(updates, PROVIDER_FIELDS)
         # Any update supersedes a snapshot record, so file statistics let this skip the snapshot.
         stored = self.table.with_replaced_rows().where(F.col("version.update_id").isNotNull())
         is_stale = (stored["npi"] == arrived["npi"]) & (stored["version"] >= arrived["version"])

@@ -21,7 +21,7 @@ TAXONOMY = [
     ("208C", "Other", "internal medicine"),
     ("208D", None, ""),
     ("208E", "Physicians", "\U0001fa7a Care"),
-    ("208E", "Physicians", "Ｃare"),
+    ("208E", "Physicians", "\uff23are"),
     ("103T", "Mind Care", "Psychologist"),
     ("103TA", "Mind Care", "Psychologist"),
     ("103TA", "Mind Care", "Therapist"),
@@ -32,7 +32,7 @@ TAXONOMY = [
 CODES = [code for code, _, _ in TAXONOMY] + ["20X", "", " 207R", "103t", None, None]
 STATES = ["FL", "CA", "TX", "FL", "CA", "NY"] * 3 + [
     None, "", " ", "fl", "FL ", "F.L.", "Florida (FL)", "NULL", "APO, AP", 'A "B"', "C\\", "#1",
-    "TWO\nLINES", "--", "É", "Ａ", "\U0001f5fa",
+    "TWO\nLINES", "--", "É", "\uff21", "\U0001f5fa",
 ]
 STREETS = [
     None, "", "1", "AAA", "aaa", "AAAA", "1 MAIN ST", "1 Main Street", " 1  MAIN ST.", "11 MAIN ST",
@@ -41,7 +41,7 @@ STREETS = [
 ]
 BAD_DATES = [
     "", " ", "02/30/2017", "13/01/2017", "0/1/2017", "3/1/17", " 03/01/2017", "03/01/2017 ",
-    "03/01/2017\n", "2017-03-01", "٣/1/2017", "001/01/2017", "01/01/0000", "2/29/2015", "42795",
+    "03/01/2017\n", "2017-03-01", "\u0663/1/2017", "001/01/2017", "01/01/0000", "2/29/2015", "42795",
 ]
 GOOD_DATES = [
     "02/28/2017", "3/1/2017", "03/01/2017", "03/12/2017", "3/13/2017", "04/11/2017", "05/01/2017",
@@ -49,7 +49,9 @@ GOOD_DATES = [
     "11/01/2017", "2/29/2016", "02/01/2017", "05/23/2005", "04/30/2005", "10/10/1582",
     "01/01/0001", "12/31/9999",
 ]
-PHONES = [None, "", "0000000000", "555", "0100000001", "(010) 000-0001", "0100000002", "01000000023"]
+PHONES = [
+    None, "", "0000000000", "555", "0100000001", "(010) 000-0001", "0100000002", "01000000023",
+]
 
 
 def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:

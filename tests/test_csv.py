@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from carecensus.plans import loading, reports, reports_sql
+from carecensus.plans import cohorts, deactivations, loading, reports, reports_sql
 from carecensus.sources import csv_lines
 from carecensus.sources.csv_reports import write_report
 from carecensus.sources.deliveries import Deliveries
@@ -19,6 +19,7 @@ from tests.support import (
     assert_matches_sql,
     in_order,
     lines_of,
+    provider,
     read_rows,
     rows,
     session_conf,
@@ -125,9 +126,31 @@ def test_a_taxonomy_file_becomes_a_lookup(spark, tmp_path):
     assert rows(output.read("rejected_lines")) == [("release.csv", 5, "bad_quoting", '"cut,3')]
 
 
+def test_the_deactivation_report_can_be_a_csv_file(spark, tmp_path):
+    data = write_tables(tmp_path, providers=[provider(3000000001, state="FL")])
+    report, output = tmp_path / "report.csv", Output(spark, tmp_path / "out")
+    report.write_text('NPI,NPPES Deactivation Date\n3000000001,5/9/2017\n"cut\n')
+    matched = deactivations.matched_deactivations(spark, data, report_path=report)
+    assert rows(matched) == [("3000000001", "5/9/2017", None, "FL")]
+    options = {"report_path": report, "output_dir": output.root}
+    deactivations.deactivation_reconciliation(spark, data, **options)
+    assert rows(output.read("quarantine")) == [('"cut', None)]
+
+
+def test_a_snapshot_built_from_csv_serves_as_a_data_folder(spark, tmp_path):
+    header = "NPI,Healthcare Provider Taxonomy Code_1"
+    lines = lines_of("a.csv", [header, "1,103T", "2,207R", ",207R"])
+    lines += lines_of("b.csv", [header, "1,207R"])
+    data, output = write_tables(tmp_path, registry_lines=lines), Output(spark, tmp_path / "out")
+    loading.registry_snapshot_from_csv(spark, data, output_dir=output.root)
+    physicians = cohorts.physician_cohort(spark, output.current().path)
+    assert rows(physicians.select("npi")) == [("1",), ("2",)]
+    assert rows(output.read("unidentified").select("file_name", "line_no")) == [("a.csv", 4)]
+
+
 def test_report_text_comes_back_unchanged(spark, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', 'a "b"', "a,b", "a\\", '\\"', "#a", "NULL", "\t"]
-    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "007", "\U0001f5fa", "﻿a", "a\0b"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "007", "\U0001f5fa", "\ufeffa", "a\0b"]
     report = in_order((state, label, 1) for state in texts for label in texts)
     frame = spark.createDataFrame(report, "state string, label string, value bigint")
     assert rows(write_report(frame, str(tmp_path / "report"))) == report

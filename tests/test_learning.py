@@ -58,7 +58,8 @@ def test_risk_labels_and_range(spark, any_dir):
 
 
 def test_a_risk_ignores_the_label_of_its_own_row(spark, tmp_path):
-    data = write_tables(tmp_path, providers=[provider(n, entity_type="12"[n % 2]) for n in range(30)])
+    registry = [provider(n, entity_type="12"[n % 2]) for n in range(30)]
+    data = write_tables(tmp_path, providers=registry)
     before = rows(learning.deactivation_risk_scores(spark, data))
     ended = provider(0, deactivation_date="06/01/2017")
     add_rows(data, "provider_updates", [update(1, "2017-06-01", ended)])
@@ -98,9 +99,9 @@ def test_segments_are_compact_and_their_profiles_are_written(spark, sample_root,
     profiles = profiles.div([row[6] for row in segmented], axis=0)
     means = profiles.groupby(segments).mean()
 
-    distances = pd.DataFrame({s: ((profiles - mean) ** 2).sum(axis=1) for s, mean in means.iterrows()})
+    distances = means.apply(lambda mean: ((profiles - mean) ** 2).sum(axis=1), axis=1)
     own = ((profiles - means.loc[segments].to_numpy()) ** 2).sum(axis=1)
-    assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.95
+    assert (own <= distances.min() + 1e-12).mean() >= 0.95
     assert own.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     assert profiles.assign(segment=segments).duplicated().equals(profiles.duplicated())
     for segment, count, name, share in rows(Output(spark, tmp_path).read("segment_profiles")):
@@ -139,7 +140,8 @@ def test_imputed_states_follow_clear_neighbours(spark, any_dir):
                SELECT npi, state, city, left(postal_code, 5) AS zip,
                       coalesce(state IN (SELECT state_code FROM state_names), false) AS known
                FROM providers
-               WHERE coalesce(country_code, 'US') = 'US' AND coalesce(city, postal_code) IS NOT NULL)
+               WHERE coalesce(country_code, 'US') = 'US'
+                 AND coalesce(city, postal_code) IS NOT NULL)
            SELECT npi, state, clear, (SELECT list(DISTINCT state) FROM located WHERE known)
            FROM located LEFT JOIN (SELECT city, zip, min(state) AS clear FROM located WHERE known
                                    GROUP BY ALL HAVING clear = max(state)) USING (city, zip)

@@ -154,8 +154,8 @@ def test_which_addresses_are_one_site(spark, tmp_path):
         [(None, None, "ALDER", "FL", "01234", None)],
         [(None,) * 6],
     ]
-    addresses = [address for site in sites for address in (site[0], *site)]
-    registry = [provider(n, "207R", **dict(zip(ADDRESS_COLUMNS, a))) for n, a in enumerate(addresses)]
+    addresses = [dict(zip(ADDRESS_COLUMNS, a)) for site in sites for a in (site[0], *site)]
+    registry = [provider(n, "207R", **address) for n, address in enumerate(addresses)]
     data, output = write_tables(tmp_path, providers=registry), Output(spark, tmp_path / "out")
 
     sized = linkage.practice_site_resolution(spark, data, output_dir=output.root)

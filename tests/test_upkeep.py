@@ -1,6 +1,7 @@
 """Stored tables under repeated runs, many batches and stops."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,13 +87,15 @@ def test_a_stream_survives_late_rows_repeats_and_stops(spark, tmp_path, output,
 def test_ingest_loads_each_file_once_across_stops(spark, tmp_path, output, monkeypatch):
     lines = awkward_tables(seed=2)["registry_lines"]
     data = write_tables(tmp_path, registry_lines=[x for x in lines if x["file_name"] < "o"])
-    add_rows(data, "registry_lines", [x for x in lines if x["file_name"] >= "o"])
+    later = [line for line in lines if line["file_name"] >= "o"]
 
     def run():
         job = streams.stream_registry_ingest
         return job(spark, data, output_dir=output.root, files_per_batch=1)
 
     run_until_stopped(monkeypatch, run, after_commit=True)
+    add_rows(data, "registry_lines", later[::2])
+    add_rows(data, "registry_lines", later[1::2])
     run_until_stopped(monkeypatch, run, after_commit=False)
     assert_matches_sql(run(), data, sql_for(streams.stream_registry_ingest))
     assert_matches_sql(Deliveries(output).records(), data, loading_sql.REGISTRY_CSV_LOAD)
@@ -165,6 +168,17 @@ def test_a_late_update_corrects_the_address_history(spark, tmp_path, output):
     assert periods() == [(1, "A", None, 6), (2, "B", 6, 8), (3, "C", 8, None)]
 
 
+def test_the_registry_of_a_past_day_with_and_without_hindsight(spark, tmp_path):
+    feed = [
+        update(1, "2017-06-30 23:59:59", provider(1, city="B"), received_at="2017-07-09"),
+        update(2, "2017-07-01", provider(1, city="C")),
+    ]
+    data = write_tables(tmp_path, providers=[provider(1, city="A")], provider_updates=feed)
+    for known_by, city in ((None, "A"), (date(2017, 7, 9), "B")):
+        registry = history.registry_as_of(spark, data, day=date(2017, 6, 30), known_by=known_by)
+        assert rows(registry.select("city")) == [(city,)]
+
+
 def test_merging_the_deactivation_report_twice(spark, awkward_dir, output):
     first = rows(deactivations.deactivation_merge(spark, awkward_dir, output_dir=output.root))
     merged = output.read("registry")
