@@ -1,7 +1,6 @@
 """The input tables of a data folder, where each is ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -19,8 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    nulls = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return spark.range(0).select(nulls.alias("row")).select("row.*").limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

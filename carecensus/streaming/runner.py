@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from carecensus.sources.tables import empty_frame
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 def catch_up(stream: DataFrame, output: Output, write_batch: Callable[[DataFrame], None]) -> None:
     """Pass everything that has arrived to ``write_batch``, in micro-batches, and return.
@@ -25,7 +29,7 @@ def catch_up(stream: DataFrame, output: Output, write_batch: Callable[[DataFrame
         .option("checkpointLocation", f"{output.root}/_checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

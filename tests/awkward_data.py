@@ -41,7 +41,8 @@ STREETS = [
 ]
 BAD_DATES = [
     "", " ", "02/30/2017", "13/01/2017", "0/1/2017", "3/1/17", " 03/01/2017", "03/01/2017 ",
-    "03/01/2017\n", "2017-03-01", "\u0663/1/2017", "001/01/2017", "01/01/0000", "2/29/2015", "42795",
+    "03/01/2017\n", "2017-03-01", "\u0663/1/2017", "001/01/2017", "01/01/0000", "2/29/2015",
+    "42795",
 ]
 GOOD_DATES = [
     "02/28/2017", "3/1/2017", "03/01/2017", "03/12/2017", "3/13/2017", "04/11/2017", "05/01/2017",

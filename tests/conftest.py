@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from carecensus import settings
 from carecensus.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import session_conf, write_tables
+from tests.support import AS_IF_LARGE, session_conf, write_tables
 
 # Tests run thousands of tiny queries, on which the optimizing compiler only costs time.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -55,15 +54,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: nothing is broadcast, and keys run hot."""
-    conf = {
-        settings.HOT_KEY_ROWS.key: "4",
-        settings.SMALL_INPUT_BYTES.key: "0",
-        settings.BROADCAST_BYTES.key: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
-    }
-    with session_conf(spark, conf):
+    with session_conf(spark, AS_IF_LARGE):
         yield
 
 

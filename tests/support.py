@@ -2,11 +2,10 @@
 
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,8 +13,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from carecensus import settings
 from carecensus.schema import CODE_COLUMNS, TABLE_SCHEMAS
 
+# Makes small data take the paths of large data: nothing is broadcast, and keys run hot.
+AS_IF_LARGE = {
+    settings.HOT_KEY_ROWS.key: "4",
+    settings.SMALL_INPUT_BYTES.key: "0",
+    settings.BROADCAST_BYTES.key: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -130,9 +139,9 @@ def session_conf(spark, conf: Mapping[str, str]):
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing the print would mix up threads."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:

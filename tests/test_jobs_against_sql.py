@@ -1,34 +1,40 @@
 """Every job whose result SQL can state must return exactly that, with the same column types."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carecensus.catalog import jobs
-from tests.support import assert_matches_sql, physical_plan, sql_for
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_conf, sql_for
 
-stated_jobs = pytest.mark.parametrize(
-    "job", [job for job in jobs().values() if sql_for(job)], ids=lambda job: job.__name__
-)
+STATED_JOBS = {name: job for name, job in jobs().items() if sql_for(job)}
 
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "hot_keys": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
-@stated_jobs
-def test_on_sample_data(spark, sample_dir, job):
-    result = job(spark, sample_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_matches_sql(result, sample_dir, sql_for(job))
 
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """The selected comparisons of a scenario, run side by side, as one leaves most cores idle."""
+    folder, conf = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
 
-@stated_jobs
-def test_on_awkward_data(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_for(job))
+    def compare(job):
+        result = job(spark, data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        assert_matches_sql(result, data_dir, sql_for(job))
 
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with session_conf(spark, conf), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, STATED_JOBS[name]) for name in names}
 
-@stated_jobs
-def test_with_hot_keys_and_no_broadcast(spark, awkward_dir, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_for(job))
 
-
-@stated_jobs
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql_for(job))
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
