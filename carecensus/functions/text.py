@@ -1,10 +1,17 @@
 """Text clean-up and the pieces of text that fuzzy matching joins on."""
 
+import unicodedata
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Latin, Greek and Cyrillic letters, each with its capital without accents.
+_PLAIN_CAPITALS = {
+    letter: unicodedata.normalize("NFD", letter)[0].upper()[0]
+    for letter in filter(str.isalpha, map(chr, range(0x500)))
+}
+
 
 def ascii_upper(text: Column) -> Column:
     """Upper-case a-z and leave every other character as it is."""
@@ -16,6 +23,13 @@ def ascii_letters(text: Column) -> Column:
     return ascii_upper(F.regexp_replace(text, "[^A-Za-z]+", ""))
 
 
+def plain_capitals(text: Column) -> Column:
+    """Only the letters and digits of a text, in upper case and without accents; null if none."""
+    kept = F.regexp_replace(text, r"[^\p{L}0-9]+", "")
+    folded = F.translate(kept, "".join(_PLAIN_CAPITALS), "".join(_PLAIN_CAPITALS.values()))
+    return null_if_empty(folded)
+
+
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

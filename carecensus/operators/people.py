@@ -1,21 +1,21 @@
 """Finding the people who are registered under several identifiers.
 
 Two registrations are one person when they share a workplace, by street address or by phone, and
-their names agree: letter for letter apart from case and punctuation, up to a typing error in one
-of the two names, or with an initial that fits only one first name there.
+their names agree: letter for letter apart from case, accents and punctuation, up to a typing error
+in one of the two names, or with an initial that fits only one first name there.
 
 At a large workplace different people have the same name. So a name counts as evidence only if it
 is rare enough in the registry that a namesake among that many colleagues is unlikely.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import HotKeys, spread_join
 from carecensus.distributed.spelling import cluster_by_spelling, in_shared_blocks
 from carecensus.functions.addresses import normalize_field
 from carecensus.functions.identifiers import clean_phone
-from carecensus.functions.text import null_if_empty
+from carecensus.functions.text import plain_capitals
 from carecensus.schema import ORGANISATION
 from carecensus.sources.workspace import materialize
 
@@ -50,18 +50,14 @@ def resolve_people(providers: DataFrame, namesake_risk: float = NAMESAKE_RISK) -
     )
 
 
-def _letters(name: str) -> Column:
-    return null_if_empty(F.upper(F.regexp_replace(name, r"\P{L}+", "")))
-
-
 def _names_and_places(individuals: DataFrame) -> DataFrame:
-    street = F.concat(normalize_field(F.col("address_line1")), F.lit(","), _letters("city"))
+    line, city = normalize_field(F.col("address_line1")), plain_capitals(F.col("city"))
     return individuals.select(
         F.monotonically_increasing_id().alias("node"),
         "npi",
-        _letters("last_name").alias("last"),
-        _letters("first_name").alias("first"),
-        street.alias("street"),
+        plain_capitals(F.col("last_name")).alias("last"),
+        plain_capitals(F.col("first_name")).alias("first"),
+        F.concat(line, F.lit(","), city).alias("street"),
         clean_phone(F.col("phone")).alias("phone"),
     )
 

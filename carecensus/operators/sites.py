@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carecensus.distributed.joins import spread_join
 from carecensus.distributed.spelling import cluster_by_spelling, in_shared_blocks
 from carecensus.functions.addresses import address, is_domestic, normalize_field
-from carecensus.functions.text import ascii_upper, digest, null_if_empty
+from carecensus.functions.text import ascii_upper, digest, null_if_empty, plain_capitals
 from carecensus.sources.workspace import materialize
 
 # The street types that can end a normalised address line.
@@ -66,10 +66,6 @@ def _labels(text: Column) -> Column:
     return F.array_join(F.regexp_extract_all(text, F.lit(_LABEL), 0), " ")
 
 
-def _squeezed(field: str) -> Column:
-    return null_if_empty(ascii_upper(F.regexp_replace(field, r"(?U)\W+", "")))
-
-
 def _postal_area(code: Column) -> Column:
     """A five-digit ZIP code, with the leading zeros that a spreadsheet drops put back."""
     padded = F.lpad(code, F.when(F.length(code) > 5, 9).otherwise(5), "0")
@@ -80,8 +76,9 @@ def _postal_area(code: Column) -> Column:
 def _parse(practices: DataFrame) -> DataFrame:
     """Split addresses into the parts that are compared, and number them as ``node``."""
     line = F.regexp_replace(normalize_field(F.col("address_line1")), _COMPASS_POINT, "$1")
+    city, state, code = (plain_capitals(F.col(name)) for name in ("city", "state", "postal_code"))
     return (
-        practices.withColumns({"line": line, "code": _squeezed("postal_code")})
+        practices.withColumns({"line": line, "code": code})
         .withColumn("words", F.trim(F.regexp_replace("line", _LABEL, "")))
         .select(
             *practices.columns,
@@ -89,7 +86,7 @@ def _parse(practices: DataFrame) -> DataFrame:
             _labels(F.col("line")).alias("house"),
             F.regexp_replace("words", rf"(?U){_STREET_TYPE}|\W", "").alias("street_name"),
             F.regexp_extract("words", _STREET_TYPE, 1).alias("street_type"),
-            F.concat(_squeezed("city"), F.lit(","), _squeezed("state")).alias("town"),
+            F.concat(city, F.lit(","), state).alias("town"),
             _postal_area(F.col("code")).alias("area"),
             null_if_empty(_labels(ascii_upper(F.col("address_line2")))).alias("unit"),
         )

@@ -71,13 +71,16 @@ def named_holdings(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def with_listed_count(providers: DataFrame, listing: DataFrame, name: str) -> DataFrame:
     """Add how many of a provider's distinct codes, in any slot, are a ``code`` of ``listing``."""
-    listed = listing.select("code").distinct()
-    few = [row.code for row in listed.take(MAX_LITERAL_CODES + 1)]
-    if len(few) <= MAX_LITERAL_CODES:
-        return providers.withColumn(name, F.size(F.filter(distinct_codes(), lambda c: c.isin(few))))
-
+    listed = listing.select("code").dropna().distinct()
     keyed = providers.withColumn("code_set", distinct_codes())
-    codes = keyed.select("code_set").distinct().withColumn("code", F.explode("code_set"))
-    counts = spread_join(codes, listed, ["code"]).groupBy("code_set").agg(F.count("*").alias(name))
-    counted = spread_join(keyed, counts, ["code_set"], "left")
-    return counted.select(*providers.columns, F.coalesce(name, F.lit(0)).cast("int").alias(name))
+    few = listed.take(MAX_LITERAL_CODES + 1)
+    if len(few) <= MAX_LITERAL_CODES:
+        # As SQL the set is handed over in one call, and in hex no code needs escaping.
+        literals = ", ".join(f"string(X'{code.encode().hex()}')" for (code,) in few) or "NULL"
+        count = F.expr(f"size(filter(code_set, code -> code IN ({literals})))")
+    else:
+        codes = keyed.select("code_set").distinct().withColumn("code", F.explode("code_set"))
+        counts = spread_join(codes, listed, ["code"]).groupBy("code_set").count()
+        keyed = spread_join(keyed, counts.toDF("code_set", name), ["code_set"], "left")
+        count = F.coalesce(name, F.lit(0)).cast("int")
+    return keyed.select(*providers.columns, count.alias(name))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carecensus.functions.arrays import literal_array
+
 # Standard CSV: a header, inner quotes doubled, and outer spaces kept.
 _DIALECT = {
     "header": True,
@@ -42,7 +44,7 @@ def labelled_points(wide: DataFrame) -> DataFrame:
     """Turn each cell after a row's first into ``(state, point_no, label, value)``."""
     labels = wide.columns[1:]
     cells = [f"cell_{number}" for number in range(len(labels))]
-    label = F.lit(labels)[F.col("point_no")].alias("label")
+    label = literal_array(labels, "string")[F.col("point_no")].alias("label")
     return (
         wide.toDF("state", *cells)
         .select("state", F.posexplode(F.array(*cells)).alias("point_no", "value"))

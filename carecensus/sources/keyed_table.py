@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ class KeyedTable:
         self._changes_name = f"{name}_changes"
         self._schema = None
 
-    def read(self) -> DataFrame:
-        return self._merge(*self._layers())
+    def read(self, unfinished: Version | None = None) -> DataFrame:
+        """The current rows, or those that a version still being written will leave."""
+        return self._merge(*self._layers(unfinished))
 
     def with_replaced_rows(self) -> DataFrame:
         """The stored rows, also those since replaced or removed; cheaper than :meth:`read`."""
@@ -53,13 +55,14 @@ class KeyedTable:
         self._schema = rows.schema
         return version.write(self.name, rows)
 
-    def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, one per key. Returns the table as ``version`` will have it."""
+    def upsert(self, version: Version, rows: DataFrame) -> None:
+        """Insert or replace rows, one per key."""
         full, *pending = self._layers()
         rows = rows.select(*full.columns)
         if len(pending) >= MAX_PENDING_BATCHES:
-            return self.replace(version, self._merge(full, *pending, rows))
-        return self._merge(full, *pending, version.write(self._changes_name, rows))
+            self.replace(version, self._merge(full, *pending, rows))
+        else:
+            version.write(self._changes_name, rows)
 
     def compact(self) -> None:
         """Fold pending changes into a full copy, which any Parquet reader can open."""
@@ -68,10 +71,10 @@ class KeyedTable:
             with self.output.new_version("compacted") as version:
                 self.replace(version, self._merge(*layers))
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self, unfinished: Version | None = None) -> list[DataFrame]:
         """The latest full copy, then the batches of changes since, oldest first."""
         pending = []
-        for version in self.output.newest_first():
+        for version in chain([unfinished] if unfinished else [], self.output.newest_first()):
             if version.has(self.name):
                 full = version.read(self.name, self._schema)
                 self._schema = full.schema

@@ -22,21 +22,32 @@ def _is_physician_in(states: Sequence[str]) -> Column:
 
 
 def psychologists_by_state() -> CountDefinition:
-    entries = _entries(is_psychologist(), F.array(F.struct("state")))
-    return CountDefinition(["state"], "provider_count", entries, cohorts.flag_top_state)
+    return CountDefinition(
+        scope="psychologists",
+        keys=["state"],
+        count="provider_count",
+        with_entries=_entries(is_psychologist(), F.array(F.struct("state"))),
+        report=cohorts.flag_top_state,
+    )
 
 
 def practice_sizes() -> CountDefinition:
-    entries = _entries(is_physician(), F.array(address()))
-    return CountDefinition(ADDRESS_COLUMNS, "practice_size", entries)
+    return CountDefinition(
+        scope="physicians",
+        keys=ADDRESS_COLUMNS,
+        count="practice_size",
+        with_entries=_entries(is_physician(), F.array(address())),
+    )
 
 
 def size_distribution(states: Sequence[str]) -> CountDefinition:
-    def report(sizes: DataFrame) -> DataFrame:
-        return practices.size_distribution(practices.size_histogram(sizes))
-
-    entries = _entries(_is_physician_in(states), F.array(address()))
-    return CountDefinition(ADDRESS_COLUMNS, "practice_size", entries, report)
+    return CountDefinition(
+        scope=f"physicians in {sorted(states)}",
+        keys=ADDRESS_COLUMNS,
+        count="practice_size",
+        with_entries=_entries(_is_physician_in(states), F.array(address())),
+        report=lambda sizes: practices.size_distribution(practices.size_histogram(sizes)),
+    )
 
 
 def top_classification(taxonomy: DataFrame) -> CountDefinition:
@@ -45,19 +56,32 @@ def top_classification(taxonomy: DataFrame) -> CountDefinition:
     def report(code_lists: DataFrame) -> DataFrame:
         return classifications.top_by_state(classifications.outcomes_of_lists(code_lists, taxonomy))
 
-    entries = _entries(is_physician(), F.array(F.struct("state", leading_codes().alias("codes"))))
-    return CountDefinition(["state", "codes"], "provider_count", entries, report)
+    code_list = F.struct("state", leading_codes().alias("codes"))
+    return CountDefinition(
+        scope="physicians",
+        keys=["state", "codes"],
+        count="provider_count",
+        with_entries=_entries(is_physician(), F.array(code_list)),
+        report=report,
+    )
 
 
 def daily_active(states: Sequence[str], start: date, end: date) -> CountDefinition:
+    """Events of all days are counted, so the window can move on from run to run."""
+
+    def entry(event: Column) -> Column:
+        day, delta = (event[field].alias(field) for field in ("event_date", "delta"))
+        return F.when(event["event_date"].isNotNull(), F.struct("state", day, delta))
+
     def report(counts: DataFrame) -> DataFrame:
         signed = counts.withColumn("net_change", F.col("delta") * F.col("event_count"))
         return lifecycle.daily_active(signed, start, end)
 
-    events = F.filter(lifecycle.event_slots(), lambda event: event["event_date"] <= end)
-    entries = _entries(_is_physician_in(states), F.transform(events, _state_event))
-    return CountDefinition(["state", "event_date", "delta"], "event_count", entries, report)
-
-
-def _state_event(event: Column) -> Column:
-    return F.struct("state", *(event[field].alias(field) for field in ("event_date", "delta")))
+    events = F.array_compact(F.transform(lifecycle.event_slots(), entry))
+    return CountDefinition(
+        scope=f"physicians in {sorted(states)}",
+        keys=["state", "event_date", "delta"],
+        count="event_count",
+        with_entries=_entries(_is_physician_in(states), events),
+        report=report,
+    )

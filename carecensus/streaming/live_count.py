@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,26 @@ class CountDefinition:
 
     ``with_entries`` adds to registry records the array ``entries``: a struct of ``keys`` for each
     group that the record counts in. ``report`` turns the counts into the result to publish.
+    ``scope`` says whom the entries cover, so that a stored count is never continued with others.
     """
 
+    scope: str
     keys: Sequence[str]
     count: str
     with_entries: Callable[[DataFrame], DataFrame]
     report: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def tag(self) -> str:
+        return f"{crc32(repr((self.scope, *self.keys)).encode()):08x}"
+
 
 class LiveCount:
     """A stored count, adjusted by what each batch of updates adds and takes back.
 
     Beside the ``counts`` it stores each provider's ``contributions``: the version of its current
     record and the groups that this counts in. A newer record moves the provider between groups,
-    and an older or repeated one is ignored. A batch shuffles and writes only what it touches, and
+    and an older or repeated one is ignored. A batch writes only the rows that it touches, and
     contributions, counts and ``result`` change together in one version.
     """
 
@@ -44,14 +51,17 @@ class LiveCount:
 
     def seed(self, providers: DataFrame) -> None:
         """Count the snapshot, unless an earlier run has."""
+        label = f"snapshot-{self.definition.tag}"
         if self.output.current():
+            if all(version.label != label for version in self.output.newest_first()):
+                raise ValueError(f"{self.output.root} holds another count; use a new folder.")
             return
         records = versioned_snapshot(self.definition.with_entries(providers))
         counted = records.select("npi", "entries", "version").where(F.size("entries") > 0)
-        with self.output.new_version("snapshot") as version:
+        with self.output.new_version(label) as version:
             stored = self.contributions.replace(version, counted)
-            counts = self._total(self._signed(stored, "entries", 1))
-            self._publish(version, self.counts.replace(version, counts))
+            self.counts.replace(version, self._total(self._signed(stored, "entries", 1)))
+            self._publish(version)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates, in any order and with any repeats."""
@@ -66,6 +76,11 @@ class LiveCount:
                 lambda: self._adjust(version, newer),
             )
 
+    def restate(self) -> None:
+        """Publish the result anew from the stored counts, as the report is now defined."""
+        with self.output.new_version("restated") as version:
+            self._publish(version)
+
     def result(self) -> DataFrame:
         return self.output.read("result")
 
@@ -87,11 +102,12 @@ class LiveCount:
         moves = self._signed(newer, "entries", 1).union(self._signed(newer, "replaces.entries", -1))
         steps = version.write("adjustments", self._total(moves).where(F.col(count) != 0))
         adjusted = self._total(self.counts.rows_for(steps).unionByName(steps))
-        self._publish(version, self.counts.upsert(version, adjusted))
+        self.counts.upsert(version, adjusted)
+        self._publish(version)
 
-    def _publish(self, version: Version, counts: DataFrame) -> None:
+    def _publish(self, version: Version) -> None:
         if self.definition.report:
-            version.write("result", self.definition.report(counts))
+            version.write("result", self.definition.report(self.counts.read(version)))
 
     def _signed(self, records: DataFrame, entries: str, sign: int) -> DataFrame:
         return records.select(F.inline(entries), F.lit(sign).alias(self.definition.count))

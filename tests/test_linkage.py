@@ -85,7 +85,7 @@ def persons_found(spark, data_dir) -> set[frozenset]:
 def test_which_registrations_are_one_person(spark, tmp_path):
     registry = [
         person("a1", "JORVIN", "VELMORA", phone="0100000001"),
-        person("a2", "Jorvin", "Velmora", "1 Elm Street"),
+        person("a2", "Jorvín", "Vélmöra", "1 Elm Street"),
         person("a3", "J.", "VELMORA"),
         person("a4", "JORVIN", "VELMRA"),
         person("a5", "JORIVN", "VELMORA", "9 FAR RD", phone="(010) 000-0001"),

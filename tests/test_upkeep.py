@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,16 @@ def test_a_stream_survives_late_rows_repeats_and_stops(spark, tmp_path, output,
     assert_matches_sql(run(), data, sql_for(job))
 
 
+def test_a_stored_series_can_be_extended_but_not_moved_to_other_states(spark, tmp_path, output):
+    joining = provider(1, "207R", state="FL", enumeration_date="12/01/2017")
+    data = write_tables(tmp_path, providers=[joining])
+    run = partial(streams.stream_daily_active_physicians, spark, data, output_dir=output.root)
+    assert rows(run()) == []
+    assert rows(run(end=date(2017, 12, 1)))[-1] == ("FL", date(2017, 12, 1), 1)
+    with pytest.raises(ValueError, match="another count"):
+        run(states=["OH"])
+
+
 def test_ingest_loads_each_file_once_across_stops(spark, tmp_path, output, monkeypatch):
     lines = awkward_tables(seed=2)["registry_lines"]
     data = write_tables(tmp_path, registry_lines=[x for x in lines if x["file_name"] < "o"])
