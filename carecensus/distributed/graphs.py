@@ -3,6 +3,8 @@
 from functools import reduce
 from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +51,15 @@ def _elect_leaders(edges: DataFrame, iteration: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(iteration))
 
+    # Nested, so that it is sent to the executors by value and they don't need this package.
     def leaders_within_chunks(batches):
-        import numpy as np
-        import pyarrow as pa
-
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             src, dst, src_rank, dst_rank = pa.Table.from_batches(chunk).columns
             ends = pa.concat_arrays(src.chunks + dst.chunks).dictionary_encode()
             nodes, indices = ends.dictionary, ends.indices.to_numpy()
             ranks = np.empty(len(nodes), dtype=np.int64)
             ranks[indices] = np.concatenate([src_rank.to_numpy(), dst_rank.to_numpy()])
+            # Number the nodes by rank, then hook each edge's later end under its earlier one.
             by_rank = np.argsort(ranks)
             a, b = np.split(np.argsort(by_rank)[indices], 2)
             leader = np.arange(len(nodes))
@@ -131,8 +132,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     score = F.lit(1 / node_count)
 
     # The edges are placed and sorted once; an iteration then moves only scores.
-    keys = hubs.join_keys
-    with cached(shares.repartition(*keys).sortWithinPartitions(*keys)) as placed:
+    keys, partitions = hubs.join_keys, shares.rdd.getNumPartitions() + 1
+    with cached(shares.repartition(partitions, *keys).sortWithinPartitions(*keys)) as placed:
         for _ in range(iterations):
             received = checkpoint(
                 placed.join(hubs.replicate(received).hint("merge"), keys, "left")

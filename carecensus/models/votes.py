@@ -22,6 +22,7 @@ def with_poll(rows: DataFrame, ballots: DataFrame, context: Sequence[str], name:
     ``ballots`` has the context columns, a ``label`` and a number of ``votes``. The outcome holds
     the number of ``voters`` and the two ``leaders`` as ``(against, label)``, where ``against`` is
     the negated votes, so that sorting puts the most votes and then the lowest label first.
+    Votes are summed first, so a context of any size gathers only one entry per label.
     """
     standing = F.struct((-F.col("votes")).alias("against"), "label")
     outcome = F.struct(

@@ -10,6 +10,9 @@ from carecensus.operators.taxonomy import look_up_codes, with_codes
 from carecensus.schema import ADDRESS_COLUMNS
 from carecensus.sources.workspace import materialize
 
+# A practice as a key to sort by. Led by its hash, most comparisons never read the text.
+_PRACTICE = ("hash", "address")
+
 
 def sizes(physicians: DataFrame) -> DataFrame:
     """One row per practice: the six fields and ``practice_size``."""
@@ -65,16 +68,20 @@ def largest_by_state(physicians: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _members(physicians: DataFrame, *columns: Column) -> DataFrame:
+    return physicians.select("npi", F.xxhash64(address()).alias("hash"), address(), *columns)
+
+
 def rosters(physicians: DataFrame, size: int) -> DataFrame:
     """The practices of exactly ``size`` physicians, with their sorted, comma-joined ``npis``.
 
     Practices are sized before any identifiers are gathered, so no list is longer than ``size``.
     """
-    members = physicians.select(address(), "npi")
-    wanted = members.groupBy("address").count().where(F.col("count") == size)
+    members = _members(physicians)
+    wanted = members.groupBy(*_PRACTICE).count().where(F.col("count") == size)
     return (
-        spread_join(members, wanted, ["address"], "left_semi")
-        .groupBy("address")
+        spread_join(members, wanted, _PRACTICE, "left_semi")
+        .groupBy(*_PRACTICE)
         .agg(F.array_join(F.sort_array(F.collect_list("npi")), ",").alias("npis"))
         .select("address.*", "npis")
     )
@@ -86,30 +93,27 @@ def physician_profiles(physicians: DataFrame) -> DataFrame:
     Ordinary practices are ranked by a window over their physicians. In a crowded one the window
     runs over its head counts per day, and the physicians are joined to those.
     """
-    members = physicians.select("npi", address(), parse_date("enumeration_date").alias("since"))
-    hot = HotKeys.find(members, ["address"])
-    profiles = _with_seniority(members.where(~hot.matches()), F.lit(1))
+    by_date = Window.partitionBy(*_PRACTICE).orderBy(F.asc_nulls_last("since"))
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    members = _members(physicians, parse_date("enumeration_date").alias("since"))
+    hot = HotKeys.find(members, ["hash"])
+    profiles = members.where(~hot.matches()).withColumns(
+        {"practice_size": F.count("*").over(whole), "rank": F.rank().over(by_date).cast("long")}
+    )
     if hot:
         crowd = members.where(hot.matches()).withColumn("intake", F.struct("address", "since"))
-        intakes = crowd.groupBy("intake", "address", "since").count()
-        ranked = _with_seniority(intakes, F.col("count")).drop("address", "since", "count")
-        crowd = lookup_join(crowd, materialize(ranked), ["intake"])
+        intakes = crowd.groupBy(*_PRACTICE, "since").count().select(
+            F.struct("address", "since").alias("intake"),
+            F.sum("count").over(whole).alias("practice_size"),
+            (F.sum("count").over(by_date) - F.col("count") + 1).alias("rank"),
+        )
+        crowd = lookup_join(crowd, materialize(intakes), ["intake"])
         profiles = profiles.unionByName(crowd.drop("intake"))
-    band = size_band(F.col("practice_size")).alias("size_band")
-    return profiles.select("npi", "practice_size", band, "seniority_rank")
-
-
-def _with_seniority(rows: DataFrame, heads: Column) -> DataFrame:
-    practice = Window.partitionBy("address").orderBy(F.asc_nulls_last("since"))
-    whole = practice.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through_same_day = practice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = Window.partitionBy("address", "since")
-    earlier = F.sum(heads).over(through_same_day) - F.sum(heads).over(same_day)
-    return rows.withColumns(
-        {
-            "practice_size": F.sum(heads).over(whole),
-            "seniority_rank": F.when(F.col("since").isNotNull(), earlier + 1),
-        }
+    return profiles.select(
+        "npi",
+        "practice_size",
+        size_band(F.col("practice_size")).alias("size_band"),
+        F.when(F.col("since").isNotNull(), F.col("rank")).alias("seniority_rank"),
     )
 
 

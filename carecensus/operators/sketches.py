@@ -63,6 +63,7 @@ def crowded_practices(physicians: DataFrame, share: float) -> DataFrame:
     return (
         physicians.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("physicians"), partial.alias("sketch"))
+        # Grouping by a constant gives no row, rather than an empty sketch, without physicians.
         .groupBy(F.lit("all"))
         .agg(F.sum("physicians").alias("physicians"), merged.alias("sketch"))
         .select("physicians", F.inline(heaviest))

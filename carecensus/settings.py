@@ -21,4 +21,4 @@ HOT_KEY_ROWS = Setting("spark.carecensus.hotKeyRows", 100_000)
 SMALL_INPUT_BYTES = Setting("spark.carecensus.smallInputBytes", 8 << 20)
 
 # A table is broadcast only when it has been measured and is no larger than this.
-BROADCAST_BYTES = Setting("spark.carecensus.broadcastBytes", 64 << 20)
+BROADCAST_BYTES = Setting("spark.carecensus.broadcastBytes", 32 << 20)

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +21,15 @@ def update_windows(updates: DataFrame, window_days: int, late_after: timedelta)
     """
     changed = F.col("changed_at")
     days_into_window = F.explode(F.sequence(F.lit(0), F.lit(window_days - 1)))
+    facts = updates.select(
+        "update_id",
+        "state",
+        changed.cast("date").alias("day"),
+        is_physician().alias("physician"),
+        (F.col("received_at") > changed + late_after).alias("late"),
+    )
     return (
-        updates.select(
-            "update_id",
-            "state",
-            changed.cast("date").alias("day"),
-            is_physician().alias("physician"),
-            (F.col("received_at") > changed + late_after).alias("late"),
-        )
+        _without_nearby_copies(facts)
         .dropDuplicates(["update_id"])
         .withColumn("days_into_window", days_into_window)
         .groupBy(F.date_sub("day", F.col("days_into_window")).alias("window_start"), "state")
@@ -39,6 +41,21 @@ def update_windows(updates: DataFrame, window_days: int, late_after: timedelta)
     )
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Collapse equal rows within each Arrow batch, before any shuffle.
+
+    On a stream ``dropDuplicates`` has no such first step, and would send all copies of a
+    much-repeated update to one task.
+    """
+
+    def distinct_rows(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 class DeactivationAlerts:
     """An append-only table of the updates that ignore a reported deactivation."""
 

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from carecensus.plans import estimates
 from carecensus.plans import inputs_sql as sql
-from tests.support import provider, read_rows, rows, run_sql, write_tables
+from tests.support import add_rows, provider, read_rows, rows, run_sql, write_tables
 
 
 def grouped(data_dir: str, statement: str) -> dict:
@@ -88,4 +88,6 @@ def test_crowded_practices_among_more_addresses_than_the_sketch_holds(spark, tmp
     streets = [f"{size} BUSY ST" for size in (95, 150, 205, 5_000) for _ in range(size)]
     streets += [f"{number} QUIET ST" for number in range(100_000 - len(streets))]
     registry = [provider(n, "207R", address_line1=street) for n, street in enumerate(streets)]
-    assert_crowded_practices(spark, write_tables(tmp_path, providers=registry))
+    for part in range(4):
+        add_rows(tmp_path, "providers", registry[part::4])
+    assert_crowded_practices(spark, write_tables(tmp_path))
