@@ -6,17 +6,17 @@ have further columns, so each line is read by the header of its own file.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import lookup_join
-from carecensus.functions.arrays import evaluated_once
+from carecensus.functions.arrays import evaluated_once, literal_array
 from carecensus.functions.csv_fields import field_value, is_well_formed, raw_fields
 from carecensus.schema import CODE_COLUMNS, LINES_SCHEMA
 from carecensus.sources.tables import file_stream
 from carecensus.sources.workspace import materialize
 
-# Our column names, and the headers that they have in the published registry files.
+# Our column names, and the headers that they have in registry files.
 REGISTRY_HEADERS = {
     "npi": "NPI",
     "address_line1": "Provider First Line Business Practice Location Address",
@@ -108,17 +108,6 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     are null, as is a column whose header the file lacks. Of repeated headers the first counts.
     """
     text, is_first = F.col("line_text"), F.col("line_no") == 1
-    layouts = (
-        lines.where(is_first & (text != "") & is_well_formed(text))
-        .withColumn("names", evaluated_once(F.transform(raw_fields(text), field_value)))
-        .select(
-            "file_name",
-            F.transform(
-                F.lit(list(headers.values())),
-                lambda header: (F.array_position("names", header) - 1).cast("int"),
-            ).alias("positions"),
-        )
-    )
     reason = (
         F.when(text == "", None)
         .when(~is_well_formed(text), "bad_quoting")
@@ -134,7 +123,7 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     # One loop over the positions keeps the generated code small enough for the JVM to compile.
     picked = F.transform("positions", lambda position: F.get("fields", position))
     return (
-        lookup_join(lines, layouts, ["file_name"], "left")
+        lookup_join(lines, _layouts(lines, headers), ["file_name"], "left")
         .withColumn("reason", reason)
         .withColumn("status", status)
         .withColumn("fields", evaluated_once(fields))
@@ -150,6 +139,21 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _layouts(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """For each file with a good header, the ``positions`` of the wanted fields; -1 if absent."""
+
+    def position(header: Column) -> Column:
+        return (F.array_position("names", header) - 1).cast("int")
+
+    text = F.col("line_text")
+    positions = F.transform(literal_array(headers.values(), "string"), position)
+    return (
+        lines.where((F.col("line_no") == 1) & (text != "") & is_well_formed(text))
+        .withColumn("names", evaluated_once(F.transform(raw_fields(text), field_value)))
+        .select("file_name", positions.alias("positions"))
+    )
+
+
 def loaded_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == LOADED).drop("reason", "line_text", "status")
 

@@ -99,6 +99,7 @@ class KeyedTable:
         return rows.select("*", key).join(keys, _KEY, how).drop(_KEY)
 
     def _newest(self, stacked: DataFrame) -> DataFrame:
+        """Each key's row from the last layer that has it. A layer has at most one."""
         recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER)))
         return stacked.withColumn(_NUMBER, recency).where(F.col(_NUMBER) == 1).drop(_NUMBER)
 

@@ -24,7 +24,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes new files in batches of the given size, or all at once."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limit)
+    # By default a file is ignored if it lands with a modification time more than a week back.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def stream_table(

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carecensus.catalog import jobs
+from carecensus.settings import BROADCAST_BYTES
 from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_conf, sql_for
 
 STATED_JOBS = {name: job for name, job in jobs().items() if sql_for(job)}
@@ -14,6 +15,7 @@ SCENARIOS = {
     "sample": ("sample_dir", {}),
     "awkward": ("awkward_dir", {}),
     "hot_keys": ("awkward_dir", AS_IF_LARGE),
+    "hot_keys_with_broadcast": ("awkward_dir", {**AS_IF_LARGE, BROADCAST_BYTES.key: "1000000"}),
     "empty": ("empty_dir", {}),
 }
 

@@ -1,6 +1,8 @@
 """Stored tables under repeated runs, many batches and stops."""
 
+import os
 import random
+import time
 from datetime import date
 from functools import partial
 
@@ -123,6 +125,8 @@ def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path, output):
     (landing / "a.csv").write_text('NPI\n1\n\n"cut\n')
     assert run() == [("a.csv", 1, 1, 1)]
     (landing / "b.csv").write_text("x,NPI\n0,2\n0,2\n")
+    last_year = time.time() - 365 * 86_400
+    os.utime(landing / "b.csv", (last_year, last_year))
     assert run() == [("a.csv", 1, 1, 1), ("b.csv", 2, 0, 0)]
     assert rows(Deliveries(output).records().select("npi")) == [("1",), ("2",), ("2",)]
 
