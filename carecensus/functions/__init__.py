@@ -1 +1 @@
-"""Column expressions for registry values. All are built-in Spark expressions."""
+"""Column expressions for registry values."""

@@ -1,29 +1,61 @@
 """Strict splitting of CSV lines.
 
 Spark's CSV reader guesses at badly quoted lines, which shifts values into the wrong columns
-without notice. These expressions refuse such lines instead.
+without notice. Built-in string functions can be strict, but must then create every one of a
+line's three hundred fields. This finds the field boundaries of a whole Arrow batch at once, and
+copies only the fields that are wanted.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is wholly quoted with inner quotes doubled, or free of quotes. The quantifiers are
-# possessive so that matching takes linear time and constant stack on lines of any length.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_PLAIN_TEXT = r'[^",]*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
-
-
-def is_well_formed(line: Column) -> Column:
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-
-
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line, without outer quotes and with inner ones still doubled."""
-    after_comma = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(after_comma), 1)
-
-
-def field_value(raw: Column) -> Column:
-    """The text that a raw field stands for; null if that is empty."""
-    return F.when(raw != "", F.replace(raw, F.lit('""'), F.lit('"')))
+# A field is wholly quoted with inner quotes doubled, or free of quotes.
+_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*\z"
+
+
+def all_fields(line: Column) -> Column:
+    """:func:`fields_at` for every position that the line may have."""
+    return fields_at(line, F.sequence(F.lit(0), F.regexp_count(line, F.lit(","))))
+
+
+def fields_at(line: Column, positions: Column) -> Column:
+    """The array of a line's fields at ``positions``, from 0; null if the line is badly quoted.
+
+    Empty fields and positions that the line doesn't have give null.
+    """
+
+    # Nested, so that they are sent to the executors by value and those don't need this package.
+    def split(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All fields of well-formed lines, each with a comma after it, and where lines start."""
+        ended = pc.binary_join_element_wise(lines, b"", b",")
+        _, offsets, data = ended.buffers()
+        line_bounds = np.frombuffer(offsets, np.int32, len(ended) + 1)
+        text = np.frombuffer(data, np.uint8, line_bounds[-1])
+        in_quotes = np.logical_xor.accumulate(text == ord('"'))
+        bounds = np.append(0, np.flatnonzero((text == ord(",")) & ~in_quotes) + 1).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), data]
+        fields = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        return fields, np.searchsorted(bounds, line_bounds)
+
+    def unquote(fields: pa.Array) -> pa.Array:
+        inner = pc.replace_substring(pc.binary_slice(fields, 1, -2), '""', '"')
+        values = pc.if_else(pc.starts_with(fields, '"'), inner, pc.binary_slice(fields, 0, -1))
+        return pc.if_else(pc.equal(values, b""), None, values).view(pa.string())
+
+    @F.arrow_udf("array<string>")
+    def pick_fields(lines: pa.Array, wanted: pa.Array) -> pa.Array:
+        lines = lines.cast(pa.binary())
+        well_formed = pc.match_substring_regex(lines, _WELL_FORMED).fill_null(False)
+        fields, starts = split(pc.if_else(well_formed, lines, b""))
+        counts = wanted.value_lengths().fill_null(0).to_numpy()
+        first, end = np.repeat(starts[:-1], counts), np.repeat(starts[1:], counts)
+        index = first + wanted.flatten().to_numpy()
+        picked = unquote(fields.take(pa.array(index, mask=(index < first) | (index >= end))))
+        bounds = pa.array(np.append(0, counts.cumsum()), pa.int32())
+        return pa.ListArray.from_arrays(bounds, picked, mask=pc.invert(well_formed))
+
+    return pick_fields(line, positions)

@@ -15,6 +15,7 @@ from carecensus.sources import csv_lines
 from carecensus.sources.output import Output
 from carecensus.sources.problems import UNKNOWN_CODES, report_problems
 from carecensus.sources.tables import read_table
+from carecensus.sources.workspace import materialize
 
 
 def physician_classifications(
@@ -84,4 +85,4 @@ def taxonomy_release_impact(
     physicians, taxonomy = read_physicians_and_taxonomy(spark, data_dir)
     lines = read_delivery(spark, data_dir, "taxonomy_lines", taxonomy_path)
     release = csv_lines.loaded_records(csv_lines.parse_lines(lines, csv_lines.TAXONOMY_HEADERS))
-    return classifications.release_impact(physicians, taxonomy, release)
+    return classifications.release_impact(physicians, taxonomy, materialize(release))

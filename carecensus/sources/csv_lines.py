@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import lookup_join
 from carecensus.functions.arrays import evaluated_once, literal_array
-from carecensus.functions.csv_fields import field_value, is_well_formed, raw_fields
+from carecensus.functions.csv_fields import all_fields, fields_at
 from carecensus.schema import CODE_COLUMNS, LINES_SCHEMA
 from carecensus.sources.tables import file_stream
 from carecensus.sources.workspace import materialize
@@ -110,7 +110,7 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     text, is_first = F.col("line_text"), F.col("line_no") == 1
     reason = (
         F.when(text == "", None)
-        .when(~is_well_formed(text), "bad_quoting")
+        .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.col("positions").isNull(), "no_header")
     )
     status = (
@@ -119,19 +119,15 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         .when(text == "", EMPTY)
         .otherwise(LOADED)
     )
-    fields = F.when(F.col("status") == LOADED, raw_fields(text))
-    # One loop over the positions keeps the generated code small enough for the JVM to compile.
-    picked = F.transform("positions", lambda position: F.get("fields", position))
     return (
         lookup_join(lines, _layouts(lines, headers), ["file_name"], "left")
+        .withColumn("fields", fields_at(text, F.col("positions")))
         .withColumn("reason", reason)
         .withColumn("status", status)
-        .withColumn("fields", evaluated_once(fields))
-        .withColumn("values", F.transform(picked, field_value))
         .select(
             "file_name",
             "line_no",
-            *(F.get("values", index).alias(column) for index, column in enumerate(headers)),
+            *(F.get("fields", index).alias(column) for index, column in enumerate(headers)),
             "reason",
             F.when(F.col("status") == REJECTED, text).alias("line_text"),
             "status",
@@ -147,9 +143,10 @@ def _layouts(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
     text = F.col("line_text")
     positions = F.transform(literal_array(headers.values(), "string"), position)
-    return (
-        lines.where((F.col("line_no") == 1) & (text != "") & is_well_formed(text))
-        .withColumn("names", evaluated_once(F.transform(raw_fields(text), field_value)))
+    return materialize(
+        lines.where((F.col("line_no") == 1) & (text != ""))
+        .withColumn("names", evaluated_once(all_fields(text)))
+        .where(F.col("names").isNotNull())
         .select("file_name", positions.alias("positions"))
     )
 

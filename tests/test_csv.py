@@ -44,6 +44,7 @@ def parse(spark, tmp_path, texts):
 
 def test_every_short_line_parses_as_the_csv_module_reads_it(spark, tmp_path):
     texts = ["".join(t) for n in range(1, 7) for t in itertools.product('a", \\', repeat=n)]
+    texts += ["".join(t) for t in itertools.product('",é', repeat=9)]
     field = '("([^"]|"")*"|[^",]*)'
 
     def expected(text):
@@ -78,6 +79,12 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     ]
 
 
+def test_a_file_in_another_encoding_loses_only_its_foreign_letters(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes('x,NPI\né,1\n"é",é2\n'.encode("latin-1"))
+    loaded = loading.registry_csv_load(spark, "unused", registry_path=tmp_path)
+    assert rows(loaded.select("npi")) == [("1",), ("\N{REPLACEMENT CHARACTER}2",)]
+
+
 def test_two_files_of_one_name_are_refused(spark, tmp_path):
     for folder in (tmp_path / "a", tmp_path / "b"):
         as_files(lines_of("same.csv", ["NPI", "1"]), folder)
