@@ -15,7 +15,7 @@ from carecensus.distributed.sequences import Sequences
 from carecensus.functions.addresses import address
 from carecensus.functions.codes import is_physician
 from carecensus.functions.dates import parse_date
-from carecensus.schema import PROVIDER_COLUMNS, PROVIDER_FIELDS
+from carecensus.schema import PROVIDER_COLUMNS
 
 _VERSIONS = Sequences(["npi"], "version")
 
@@ -49,16 +49,19 @@ def last_delivered(records: DataFrame) -> DataFrame:
     return records.where(F.col("npi").isNotNull()).groupBy("npi").agg(last).select("last.*")
 
 
-def registry_on(providers: DataFrame, updates: DataFrame, day: date, known_by: date) -> DataFrame:
-    """The registry at the end of ``day``, from the updates received by the end of ``known_by``."""
-    in_force = updates.where(
-        (F.col("changed_at").cast("date") <= day) & (F.col("received_at").cast("date") <= known_by)
-    )
-    updated = in_force.select("npi").distinct()
+def current_records(providers: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``npi`` and ``columns`` of each provider's latest update, or else of its snapshot row."""
+    updated = updates.select("npi").distinct()
     if should_broadcast(updated, to=providers):
         updated = F.broadcast(updated)
-    latest = latest_updates(in_force, PROVIDER_FIELDS).drop("version")
-    return latest.unionByName(providers.join(updated, "npi", "left_anti"))
+    untouched = providers.select("npi", *columns).join(updated, "npi", "left_anti")
+    return untouched.union(latest_updates(updates, columns).drop("version"))
+
+
+def updates_through(updates: DataFrame, day: date, known_by: date) -> DataFrame:
+    """The changes made by the end of ``day`` that had arrived by the end of ``known_by``."""
+    changed, received = (F.col(moment).cast("date") for moment in ("changed_at", "received_at"))
+    return updates.where((changed <= day) & (received <= known_by))
 
 
 def superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -136,6 +136,18 @@ def daily_active_from_enumerations(event_counts: DataFrame, start: date, end: da
     return series.where(F.col("openers") > 0).drop("openers")
 
 
+def daily_revisions(first: DataFrame, revised: DataFrame, start: date, end: date) -> DataFrame:
+    """:func:`daily_active` from two counts of events side by side, and their difference."""
+    series = daily_totals(
+        first.unionByName(revised.withColumnRenamed("net_change", "now"), allowMissingColumns=True),
+        start,
+        end,
+        reported_count=F.col("net_change"),
+        revised_count=F.col("now"),
+    )
+    return series.withColumn("revision", F.col("revised_count") - F.col("reported_count"))
+
+
 def is_active_on(day: Column) -> Column:
     """Whether a provider's own events through ``day`` sum to more than 0. Needs typed dates."""
     steps = (

@@ -33,11 +33,23 @@ def count_of_size(histogram: DataFrame, size: int) -> DataFrame:
     return histogram.agg(_practices_where(F.col("practice_size") == size).alias("practice_count"))
 
 
+def _band_counts() -> list[Column]:
+    band = size_band(F.col("practice_size"))
+    return [_practices_where(band == name).alias(name) for name in SIZE_BANDS]
+
+
 def size_distribution(histogram: DataFrame) -> DataFrame:
     """Per state, the number of practices in each size band."""
-    band = size_band(F.col("practice_size"))
-    counts = (_practices_where(band == name).alias(name) for name in SIZE_BANDS)
-    return histogram.groupBy("state").agg(*counts)
+    return histogram.groupBy("state").agg(*_band_counts())
+
+
+def size_summary(histogram: DataFrame) -> DataFrame:
+    """One row over all states: ``practices``, those ``with_three`` physicians, and the bands."""
+    return histogram.agg(
+        _practices_where(F.lit(True)).alias("practices"),
+        _practices_where(F.col("practice_size") == 3).alias("with_three"),
+        *_band_counts(),
+    )
 
 
 def normalized_sizes(practices: DataFrame) -> DataFrame:

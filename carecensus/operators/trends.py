@@ -25,33 +25,52 @@ from carecensus.operators.taxonomy import named_holdings, with_codes
 from carecensus.schema import ADDRESS_COLUMNS, DATE_COLUMNS
 
 
-def daily_size_distribution(
-    physicians: DataFrame, states: Sequence[str], start: date, end: date
-) -> DataFrame:
-    """For each state and day, the practices in each band by their physicians active that day.
+def practice_resizes(physicians: DataFrame, start: date, end: date) -> DataFrame:
+    """The days on which a practice's active physicians ``change``, with its new ``size``.
 
-    No physician or practice is expanded to a row per day. A practice is looked at only on the
-    days when its size changes, where it leaves one band and enters another.
+    Whoever is active at ``start`` joins on that day. No physician or practice is expanded to a
+    row per day: a physician has at most three turning points.
     """
     day = F.col("event_date")
     was_active = (day > start) & is_active_on(F.date_sub(day, 1))
     turning_points = distinct_present(F.array(F.lit(start), *DATE_COLUMNS))
     so_far = Window.partitionBy(*ADDRESS_COLUMNS).orderBy(day)
-    resizes = (
-        with_typed_dates(in_states(physicians, states))
+    return (
+        with_typed_dates(physicians)
         .withColumn("event_date", F.explode(turning_points))
         .withColumn("change", is_active_on(day).cast("int") - was_active.cast("int"))
         .where(day.between(start, end) & (F.col("change") != 0))
         .groupBy(*ADDRESS_COLUMNS, day)
         .agg(F.sum("change").alias("change"))
         .withColumn("size", F.sum("change").over(so_far))
-        .select(
-            "state",
-            day,
-            size_band(F.col("size") - F.col("change")).alias("left"),
-            size_band(F.col("size")).alias("entered"),
+    )
+
+
+def practice_lifespans(physicians: DataFrame, start: date, end: date) -> DataFrame:
+    """Each practice's ``opened_on``, ``closed_on``, ``peak_size`` and ``final_size``."""
+    final_size = F.sum("change")
+    return (
+        practice_resizes(physicians, start, end)
+        .groupBy(*ADDRESS_COLUMNS)
+        .agg(
+            F.min("event_date").alias("opened_on"),
+            F.when(final_size == 0, F.max("event_date")).alias("closed_on"),
+            F.max("size").alias("peak_size"),
+            final_size.alias("final_size"),
         )
     )
+
+
+def daily_size_distribution(
+    physicians: DataFrame, states: Sequence[str], start: date, end: date
+) -> DataFrame:
+    """For each state and day, the practices in each band by their physicians active that day."""
+    resizes = practice_resizes(in_states(physicians, states), start, end).select(
+        "state",
+        "event_date",
+        size_band(F.col("size") - F.col("change")).alias("left"),
+        size_band(F.col("size")).alias("entered"),
+    )
     every_state = physicians.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(states))).alias("state"), F.lit(start).alias("event_date")
     )

@@ -4,14 +4,15 @@ A provider's current record is its update with the greatest ``(changed_at, updat
 whole, or else its snapshot row. Late and repeated updates change no result.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecensus.defaults import FEED_END
-from carecensus.operators import history
+from carecensus.defaults import FEED_END, REPORT_STATES, SERIES_END, SERIES_START
+from carecensus.operators import cohorts, history, lifecycle
 from carecensus.plans.inputs import read_tables
-from carecensus.schema import REPORTED_COLUMNS
+from carecensus.schema import CODE_COLUMNS, DATE_COLUMNS, PROVIDER_FIELDS, REPORTED_COLUMNS
 from carecensus.sources.output import Output
 from carecensus.streaming import counts
 from carecensus.streaming.live_count import LiveCount
@@ -65,7 +66,31 @@ def registry_as_of(
 
     A later ``known_by`` also takes in the changes made by ``day`` that only arrived afterwards.
     """
-    return history.registry_on(*_snapshot_and_feed(spark, data_dir), day, known_by or day)
+    providers, updates = _snapshot_and_feed(spark, data_dir)
+    known = history.updates_through(updates, day, known_by or day)
+    return history.current_records(providers, known, PROVIDER_FIELDS)
+
+
+def daily_series_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    states: Sequence[str] = REPORT_STATES,
+    start: date = SERIES_START,
+    end: date = SERIES_END,
+) -> DataFrame:
+    """Show how far later updates revise the daily series that was reported from the snapshot.
+
+    Moves, blanked records and backdated dates all rewrite the past, so this is the series' margin
+    of error.
+    """
+    providers, updates = _snapshot_and_feed(spark, data_dir)
+    current = history.current_records(providers, updates, ["state", *DATE_COLUMNS, *CODE_COLUMNS])
+    reported, revised = (
+        lifecycle.count_events(cohorts.in_states(cohorts.physicians(registry), states))
+        for registry in (providers, current)
+    )
+    return lifecycle.daily_revisions(reported, revised, start, end)
 
 
 def registry_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ FROM (SELECT * FROM providers
 QUALIFY row_number() OVER (PARTITION BY npi
                            ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1"""
 
+DAILY_SERIES_REVISIONS = f"""
+SELECT state, day, coalesce(was.active_count, 0) AS reported_count,
+       coalesce(now.active_count, 0) AS revised_count, revised_count - reported_count AS revision
+FROM ({sql.daily_series_of(sql.PHYSICIANS)}) AS was
+FULL JOIN ({sql.daily_series_of(sql.CURRENT_PHYSICIANS)}) AS now USING (state, day)"""
+
 PRACTICE_SIZES_REFRESH = f"""
 SELECT {sql.ADDRESS}, count(*) FILTER (NOT is_current) AS old_size,
        count(*) FILTER (is_current) AS new_size

@@ -103,6 +103,16 @@ def daily_practice_size_distribution(
     return trends.daily_size_distribution(read_physicians(spark, data_dir), states, start, end)
 
 
+def practice_lifespans(
+    spark: SparkSession, data_dir: str, *, start: date = REGISTRY_START, end: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Date each practice's opening and closing by its active physicians, with its peak size.
+
+    ``closed_on`` is null while anyone is active. Physicians count at their snapshot address.
+    """
+    return trends.practice_lifespans(read_physicians(spark, data_dir), start, end)
+
+
 def monthly_active_by_classification(
     spark: SparkSession, data_dir: str, *, start: date = REGISTRY_START, end: date = SNAPSHOT_DAY
 ) -> DataFrame:

@@ -58,6 +58,26 @@ FROM (SELECT unnest(['FL', 'TX', 'CA', 'NY']) AS state) CROSS JOIN {_WINDOW}
 LEFT JOIN sized USING (state, day)
 GROUP BY state, day"""
 
+PRACTICE_LIFESPANS = f"""
+WITH located AS (
+    SELECT e.npi, event_date, delta, p.* EXCLUDE (npi)
+    FROM {_EVENTS} AS e JOIN (SELECT npi, {sql.ADDRESS} FROM providers) AS p USING (npi)),
+days AS (
+    SELECT DISTINCT {sql.ADDRESS}, greatest(event_date, DATE '2005-05-23') AS day
+    FROM located WHERE event_date <= DATE '2017-05-07'),
+sized AS (
+    SELECT {sql.ADDRESS}, day, count(*) FILTER (total > 0) AS size
+    FROM (SELECT d.*, npi, sum(delta) AS total
+          FROM days AS d JOIN located AS e ON {sql.same_address("d", "e")} AND event_date <= day
+          GROUP BY ALL)
+    GROUP BY ALL)
+SELECT {sql.ADDRESS}, min(day) FILTER (size > 0) AS opened_on,
+       min(day) FILTER (day > last_staffed) AS closed_on,
+       max(size) AS peak_size, arg_max(size, day) AS final_size
+FROM (SELECT *, max(day) FILTER (size > 0) OVER (PARTITION BY {sql.ADDRESS}) AS last_staffed
+      FROM sized)
+GROUP BY ALL HAVING peak_size > 0"""
+
 MONTHLY_ACTIVE_BY_CLASSIFICATION = f"""
 SELECT classification, month_start,
        coalesce(sum(delta) FILTER (date_trunc('month', event_date) = month_start), 0)::BIGINT

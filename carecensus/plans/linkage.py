@@ -1,12 +1,16 @@
 """Linking records: the same person, the same site, and the networks between practices."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecensus.distributed.similarity import similar_texts
 from carecensus.operators import networks, people, practices, sites
 from carecensus.plans.inputs import read_physicians, read_tables
 from carecensus.sources.output import Output
 from carecensus.sources.tables import read_table
+from carecensus.sources.workspace import materialize
 
 
 def duplicate_provider_resolution(
@@ -34,6 +38,26 @@ def practice_site_resolution(
     return sites.site_sizes(output.publish(address_sites=assigned)["address_sites"])
 
 
+def practice_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much the counts of practices by size depend on what is taken for one address.
+
+    One row for each ``definition``: ``exact`` text, ``normalized`` spelling and resolved ``site``.
+    """
+    exact = materialize(practices.sizes(read_physicians(spark, data_dir)))
+    definitions = {
+        "exact": exact,
+        "normalized": practices.normalized_sizes(exact),
+        "site": sites.site_sizes(sites.assign_sites(exact)),
+    }
+    summaries = (
+        practices.size_summary(practices.size_histogram(sized)).select(
+            F.lit(name).alias("definition"), "*"
+        )
+        for name, sized in definitions.items()
+    )
+    return reduce(DataFrame.union, summaries)
+
+
 def similar_address_pairs(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.7
 ) -> DataFrame:

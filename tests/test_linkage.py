@@ -165,6 +165,17 @@ def test_which_addresses_are_one_site(spark, tmp_path):
     assert members == set(map(frozenset, sites))
 
 
+def test_looser_definitions_give_fewer_and_larger_practices(spark, tmp_path):
+    streets = ["1 VELMORA ST", "1 Velmora Street", "1 VELMRA ST"]
+    registry = [provider(line, "207R", address_line1=line, postal_code="01234") for line in streets]
+    data = write_tables(tmp_path, providers=registry)
+    assert rows(linkage.practice_definition_comparison(spark, data)) == [
+        ("exact", 3, 0, 3, 0, 0, 0),
+        ("normalized", 2, 0, 1, 1, 0, 0),
+        ("site", 1, 1, 0, 1, 0, 0),
+    ]
+
+
 def test_sites_hold_every_physician_and_spelling_once(spark, any_dir):
     sites = linkage.practice_site_resolution(spark, any_dir).collect()
     _, practices = run_sql(any_dir, f"SELECT practice_size FROM {sql.PRACTICES}")
