@@ -32,7 +32,10 @@ def segment_practices(practices: DataFrame, segments: int, seed: int) -> DataFra
     # The assembler stores each profile sparsely, as most practices offer few classifications.
     assembler = VectorAssembler(inputCols=["shares"], outputCol="features")
     profiles = assembler.transform(practices.withColumn("shares", shares)).drop("shares")
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+    # The default solver fails when there are fewer distinct profiles than segments.
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment"
+    )
     with cached(profiles):
         return materialize(clustering.fit(profiles).transform(profiles).drop("features"))
 

@@ -134,12 +134,13 @@ def stream_deactivated_update_alerts(
 def _follow_feed(
     data_dir: str, output: Output, files_per_batch: int | None, definition: CountDefinition
 ) -> DataFrame:
-    live, before = LiveCount(output, definition), output.current()
+    live = LiveCount(output, definition)
     live.seed(read_table(output.spark, data_dir, "providers"))
     updates = stream_table(output.spark, data_dir, "provider_updates", files_per_batch)
     needed = updates.select("update_id", "changed_at", "npi", *REPORTED_COLUMNS)
+    before = output.current()
     catch_up(needed, output, live.apply)
     if output.current() == before:
-        # Nothing new arrived, but the window or the taxonomy may have changed since the last run.
+        # No batch published a result, and an earlier one may be of another window or taxonomy.
         live.restate()
     return live.result()

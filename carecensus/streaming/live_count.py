@@ -61,7 +61,6 @@ class LiveCount:
         with self.output.new_version(label) as version:
             stored = self.contributions.replace(version, counted)
             self.counts.replace(version, self._total(self._signed(stored, "entries", 1)))
-            self._publish(version)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates, in any order and with any repeats."""
@@ -77,7 +76,7 @@ class LiveCount:
             )
 
     def restate(self) -> None:
-        """Publish the result anew from the stored counts, as the report is now defined."""
+        """Publish the result from the stored counts, as the report is now defined."""
         with self.output.new_version("restated") as version:
             self._publish(version)
 

@@ -116,6 +116,13 @@ def test_every_group_practice_gets_a_segment(spark, any_dir):
     assert {row[7] for row in segmented} <= set(range(8))
 
 
+def test_fewer_profiles_than_segments(spark, tmp_path):
+    registry = [provider(n, "207R", city="AB"[n % 2]) for n in range(6)]
+    taxonomy = [{"code": "207R", "classification": "Internist"}]
+    data = write_tables(tmp_path, providers=registry, taxonomy=taxonomy)
+    assert [row[7] for row in rows(learning.practice_segments(spark, data))] == [0, 0]
+
+
 @pytest.mark.parametrize("min_practices", [10, 100_000])
 def test_frequent_sets_equal_an_exhaustive_search(spark, any_dir, min_practices):
     offers = [set(holders) for holders in holders_by_practice(any_dir).values()]
