@@ -45,7 +45,7 @@ def registry_snapshot_from_csv(
     """
     lines = read_delivery(spark, data_dir, "registry_lines", registry_path)
     parsed = materialize(csv_lines.parse_lines(lines, csv_lines.SNAPSHOT_HEADERS))
-    records = csv_lines.loaded_records(parsed)
+    records = csv_lines.snapshot_records(parsed)
     tables = {
         "providers.parquet": last_delivered(records),
         "rejected_lines": csv_lines.rejected_lines(parsed),

@@ -32,7 +32,10 @@ TAXONOMY_RECORDS = records_of("taxonomy_lines", TAXONOMY_HEADERS)
 REGISTRY_CSV_LOAD = f"SELECT * FROM {REGISTRY_RECORDS}"
 
 REGISTRY_SNAPSHOT_FROM_CSV = f"""
-SELECT {RECORD} FROM {records_of("registry_lines", SNAPSHOT_HEADERS)}
+SELECT {RECORD}
+FROM (SELECT * REPLACE (coalesce(org_name, legal_org_name) AS org_name,
+                        coalesce(last_name, legal_last_name) AS last_name)
+      FROM {records_of("registry_lines", SNAPSHOT_HEADERS)})
 WHERE npi IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY npi ORDER BY file_name DESC, line_no DESC) = 1"""
 

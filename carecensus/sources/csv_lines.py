@@ -40,7 +40,9 @@ SNAPSHOT_HEADERS = {
     "entity_type": "Entity Type Code",
     "replacement_npi": "Replacement NPI",
     "org_name": "Provider Organization Name",
+    "legal_org_name": "Provider Organization Name (Legal Business Name)",
     "last_name": "Provider Last Name",
+    "legal_last_name": "Provider Last Name (Legal Name)",
     "first_name": "Provider First Name",
     "credential": "Provider Credential Text",
     "phone": "Provider Business Practice Location Address Telephone Number",
@@ -155,6 +157,12 @@ def loaded_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == LOADED).drop("reason", "line_text", "status")
 
 
+def snapshot_records(parsed: DataFrame) -> DataFrame:
+    """The loaded records of :data:`SNAPSHOT_HEADERS`, whose names come under either header."""
+    names = {name: F.coalesce(name, f"legal_{name}") for name in ("org_name", "last_name")}
+    return loaded_records(parsed).withColumns(names).drop(*(f"legal_{name}" for name in names))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     rejected = parsed.where(F.col("status") == REJECTED)
     return rejected.select("file_name", "line_no", "reason", "line_text")

@@ -155,6 +155,14 @@ def test_a_snapshot_built_from_csv_serves_as_a_data_folder(spark, tmp_path):
     assert rows(output.read("unidentified").select("file_name", "line_no")) == [("a.csv", 4)]
 
 
+def test_a_snapshot_takes_names_from_either_header(spark, tmp_path):
+    lines = lines_of("a.csv", ["NPI,Provider Last Name", "1,VELMORA"])
+    lines += lines_of("b.csv", ["NPI,Provider Last Name (Legal Name)", "2,TANNIK"])
+    data = write_tables(tmp_path, registry_lines=lines)
+    snapshot = loading.registry_snapshot_from_csv(spark, data)
+    assert rows(snapshot.select("npi", "last_name")) == [("1", "VELMORA"), ("2", "TANNIK")]
+
+
 def test_report_text_comes_back_unchanged(spark, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', 'a "b"', "a,b", "a\\", '\\"', "#a", "NULL", "\t"]
     texts += ["a\nb", "a\r\nb", "a\rb", "\n", "007", "\U0001f5fa", "\ufeffa", "a\0b"]
