@@ -26,11 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for iteration in count():
         leaders = materialize(_elect_leaders(edges, iteration))
         merges.append(leaders)
+        contracted = edges
         for end in ("src", "dst"):
-            edges = spread_join(edges, leaders.toDF(end, "leader"), [end])
-            edges = edges.withColumn(end, F.col("leader")).drop("leader")
+            hubs = HotKeys.find(edges, [end])
+            contracted = hubs.join(contracted, leaders.toDF(end, f"new_{end}"))
         edges = materialize(
-            edges.where(F.col("src") != F.col("dst"))
+            contracted.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+            .where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct()
         )

@@ -108,6 +108,10 @@ class HotKeys:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The salted join. Keys must be of equal types, or the two sides would hash them apart."""
+        left, right = dict(rows.dtypes), dict(lookup.dtypes)
+        if unequal := [key for key in self.keys if left[key] != right[key]]:
+            raise TypeError(f"The two sides have different types for {unequal}.")
         return self.scatter(rows).join(self.replicate(lookup), self.join_keys, how).drop(_SALT)
 
     def _part_count(self) -> Column:

@@ -49,6 +49,12 @@ def test_a_spread_join_splits_the_hot_key(spark, skewed):
     assert largest_partition(spread_join(skewed, lookup, ["key"])) < ROWS / 8
 
 
+def test_a_spread_join_refuses_keys_of_different_types(spark, skewed):
+    lookup = spark.range(2_000).select(F.col("id").cast("int").alias("key"))
+    with pytest.raises(TypeError, match="different types"):
+        spread_join(skewed, lookup, ["key"])
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     lookup = spark.range(2_000).toDF("key")
     assert "Broadcast" in physical_plan(lookup_join(skewed, lookup, ["key"]))
