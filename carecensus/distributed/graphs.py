@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import HotKeys, spread_join
-from carecensus.sources.workspace import cached, checkpoint, materialize
+from carecensus.sources.workspace import cached, checkpoint, materialize, stores_result
 
 # Arrow batches of edges that one task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
 
 
+@stores_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(src, dst)`` edges: ``(node, component)``.
 

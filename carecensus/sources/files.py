@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on every file system that the session can read.
 """
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as other machines need it."""
+    fs, target = _resolve(spark, str(path))
+    return fs.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, target = _resolve(spark, path)
     return fs.exists(target)
@@ -26,16 +33,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(target)]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if the file is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file. Fails if the file is already there."""
     fs, target = _resolve(spark, path)
-    fs.create(target, False).close()
+    with closing(fs.create(target, False)) as stream:
+        stream.write(content)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent}/{uuid4().hex}"
-    fs, target = _resolve(spark, path)
-    fs.mkdirs(target)
-    fs.deleteOnExit(target)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid4().hex}"
+        self._fs, self._target = _resolve(spark, self.path)
+        self._fs.mkdirs(self._target)
+        self._fs.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._fs.delete(self._target, True)
+        self._fs.cancelDeleteOnExit(self._target)

@@ -95,7 +95,7 @@ class Output:
         if version is None:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
         yield version
-        files.create_marker(self.spark, f"{version.path}/{_MARKER}")
+        files.create_file(self.spark, f"{version.path}/{_MARKER}")
         logger.info("Wrote %s", version.path)
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:

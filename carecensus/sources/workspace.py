@@ -1,24 +1,34 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from carecensus.sources.files import make_temporary_folder
+from carecensus.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("work_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder. Only a local session may go without one, and then gets its own."""
+    """The shared folder.
+
+    Only a local session may go without one. It then works in the scratch space that it has under
+    ``spark.local.dir``, which Spark clears when the session stops.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carecensus-"))
+    context.setCheckpointDir(SparkFiles.getRootDirectory())
     return context.getCheckpointDir()
 
 
@@ -27,16 +37,65 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/carecensus/{job}-{uuid4().hex}"
 
 
+def new_work_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_dir(spark)}/carecensus/work")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from the stored rows.
 
     This cuts lineage in a way that survives lost executors, and tells Spark the true size of the
-    rows for the joins that follow. The files go when the application ends.
+    rows for the joins that follow. The files go with :func:`release`, with the end of the
+    enclosing :func:`work_scope`, or else when the application ends.
     """
+    if frame in _folders:
+        return frame
     spark = frame.sparkSession
-    path = make_temporary_folder(spark, f"{shared_dir(spark)}/carecensus/work") + "/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = new_work_folder(spark)
+    _add_to_scope(folder)
+    frame.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that :func:`materialize` returned. Other frames are ignored."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def work_scope() -> Iterator[list[TemporaryFolder]]:
+    """Remove, when the block ends, everything that was materialized in it."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield folders
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result and remove whatever it stored on the way."""
+
+    @wraps(build)
+    def build_and_store(*args, **kwargs) -> DataFrame:
+        with work_scope() as folders:
+            result = materialize(build(*args, **kwargs))
+            folders.remove(_folders[result])
+        _add_to_scope(_folders[result])
+        return result
+
+    return build_and_store
+
+
+def _add_to_scope(folder: TemporaryFolder) -> None:
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

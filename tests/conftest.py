@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from carecensus.session import build_session
+from carecensus.session import build_session, session_conf
 from tests.awkward_data import awkward_tables
-from tests.support import AS_IF_LARGE, session_conf, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 # Tests run thousands of tiny queries, on which the optimizing compiler only costs time.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

@@ -12,8 +12,9 @@ from carecensus.distributed.graphs import connected_components, follow_links
 from carecensus.distributed.joins import HotKeys, lookup_join, spread_join
 from carecensus.distributed.sequences import Sequences
 from carecensus.distributed.similarity import similar_texts
+from carecensus.session import session_conf
 from carecensus.sources.workspace import materialize
-from tests.support import assert_same_rows, groups_of, physical_plan, rows, session_conf
+from tests.support import assert_same_rows, groups_of, physical_plan, rows
 
 ROWS = 30_000
 

@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carecensus.catalog import jobs
+from carecensus.session import session_conf
 from carecensus.settings import BROADCAST_BYTES
-from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_conf, sql_for
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, sql_for
 
 STATED_JOBS = {name: job for name, job in jobs().items() if sql_for(job)}
 

@@ -7,7 +7,8 @@ import pytest
 from carecensus import settings
 from carecensus.operators import taxonomy
 from carecensus.plans import classifications, cohorts, lifecycle, practices, quality
-from tests.support import assert_matches_sql, physical_plan, session_conf, sql_for
+from carecensus.session import session_conf
+from tests.support import assert_matches_sql, physical_plan, sql_for
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):

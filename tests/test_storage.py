@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from carecensus.session import session_conf
 from carecensus.sources import keyed_table
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
 from carecensus.sources.workspace import materialize, shared_dir
-from tests.support import in_order, rows, session_conf
+from tests.support import in_order, rows
 
 
 def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):

@@ -44,17 +44,17 @@ def output(spark, tmp_path):
 
 def run_until_stopped(monkeypatch, run, *, after_commit: bool, skip: int = 0):
     """Run a job and stop it just before, or just after, it completes a version."""
-    create_marker, passes = files.create_marker, iter(range(skip))
+    create_file, passes = files.create_marker, iter(range(skip))
 
     def stop(spark, path):
         if next(passes, None) is not None:
-            return create_marker(spark, path)
+            return create_file(spark, path)
         if after_commit:
-            create_marker(spark, path)
+            create_file(spark, path)
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(files, "create_marker", stop)
+        patch.setattr(files, "create_file", stop)
         run()
 
 
