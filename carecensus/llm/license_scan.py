@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carecensus.functions.arrays import literal_array
 from carecensus.llm.license_templates import PHRASES, TEMPLATES, Template
 from carecensus.llm.runtime import lower_ascii
 
@@ -96,14 +97,20 @@ def matching_blocks(
 
     # A word's rank is its place among the templates' words, counted so that the rarest is lowest.
     # Other words can't add to any overlap, and are left out.
-    block = F.slice("words", F.col("block_start") + 1, 2 * stride)
-    known = F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary)))
-    ranks = F.transform(known, lambda word: -F.array_position(F.lit(vocabulary), word))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - stride - 1, F.lit(0)), F.lit(stride))
+    def rank(word: Column) -> Column:
+        place = F.array_position(literal_array(vocabulary, "string"), word)
+        return F.when(word.isin(vocabulary), -place).otherwise(0)
+
+    def block(start: Column) -> Column:
+        known = F.array_distinct(F.array_remove(F.slice("ranked", start + 1, 2 * stride), 0))
+        return F.struct(start.alias("block_start"), F.sort_array(known).alias("ranks"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ranked") - stride - 1, F.lit(0)), F.lit(stride))
     prefix = F.slice("ranks", 1, F.greatest(F.size("ranks") - least + 1, F.lit(0)))
+    # Blocks are cut within the row, since each exploded row would carry a copy of the whole text.
     probes = (
-        texts.withColumn("block_start", F.explode_outer(starts))
-        .select("doc_id", "text_hash", "block_start", F.sort_array(ranks).alias("ranks"))
+        texts.withColumn("ranked", F.transform("words", rank))
+        .select("doc_id", "text_hash", F.inline_outer(F.transform(starts, block)))
         .select("*", F.posexplode_outer(prefix).alias("position", "rank"))
     )
 
