@@ -9,6 +9,7 @@ Executors reach the folder through Arrow's file systems: local or mounted, HDFS,
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -122,7 +123,7 @@ class TokenStore:
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
 @contextmanager
