@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,11 +155,11 @@ def _counter_rows(parts) -> Batches:
 def _place(batch: pa.RecordBatch, route_bounds: np.ndarray, shard_bytes: int, copies: Counter):
     """Index a slice's texts and give each a random place on its route, and so a shard."""
     terms, words, routes, _ = _describe(batch["text"])
-    # Equal rows are numbered, so that they don't all draw the same place.
-    numbers = []
+    # Further copies of a row are numbered by task, so that they don't all draw the same place.
+    numbers, task = [], TaskContext.get().partitionId()
+        numbers.append((task << 32) + copies[key] if copies[key] else 0)
     for key in batch["key"].to_pylist():
         copies[key] += 1
-        numbers.append(copies[key])
     draws = (mix(batch["key"].to_numpy().view(np.uint64), np.array(numbers)) >> 1).view(np.int64)
     route_bytes = np.maximum(route_bounds[routes + 1] - route_bounds[routes], 1)
     return {
