@@ -101,8 +101,9 @@ def apply_edits(edits: DataFrame, ranks_path: str) -> DataFrame:
 def _encoder(definition: bytes) -> ChunkEncoder:
     bpe = load_ranks(definition)
 
-    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
-        return [array("i", bpe.encode(chunk.decode())).tobytes() for chunk in chunks]
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        texts = chunks.view(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.array([array("i", bpe.encode(text)).tobytes() for text in texts], pa.binary())
 
     return ChunkEncoder(encode_chunks, np.dtype(np.intc))
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.llm.arrays import exponential, mix, offsets, owners, pack, unpack
+from carecensus.llm.arrays import exponential, mix, offsets, pack, unpack
 from carecensus.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, ShardIndex
 from carecensus.llm.runtime import Batches, id_and_text, map_batches, runs, slices, text_slices
 from carecensus.llm.tokenizing import (
@@ -110,9 +110,8 @@ def _describe(texts: pa.Array) -> tuple[Bags, np.ndarray, np.ndarray, np.ndarray
     # A positive float orders like its bits, whose lowest can carry the route along.
     races = (exponential(mix(terms.elements)) / terms.counts).view(np.uint64)
     races ^= (races ^ terms.elements) & (_ROUTES - 1)
-    winners = np.full(len(texts), np.iinfo(np.uint64).max)
-    np.minimum.at(winners, owners(terms.bounds), races)
-    routes = (winners & (_ROUTES - 1)).view(np.int64)
+    routes, worded = np.zeros(len(texts), np.int64), np.diff(terms.bounds) > 0
+    routes[worded] = np.minimum.reduceat(races, terms.bounds[:-1][worded]) & (_ROUTES - 1)
     return terms, np.diff(words.bounds), routes, np.diff(words.text_bounds) + _ROW_BYTES
 
 
@@ -157,8 +156,8 @@ def _place(batch: pa.RecordBatch, route_bounds: np.ndarray, shard_bytes: int, co
     terms, words, routes, _ = _describe(batch["text"])
     # Further copies of a row are numbered by task, so that they don't all draw the same place.
     numbers, task = [], TaskContext.get().partitionId()
-        numbers.append((task << 32) + copies[key] if copies[key] else 0)
     for key in batch["key"].to_pylist():
+        numbers.append((task << 32) + copies[key] if copies[key] else 0)
         copies[key] += 1
     draws = (mix(batch["key"].to_numpy().view(np.uint64), np.array(numbers)) >> 1).view(np.int64)
     route_bytes = np.maximum(route_bounds[routes + 1] - route_bounds[routes], 1)

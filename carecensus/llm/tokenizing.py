@@ -12,11 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from carecensus.llm.arrays import pack, unpack
+from carecensus.llm.arrays import pack, run_starts, unpack
+from carecensus.llm.words import hash_ranges
 
 # How token ids are held in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -26,9 +28,9 @@ ENCODING_SLICE_BYTES = 4 << 20
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_REMEMBERED_CHUNKS = 650_000
+_REMEMBERED_CHUNKS = 1 << 21
 _REMEMBERED_CHUNK_BYTES = 32
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_CALL = 512
 
 # Can't occur in a chunk, which would have been cut before the space.
 _SEPARATOR = "\x7f \x7f"
@@ -37,40 +39,51 @@ _PROBE = "It's  2 o'clock,  ΟΔΟΣ.\n\n  Café; x=1...\tWell?! \n"
 
 
 class ChunkEncoder:
-    """Encodes texts, given a function from a list of chunks to the packed ids of each."""
+    """Encodes texts, given a function from an array of chunks to the packed ids of each."""
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]], id_type: np.dtype):
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array], id_type: np.dtype):
         self.id_type = id_type
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        # The chunks met so far and their ids. No chunk is empty, so row 0 matches none.
+        self._chunks = self._ids = pa.array([b""])
+        self._row_by_hash = np.zeros(4 * _REMEMBERED_CHUNKS, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's bounds in them. ``end_id`` closes every text."""
         content, text_bounds = unpack(texts)
         cuts = _chunk_bounds(content, text_bounds)
         chunks = pack(content, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(chunks.dictionary), pa.large_binary())
-        ids, bounds = unpack(encoded.take(chunks.indices), self.id_type)
+        ids, bounds = unpack(self._look_up(chunks.dictionary).take(chunks.indices), self.id_type)
         bounds = bounds[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        known, chunks = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(known.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        # Frequent chunks turn up early, so the latest arrivals are the ones to make room.
-        while known and len(known) + len(new) > _REMEMBERED_CHUNKS:
-            known.popitem()
-        for done in range(0, len(new), _CHUNKS_PER_CALL):
-            places = new[done : done + _CHUNKS_PER_CALL]
-            unknown = [chunks[place] for place in places]
-            for place, chunk, ids in zip(places, unknown, self._encode_chunks(unknown)):
-                encoded[place] = ids
-                if len(chunk) <= _REMEMBERED_CHUNK_BYTES:
-                    known[chunk] = ids
-        return encoded
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        content, bounds = unpack(chunks)
+        hashes = hash_ranges(content, bounds[:-1], bounds[1:]).view(np.int64)
+        slots = hashes & (len(self._row_by_hash) - 1)
+        rows = self._row_by_hash[slots]
+        is_new = pc.not_equal(self._chunks.take(rows), chunks).to_numpy(zero_copy_only=False)
+        if not is_new.any():
+            return self._ids.take(rows)
+        new = chunks.filter(is_new)
+        calls = (new.slice(done, _CHUNKS_PER_CALL) for done in range(0, len(new), _CHUNKS_PER_CALL))
+        new_ids = pa.concat_arrays([self._encode_chunks(some) for some in calls])
+        ids = pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+        short = np.diff(bounds)[is_new] <= _REMEMBERED_CHUNK_BYTES
+        self._remember(slots[is_new][short], new.filter(short), new_ids.filter(short))
+        return ids
+
+    def _remember(self, slots: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
+        kept = len(self._chunks)
+        if kept > _REMEMBERED_CHUNKS:
+            # Frequent chunks turn up early, so the latest arrivals are the ones to make room.
+            kept = _REMEMBERED_CHUNKS // 2
+            self._row_by_hash[self._row_by_hash >= kept] = 0
+        self._row_by_hash[slots] = kept + np.arange(len(slots))
+        self._chunks = pa.concat_arrays([self._chunks[:kept], chunks])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -91,6 +104,8 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
 
     No special tokens are added, and their strings in a text are ordinary text.
     """
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -99,11 +114,12 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
     separator = tokenizer.token_to_id(_SEPARATOR)
     id_type = np.min_scalar_type(separator)
 
-    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
-        joined = _SEPARATOR.encode().join([*chunks, b""]).decode()
-        ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, id_type)
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        closed = pc.binary_join_element_wise(chunks, b"", _SEPARATOR.encode())
+        text = unpack(closed)[0].tobytes().decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, id_type)
         ends = np.flatnonzero(ids == separator) - np.arange(len(chunks))
-        return pack(ids[ids != separator], np.r_[0, ends]).to_numpy(zero_copy_only=False).tolist()
+        return pack(ids[ids != separator], np.r_[0, ends])
 
     encoder = ChunkEncoder(encode_chunks, id_type)
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -114,12 +130,12 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
 
 def _chunk_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Where chunks start in UTF-8 content, and where the last one ends."""
-    padded = np.concatenate([np.zeros(3, np.uint8), content, np.zeros(1, np.uint8)])
-    here, back_1, back_2, back_3 = (padded[3 - back : len(padded) - back] for back in range(4))
+    cuts = np.flatnonzero(content < ord("0"))
+    here, back_1, back_2, back_3 = (content.take(cuts - back, mode="clip") for back in range(4))
     # White space beyond ASCII has two bytes that start with C2, or three with E1 to E3.
     after_word = (back_1 > 0x20) & (back_2 != 0xC2) & ((back_3 < 0xE1) | (back_3 > 0xE3))
     after_letter = (back_1 | 0x20 >= ord("a")) & (back_1 | 0x20 <= ord("z"))
-    cuts = after_word & ((here == ord(" ")) | (here == ord("\n")))
-    cuts |= after_letter & ((here > ord(" ")) & (here < ord("0")) & (here != ord("'")))
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+    space, mark = (here == ord(" ")) | (here == ord("\n")), (here > ord(" ")) & (here != ord("'"))
+    cuts = np.append(cuts[(after_word & space) | (after_letter & mark)], text_bounds)
+    cuts.sort(kind="stable")
+    return cuts[run_starts(cuts)]
