@@ -13,14 +13,27 @@ from carecensus.llm.arrays import offsets, ranges, run_starts
 
 
 class Windows(NamedTuple):
+    """``twin`` is the next place in the window with the centre's hash, or else ``right``."""
+
     left: np.ndarray
     centre: np.ndarray
+    twin: np.ndarray
     right: np.ndarray
 
-    def passage_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The half-open range in which each window's passages of ``width`` tokens start."""
+    def passages(self, width: int) -> tuple[np.ndarray, ...]:
+        """The passages of exactly ``width`` tokens, as ``(centre, first, stop, unique)`` groups.
+
+        A group's passages start in ``[first, stop)``, and ``unique`` says that none of them holds
+        its minimum twice. A window in which all do is joined to the group before it, or else
+        repetitive text would have a group for nearly every token.
+        """
         first = np.maximum(self.left, self.centre - width + 1)
-        return first, np.minimum(self.centre, self.right - width) + 1
+        stop = np.minimum(self.centre, self.right - width) + 1
+        joined = np.zeros(len(first), bool)
+        joined[1:] = (self.twin[:-1] == self.centre[1:]) & (stop[:-1] == first[1:])
+        joined &= self.twin < first + width
+        unique = (self.twin >= stop - 1 + width) & ~np.roll(joined, -1)
+        return self.centre[~joined], first[~joined], stop[~np.roll(joined, -1)], unique[~joined]
 
 
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Windows:
@@ -29,7 +42,7 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Windo
     The trees of all sequences grow together, a level at a time. The leftmost of equal hashes is
     the smaller, so equal minima form a chain of right children, which is taken as one level.
     """
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     left, right = bounds[:-1], bounds[1:]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
@@ -39,9 +52,11 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Windo
         centre, subtree = places[minima], np.searchsorted(firsts, minima, "right") - 1
         opens = run_starts(subtree)
         begin = np.where(opens, left[subtree], np.roll(centre, 1) + 1)
-        found.append(np.stack([begin, centre, right[subtree]]))
-        left = np.concatenate([begin, centre[np.roll(opens, -1)] + 1])
+        closes = np.roll(opens, -1)
+        twin = np.where(closes, right[subtree], np.roll(centre, -1))
+        found.append(np.stack([begin, centre, twin, right[subtree]]))
+        left = np.concatenate([begin, centre[closes] + 1])
         right = np.concatenate([centre, right])
     windows = np.concatenate(found, axis=1)
-    windows = windows[:, windows[2] - windows[0] >= width]
+    windows = windows[:, windows[-1] - windows[0] >= width]
     return Windows(*windows[:, np.argsort(windows[1])])

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from carecensus.llm.arrays import (
+    as_lists,
     covered,
     flatten,
     mix,
@@ -62,18 +63,19 @@ class PassageMatching:
             for function in range(self.hashes):
                 hashes = mix(tokens, function)
                 windows = compact_windows(hashes, bounds, self.width)
-                first, stop = windows.passage_starts(self.width)
-                row = np.searchsorted(bounds, windows.centre, "right") - 1
-                min_hash = hashes[windows.centre]
+                centre, first, stop, unique = windows.passages(self.width)
+                row, min_hash = np.searchsorted(bounds, centre, "right") - 1, hashes[centre]
                 leading = np.zeros(len(row), bool)
                 leading[np.unique(mix(min_hash, row), return_index=True)[1]] = True
                 yield pa.record_batch(
                     {
                         "min_hash": min_hash.view(np.int64),
+                        "function": np.full(len(row), function, np.int32),
                         "doc_id": batch["doc_id"].take(row),
-                        "centre": (windows.centre - bounds[row]).astype(np.int32),
-                        "before": (windows.centre - first).astype(np.int32),
+                        "centre": (centre - bounds[row]).astype(np.int32),
+                        "before": (centre - first).astype(np.int32),
                         "starts": (stop - first).astype(np.int32),
+                        "unique": unique,
                         "leading": leading,
                     }
                 )
@@ -87,7 +89,7 @@ class PassageMatching:
         """
         for batch in batches:
             shared, bounds = flatten(batch["shared"])
-            source, shift, first, stop = (field.to_numpy() for field in shared.flatten())
+            source, shift, first, stop, unique, _ = map(np.asarray, shared.flatten())
             row = owners(bounds)
             doc_id = batch["doc_id"].to_numpy()[row]
 
@@ -103,7 +105,7 @@ class PassageMatching:
             yield _ranges_batch(doc_id[window], low, high, source[window], shift[window])
 
             first, stop = row * _LANE + first, row * _LANE + stop
-            own = (source == doc_id) & (shift == 0)
+            own = (source == doc_id) & (shift == 0) & unique
             own_low, own_high = covered(first[own], stop[own], self.min_agreeing)
             low, high = covered(first, stop, self.hashes)
             end = len(batch) * _LANE
@@ -112,7 +114,7 @@ class PassageMatching:
             yield _ranges_batch(batch["doc_id"].take(low // _LANE), low, high, *nobody)
 
     def excerpts(self, batches: Batches) -> Batches:
-        """The tokens of each source's wanted passages, with zeros beyond the ends of its text."""
+        """32 bits of each token of a source's wanted passages; zeros beyond its text's ends."""
         for batch in text_slices(batches):
             tokens, bounds = self._tokens(batch)
             wanted, wanted_bounds = flatten(batch["wanted"])
@@ -120,7 +122,7 @@ class PassageMatching:
             row, sizes = owners(wanted_bounds), starts + self.width - 1
             places, holder = ranges(bounds[row] + first, sizes), np.repeat(row, sizes)
             inside = (places >= bounds[holder]) & (places < bounds[holder + 1])
-            excerpt = np.zeros(len(places), np.uint64)
+            excerpt = np.zeros(len(places), np.uint32)
             excerpt[inside] = tokens[places[inside]]
             yield pa.record_batch(
                 {
@@ -148,9 +150,10 @@ class PassageMatching:
             sourced = source.is_valid().to_numpy(zero_copy_only=False)
 
             chosen = np.flatnonzero(fits & sourced)
-            theirs, excerpt_bounds = unpack(excerpt.take(chosen), np.uint64)
+            theirs, excerpt_bounds = unpack(excerpt.take(chosen), np.uint32)
             places = ranges(first[chosen], np.diff(excerpt_bounds))
-            exact, low, high = self._compare(tokens[places], theirs, excerpt_bounds)
+            ours = tokens[places].astype(np.uint32)
+            exact, low, high = self._compare(ours, theirs, excerpt_bounds)
             matched = source.take(chosen[np.searchsorted(excerpt_bounds, low, "right") - 1])
             words = high - low + self.shingle_words - 1
             yield _spans_batch(batch, bounds, places[low], words, source=matched)
@@ -165,6 +168,27 @@ class PassageMatching:
             prints = prints.view(np.int64)
             yield _spans_batch(batch, bounds, places, self.min_words, fingerprint=prints)
 
+    def merge(self, batches: Batches) -> Batches:
+        """Unite each text's matches into ``spans`` of a passage's length, with their sources."""
+        for batch in batches:
+            matches, bounds = flatten(batch["matches"])
+            start, end, source = map(np.asarray, matches.flatten())
+            row, rows = owners(bounds), np.arange(len(bounds))
+            start, end = row * _LANE + start, row * _LANE + end
+            spans = np.stack(covered(start, end))
+            low, high = spans = spans[:, spans[1] - spans[0] >= self.min_words]
+            used = np.flatnonzero(np.searchsorted(low, end) > np.searchsorted(high, start, "right"))
+            used = used[_lanes(source[used], row[used])[1]]
+            spans = pa.StructArray.from_arrays(list(spans % _LANE), ["start", "end"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
+                    "spans": as_lists(spans, np.searchsorted(low, rows * _LANE)),
+                    "source_ids": as_lists(source[used], np.searchsorted(row[used], rows)),
+                }
+            )
+
     def _tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return Words.of(batch["text"], lower=True).shingles(self.shingle_words)
 

@@ -10,15 +10,13 @@ A still earlier document with only a part of a passage can draw its pointers awa
 passages are compared by fingerprint, so that no word-for-word repeat is ever missed.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import spread_join
-from carecensus.llm.arrays import as_lists, covered, flatten, offsets, ranges
+from carecensus.llm.arrays import flatten, ranges
 from carecensus.llm.passage_matching import PassageMatching
 from carecensus.llm.runtime import (
     attach,
@@ -31,11 +29,17 @@ from carecensus.llm.runtime import (
 from carecensus.llm.words import Words
 from carecensus.sources.workspace import stores_result
 
-_WINDOWS = "min_hash long, doc_id long, centre int, before int, starts int, leading boolean"
+_WINDOWS = (
+    "min_hash long, function int, doc_id long, centre int, before int, starts int, "
+    "unique boolean, leading boolean"
+)
 _CANDIDATES = "doc_id long, first int, starts int, source long, shift int"
 _EXCERPTS = "source long, source_first int, starts int, excerpt binary"
 _VERIFIED = "doc_id long, text_hash long, start long, end long, source long, fingerprint long"
-_CUT = "struct<text: string, spans: array<struct<start: long, end: long>>>"
+_MERGED = (
+    "doc_id long, text_hash long, spans array<struct<start: long, end: long>>, "
+    "source_ids array<long>"
+)
 
 
 def cut_repeated_passages(
@@ -52,51 +56,59 @@ def cut_repeated_passages(
     text shorter than a passage and a row without an id are neither cut nor a source. A text that
     is repeated whole becomes empty.
     """
-    marked, found, cut = _with_cuts(docs, matching)
-    spans = F.col(cut)["spans"]
-    used = F.filter(
-        found, lambda one: F.exists(spans, lambda span: one.start.between(span.start, span.end - 1))
-    )
-    no_ids = F.array().cast("array<long>")
+    marked, found, remaining = _with_cuts(docs, matching)
+    spans = F.coalesce(F.col(found)["spans"], F.array())
     return marked.withColumns(
         {
-            "text": F.coalesce(F.col(cut)["text"], "text"),
+            "text": F.coalesce(remaining, "text"),
             "n_removed_words": F.aggregate(
                 spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
             ),
             "removed_spans": spans,
-            "source_ids": F.coalesce(F.sort_array(F.array_distinct(used["source"])), no_ids),
+            "source_ids": F.coalesce(F.col(found)["source_ids"], F.array()),
         }
-    ).drop(found, cut)
+    ).drop(found, remaining)
 
 
 def drop_repeated_passages(
     docs: DataFrame, matching: PassageMatching = PassageMatching()
 ) -> DataFrame:
     """Like :func:`cut_repeated_passages`, but add no columns and drop the rows cut to nothing."""
-    marked, found, cut = _with_cuts(docs, matching)
-    remaining = F.col(cut)["text"]
-    kept = marked.where(~remaining.eqNullSafe(""))
-    return kept.withColumn("text", F.coalesce(remaining, "text")).drop(found, cut)
+    marked, found, remaining = _with_cuts(docs, matching)
+    kept = marked.where(~F.col(remaining).eqNullSafe(""))
+    return kept.withColumn("text", F.coalesce(remaining, "text")).drop(found, remaining)
 
 
 @stores_result
 def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
-    """``(doc_id, text_hash, start, end, source)``: word ranges that match an earlier document.
+    """``(doc_id, text_hash, spans, source_ids)`` for the texts that repeat an earlier document.
 
-    The ranges of a text may overlap. ``text_hash`` tells apart texts that share an id.
+    ``text_hash`` tells apart texts that share an id.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    candidates = _candidates(texts, matching)
-    involved = candidates.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct()
-    texts = store(attach(texts, involved, ["doc_id"], "left_semi").distinct())
+    verified = _verify(texts, _candidates(texts, matching), matching)
+    contested = verified.where("source IS NULL").drop("source")
+    first_holders = _first_holders(contested, "fingerprint")
+    repeats = spread_join(contested, first_holders, ["fingerprint"]).where("source < doc_id")
+    per_text = (
+        verified.where("source IS NOT NULL")
+        .unionByName(repeats)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "end", "source")).alias("matches"))
+    )
+    return store(map_batches(per_text, matching.merge, _MERGED).where(F.size("spans") > 0))
+
 
+@stores_result
+def _verify(texts: DataFrame, candidates: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Bring each candidate its source's excerpt, which is cut once however many ask for it."""
     wanted = (
         candidates.where("source IS NOT NULL")
         .groupBy(F.col("source").alias("doc_id"))
         .agg(F.collect_set(F.struct("source_first", "starts")).alias("wanted"))
     )
-    excerpts = map_batches(texts.join(wanted, "doc_id"), matching.excerpts, _EXCERPTS)
+    sources = attach(texts, wanted, ["doc_id"], "inner")
+    excerpts = map_batches(sources, matching.excerpts, _EXCERPTS).distinct()
     sourced = spread_join(
         candidates.where("source IS NOT NULL"), excerpts, ["source", "source_first", "starts"]
     )
@@ -105,28 +117,23 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("first", "starts", "source", "excerpt")).alias("candidates"))
     )
-    to_verify = texts.join(per_document, "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    verified = store(map_batches(to_verify, matching.verify, _VERIFIED))
-
-    contested = verified.where("source IS NULL").drop("source")
-    first_holders = _first_holders(contested, "fingerprint")
-    repeats = spread_join(contested, first_holders, ["fingerprint"]).where("source < doc_id")
-    return store(verified.where("source IS NOT NULL").unionByName(repeats).drop("fingerprint"))
+    suspects = attach(texts, candidates.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    to_verify = suspects.join(per_document, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    return store(map_batches(to_verify, matching.verify, _VERIFIED))
 
 
 def _with_cuts(docs: DataFrame, matching: PassageMatching) -> tuple[DataFrame, str, str]:
-    """Add, under the returned names, each text's matches and the outcome of cutting them."""
-    text_hash, found, cut = unused_name(), unused_name(), unused_name()
-    per_text = (
-        repeated_passages(docs, matching)
-        .groupBy("doc_id", F.col("text_hash").alias(text_hash))
-        .agg(F.collect_set(F.struct("start", "end", "source")).alias(found))
+    """Add, under the returned names, what was found in a text and what remains; else nulls."""
+    text_hash, found, remaining = unused_name(), unused_name(), unused_name()
+    per_text = repeated_passages(docs, matching).select(
+        "doc_id", F.col("text_hash").alias(text_hash), F.struct("spans", "source_ids").alias(found)
     )
     hashed = docs.withColumn(text_hash, F.xxhash64("text"))
-    remove = batch_function(docs.sparkSession, partial(_cut, min_words=matching.min_words), _CUT)
-    outcome = remove(F.when(F.col(found).isNotNull(), F.col("text")), found)
+    cut = batch_function(docs.sparkSession, _cut, "string")
+    rest = cut(F.when(F.col(found).isNotNull(), F.col("text")), F.col(found)["spans"])
     marked = attach(hashed, per_text, ["doc_id", text_hash], "left")
-    return marked.select(hashed["*"], found, outcome.alias(cut)).drop(text_hash), found, cut
+    marked = marked.select(hashed["*"], found, rest.alias(remaining))
+    return marked.drop(text_hash), found, remaining
 
 
 @stores_result
@@ -140,6 +147,8 @@ def _candidates(texts: DataFrame, matching: PassageMatching) -> DataFrame:
         (F.col("source_centre") - F.col("centre")).alias("shift"),
         first.alias("first"),
         (first + F.col("starts")).alias("stop"),
+        "unique",
+        "function",
     )
     shared = (
         spread_join(windows, sources, ["min_hash"])
@@ -160,22 +169,15 @@ def _first_holders(rows: DataFrame, key: str, *details) -> DataFrame:
     )
 
 
-def _cut(texts: pa.Array, found: pa.Array, min_words: int) -> pa.Array:
-    """Merge each text's word ranges and remove those that are long enough."""
-    found, bounds = flatten(found)
-    starts, ends = (found.field(name).to_numpy() for name in ("start", "end"))
-    remaining, counts = [None] * len(texts), np.zeros(len(texts), np.int64)
-    spans = [np.empty((2, 0), np.int64)]
+def _cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    """The texts without their word spans; null for those that have none."""
+    spans, bounds = flatten(span_lists)
+    starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+    remaining = [None] * len(texts)
     for row in np.flatnonzero(np.diff(bounds)):
-        own = slice(bounds[row], bounds[row + 1])
-        merged = np.stack(covered(starts[own], ends[own]))
-        start, end = merged = merged[:, merged[1] - merged[0] >= min_words]
-        words = Words.of(texts[row : row + 1])
+        words, own = Words.of(texts[row : row + 1]), slice(bounds[row], bounds[row + 1])
         content = words.content[:-1]
         edges = np.r_[0, words.starts[1:], len(content)]
-        removed = ranges(edges[start], edges[end] - edges[start])
-        remaining[row], counts[row] = np.delete(content, removed).tobytes(), len(start)
-        spans.append(merged)
-    spans = pa.StructArray.from_arrays(list(np.hstack(spans)), ["start", "end"])
-    columns = [pa.array(remaining, pa.string()), as_lists(spans, offsets(counts))]
-    return pa.StructArray.from_arrays(columns, ["text", "spans"])
+        removed = ranges(edges[starts[own]], edges[ends[own]] - edges[starts[own]])
+        remaining[row] = np.delete(content, removed).tobytes()
+    return pa.array(remaining, pa.string())
