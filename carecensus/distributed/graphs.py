@@ -5,15 +5,17 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import HotKeys, spread_join
-from carecensus.sources.workspace import cached, checkpoint, materialize, stores_result
+from carecensus.sources.workspace import cached, input_bytes, materialize, release, stores_result
 
 # Arrow batches of edges that one task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
 
+_BYTES_PER_TASK = 4 << 20
+
 
 @stores_result
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,10 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first-ranked node that a task sees it connected to. Ranks are drawn anew each time, so even a
     bare chain halves per iteration, and the total work stays proportional to the edges.
     """
-    merges = []
+    edges, merges = materialize(edges), []
     for iteration in count():
         leaders = materialize(_elect_leaders(edges, iteration))
+        settled = leaders.where(F.col("disputed")).isEmpty()
+        leaders = leaders.drop("disputed")
         merges.append(leaders)
+        if settled:
+            break
         contracted = edges
         for end in ("src", "dst"):
             hubs = HotKeys.find(edges, [end])
@@ -37,8 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
     components = merges.pop().toDF("node", "component")
     for leaders in reversed(merges):
@@ -49,7 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, iteration: int) -> DataFrame:
-    """``(node, leader)``. Edges stay where they are, so a hub burdens no single task."""
+    """``(node, leader, disputed)``, the last if tasks have given the node different leaders.
+
+    Edges aren't shuffled, so a hub burdens no single task.
+    """
 
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(iteration))
@@ -75,14 +82,21 @@ def _elect_leaders(edges: DataFrame, iteration: int) -> DataFrame:
             yield pa.record_batch({"node": ranked, "leader": ranked.take(leader)})
 
     node_type = edges.schema["src"].dataType.simpleString()
+    # Small files are read together, since a task that sees more edges merges more nodes.
+    tasks = min(input_bytes(edges) // _BYTES_PER_TASK + 1, 2**31 - 1)
     return (
-        edges.select("src", "dst", rank("src").alias("src_rank"), rank("dst").alias("dst_rank"))
+        edges.coalesce(tasks)
+        .select("src", "dst", rank("src").alias("src_rank"), rank("dst").alias("dst_rank"))
         .mapInArrow(leaders_within_chunks, f"node {node_type}, leader {node_type}")
         .groupBy("node")
-        .agg(F.min_by("leader", rank("leader")).alias("leader"))
+        .agg(
+            F.min_by("leader", rank("leader")).alias("leader"),
+            (F.min("leader") != F.max("leader")).alias("disputed"),
+        )
     )
 
 
+@stores_result
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links, one per node, to their end: ``(node, target, hops)``.
 
@@ -116,6 +130,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, finished, looping).drop("ended")
 
 
+@stores_result
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add the PageRank ``score`` to ``nodes``, given distinct ``(src, dst, weight)`` edges.
 
@@ -138,13 +153,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     keys, partitions = hubs.join_keys, shares.rdd.getNumPartitions() + 1
     with cached(shares.repartition(partitions, *keys).sortWithinPartitions(*keys)) as placed:
         for _ in range(iterations):
-            received = checkpoint(
+            total = Observation()
+            superseded, received = received, materialize(
                 placed.join(hubs.replicate(received).hint("merge"), keys, "left")
                 .select("dst", (F.col("share") * score).alias("passed"))
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.sum("passed").alias("received"))
+                .observe(total, F.sum("received").alias("received"))
             )
-            rest = 1 - (received.agg(F.sum("received")).first()[0] or 0)
+            release(superseded)
+            rest = 1 - (total.get.get("received") or 0)
             score = F.coalesce("received", F.lit(0.0)) + rest / node_count
 
     scored = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")

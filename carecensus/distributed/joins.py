@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecensus.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from carecensus.sources.workspace import input_bytes, materialize
 
 # Only this many keys are split. Every other key holds under 1/5000 of the rows and is joined
 # the ordinary way.
@@ -34,13 +35,14 @@ def most_parts(spark: SparkSession) -> int:
 
 def _reads_little(frame: DataFrame) -> bool:
     """Whether the files behind a frame are too small for its partitioning to matter."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size <= SMALL_INPUT_BYTES.get(frame.sparkSession)
+    return input_bytes(frame) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
 def should_broadcast(lookup: DataFrame, to: DataFrame) -> bool:
-    """Whether ``lookup``, measured as text, is within the limit and worth sending to ``to``."""
+    """Whether ``lookup``, measured as text, is within the limit and worth sending to ``to``.
+
+    Measuring reads the lookup, so store one that is costly to compute.
+    """
     if _reads_little(to):
         return False
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
@@ -133,7 +135,13 @@ def spread_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join with a table that is usually small: broadcast if it measures so, else salted."""
+    """Join with a table that is usually small: broadcast if it measures so, else salted.
+
+    The table is computed once. It is stored, and the stored rows are measured and joined.
+    """
+    if _reads_little(rows):
+        return rows.join(lookup, list(on), how)
+    lookup = materialize(lookup)
     if should_broadcast(lookup, to=rows):
         return rows.join(F.broadcast(lookup), list(on), how)
     return spread_join(rows, lookup, on, how)

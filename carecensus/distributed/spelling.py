@@ -1,51 +1,70 @@
-"""Clustering records whose words are equal up to a typing error, without comparing pairs.
+"""Linking records whose words are equal up to a typing error, without comparing pairs.
 
-Two words that differ by a dropped, added, changed or swapped letter become equal when at most one
-letter is left out of each. Those variants are join keys, and the records with one key are tied to
-the first of them, so the work grows with the records and never with their pairs.
+Each word is given patterns that it shares with exactly the words one error away: one letter
+changed, added or dropped, or two neighbours swapped. The patterns are join keys, and the records
+with one key are tied to the first of them, so the work grows with the records and not their pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.graphs import connected_components
 from carecensus.distributed.joins import spread_join
 from carecensus.sources.workspace import materialize
 
-# In a shorter word one letter is too large a part to be taken for a typing error.
-MIN_TYPO_LENGTH = 5
+# Without other evidence, two spellings of a word have this share of their letters in common.
+MOSTLY_SHARED = 0.75
 
 
-def in_shared_blocks(rows: DataFrame) -> DataFrame:
-    """Leave out the rows that are alone in their ``block``, and so can match nothing."""
-    shared = rows.groupBy("block").count().where(F.col("count") > 1)
-    return spread_join(rows, shared, ["block"], "left_semi")
+def spellings(word: Column, least_shared: Column) -> Column:
+    """The word and its patterns.
 
+    Two words share a pattern only if ``least_shared`` of the longer one's letters are in the
+    other too, as all are after a swap. Where that is null, the word must match exactly.
+    """
+    length = F.length(word)
+
+    def each(last: Column, shared: Column, pattern) -> Column:
+        patterns = F.transform(F.sequence(F.lit(1), last), pattern)
+        return F.when((last > 0) & (shared >= least_shared), patterns).otherwise(F.array())
 
-def cluster_by_spelling(mentions: DataFrame) -> DataFrame:
-    """``(node, component)`` for the nodes of ``(node, block, word, tolerant)`` rows that match.
+    def in_either_order(at: Column) -> Column:
+        pair = F.substring(word, at, 2)
+        return F.overlay(word, F.concat(F.lit("~"), F.least(pair, F.reverse(pair))), at, 2)
+
+    any_letter = F.lit("*")
+    return F.concat(
+        F.array(word),
+        each(length - 1, F.lit(1), in_either_order),
+        each(length, F.try_divide(length - 1, length), lambda at: F.overlay(word, any_letter, at)),
+        each(length + 1, length / (length + 1), lambda at: F.overlay(word, any_letter, at, 0)),
+    )
 
-    Rows match within a block, and matches chain. A word must match exactly if its row isn't
-    ``tolerant`` or if it is short.
+
+def links_by_spelling(mentions: DataFrame) -> DataFrame:
+    """``(src, dst)`` edges that connect the matching ``(node, block, word, least_shared)`` rows.
+
+    Rows match if they are in one block and their words share one of their :func:`spellings`.
     """
-    word, length = F.col("word"), F.length("word")
-    last_gap = F.when(F.col("tolerant") & (length >= MIN_TYPO_LENGTH), length).otherwise(0)
-    gap = F.col("gap")
-    variant = F.when(gap == 0, word).otherwise(F.overlay(word, F.lit(""), gap, 1))
+    word = F.xxhash64("word")
+    shared = (
+        mentions.groupBy("block")
+        .agg(F.count("*").alias("mentions"), (F.min(word) != F.max(word)).alias("varied"))
+        .where(F.col("mentions") > 1)
+    )
+    patterns = spellings(F.col("word"), F.when(F.col("varied"), F.col("least_shared")))
     keyed = materialize(
-        mentions.where(word.isNotNull())
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-        .select("node", "block", F.xxhash64(variant).alias("variant"))
+        spread_join(mentions, shared, ["block"])
+        .withColumn("pattern", F.explode(patterns))
+        .select("node", "block", F.xxhash64("pattern").alias("pattern"))
     )
     anchors = (
-        keyed.groupBy("block", "variant")
+        keyed.groupBy("block", "pattern")
         .agg(F.min("node").alias("dst"), F.max("node").alias("last"))
         .where(F.col("dst") != F.col("last"))
     )
-    edges = (
-        spread_join(keyed, anchors, ["block", "variant"])
+    return (
+        spread_join(keyed, anchors, ["block", "pattern"])
         .select(F.col("node").alias("src"), "dst")
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    return connected_components(materialize(edges))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys, should_broadcast
+from carecensus.distributed.joins import HotKeys, lookup_join
 from carecensus.distributed.sequences import Sequences
 from carecensus.functions.addresses import address
 from carecensus.functions.codes import is_physician
@@ -52,9 +52,7 @@ def last_delivered(records: DataFrame) -> DataFrame:
 def current_records(providers: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``npi`` and ``columns`` of each provider's latest update, or else of its snapshot row."""
     updated = updates.select("npi").distinct()
-    if should_broadcast(updated, to=providers):
-        updated = F.broadcast(updated)
-    untouched = providers.select("npi", *columns).join(updated, "npi", "left_anti")
+    untouched = lookup_join(providers.select("npi", *columns), updated, ["npi"], "left_anti")
     return untouched.union(latest_updates(updates, columns).drop("version"))
 
 

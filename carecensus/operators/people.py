@@ -1,45 +1,41 @@
 """Finding the people who are registered under several identifiers.
 
-Two registrations are one person when they share a workplace, by street address or by phone, and
-their names agree: letter for letter apart from case, accents and punctuation, up to a typing error
-in one of the two names, or with an initial that fits only one first name there.
+Two registrations can be one person only if they share a workplace, by street address or by phone.
+Names are compared without case, accents and punctuation. Three rules link them, and each reads the
+same at a sole practice and at a head office:
 
-At a large workplace different people have the same name. So a name counts as evidence only if it
-is rare enough in the registry that a namesake among that many colleagues is unlikely.
+1. They have the same profile of credentials and specialty codes, and their names are equal up to a
+   typing error in one of the two.
+2. Their profiles differ, but their names are that close and no third colleague competes for the
+   match. A changed letter in a first name doesn't count here, as it is how relatives differ.
+3. One has an initial, and of the colleagues who fit it best, all have the same first name.
+
+Links of the last two kinds must also stand up to the records' other fields.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys, spread_join
-from carecensus.distributed.spelling import cluster_by_spelling, in_shared_blocks
+from carecensus.distributed.graphs import connected_components
+from carecensus.distributed.joins import spread_join
+from carecensus.distributed.spelling import MOSTLY_SHARED, links_by_spelling, spellings
 from carecensus.functions.addresses import normalize_field
 from carecensus.functions.identifiers import clean_phone
-from carecensus.functions.text import plain_capitals
-from carecensus.schema import ORGANISATION
-from carecensus.sources.workspace import materialize
-
-# About the share of people who really are registered twice; chance should explain fewer matches.
-NAMESAKE_RISK = 0.01
-
-# A chance match with some name one typing error away is about this many times as likely as with
-# the name itself.
-_NEAR_NAMES = 20
+from carecensus.functions.text import ascii_upper, plain_capitals
+from carecensus.schema import CODE_COLUMNS, ORGANISATION
+from carecensus.sources.workspace import materialize, stores_result
 
-# Name frequencies among fewer people say too little, and are read as if there were this many.
-_MIN_POPULATION = 10_000
+# So many leading characters of a specialty code name its profession.
+_PROFESSION_LENGTH = 2
 
 
-def resolve_people(providers: DataFrame, namesake_risk: float = NAMESAKE_RISK) -> DataFrame:
+def resolve_people(providers: DataFrame) -> DataFrame:
     """The individual providers, each with ``person_id`` and that person's ``registrations``.
 
-    ``person_id`` is the person's lowest npi. ``namesake_risk`` is the highest expected number of
-    namesakes at a workplace at which equal names are still taken for one person.
+    ``person_id`` is the person's lowest npi. A record without both names stands alone.
     """
     individuals = providers.where(~F.col("entity_type").eqNullSafe(ORGANISATION))
-    people = materialize(_names_and_places(individuals)).dropna(subset=["last", "first"])
-    clusters = cluster_by_spelling(_mentions(materialize(_candidates(people)), namesake_risk))
-    linked = materialize(clusters.join(people, "node").select("npi", "component"))
+    linked = _linked_registrations(individuals)
     persons = linked.groupBy("component").agg(
         F.min("npi").alias("person_id"), F.count("*").alias("registrations")
     )
@@ -50,65 +46,126 @@ def resolve_people(providers: DataFrame, namesake_risk: float = NAMESAKE_RISK) -
     )
 
 
-def _names_and_places(individuals: DataFrame) -> DataFrame:
+@stores_result
+def _linked_registrations(individuals: DataFrame) -> DataFrame:
+    people = materialize(_describe(individuals)).dropna(subset=["last", "first"])
+    staff = people.withColumn("place", F.explode(F.array("street", "phone"))).dropna(subset="place")
+    candidates = _only_pairs(staff).union(_initials(staff))
+    for end in ("src", "dst"):
+        records = people.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_record"))
+        candidates = candidates.join(records, end)
+    a, b = F.col("src_record"), F.col("dst_record")
+    confirmed = candidates.where((_is_initial(a["first"]) | _close(a, b)) & _consistent(a, b))
+    edges = _same_profile(staff).union(confirmed.select("src", "dst"))
+    return connected_components(edges).join(people, "node").select("npi", "component")
+
+
+def _describe(individuals: DataFrame) -> DataFrame:
     line, city = normalize_field(F.col("address_line1")), plain_capitals(F.col("city"))
-    return individuals.select(
+    titles = ascii_upper(F.translate(F.coalesce("credential", F.lit("")), ".", ""))
+    credentials = F.sort_array(F.array_distinct(F.regexp_extract_all(titles, F.lit(r"\w+"), 0)))
+    codes = (F.nullif(F.upper(F.trim(column)), F.lit("")) for column in CODE_COLUMNS)
+    codes = F.sort_array(F.array_distinct(F.array_compact(F.array(*codes))))
+    has_profile = F.size("credentials") + F.size("codes") > 0
+    return individuals.withColumns({"credentials": credentials, "codes": codes}).select(
         F.monotonically_increasing_id().alias("node"),
         "npi",
         plain_capitals(F.col("last_name")).alias("last"),
         plain_capitals(F.col("first_name")).alias("first"),
         F.concat(line, F.lit(","), city).alias("street"),
+        normalize_field(F.col("address_line2")).alias("suite"),
         clean_phone(F.col("phone")).alias("phone"),
+        "credentials",
+        F.transform("codes", lambda code: code.substr(1, _PROFESSION_LENGTH)).alias("professions"),
+        F.xxhash64("credentials", F.size("credentials"), "codes").alias("profile"),
+        # Two blank profiles are no evidence, so the names alone must then be convincing.
+        F.when(has_profile, 0.0).otherwise(MOSTLY_SHARED).alias("least_shared"),
     )
 
 
-def _candidates(people: DataFrame) -> DataFrame:
-    """The people who share a workplace and one name with somebody, as a row per such ``block``.
+def _is_initial(name: Column) -> Column:
+    return F.length(name) == 1
 
-    ``word`` is the name that remains to be compared, and ``namesakes`` is how many colleagues
-    would have both names by chance.
-    """
-    staff = (
-        people.withColumn("place", F.explode(F.array("street", "phone")))
-        .where(F.col("place").isNotNull())
-        .select("node", "last", "first", F.xxhash64("place").alias("place"))
-    )
+
+def _same_profile(staff: DataFrame) -> DataFrame:
+    """Rule 1. The profile and one name make the block, in which the other name is compared."""
     sides = (
-        F.struct(F.xxhash64("place", F.lit(name), name).alias("block"), F.lit(name).alias("shared"))
-        for name in ("last", "first")
+        F.struct(
+            F.xxhash64("place", "profile", F.lit(shared), shared).alias("block"),
+            F.col(compared).alias("word"),
+            F.when(~_is_initial(F.col(compared)), F.col("least_shared")).alias("least_shared"),
+        )
+        for shared, compared in (("last", "first"), ("first", "last"))
     )
-    candidates = materialize(in_shared_blocks(staff.select("*", F.inline(F.array(*sides)))))
-
-    counted = candidates
-    for column, among in (("place", staff), ("last", people), ("first", people)):
-        counts = among.groupBy(column).agg(F.count("*").alias(f"{column}_count"))
-        counted = HotKeys.find(candidates, [column]).join(counted, counts)
-    population = max(people.count(), _MIN_POPULATION)
-    chance = (F.col("last_count") / population) * (F.col("first_count") / population)
-    return counted.select(
-        "node",
-        "block",
-        "shared",
-        "first",
-        F.when(F.col("shared") == "last", F.col("first")).otherwise(F.col("last")).alias("word"),
-        ((F.col("place_count") - 1) * chance).alias("namesakes"),
+    return links_by_spelling(staff.select("node", F.inline(F.array(*sides))))
+
+
+def _only_pairs(staff: DataFrame) -> DataFrame:
+    """Candidates for rule 2: the only two colleagues with some first, last or full name."""
+    names = (["first"], [F.lit(0), "last"], ["first", F.lit(0), "last"])
+    blocks = F.array(*(F.xxhash64("place", *name) for name in names))
+    return (
+        staff.where(~_is_initial(F.col("first")))
+        .select("node", F.explode(blocks).alias("block"))
+        .groupBy("block")
+        .agg(F.min("node").alias("src"), F.max("node").alias("dst"), F.count("*").alias("bearers"))
+        .where(F.col("bearers") == 2)
+        .select("src", "dst")
+        .distinct()
     )
 
 
-def _mentions(candidates: DataFrame, namesake_risk: float) -> DataFrame:
-    """The names that are rare enough to match on, with initials spelled out where that is safe."""
-    candidates = candidates.withColumn("initial", F.substring("first", 1, 1))
-    is_initial, same_surname = F.length("first") == 1, F.col("shared") == "last"
-    only_names = (
-        candidates.where(same_surname & ~is_initial)
-        .groupBy("block", "initial")
-        .agg(F.when(F.min("first") == F.max("first"), F.min("first")).alias("word"))
+def _initials(staff: DataFrame) -> DataFrame:
+    """Candidates for rule 3. The same profile fits best, also with a typing error in the surname."""
+    blocks = (
+        F.xxhash64("place", F.substring("first", 1, 1), shared) for shared in ("profile", "last")
+    )
+    blocked = staff.select("*", F.posexplode(F.array(*blocks)).alias("level", "block"))
+    initials = blocked.where(_is_initial(F.col("first")))
+    full_names = blocked.where(~_is_initial(F.col("first")))
+    full_names = spread_join(full_names, initials.select("block").distinct(), ["block"], "left_semi")
+
+    tolerance = F.when(F.col("level") == 0, F.col("least_shared"))
+    pattern = F.explode(spellings(F.col("last"), tolerance))
+    fits = (
+        full_names.withColumn("pattern", pattern)
+        .groupBy("block", "pattern")
+        .agg(F.min(F.struct("first", "npi", "node")).alias("lowest"), F.max("first").alias("highest"))
     )
-    rare = candidates.where(F.col("namesakes") <= namesake_risk)
-    tolerant = ~is_initial & (F.col("namesakes") * _NEAR_NAMES <= namesake_risk)
-    initials = rare.where(same_surname & is_initial).drop("word")
     return (
-        rare.where(~is_initial)
-        .unionByName(spread_join(initials, only_names, ["block", "initial"]))
-        .select("node", "block", "word", tolerant.alias("tolerant"))
+        spread_join(initials.withColumn("pattern", pattern), fits, ["block", "pattern"])
+        .groupBy("node", "level", (F.col("pattern") != F.col("last")).alias("misspelled"))
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+        .groupBy(F.col("node").alias("src"))
+        .agg(F.min(F.struct("level", "misspelled", "lowest", "highest")).alias("best"))
+        .where(F.col("best.lowest.first") == F.col("best.highest"))
+        .select("src", F.col("best.lowest.node").alias("dst"))
+    )
+
+
+def _close(a: Column, b: Column) -> Column:
+    """Whether two records' names are as close as rule 2 asks."""
+
+    def one_error(name: str) -> Column:
+        return F.arrays_overlap(*(spellings(side[name], F.lit(MOSTLY_SHARED)) for side in (a, b)))
+
+    ours, theirs = a["first"], b["first"]
+    changed_letter = (F.length(ours) == F.length(theirs)) & (F.levenshtein(ours, theirs) == 1)
+    return ((ours == theirs) & one_error("last")) | (
+        (a["last"] == b["last"]) & one_error("first") & ~changed_letter
     )
+
+
+def _consistent(a: Column, b: Column) -> Column:
+    """Whether no more fields conflict than agree, both in the profile and overall."""
+
+    def vote(agrees: Column) -> Column:
+        return F.when(agrees, 1).when(~agrees, -1).otherwise(0)
+
+    def overlap(name: str) -> Column:
+        known = (F.size(a[name]) > 0) & (F.size(b[name]) > 0)
+        return F.when(known, F.arrays_overlap(a[name], b[name]))
+
+    profile = vote(overlap("credentials")) + vote(overlap("professions"))
+    contact = vote(a["phone"] == b["phone"]) + vote(a["suite"] == b["suite"])
+    return (profile >= 0) & (profile + contact >= 0)

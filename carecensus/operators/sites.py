@@ -1,50 +1,64 @@
 """Resolving the many spellings of an address to the site that they stand for.
 
-Two addresses are in one building when their house numbers and compass points are equal, their
-street names are equal up to a typing error, and they share either the postal code or the street
-type, city and state. A missing or garbled field is thus made up for by the others. A site is a
-unit in a building; an address without a unit belongs to the building's unit if it has only one.
+Addresses that are equal in normal spelling are always one site. Beyond that, two addresses of a
+country are in one building when their house numbers and compass points are equal, their street
+names are equal up to a typing error, and they share either the postal code or the street type,
+city and state. A missing or garbled field is thus made up for by the others. A site is a unit in a
+building, named on either line; an address without one belongs to the building's only unit.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carecensus.distributed.graphs import connected_components
 from carecensus.distributed.joins import spread_join
-from carecensus.distributed.spelling import cluster_by_spelling, in_shared_blocks
-from carecensus.functions.addresses import address, is_domestic, normalize_field
-from carecensus.functions.text import ascii_upper, digest, null_if_empty, plain_capitals
-from carecensus.sources.workspace import materialize
+from carecensus.distributed.spelling import MOSTLY_SHARED, links_by_spelling
+from carecensus.functions.addresses import address, is_domestic, normalized_address
+from carecensus.functions.text import digest, null_if_empty, plain_capitals
+from carecensus.sources.workspace import materialize, stores_result
 
-# The street types that can end a normalised address line.
-_STREET_TYPE = (
-    r"(?<=\S) +(AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN"
-    r"|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY)\z"
-)
+_STREET_TYPES = "AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY"
+_STREET_TYPE = rf"(?<=\S) +({_STREET_TYPES})\z"
 
 # A word that tells neighbours apart and must match exactly: it has a digit or is one letter.
 _LABEL = r"(?U)\b(?:[^\W\d]*+\d\w*+|\w)\b"
 _COMPASS_POINT = r"\b(?=(?:NORTH|SOUTH|EAST|WEST)\b)(\w)\w+"
 
+# Kinds of unit, each with its spellings. Suites, units, apartments and bare numbers are one kind.
+_UNIT_KINDS = {"BLDG": "BLDG|BUILDING", "FL": "FL|FLR|FLOOR", "RM": "RM|ROOM"}
+_UNIT_WORDS = "|".join(["STE|UNIT|APT", *_UNIT_KINDS.values()])
+_NUMBERED_FLOOR = rf"\b(\d+)(?:ST|ND|RD|TH) (?:{_UNIT_KINDS['FL']})\b"
+_UNIT_IN_STREET_LINE = rf"(?s) (?:{_NUMBERED_FLOOR}|(?:{_UNIT_WORDS}) {_LABEL}).*"
 
-def assign_sites(practices: DataFrame) -> DataFrame:
-    """Add ``site_id`` to a table with one row per distinct address.
+
+@stores_result
+def resolve_sites(practices: DataFrame) -> DataFrame:
+    """``(address, practice_size, site_id)`` for each address in normal spelling.
 
     An address without a street line, or without any locality, is a site of its own.
     """
     parsed = materialize(_parse(practices))
-    buildings = cluster_by_spelling(in_shared_blocks(_mentions(parsed)))
+    buildings = connected_components(links_by_spelling(_mentions(parsed)))
     housed = materialize(
         parsed.join(buildings, "node", "left").select(
-            *practices.columns, F.coalesce("component", "node").alias("building"), "unit"
+            "address", "practice_size", F.coalesce("component", "node").alias("building"), "unit"
         )
     )
     only_unit = F.when(F.min("unit") == F.max("unit"), F.min("unit"))
     summaries = housed.groupBy("building").agg(
-        F.min(address()).alias("first_address"), only_unit.alias("only_unit")
+        F.min("address").alias("first_address"), only_unit.alias("only_unit")
     )
     site_id = F.hex(digest(F.col("first_address"), F.coalesce("unit", "only_unit")))
     return spread_join(housed, summaries, ["building"]).select(
-        site_id.alias("site_id"), *practices.columns
+        "address", "practice_size", site_id.alias("site_id")
+    )
+
+
+def assign_sites(practices: DataFrame) -> DataFrame:
+    """Add ``site_id`` to a table with one row per distinct address."""
+    keyed = practices.withColumn("address", _normal_spelling())
+    return keyed.join(resolve_sites(practices).drop("practice_size"), "address").select(
+        "site_id", *practices.columns
     )
 
 
@@ -62,8 +76,8 @@ def site_sizes(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _labels(text: Column) -> Column:
-    return F.array_join(F.regexp_extract_all(text, F.lit(_LABEL), 0), " ")
+def _normal_spelling() -> Column:
+    return F.struct(*(field.alias(name) for name, field in normalized_address().items()))
 
 
 def _postal_area(code: Column) -> Column:
@@ -73,37 +87,62 @@ def _postal_area(code: Column) -> Column:
     return F.when(is_zip, F.substring(padded, 1, 5)).otherwise(code)
 
 
+def _unit(text: Column) -> Column:
+    """The labels in a text, each with its kind of unit, in a fixed order; null if it has none."""
+    text = F.regexp_replace(text, _NUMBERED_FLOOR, "FL $1")
+    for kind, spelled in _UNIT_KINDS.items():
+        text = F.regexp_replace(text, rf"\b(?:{spelled})\b", kind)
+    labels = F.regexp_extract_all(text, F.lit(rf"(?:\b(?:{'|'.join(_UNIT_KINDS)}) )?{_LABEL}"), 0)
+    return null_if_empty(F.array_join(F.sort_array(F.array_distinct(labels)), ","))
+
+
 def _parse(practices: DataFrame) -> DataFrame:
-    """Split addresses into the parts that are compared, and number them as ``node``."""
-    line = F.regexp_replace(normalize_field(F.col("address_line1")), _COMPASS_POINT, "$1")
-    city, state, code = (plain_capitals(F.col(name)) for name in ("city", "state", "postal_code"))
+    """Split the distinct normal spellings into the parts that are compared, as numbered nodes."""
+    area = _postal_area(F.col("code"))
+    normalized = (
+        practices.withColumn("code", plain_capitals(F.col("postal_code")))
+        .select(_normal_spelling().alias("address"), "practice_size", area.alias("area"))
+        .groupBy("address")
+        .agg(
+            F.sum("practice_size").alias("practice_size"),
+            F.max_by("area", F.struct("practice_size", "area")).alias("area"),
+        )
+    )
+    first, second = F.col("address.address_line1"), F.col("address.address_line2")
+    street = F.regexp_replace(first, _UNIT_IN_STREET_LINE, "")
+    units = F.concat_ws(" ", F.regexp_extract(first, _UNIT_IN_STREET_LINE, 0), second)
+    city, state = (plain_capitals(F.col(f"address.{name}")) for name in ("city", "state"))
     return (
-        practices.withColumns({"line": line, "code": code})
+        normalized.withColumn("line", F.regexp_replace(street, _COMPASS_POINT, "$1"))
         .withColumn("words", F.trim(F.regexp_replace("line", _LABEL, "")))
         .select(
-            *practices.columns,
+            "address",
+            "practice_size",
+            "area",
             F.monotonically_increasing_id().alias("node"),
-            _labels(F.col("line")).alias("house"),
+            F.regexp_extract_all("line", F.lit(_LABEL), 0).alias("house"),
             F.regexp_replace("words", rf"(?U){_STREET_TYPE}|\W", "").alias("street_name"),
             F.regexp_extract("words", _STREET_TYPE, 1).alias("street_type"),
             F.concat(city, F.lit(","), state).alias("town"),
-            _postal_area(F.col("code")).alias("area"),
-            null_if_empty(_labels(ascii_upper(F.col("address_line2")))).alias("unit"),
+            _unit(units).alias("unit"),
         )
     )
 
 
 def _mentions(parsed: DataFrame) -> DataFrame:
     """Each street name once for either way of locating its house."""
+    name = F.col("street_name")
     localities = F.array("area", F.concat("street_type", F.lit(","), "town"))
+    # A numbered street has only its type for a name, and RD is no misspelling of DR.
+    is_type = name.rlike(rf"\A(?:{_STREET_TYPES})\z")
     return (
-        parsed.where(F.col("street_name") != "")
+        parsed.where((name != "") | (F.size("house") > 1))
         .withColumn("locality", F.explode(localities))
         .where(F.col("locality").isNotNull())
         .select(
             "node",
-            F.xxhash64("house", "locality").alias("block"),
-            F.col("street_name").alias("word"),
-            F.lit(True).alias("tolerant"),
+            F.xxhash64("house", "locality", "address.country_code").alias("block"),
+            name.alias("word"),
+            F.when(~is_type, MOSTLY_SHARED).alias("least_shared"),
         )
     )

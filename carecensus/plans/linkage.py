@@ -13,15 +13,13 @@ from carecensus.sources.tables import read_table
 from carecensus.sources.workspace import materialize
 
 
-def duplicate_provider_resolution(
-    spark: SparkSession, data_dir: str, *, namesake_risk: float = people.NAMESAKE_RISK
-) -> DataFrame:
+def duplicate_provider_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people registered under several identifiers, despite initials, case and misspellings.
 
     One row per individual provider. Count distinct ``person_id`` to hold each person once.
-    A lower ``namesake_risk`` merges fewer common names at crowded workplaces.
+    Colleagues with like names are told apart by credentials, specialties, phone and suite.
     """
-    resolved = people.resolve_people(read_table(spark, data_dir, "providers"), namesake_risk)
+    resolved = people.resolve_people(read_table(spark, data_dir, "providers"))
     return resolved.select("npi", "last_name", "first_name", "person_id", "registrations")
 
 
@@ -44,13 +42,12 @@ def practice_definition_comparison(spark: SparkSession, data_dir: str) -> DataFr
     One row for each ``definition``: ``exact`` text, ``normalized`` spelling and resolved ``site``.
     """
     exact = materialize(practices.sizes(read_physicians(spark, data_dir)))
-    definitions = {
-        "exact": exact,
-        "normalized": practices.normalized_sizes(exact),
-        "site": sites.site_sizes(sites.assign_sites(exact)),
-    }
+    normalized = sites.resolve_sites(exact)
+    by_site = normalized.groupBy("site_id").agg(F.sum("practice_size").alias("practice_size"))
+    definitions = {"exact": exact, "normalized": normalized, "site": by_site}
+    count = F.count("*").alias("practice_count")
     summaries = (
-        practices.size_summary(practices.size_histogram(sized)).select(
+        practices.size_summary(sized.groupBy("practice_size").agg(count)).select(
             F.lit(name).alias("definition"), "*"
         )
         for name, sized in definitions.items()

@@ -98,12 +98,10 @@ def _add_to_scope(folder: TemporaryFolder) -> None:
         folders.append(folder)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but cheaper for rows that are only ever read whole."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(frame.sparkSession))
-    return frame.checkpoint()
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files behind a frame; vast if it has a source of unknown size."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 @contextmanager

@@ -3,9 +3,12 @@
 import random
 import re
 from collections import Counter
+from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from carecensus.functions.addresses import normalized_address
 from carecensus.plans import inputs_sql as sql
 from carecensus.plans import linkage
 from carecensus.schema import ADDRESS_COLUMNS
@@ -107,27 +110,70 @@ def test_which_registrations_are_one_person(spark, tmp_path):
     }
 
 
-def test_a_common_name_is_no_evidence_at_a_crowded_address(spark, tmp_path):
-    crowd = [person(n, "JORVIN", "VELMORA") for n in range(500)]
-    rare = [person(npi, "MELKA", "TANNIK") for npi in ("x", "y")]
-    data = write_tables(tmp_path, providers=crowd + rare)
-    assert persons_found(spark, data) == {frozenset({"x", "y"})}
+def test_the_records_own_fields_confirm_or_refute_a_match(spark, tmp_path):
+    doctor = {"credential": "MD", "code_1": "207R"}
+    nurse = {"credential": "RN", "code_1": "163W"}
+    registry = [
+        person("swap 1", "JOHN", "VELMORA"),
+        person("swap 2", "JONH", "VELMORA"),
+        person("short 1", "ANA", "LI", **doctor),
+        person("short 2", "ANA", "LY", credential="m.d.", code_2="207R"),
+        person("initial and typo 1", "PETRA", "TANNIKER", **nurse),
+        person("initial and typo 2", "P.", "TANIKER", **nurse),
+        person("fits the initial less", "PAVEL", "TANNIKER", **doctor),
+        person("new specialty 1", "OSKAR", "BRELIN", **doctor),
+        person("new specialty 2", "OSKAR", "BRELLIN", credential="MD, PhD", code_1="208D"),
+        person("spouse 1", "DARIO", "QUELL", **doctor),
+        person("spouse 2", "DARIA", "QUELL", credential="MD", code_1="208D"),
+        person("family 1", "MARIO", "ROSSINI", **doctor),
+        person("family 2", "MARIA", "ROSSINI", **nurse),
+        person("family 3", "MARTA", "ROSSINI", credential="DDS", code_1="1223"),
+        person("other profession 1", "ILSA", "NORDEN", **doctor),
+        person("other profession 2", "ILSA", "NORDEN", **nurse),
+        person("other office 1", "EGON", "WIRT", credential="MD", address_line2="STE 1"),
+        person("other office 2", "EGON", "WIRT", code_1="207R", address_line2="STE 9"),
+    ]
+    pairs = ("swap", "short", "initial and typo", "new specialty")
+    expected = {frozenset({f"{pair} 1", f"{pair} 2"}) for pair in pairs}
+    assert persons_found(spark, write_tables(tmp_path, providers=registry)) == expected
+
+
+def test_namesakes_at_a_crowded_address_stay_apart_and_their_copies_are_found(spark, tmp_path):
+    crowd = [person(n, "JORVIN", "VELMORA", credential="MD", code_1=f"20{n}") for n in range(500)]
+    others = [person(npi, "MELKA", "TANNIK") for npi in ("x", "y")]
+    others.append({**crowd[7], "npi": "z", "last_name": "VELMOAR"})
+    data = write_tables(tmp_path, providers=crowd + others)
+    assert persons_found(spark, data) == {frozenset({"x", "y"}), frozenset({"7", "z"})}
 
 
-def test_planted_duplicates_are_found_in_the_sample(spark, sample_dir, tmp_path):
-    registry, rng = read_rows(sample_dir, "providers"), random.Random(0)
+DISGUISES = {
+    "same": lambda first, last: (first, last.title()),
+    "initial": lambda first, last: (f"{first[0]}.", last),
+    "dropped letter": lambda first, last: (first, last[:2] + last[3:]),
+    "changed letter": lambda first, last: (f"{first[0]}X{first[2:]}", last),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_planted_duplicates_are_found_at_workplaces_of_any_size(spark, sample_root, tmp_path, scale):
+    registry, rng = read_rows(sample_root / scale, "providers"), random.Random(0)
     named = [row for row in registry if len(row["first_name"] or "") > 1 and row["address_line1"]]
-    disguises = [
-        lambda row: {"first_name": row["first_name"][0] + "."},
-        lambda row: {"last_name": row["last_name"].title()},
-        lambda row: {"last_name": row["last_name"][:2] + row["last_name"][3:]},
-    ]
-    originals = rng.sample(named, 200)
-    copies = [{**row, **rng.choice(disguises)(row), "npi": f"x{row['npi']}"} for row in originals]
+    staff = Counter(row["address_line1"] for row in named)
+    workplaces = {
+        "head office": [row for row in named if staff[row["address_line1"]] > len(named) / 20],
+        "small": [row for row in named if staff[row["address_line1"]] < 10],
+    }
+    copies, planted = [], []
+    for workplace, members in workplaces.items():
+        for row, disguise in zip(rng.sample(members, 60 * len(DISGUISES)), cycle(DISGUISES)):
+            first, last = DISGUISES[disguise](row["first_name"], row["last_name"])
+            copies.append({**row, "first_name": first, "last_name": last, "npi": f"x{row['npi']}"})
+            planted.append((row["npi"], (workplace, disguise)))
 
     persons = persons_found(spark, write_tables(tmp_path, providers=registry + copies))
-    found = sum(f"x{npi}" in npis for npis in persons for npi in npis)
-    assert found >= 0.95 * len(copies)
+    found = {npi for npis in persons for npi in npis if f"x{npi}" in npis}
+    missed = Counter(case for npi, case in planted if npi not in found)
+    assert max(missed.values(), default=0) <= 0.05 * 60, missed
     assert sum(len(npis) - 1 for npis in persons) <= len(copies) + 0.01 * len(named)
 
 
@@ -151,6 +197,22 @@ def test_which_addresses_are_one_site(spark, tmp_path):
         [("7 41ST ST", None, "ALDER", "FL", "01234", None)],
         [("7 41ST AVE", None, "ALDER", "FL", "01234", None)],
         [("7 51ST ST", None, "ALDER", "FL", "01234", None)],
+        [("7 41ST RD", None, "ALDER", "FL", "01234", None)],
+        [("7 41ST DR", None, "ALDER", "FL", "01234", None)],
+        [
+            ("7 41ST", None, "ALDER", "FL", "01234", None),
+            ("7 41st", None, "ALDER", "FL", "01234-5678", None),
+        ],
+        [
+            ("14 VELMORA ST", "STE 4", "ALDER", "FL", "01234", None),
+            ("14 VELMORA ST STE 4", None, "ALDER", "FL", "01234", None),
+        ],
+        [("14 Velmora Street, Suite 5", None, "ALDER", "FL", "01234", None)],
+        [("9 MARKET ST", None, "NEW YORK", "NY", "10115", None)],
+        [("9 MARKET ST", None, "BERLIN", None, "10115", "DE")],
+        [("5 OAK LN", unit, "ALDER", "FL", "01234", None) for unit in ("FLOOR 2", "2nd Fl.")],
+        [("5 OAK LN", "BLDG 2", "ALDER", "FL", "01234", None)],
+        [(line, None, "ALDER", "FL", "01234", None) for line in ("3 MAIN ST", "3 MIAN ST")],
         [(None, None, "ALDER", "FL", "01234", None)],
         [(None,) * 6],
     ]
@@ -183,6 +245,13 @@ def test_sites_hold_every_physician_and_spelling_once(spark, any_dir):
     assert sum(site.spelling_count for site in sites) == len(practices)
 
 
+def test_no_normalized_practice_is_split_over_two_sites(spark, any_dir, tmp_path):
+    linkage.practice_site_resolution(spark, any_dir, output_dir=str(tmp_path))
+    assigned = Output(spark, tmp_path).read("address_sites").withColumns(normalized_address())
+    sites = assigned.groupBy(*ADDRESS_COLUMNS).agg(F.count_distinct("site_id").alias("sites"))
+    assert sites.where("sites > 1").isEmpty()
+
+
 @pytest.mark.parametrize(
     "job", [linkage.duplicate_provider_resolution, linkage.practice_site_resolution]
 )
