@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecensus.defaults import FEED_END, REPORT_STATES, SERIES_END, SERIES_START
+from carecensus.defaults import FEED_END, REPORT_STATES, SERIES_END, SERIES_START, SNAPSHOT_DAY
 from carecensus.operators import cohorts, history, lifecycle
 from carecensus.plans.inputs import read_tables
 from carecensus.schema import CODE_COLUMNS, DATE_COLUMNS, PROVIDER_FIELDS, REPORTED_COLUMNS
@@ -30,7 +30,7 @@ def registry_upsert(
     """Keep a stored registry current by merging the update feed into the snapshot.
 
     Batches are merged in order of arrival. After a stop, run it again on the same ``output_dir``.
-    ``compact`` ends by rewriting the registry as one plain table. Returns the stored registry.
+    ``compact`` ends by writing ``registry`` as one plain table. Returns the stored registry.
     """
     providers, updates = _snapshot_and_feed(spark, data_dir)
     registry = StoredRegistry(Output.for_job(spark, "registry_upsert", output_dir))
@@ -38,34 +38,42 @@ def registry_upsert(
     for batch in in_arrival_order(updates, batches):
         registry.merge(batch)
     if compact:
-        registry.table.compact()
+        registry.table.export()
     return registry.read()
 
 
 def practice_sizes_refresh(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Bring a stored table of practice sizes up to date from the update feed.
 
-    The table, ``counts``, ends equal to a full recount. Returns the practices that have opened,
-    closed or changed size since the snapshot.
+    A run takes in only the feed files that are new to its ``output_dir``, and the table ends equal
+    to a full recount. ``compact`` ends by writing it as one plain table, ``counts``. Returns the
+    practices that have opened, closed or changed size since the snapshot.
     """
-    providers, updates = _snapshot_and_feed(spark, data_dir)
     output = Output.for_job(spark, "practice_sizes_refresh", output_dir)
     sizes = LiveCount(output, counts.practice_sizes())
-    sizes.seed(providers)
-    sizes.apply(updates)
-    sizes.counts.compact()
-    return sizes.changes_since_snapshot().withColumnsRenamed({"old": "old_size", "new": "new_size"})
+    changes = sizes.follow_feed(data_dir)
+    if compact:
+        sizes.counts.export()
+    return changes.withColumnsRenamed({"old": "old_size", "new": "new_size"})
 
 
 def registry_as_of(
-    spark: SparkSession, data_dir: str, *, day: date = FEED_END, known_by: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = FEED_END,
+    known_by: date | None = None,
+    snapshot_day: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """Rebuild the registry as it was known at the end of a day, to reproduce that day's reports.
 
     A later ``known_by`` also takes in the changes made by ``day`` that only arrived afterwards.
+    Neither may lie before ``snapshot_day``, since the snapshot doesn't tell what came before it.
     """
+    if min(day, known_by or day) < snapshot_day:
+        raise ValueError(f"The registry is known only from its snapshot of {snapshot_day} on.")
     providers, updates = _snapshot_and_feed(spark, data_dir)
     known = history.updates_through(updates, day, known_by or day)
     return history.current_records(providers, known, PROVIDER_FIELDS)

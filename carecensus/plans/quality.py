@@ -14,16 +14,15 @@ def registry_validation(
 ) -> DataFrame:
     """Check every registry row against what the reports assume, and set the failing rows aside.
 
-    One pass writes ``providers/verdict=passed`` and ``providers/verdict=quarantined``, where each
-    failing row stands once with its ``broken_rules``. Returns a row per provider and broken rule.
+    Every run writes both ``passed`` and ``quarantined``, even if one is empty. Each failing row
+    stands once in the latter, with its ``broken_rules``. Returns a row per provider and such rule.
     """
     tables = read_tables(spark, data_dir, "providers", "taxonomy", "state_names")
-    verdict = F.when(F.size("broken_rules") > 0, "quarantined").otherwise("passed")
-    judged = quality.with_broken_rules(*tables).withColumn("verdict", verdict)
-    with Output.for_job(spark, "registry_validation", output_dir).new_version() as version:
-        stored = version.write("providers", judged, partition_by=["verdict"])
-    failing = stored.where(F.col("verdict") == "quarantined")
-    return failing.select("npi", F.explode("broken_rules").alias("rule_name"))
+    judged, fails = quality.with_broken_rules(*tables), F.size("broken_rules") > 0
+    stored = Output.for_job(spark, "registry_validation", output_dir).publish(
+        passed=judged.where(~fails).drop("broken_rules"), quarantined=judged.where(fails)
+    )
+    return stored["quarantined"].select("npi", F.explode("broken_rules").alias("rule_name"))
 
 
 def unknown_taxonomy_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecensus.defaults import FEED_END, REPORT_STATES, SERIES_START
 from carecensus.operators.deactivations import reported_dates
-from carecensus.schema import DATE_COLUMNS, REPORTED_COLUMNS
+from carecensus.schema import DATE_COLUMNS
 from carecensus.sources import csv_lines
 from carecensus.sources.deliveries import Deliveries
 from carecensus.sources.output import Output
 from carecensus.sources.tables import read_table, stream_table
 from carecensus.sources.workspace import materialize
 from carecensus.streaming import counts, feed
-from carecensus.streaming.live_count import CountDefinition, LiveCount
+from carecensus.streaming.live_count import LiveCount
 from carecensus.streaming.runner import catch_up, catch_up_into_table
 
 
@@ -55,7 +55,7 @@ def stream_psychologists_by_state(
 ) -> DataFrame:
     """Keep every state's psychologist count, and the leading state, current as updates arrive."""
     output = Output.for_job(spark, "stream_psychologists_by_state", output_dir)
-    return _follow_feed(data_dir, output, files_per_batch, counts.psychologists_by_state())
+    return LiveCount(output, counts.psychologists_by_state()).follow_feed(data_dir, files_per_batch)
 
 
 def stream_top_classification(
@@ -68,7 +68,7 @@ def stream_top_classification(
     """Keep each state's most common physician classification current as updates arrive."""
     output = Output.for_job(spark, "stream_top_classification", output_dir)
     definition = counts.top_classification(read_table(spark, data_dir, "taxonomy"))
-    return _follow_feed(data_dir, output, files_per_batch, definition)
+    return LiveCount(output, definition).follow_feed(data_dir, files_per_batch)
 
 
 def stream_practice_size_distribution(
@@ -81,7 +81,8 @@ def stream_practice_size_distribution(
 ) -> DataFrame:
     """Keep the practice-size bands current as physicians join, move and leave."""
     output = Output.for_job(spark, "stream_practice_size_distribution", output_dir)
-    return _follow_feed(data_dir, output, files_per_batch, counts.size_distribution(states))
+    definition = counts.size_distribution(states)
+    return LiveCount(output, definition).follow_feed(data_dir, files_per_batch)
 
 
 def stream_daily_active_physicians(
@@ -96,7 +97,8 @@ def stream_daily_active_physicians(
 ) -> DataFrame:
     """Extend and restate the daily physician series as new and backdated updates arrive."""
     output = Output.for_job(spark, "stream_daily_active_physicians", output_dir)
-    return _follow_feed(data_dir, output, files_per_batch, counts.daily_active(states, start, end))
+    definition = counts.daily_active(states, start, end)
+    return LiveCount(output, definition).follow_feed(data_dir, files_per_batch)
 
 
 def stream_update_windows(
@@ -129,18 +131,3 @@ def stream_deactivated_update_alerts(
     updates = stream_table(spark, data_dir, "provider_updates", files_per_batch)
     catch_up(updates.select("update_id", "npi", "state", *DATE_COLUMNS), output, alerts.check)
     return alerts.read()
-
-
-def _follow_feed(
-    data_dir: str, output: Output, files_per_batch: int | None, definition: CountDefinition
-) -> DataFrame:
-    live = LiveCount(output, definition)
-    live.seed(read_table(output.spark, data_dir, "providers"))
-    updates = stream_table(output.spark, data_dir, "provider_updates", files_per_batch)
-    needed = updates.select("update_id", "changed_at", "npi", *REPORTED_COLUMNS)
-    before = output.current()
-    catch_up(needed, output, live.apply)
-    if output.current() == before:
-        # No batch published a result, and an earlier one may be of another window or taxonomy.
-        live.restate()
-    return live.result()

@@ -20,5 +20,8 @@ HOT_KEY_ROWS = Setting("spark.carecensus.hotKeyRows", 100_000)
 # Input files up to this size are no burden for one task, so they aren't searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.carecensus.smallInputBytes", 8 << 20)
 
+# Stored tables that take upserts are divided into buckets of about this size.
+BUCKET_BYTES = Setting("spark.carecensus.bucketBytes", 8 << 20)
+
 # A table is broadcast only when it has been measured and is no larger than this.
 BROADCAST_BYTES = Setting("spark.carecensus.broadcastBytes", 32 << 20)

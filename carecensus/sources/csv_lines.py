@@ -54,26 +54,32 @@ HEADER, EMPTY, LOADED, REJECTED = "header", "empty", "loaded", "rejected"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file or folder, or of a stored table of lines named ``*.parquet``."""
+    """The lines of a CSV file or folder, or of a stored table of lines named ``*.parquet``.
+
+    A line ends with LF or CR LF; any other CR belongs to the line. In a folder, files whose names
+    start with ``_`` or ``.`` are taken for markers or unfinished uploads, and aren't read.
+    """
     path = str(path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return number_lines(_with_origin(spark.read.text(path)))
+    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files landing in a folder. Pass each batch to :func:`number_lines`."""
-    return _with_origin(file_stream(spark, files_per_batch).text(str(folder)))
+    return _with_origin(file_stream(spark, files_per_batch).text(str(folder), lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     """Tag the lines of a batch or streaming text source with their file and file split."""
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line_text"),
+        without_return.alias("line_text"),
     )
 
 

@@ -10,7 +10,10 @@ from carecensus.sources.csv_lines import (
     file_ledger,
     parse_lines,
 )
+from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
+from carecensus.sources.tables import empty_frame
+from carecensus.sources.workspace import materialize, work_scope
 
 _PLACE = "file_name string, line_no bigint"
 _RECORDS = ", ".join([_PLACE, *(f"{column} string" for column in REGISTRY_HEADERS)])
@@ -27,17 +30,21 @@ class Deliveries:
 
     def __init__(self, output: Output):
         self.output = output
+        self._ledger = KeyedTable(output, "ledger", ["file_name"])
 
+    @work_scope()
     def load(self, lines: DataFrame) -> None:
         """Load whole files, skipping those whose name is in the ledger."""
+        record = self._ledger.replace
         if self.output.current():
-            known = self.ledger().select("file_name")
-            lines = lookup_join(lines, known, ["file_name"], "left_anti")
+            known = self._ledger.rows_for(materialize(lines.select("file_name").distinct()))
+            lines = lookup_join(lines, known.select("file_name"), ["file_name"], "left_anti")
+            record = self._ledger.upsert
             if lines.isEmpty():
                 return
         with self.output.new_version("load") as version:
             parsed = version.write("lines", parse_lines(lines, REGISTRY_HEADERS), ["status"])
-            version.write("ledger", file_ledger(parsed))
+            record(version, file_ledger(parsed))
 
     def records(self) -> DataFrame:
         return self.output.read_appended(f"lines/status={LOADED}", _RECORDS)
@@ -46,4 +53,6 @@ class Deliveries:
         return self.output.read_appended(f"lines/status={REJECTED}", _QUARANTINE)
 
     def ledger(self) -> DataFrame:
-        return self.output.read_appended("ledger", _LEDGER)
+        if not self.output.current():
+            return empty_frame(self.output.spark, _LEDGER)
+        return self._ledger.read()

@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on every file system that the session can read.
 """
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -17,7 +18,7 @@ def _resolve(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, as other machines need it."""
     fs, target = _resolve(spark, str(path))
-    return fs.makeQualified(target).toString()
+    return fs.makeQualified(target).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,21 +26,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of a folder; none if the folder doesn't exist."""
+def list_names(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
+    """The names of a folder's entries, or of those that hold a given relative path.
+
+    A folder that doesn't exist has none.
+    """
     fs, target = _resolve(spark, folder)
     if not fs.exists(target):
         return []
-    return [entry.getPath().getName() for entry in fs.listStatus(target)]
+    if holding:
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+        entries = fs.globStatus(_resolve(spark, f"{literal}/*/{holding}")[1])
+    else:
+        entries = fs.listStatus(target)
+    # The paths leave the JVM as one text, since each call to it takes a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listed = "," + spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return [path.split("/")[0] for path in listed.split(f",{qualified(spark, folder)}/")[1:]]
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    fs, target = _resolve(spark, path)
+    return fs.getContentSummary(target).getLength()
 
 
-def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    fs, target = _resolve(spark, path)
+    with closing(fs.open(target)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if the file is already there."""
     fs, target = _resolve(spark, path)
     with closing(fs.create(target, False)) as stream:
         stream.write(content)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    write_file(spark, path, b"")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder, which is removed at the latest when the application ends."""
 

@@ -1,27 +1,45 @@
-"""Upserts into a Parquet table without rewriting it for every batch."""
+"""Upserts into a Parquet table at a cost that follows the batch, not the table."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carecensus.distributed.joins import should_broadcast
+from carecensus.settings import BUCKET_BYTES
+from carecensus.sources import files
 from carecensus.sources.output import Output, Version
+from carecensus.sources.tables import empty_frame
+from carecensus.sources.workspace import input_bytes, materialize, work_scope
 
-# The table is written out in full again once this many batches of changes lie on top of it.
-MAX_PENDING_BATCHES = 16
+# A layer takes in the newer ones once it is no more than this many times their size.
+_GROWTH = 4
 
-_KEY, _NUMBER = "_key", "_version_number"
+_MAX_BUCKETS = 1 << 20
+
+_BUCKET, _KEY, _NUMBER = "bucket", "_key", "_layer_number"
+
+
+class _Layer(NamedTuple):
+    path: str
+    size: int
+    buckets: int
+    empty_buckets: list[int]
 
 
 class KeyedTable:
     """A table with one row per key, kept in an :class:`Output`.
 
-    It is stored as a full copy, ``<name>``, and the rows that later versions replaced,
-    ``<name>_changes``. A key is removed by upserting a row that fails ``keep``. Null keys are
-    keys like any other.
+    It is a few layers of Parquet files, each partitioned by a hash bucket of the key, and a row
+    replaces those of its key in older layers. A lookup reads only its keys' buckets. A batch
+    becomes a new layer, and is merged only with layers of about its own size.
+
+    A key is removed by upserting a row that fails ``keep``. Null keys are keys like any other.
     """
 
     def __init__(self, output: Output, name: str, keys: Sequence[str], keep: Column | None = None):
@@ -29,67 +47,115 @@ class KeyedTable:
         self.name = name
         self.keys = list(keys)
         self.keep = F.lit(True) if keep is None else keep
-        self._changes_name = f"{name}_changes"
+        self._listing = f"{name}.json"
         self._schema = None
 
+    @classmethod
+    def open(cls, output: Output, name: str, keys: Sequence[str], schema: StructType | str):
+        """The one keyed table of an output, which starts empty in a new folder."""
+        table = cls(output, name, keys)
+        if not output.current():
+            with output.new_version("empty") as version:
+                table.create(version, empty_frame(output.spark, schema).schema)
+        return table
+
     def read(self, unfinished: Version | None = None) -> DataFrame:
         """The current rows, or those that a version still being written will leave."""
-        return self._merge(*self._layers(unfinished))
+        return self._merge(self._scan(self._layers(unfinished))).where(self.keep)
 
     def with_replaced_rows(self) -> DataFrame:
         """The stored rows, also those since replaced or removed; cheaper than :meth:`read`."""
-        return reduce(DataFrame.unionByName, self._layers())
+        return reduce(DataFrame.union, self._scan(self._layers()))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key is in ``wanted``.
-
-        Unless those keys are too many to broadcast, the table is scanned and not shuffled.
-        """
-        layers = self._layers()
-        found = self._filter_by_keys(self._stack(layers), wanted, "left_semi")
+        """The stored rows whose key is in ``wanted``."""
+        layers, touched = self._layers(), None
+        if (buckets := max((layer.buckets for layer in layers), default=1)) > 1:
+            touched = [row[0] for row in wanted.select(self._bucket(buckets)).distinct().collect()]
+        found = self._filter_by_keys(self._stack(self._scan(layers, touched)), wanted, "left_semi")
         newest = self._newest(found) if len(layers) > 1 else found.drop(_NUMBER)
         return newest.where(self.keep)
 
-    def replace(self, version: Version, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the whole table, and return it."""
+    def create(self, version: Version, schema: StructType) -> None:
+        """Store the table without any rows."""
+        self._schema = schema
+        self._list(version, [])
+
+    def replace(self, version: Version, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table."""
         self._schema = rows.schema
-        return version.write(self.name, rows)
+        self._add_layer(version, rows, [])
 
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Insert or replace rows, one per key."""
-        full, *pending = self._layers()
-        rows = rows.select(*full.columns)
-        if len(pending) >= MAX_PENDING_BATCHES:
-            self.replace(version, self._merge(full, *pending, rows))
-        else:
-            version.write(self._changes_name, rows)
-
-    def compact(self) -> None:
-        """Fold pending changes into a full copy, which any Parquet reader can open."""
-        layers = self._layers()
-        if len(layers) > 1:
-            with self.output.new_version("compacted") as version:
-                self.replace(version, self._merge(*layers))
-
-    def _layers(self, unfinished: Version | None = None) -> list[DataFrame]:
-        """The latest full copy, then the batches of changes since, oldest first."""
-        pending = []
+        self._add_layer(version, rows, self._layers())
+
+    def export(self) -> None:
+        """Publish the current rows as one plain table, which any Parquet reader can open."""
+        self.output.publish(**{self.name: self.read()})
+
+    def _layers(self, unfinished: Version | None = None) -> list[_Layer]:
+        """The layers that the latest write left, oldest first."""
         for version in chain([unfinished] if unfinished else [], self.output.newest_first()):
-            if version.has(self.name):
-                full = version.read(self.name, self._schema)
-                self._schema = full.schema
-                return [full, *(v.read(self._changes_name, full.schema) for v in reversed(pending))]
-            if version.has(self._changes_name):
-                pending.append(version)
+            if version.has(self._listing):
+                path = version.table_path(self._listing)
+                listed = json.loads(files.read_file(version.spark, path))
+                self._schema = StructType.fromJson(listed["schema"])
+                return [_Layer(**layer) for layer in listed["layers"]]
         raise FileNotFoundError(f"No table '{self.name}' has been stored in {self.output.root}.")
 
-    def _merge(self, full: DataFrame, *changes: DataFrame) -> DataFrame:
+    def _list(self, version: Version, layers: Sequence[_Layer]) -> None:
+        listed = {"schema": self._schema.jsonValue(), "layers": [one._asdict() for one in layers]}
+        path = version.table_path(self._listing)
+        files.write_file(version.spark, path, json.dumps(listed).encode())
+
+    def _scan(self, layers: Sequence[_Layer], touched: Sequence[int] | None = None) -> list:
+        """The layers' rows. Bucket counts are powers of two, so a bucket tells its coarser ones."""
+        spark, frames = self.output.spark, []
+        for layer in layers:
+            wanted = range(layer.buckets) if touched is None else touched
+            buckets = {n % layer.buckets for n in wanted}
+            folder = f"{self.output.root}/{layer.path}/{_BUCKET}="
+            if paths := [f"{folder}{n}" for n in buckets.difference(layer.empty_buckets)]:
+                frames.append(spark.read.schema(self._schema).parquet(*paths))
+        return frames or [empty_frame(spark, self._schema)]
+
+    def _add_layer(self, version: Version, rows: DataFrame, layers: list[_Layer]) -> None:
+        spark, path = self.output.spark, version.table_path(f"{self.name}_layer")
+        with work_scope():
+            rows = materialize(rows).select(*self._schema.names)
+            size, absorbed = input_bytes(rows), []
+            while layers and layers[-1].size <= _GROWTH * size:
+                absorbed.insert(0, layers.pop())
+                size += absorbed[0].size
+            if absorbed:
+                rows = self._merge([*self._scan(absorbed), rows])
+            buckets = min(1 << (size // BUCKET_BYTES.get(spark)).bit_length(), _MAX_BUCKETS)
+            (
+                (rows if layers else rows.where(self.keep))
+                .withColumn(_BUCKET, self._bucket(buckets))
+                .repartition(_BUCKET)
+                .sortWithinPartitions(_BUCKET, *self.keys)
+                .write.parquet(path, partitionBy=_BUCKET)
+            )
+
+        written = set(files.list_names(spark, path))
+        empty = [n for n in range(buckets) if f"{_BUCKET}={n}" not in written]
+        relative = path.removeprefix(f"{self.output.root}/")
+        layer = _Layer(relative, files.total_size(spark, path), buckets, empty)
+        self._list(version, [*layers, layer])
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+
+    def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's newest row. The oldest layer, by far the largest, is only filtered."""
+        oldest, *changes = layers
         if not changes:
-            return full
+            return oldest
         stacked = self._stack(changes)
         changed = self._newest(stacked) if len(changes) > 1 else changes[0]
-        untouched = self._filter_by_keys(full, stacked, "left_anti")
-        return untouched.unionByName(changed.where(self.keep))
+        return self._filter_by_keys(oldest, stacked, "left_anti").unionByName(changed)
 
     def _filter_by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.keys).alias(_KEY)

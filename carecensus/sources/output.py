@@ -73,16 +73,20 @@ class Output:
     def current(self) -> Version | None:
         return next(self.newest_first(), None)
 
+    def has_version(self, label: str) -> bool:
+        return any(one.label == label and self._is_complete(one) for one in self._started())
+
     def read(self, name: str) -> DataFrame:
-        """A table as the newest version that wrote it left it."""
-        for version in self.newest_first():
-            if version.has(name):
-                return version.read(name)
-        raise FileNotFoundError(f"No complete version in {self.root} has a table '{name}'.")
+        """A table of the current version."""
+        if not (version := self.current()) or not version.has(name):
+            raise FileNotFoundError(f"The current version of {self.root} has no table '{name}'.")
+        return version.read(name)
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that versions add rows to; empty until one has."""
-        paths = [version.table_path(name) for version in self.newest_first() if version.has(name)]
+        complete, adding = (set(files.list_names(self.spark, self.root, n)) for n in (_MARKER, name))
+        versions = filter(None, map(self._parse, complete & adding))
+        paths = [version.table_path(name) for version in versions]
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -95,7 +99,7 @@ class Output:
         if version is None:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
         yield version
-        files.create_file(self.spark, f"{version.path}/{_MARKER}")
+        files.create_marker(self.spark, f"{version.path}/{_MARKER}")
         logger.info("Wrote %s", version.path)
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:

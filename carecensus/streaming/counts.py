@@ -10,7 +10,7 @@ from carecensus.functions.addresses import address
 from carecensus.functions.codes import is_physician, is_psychologist, leading_codes
 from carecensus.operators import classifications, cohorts, lifecycle, practices
 from carecensus.schema import ADDRESS_COLUMNS
-from carecensus.streaming.live_count import CountDefinition
+from carecensus.streaming.live_count import CountDefinition, Report
 
 
 def _entries(counted: Column, entries: Column) -> Callable[[DataFrame], DataFrame]:
@@ -27,7 +27,7 @@ def psychologists_by_state() -> CountDefinition:
         keys=["state"],
         count="provider_count",
         with_entries=_entries(is_psychologist(), F.array(F.struct("state"))),
-        report=cohorts.flag_top_state,
+        report=Report(cohorts.flag_top_state),
     )
 
 
@@ -46,16 +46,18 @@ def size_distribution(states: Sequence[str]) -> CountDefinition:
         keys=ADDRESS_COLUMNS,
         count="practice_size",
         with_entries=_entries(_is_physician_in(states), F.array(address())),
-        report=lambda sizes: practices.size_distribution(practices.size_histogram(sizes)),
+        report=Report(practices.size_distribution, summarize=practices.size_histogram),
     )
 
 
 def top_classification(taxonomy: DataFrame) -> CountDefinition:
     """Counts go by list of codes, so a new taxonomy release applies to all of them at once."""
-
-    def report(code_lists: DataFrame) -> DataFrame:
-        return classifications.top_by_state(classifications.outcomes_of_lists(code_lists, taxonomy))
-
+    listed = taxonomy.select(F.xxhash64("code", "classification").alias("entry")).distinct()
+    report = Report(
+        classifications.top_by_state,
+        summarize=lambda code_lists: classifications.outcomes_of_lists(code_lists, taxonomy),
+        basis=f"_{listed.agg(F.hex(F.bit_xor('entry'))).first()[0]}",
+    )
     code_list = F.struct("state", leading_codes().alias("codes"))
     return CountDefinition(
         scope="physicians",
@@ -83,5 +85,5 @@ def daily_active(states: Sequence[str], start: date, end: date) -> CountDefiniti
         keys=["state", "event_date", "delta"],
         count="event_count",
         with_entries=_entries(_is_physician_in(states), events),
-        report=report,
+        report=Report(report),
     )

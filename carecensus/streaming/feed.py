@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from carecensus.functions.codes import is_physician
 from carecensus.operators.deactivations import contradicted_updates
+from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
+from carecensus.sources.workspace import materialize, work_scope
 
 _ALERTS = "update_id bigint, npi string, state string, reported_date date"
 
@@ -62,11 +64,16 @@ class DeactivationAlerts:
     def __init__(self, output: Output, reported_dates: DataFrame):
         self.output = output
         self.reported_dates = reported_dates
+        self.table = KeyedTable.open(output, "alerts", ["update_id"], _ALERTS)
 
+    @work_scope()
     def check(self, updates: DataFrame) -> None:
         """Append the alerts that these updates raise and that aren't in the table yet."""
-        raised = contradicted_updates(updates, self.reported_dates)
-        self.output.publish(alerts=raised.join(self.read(), "update_id", "left_anti"))
+        raised = materialize(contradicted_updates(updates, self.reported_dates))
+        new = materialize(raised.join(self.table.rows_for(raised), "update_id", "left_anti"))
+        if not new.isEmpty():
+            with self.output.new_version("alerts") as version:
+                self.table.upsert(version, new)
 
     def read(self) -> DataFrame:
-        return self.output.read_appended("alerts", _ALERTS)
+        return self.table.read()

@@ -8,10 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.operators.history import latest_updates, superseding, versioned_snapshot
+from carecensus.schema import REPORTED_COLUMNS
 from carecensus.session import run_together
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output, Version
-from carecensus.sources.workspace import materialize
+from carecensus.sources.tables import read_table, stream_table
+from carecensus.sources.workspace import materialize, work_scope
+from carecensus.streaming.runner import catch_up
+
+
+@dataclass(frozen=True)
+class Report:
+    """How counts become a published result, by way of a summary that stays small.
+
+    The last column of what ``summarize`` returns must add up over the counted groups, so that a
+    batch can take its groups' old part out of the summary and put their new part in. A stored
+    summary is used only while ``basis``, which names whatever else it depends on, is the same.
+    """
+
+    finish: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame] = lambda counts: counts
+    basis: str = ""
+
+    @property
+    def summary_name(self) -> str:
+        return f"summary{self.basis}"
 
 
 @dataclass(frozen=True)
@@ -19,15 +40,15 @@ class CountDefinition:
     """What to count.
 
     ``with_entries`` adds to registry records the array ``entries``: a struct of ``keys`` for each
-    group that the record counts in. ``report`` turns the counts into the result to publish.
-    ``scope`` says whom the entries cover, so that a stored count is never continued with others.
+    group that the record counts in. ``scope`` says whom the entries cover, so that a stored count
+    is never continued with others.
     """
 
     scope: str
     keys: Sequence[str]
     count: str
     with_entries: Callable[[DataFrame], DataFrame]
-    report: Callable[[DataFrame], DataFrame] | None = None
+    report: Report | None = None
 
     @property
     def tag(self) -> str:
@@ -39,8 +60,9 @@ class LiveCount:
 
     Beside the ``counts`` it stores each provider's ``contributions``: the version of its current
     record and the groups that this counts in. A newer record moves the provider between groups,
-    and an older or repeated one is ignored. A batch writes only the rows that it touches, and
-    contributions, counts and ``result`` change together in one version.
+    and an older or repeated one is ignored. A batch reads only the buckets of the providers and
+    groups that it touches. All tables change together in one version, and with them the report's
+    ``result`` or, for a count without a report, the ``changes`` since the snapshot.
     """
 
     def __init__(self, output: Output, definition: CountDefinition):
@@ -48,20 +70,42 @@ class LiveCount:
         self.definition = definition
         self.contributions = KeyedTable(output, "contributions", ["npi"])
         self.counts = KeyedTable(output, "counts", definition.keys, F.col(definition.count) > 0)
+        self.changes = KeyedTable(output, "changes", definition.keys, F.col("old") != F.col("new"))
+
+    def follow_feed(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """Take in the feed files that no earlier run has, and return the result or the changes."""
+        spark = self.output.spark
+        self.seed(read_table(spark, data_dir, "providers"))
+        updates = stream_table(spark, data_dir, "provider_updates", files_per_batch)
+        needed = updates.select("update_id", "changed_at", "npi", *REPORTED_COLUMNS)
+        before = self.output.current()
+        catch_up(needed, self.output, self.apply)
+        if not self.definition.report:
+            return self.changes.read()
+        if self.output.current() == before:
+            # No batch published a result, and an earlier one may be of another window or taxonomy.
+            with self.output.new_version("restated") as version:
+                self._publish(version)
+        return self.output.read("result")
 
     def seed(self, providers: DataFrame) -> None:
         """Count the snapshot, unless an earlier run has."""
         label = f"snapshot-{self.definition.tag}"
         if self.output.current():
-            if all(version.label != label for version in self.output.newest_first()):
+            if not self.output.has_version(label):
                 raise ValueError(f"{self.output.root} holds another count; use a new folder.")
             return
         records = versioned_snapshot(self.definition.with_entries(providers))
-        counted = records.select("npi", "entries", "version").where(F.size("entries") > 0)
-        with self.output.new_version(label) as version:
-            stored = self.contributions.replace(version, counted)
-            self.counts.replace(version, self._total(self._signed(stored, "entries", 1)))
+        with work_scope(), self.output.new_version(label) as version:
+            counted = records.select("npi", "entries", "version").where(F.size("entries") > 0)
+            counted = materialize(counted)
+            run_together(
+                self.output.spark,
+                lambda: self.contributions.replace(version, counted),
+                lambda: self._start(version, _add_up(self._signed(counted, "entries", 1))),
+            )
 
+    @work_scope()
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates, in any order and with any repeats."""
         arrived = materialize(latest_updates(self.definition.with_entries(updates), ["entries"]))
@@ -75,42 +119,64 @@ class LiveCount:
                 lambda: self._adjust(version, newer),
             )
 
-    def restate(self) -> None:
-        """Publish the result from the stored counts, as the report is now defined."""
-        with self.output.new_version("restated") as version:
-            self._publish(version)
+    def _start(self, version: Version, counts: DataFrame) -> None:
+        self.counts.replace(version, counts)
+        if report := self.definition.report:
+            version.write(report.summary_name, report.summarize(self.counts.read(version)))
+        else:
+            sizes = (F.col(self.definition.count).alias(name) for name in ("old", "new"))
+            self.changes.create(version, counts.select(*self.definition.keys, *sizes).schema)
 
-    def result(self) -> DataFrame:
-        return self.output.read("result")
-
-    def changes_since_snapshot(self) -> DataFrame:
-        """The groups whose count is no longer the snapshot's, with the ``old`` and ``new`` one."""
+    def _adjust(self, version: Version, newer: DataFrame) -> None:
         keys, count = self.definition.keys, self.definition.count
-        steps = self.output.read_appended("adjustments", self.counts.read().schema)
-        now = self.counts.rows_for(steps).withColumnRenamed(count, "new")
-        new, net = F.coalesce(F.sum("new"), F.lit(0)), F.sum(count)
-        return (
-            steps.unionByName(now, allowMissingColumns=True)
+        moves = self._signed(newer, "entries", 1).union(self._signed(newer, "replaces.entries", -1))
+        steps = materialize(_add_up(moves))
+        stored = self.counts.rows_for(steps).withColumn("old", F.col(count))
+        touched = materialize(
+            stored.unionByName(steps.withColumn("old", F.lit(0)))
             .groupBy(*keys)
-            .agg((new - net).alias("old"), new.alias("new"))
-            .where(F.col("old") != F.col("new"))
+            .agg(F.sum("old").alias("old"), F.sum(count).alias("new"))
         )
-
-    def _adjust(self, version: Version, newer: DataFrame) -> None:
-        count = self.definition.count
-        moves = self._signed(newer, "entries", 1).union(self._signed(newer, "replaces.entries", -1))
-        steps = version.write("adjustments", self._total(moves).where(F.col(count) != 0))
-        adjusted = self._total(self.counts.rows_for(steps).unionByName(steps))
-        self.counts.upsert(version, adjusted)
-        self._publish(version)
-
-    def _publish(self, version: Version) -> None:
+        self.counts.upsert(version, self._counts(touched, "new"))
         if self.definition.report:
-            version.write("result", self.definition.report(self.counts.read(version)))
+            self._publish(version, touched)
+        else:
+            self._note_changes(version, touched)
+
+    def _publish(self, version: Version, touched: DataFrame | None = None) -> None:
+        report, latest = self.definition.report, self.output.current()
+        name = report.summary_name
+        if not latest.has(name):
+            summary = report.summarize(self.counts.read(version))
+        elif touched is None:
+            summary = latest.read(name)
+        else:
+            old, new = (
+                report.summarize(self._counts(touched.where(F.col(side) > 0), side))
+                for side in ("old", "new")
+            )
+            taken_back = old.withColumn(old.columns[-1], -F.col(old.columns[-1]))
+            summary = _add_up(latest.read(name, new.schema).union(taken_back).union(new))
+        version.write("result", report.finish(version.write(name, summary)))
+
+    def _note_changes(self, version: Version, touched: DataFrame) -> None:
+        """A group that has changed before keeps its ``old`` count, which is the snapshot's."""
+        earlier = self.changes.rows_for(touched).withColumnRenamed("old", "first").drop("new")
+        changes = (
+            touched.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*self.definition.keys)
+            .agg(F.coalesce(F.max("first"), F.max("old")).alias("old"), F.max("new").alias("new"))
+        )
+        self.changes.upsert(version, changes)
+
+    def _counts(self, touched: DataFrame, side: str) -> DataFrame:
+        return touched.select(*self.definition.keys, F.col(side).alias(self.definition.count))
 
     def _signed(self, records: DataFrame, entries: str, sign: int) -> DataFrame:
         return records.select(F.inline(entries), F.lit(sign).alias(self.definition.count))
 
-    def _total(self, rows: DataFrame) -> DataFrame:
-        count = self.definition.count
-        return rows.groupBy(*self.definition.keys).agg(F.sum(count).alias(count))
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    """Sum the last column by all the others, and leave out what comes to nothing."""
+    *keys, amount = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)

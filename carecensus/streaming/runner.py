@@ -1,14 +1,14 @@
 """Running a stream into an output folder."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from carecensus.session import session_conf
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
-from carecensus.sources.tables import empty_frame
+from carecensus.sources.workspace import work_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,15 +21,18 @@ def catch_up(stream: DataFrame, output: Output, write_batch: Callable[[DataFrame
     """Pass everything that has arrived to ``write_batch``, in micro-batches, and return.
 
     Progress is checkpointed in the output folder, so the next call goes on where this one ended.
-    After a stop the last batch comes again, which ``write_batch`` must tolerate.
+    After a stop the last batch comes again, which ``write_batch`` must tolerate. Whatever a batch
+    materializes is removed when it ends.
     """
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch))
+        stream.writeStream.foreachBatch(work_scope()(lambda batch, batch_id: write_batch(batch)))
         .outputMode("update")
         .option("checkpointLocation", f"{output.root}/_checkpoint")
         .trigger(availableNow=True)
     )
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    # State is kept off the heap, unless the session has chosen a store.
+    spark = stream.sparkSession
+    with _STARTING, session_conf(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -41,10 +44,7 @@ def catch_up_into_table(
     aggregate: DataFrame, output: Output, name: str, keys: Sequence[str]
 ) -> DataFrame:
     """:func:`catch_up` with a streaming aggregate whose changed rows are upserted into a table."""
-    table = KeyedTable(output, name, keys)
-    if not output.current():
-        with output.new_version("empty") as version:
-            table.replace(version, empty_frame(output.spark, aggregate.schema))
+    table = KeyedTable.open(output, name, keys, aggregate.schema)
 
     def upsert(changed: DataFrame) -> None:
         with output.new_version("updates") as version:
@@ -52,16 +52,3 @@ def catch_up_into_table(
 
     catch_up(aggregate, output, upsert)
     return table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -20,6 +20,7 @@ AS_IF_LARGE = {
     settings.HOT_KEY_ROWS.key: "4",
     settings.SMALL_INPUT_BYTES.key: "0",
     settings.BROADCAST_BYTES.key: "0",
+    settings.BUCKET_BYTES.key: "8000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
 }

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from carecensus.plans import cohorts, deactivations, loading, reports, reports_sql
+from carecensus.session import session_conf
 from carecensus.sources import csv_lines
 from carecensus.sources.csv_reports import write_report
 from carecensus.sources.deliveries import Deliveries
@@ -22,7 +23,6 @@ from tests.support import (
     provider,
     read_rows,
     rows,
-    session_conf,
     write_tables,
 )
 
@@ -79,6 +79,13 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     ]
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'NPI\r\n"1\r2"\r\n3\n')
+    (tmp_path / "_unfinished.csv").write_bytes(b"NPI\n4\n")
+    parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, tmp_path), {"npi": "NPI"})
+    assert rows(csv_lines.loaded_records(parsed)) == [("a.csv", 2, "1\r2"), ("a.csv", 3, "3")]
+
+
 def test_a_file_in_another_encoding_loses_only_its_foreign_letters(spark, tmp_path):
     (tmp_path / "latin.csv").write_bytes('x,NPI\né,1\n"é",é2\n'.encode("latin-1"))
     loaded = loading.registry_csv_load(spark, "unused", registry_path=tmp_path)

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carecensus.session import session_conf
-from carecensus.sources import keyed_table
+from carecensus.sources import files
 from carecensus.sources.keyed_table import KeyedTable
 from carecensus.sources.output import Output
-from carecensus.sources.workspace import materialize, shared_dir
+from carecensus.sources.workspace import materialize, shared_dir, stores_result, work_scope
 from tests.support import in_order, rows
 
 
@@ -31,15 +31,15 @@ def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 2)
+@pytest.mark.parametrize("filler", [0, 3000])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, as_if_large, filler):
     output = Output(spark, tmp_path)
     table = KeyedTable(output, "counts", ["key"], keep=F.col("n") > 0)
 
     def frame(counts):
         return spark.createDataFrame(list(counts.items()), "key string, n bigint")
 
-    expected = {"a": 1, "b": 2, None: 3}
+    expected = {"a": 1, "b": 2, None: 3, **{f"key {n}": n + 1 for n in range(filler)}}
     with output.new_version() as version:
         table.replace(version, frame(expected))
     for changes in ({"a": 0, "c": 4}, {None: 5, "a": 6, "c": 0}, {"b": 0}, {None: 0, "d": 7}):
@@ -49,8 +49,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
         assert rows(table.read()) == in_order(expected.items())
         assert dict(rows(table.rows_for(frame(changes)))) == {k: n for k, n in changes.items() if n}
 
-    assert [version.has("counts") for version in output.newest_first()].count(True) == 2
-    table.compact()
+    table.export()
     assert rows(output.current().read("counts")) == in_order(expected.items())
 
 
@@ -62,6 +61,22 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_work_folders_go_when_their_scope_ends(spark):
+    @stores_result
+    def doubled():
+        inner.append(materialize(spark.range(3)))
+        return inner[0].union(inner[0])
+
+    def is_stored(frame) -> bool:
+        return files.exists(spark, frame.inputFiles()[0])
+
+    inner = []
+    with work_scope():
+        result = doubled()
+        assert result.count() == 6 and not is_stored(inner[0])
+    assert not is_stored(result)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

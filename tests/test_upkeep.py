@@ -5,6 +5,7 @@ import random
 import time
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,17 +45,17 @@ def output(spark, tmp_path):
 
 def run_until_stopped(monkeypatch, run, *, after_commit: bool, skip: int = 0):
     """Run a job and stop it just before, or just after, it completes a version."""
-    create_file, passes = files.create_marker, iter(range(skip))
+    create_marker, passes = files.create_marker, iter(range(skip))
 
     def stop(spark, path):
         if next(passes, None) is not None:
-            return create_file(spark, path)
+            return create_marker(spark, path)
         if after_commit:
-            create_file(spark, path)
+            create_marker(spark, path)
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(files, "create_file", stop)
+        patch.setattr(files, "create_marker", stop)
         run()
 
 
@@ -149,7 +150,7 @@ def test_a_stopped_upsert_stays_readable_and_resumes(spark, awkward_dir, output,
     assert_matches_sql(run(compact=True), awkward_dir, sql_for(history.registry_upsert))
 
     assert_matches_sql(run(batches=1), awkward_dir, sql_for(history.registry_upsert))
-    assert output.current().read("registry_changes").isEmpty()
+    assert not list(Path(output.current().path).rglob("*.parquet"))
 
 
 def test_refreshed_sizes_equal_a_recount(spark, tmp_path, output):
@@ -165,7 +166,19 @@ def test_refreshed_sizes_equal_a_recount(spark, tmp_path, output):
     assert_matches_sql(job(spark, data, output_dir=output.root), data, sql_for(job))
     assert output.current() == refreshed
     recount = f"SELECT * FROM {inputs_sql.practices_of(inputs_sql.CURRENT_PHYSICIANS)}"
-    assert_matches_sql(refreshed.read("counts"), data, recount)
+    job(spark, data, output_dir=output.root, compact=True)
+    assert_matches_sql(output.read("counts"), data, recount)
+
+
+def test_a_refresh_does_not_read_the_feed_files_that_it_has_seen(spark, tmp_path, output):
+    joining = [update(n, "2017-06-01", provider(n, "207R", city="A")) for n in range(2)]
+    data = write_tables(tmp_path, provider_updates=joining[:1])
+    history.practice_sizes_refresh(spark, data, output_dir=output.root)
+    (seen,) = (tmp_path / "provider_updates.parquet").iterdir()
+    seen.write_text("deliberately made unreadable for the test")
+    add_rows(data, "provider_updates", joining[1:])
+    changes = history.practice_sizes_refresh(spark, data, output_dir=output.root)
+    assert rows(changes.select("city", "old_size", "new_size")) == [("A", 0, 2)]
 
 
 def test_a_late_update_corrects_the_address_history(spark, tmp_path, output):
@@ -194,6 +207,13 @@ def test_the_registry_of_a_past_day_with_and_without_hindsight(spark, tmp_path):
         assert rows(registry.select("city")) == [(city,)]
 
 
+def test_the_registry_is_unknown_before_its_snapshot(spark, empty_dir):
+    with pytest.raises(ValueError, match="2017-05-07"):
+        history.registry_as_of(spark, empty_dir, day=date(2017, 5, 6))
+    earlier = date(2010, 1, 1)
+    assert history.registry_as_of(spark, empty_dir, day=earlier, snapshot_day=earlier).isEmpty()
+
+
 def test_merging_the_deactivation_report_twice(spark, awkward_dir, output):
     first = rows(deactivations.deactivation_merge(spark, awkward_dir, output_dir=output.root))
     merged = output.read("registry")
@@ -228,13 +248,22 @@ def test_report_rows_that_cannot_be_used_are_set_aside(spark, tmp_path, output):
 
 def test_validation_puts_each_row_in_exactly_one_table(spark, awkward_dir, output):
     failures = rows(quality.registry_validation(spark, awkward_dir, output_dir=output.root))
-    passed, failed = (output.read(f"providers/verdict={v}") for v in ("passed", "quarantined"))
+    passed, failed = output.read("passed"), output.read("quarantined")
     assert rows(failed.select("npi", F.explode("broken_rules"))) == failures
     assert not {row[0] for row in rows(passed.select("npi"))} & {npi for npi, _ in failures}
-    everyone = passed.union(failed).drop("broken_rules")
+    everyone = passed.union(failed.drop("broken_rules"))
     assert_matches_sql(everyone, awkward_dir, "SELECT * FROM providers")
 
 
+def test_each_validation_run_leaves_exactly_its_own_two_tables(spark, tmp_path, output):
+    good, bad = ["3000000001"], ["not an npi"]
+    for run, (passing, failing) in enumerate([(good, bad), (good, []), ([], bad)]):
+        data = write_tables(tmp_path / str(run), providers=[*map(provider, passing + failing)])
+        quality.registry_validation(spark, data, output_dir=output.root)
+        assert [row.npi for row in output.read("passed").collect()] == passing
+        assert [row.npi for row in output.read("quarantined").collect()] == failing
+
+
 @pytest.mark.parametrize(
     "job", [lifecycle.lifecycle_dates, classifications.physician_classifications]
 )
