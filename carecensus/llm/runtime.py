@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from carecensus.distributed.joins import should_broadcast
 from carecensus.llm.arrays import offsets
 from carecensus.session import session_conf
-from carecensus.sources.files import create_file
+from carecensus.sources.files import write_file
 from carecensus.sources.workspace import materialize, new_work_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,7 +40,7 @@ def _ship_package(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
     path = f"{new_work_folder(spark).path}/{package.name}-{uuid4().hex}.zip"
-    create_file(spark, path, content.getvalue())
+    write_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
 
