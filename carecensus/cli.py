@@ -6,18 +6,19 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
-from carecensus.catalog import jobs
+from carecensus.catalog import JOB_MODULES, jobs
 from carecensus.session import build_session
 from carecensus.sources.problems import DataQualityError
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One command per job, whose options are the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="carecensus", description="Provider registry jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -43,13 +44,13 @@ def _parsing_of(option: inspect.Parameter) -> dict:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    options = vars(build_parser(modules).parse_args(argv))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("carecensus").setLevel(logging.INFO)
     try:
-        result = jobs()[name](build_session(f"carecensus {name}"), **options)
+        result = jobs(modules)[name](build_session(f"carecensus {name}"), **options)
     except DataQualityError as error:
         print(f"Stopped: {error}", file=sys.stderr)
         return 1
