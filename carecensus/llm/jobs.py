@@ -1,31 +1,27 @@
-"""The corpus operators as jobs on a data folder, with the settings used in production."""
+"""The corpus operators as jobs on a data folder: ``python -m carecensus.llm JOB``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecensus.llm import byte_pair, quality_rules
 from carecensus.llm.embedding_dedup import embedding_components
 from carecensus.llm.license_scan import scan_licenses
 from carecensus.llm.near_dedup import near_duplicate_classes
-from carecensus.llm.neighbour_classifier import NeighbourClassifier
-from carecensus.llm.retrieval_packing import pack_by_retrieval
+from carecensus.llm.recipe import (
+    END_ID,
+    URL_RULES,
+    is_held_out,
+    packed_pieces,
+    quality_classifier,
+    quality_cutoffs,
+    read_table,
+)
 from carecensus.llm.substring_dedup import cut_repeated_passages
 from carecensus.llm.token_store import TokenStore
 from carecensus.llm.tokenizing import vocabulary_path
 from carecensus.llm.url_filter import abusive_hosts, judge_urls
-from carecensus.sources.tables import table_path
 from carecensus.sources.workspace import new_output_dir
 
-# The id that closes every document in packed and stored token streams.
-END_ID = 1
-
-URL_RULES = """
-    VALUES ('net', '/', 'block'),
-           ('example.net', '/en/', 'allow'),
-           ('example.com', '/de/', 'block'),
-           ('org', '/fr/', 'allow') AS rules (host, path, verdict)
-"""
-
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that a cosine of 0.93 or more links, and keep one each."""
@@ -61,7 +57,7 @@ def retrieval_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack related documents into sequences of 2048 tokens; return where each piece went."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def token_store_round_trip(
@@ -75,13 +71,13 @@ def token_store_round_trip(
     tokenizer = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
     tokens = TokenStore(spark, output_dir or new_output_dir(spark, "token_store"))
     tokens.write(read_table(spark, data_dir, "documents"), tokenizer, end_id=END_ID)
-    return tokens.documents().select("doc_id", "start", "n_tokens", _checksum())
+    return tokens.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def quality_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by its labelled neighbours, with a third of them held out."""
     scored = quality_classifier(spark, data_dir).score(read_table(spark, data_dir, "documents"))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,39 +99,3 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the license phrases and notices in every document."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def quality_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's cutoffs for the quality rules, certified on the folder's labelled rows."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality_rules.calibrate(docs, _quality_labels(spark, data_dir))
-
-
-def quality_classifier(spark: SparkSession, data_dir: str) -> NeighbourClassifier:
-    """The classifier fitted on the folder's labelled rows that aren't held out."""
-    labels = _quality_labels(spark, data_dir).where(~_held_out())
-    return NeighbourClassifier.fit(read_table(spark, data_dir, "documents"), labels)
-
-
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of the packed documents, with a checksum in place of their ids."""
-    tokenizer = vocabulary_path("byte_bpe_50k.json", tokenizer_dir)
-    return pack_by_retrieval(docs, tokenizer, end_id=END_ID).select(
-        "doc_id", "start", "length", _checksum(), "doc_tokens", "sequence_id", "offset"
-    )
-
-
-def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-
-
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
-def _checksum() -> Column:
-    return F.crc32("ids").alias("ids_crc32")

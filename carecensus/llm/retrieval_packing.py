@@ -83,7 +83,11 @@ def pack_by_retrieval(
             yield _pack_shard(shard, corpus.value[0], sequence_tokens, query_terms)
 
     keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    shards = map_batches(keyed, prepare, _PREPARED).repartition("shard")
+    # Shards are dealt out in turn, which loads the tasks more evenly than their hashes would.
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(int(route_bounds[-1]) // shard_bytes + 1, most_tasks)
+    task = (F.col("shard") % tasks).cast("int")
+    shards = map_batches(keyed, prepare, _PREPARED).repartitionById(tasks, task)
     return map_batches(shards.sortWithinPartitions("shard", "doc_id", "draw"), fill, _PIECES)
 
 

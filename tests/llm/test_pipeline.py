@@ -1,12 +1,12 @@
 import corpus_pipeline
-from carecensus.llm import jobs
+from carecensus.llm import recipe
 from carecensus.sources.workspace import materialize
 from tests.llm.corpus import prose, reworded, write_corpus
 from tests.llm.test_packing import assert_is_packing
 
 
 def test_stages_keep_the_columns_and_end_in_a_packing(spark, corpus_dir):
-    docs = jobs.read_table(spark, corpus_dir, "documents")
+    docs = recipe.read_table(spark, corpus_dir, "documents")
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, stage in filters:
         kept = materialize(stage(spark, docs, corpus_dir))
