@@ -8,7 +8,7 @@ of the data folder as they were before any filter, since a filter removes the ba
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecensus.llm import jobs, quality_rules
+from carecensus.llm import quality_rules, recipe
 from carecensus.llm.near_dedup import drop_near_duplicates
 from carecensus.llm.runtime import store
 from carecensus.llm.substring_dedup import drop_repeated_passages
@@ -17,12 +17,12 @@ from carecensus.sources.workspace import release, stores_result
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rule or their language's certified cutoffs."""
-    return quality_rules.keep(docs, jobs.quality_cutoffs(spark, sf_dir))
+    return quality_rules.keep(docs, recipe.quality_cutoffs(spark, sf_dir))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose labelled neighbours are mostly of low quality."""
-    return jobs.quality_classifier(spark, sf_dir).keep(docs)
+    return recipe.quality_classifier(spark, sf_dir).keep(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack related documents into sequences; return where each piece went."""
-    return jobs.packing_plan(docs)
+    """Pack related documents into sequences; return every piece with its token ids."""
+    return recipe.packed_pieces(docs)
 
 
 STAGES = [
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared folder and read back for the next stage, and
     is removed once that stage has finished.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         previous, docs = docs, _run_stage(stage, spark, docs, sf_dir)
         release(previous)
