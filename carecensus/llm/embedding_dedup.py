@@ -2,10 +2,13 @@
 
 A vector's code in one table is the side on which it lies of each of that table's hyperplanes.
 Vectors with one label and one code are candidates, and their exact cosine decides.
+
+Two kinds of hot group are spared their pairs. Exact copies go on as one vector with a count. Near
+copies in a tight crowd, which a sample reveals, are known to link from their cosines with its
+centre, and are compared only with the candidates outside it.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,41 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.graphs import connected_components
-from carecensus.distributed.joins import spread_join
+from carecensus.distributed.joins import lookup_join, spread_join
 from carecensus.llm import tiles
-from carecensus.llm.arrays import as_lists
 from carecensus.llm.runtime import batch_function, store
+from carecensus.llm.vectors import Crowds, SignHashing, as_matrix, cosines
 from carecensus.sources.workspace import stores_result
 
-_MIN_BITS = 8
-_BUCKET_ROWS = 64
-
-
-@dataclass(frozen=True)
-class SignHashing:
-    """``tables`` independent sets of ``bits`` hyperplanes each."""
-
-    bits: int
-    tables: int
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, rows: int, threshold: float, miss_rate: float) -> "SignHashing":
-        """Enough bits to keep buckets small, and enough tables to hold the miss rate with them."""
-        bits = max(_MIN_BITS, (rows // _BUCKET_ROWS).bit_length())
-        missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate, missed_once)) if missed_once else 1)
-
-    def codes(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's code in every table."""
-        lengths = vectors.value_lengths().to_numpy()
-        codes = np.empty((len(vectors), self.tables), np.int64)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).normal(size=(length, self.tables * self.bits))
-            above = _matrix(vectors.filter(lengths == length)) @ planes > 0
-            place_values = 1 << np.arange(self.bits)
-            codes[lengths == length] = above.reshape(-1, self.tables, self.bits) @ place_values
-        return as_lists(codes.ravel(), np.arange(len(vectors) + 1) * self.tables)
+# The vectors that are searched for crowds. A crowd that they miss costs time, but no links.
+_SAMPLE_ROWS = 2_000
 
 
 @stores_result
@@ -67,37 +43,13 @@ def embedding_components(
     null id links like any other, but names a component only if there is no other id in it.
     """
     rows = vectors.select(
-        "vec_id", "label", "embedding", F.when(_comparable(), _digest()).alias("id")
-    )
-    largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    hashing = SignHashing.sized_for(largest_label, threshold, miss_rate)
-    encode = batch_function(vectors.sparkSession, hashing.codes, "array<long>")
-
-    # Exact copies, of which there may be very many, go on as one vector with a count.
-    distinct = store(
-        rows.where("id IS NOT NULL")
-        .groupBy("id", "label")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("vec_id").alias("smallest"),
-            F.first("embedding").alias("embedding"),
-        )
-        .withColumn("codes", encode("embedding"))
-    )
-    members = distinct.select("*", F.posexplode("codes").alias("table", "code")).select(
-        F.struct("table", F.xxhash64("label", F.size("embedding"), "code")).alias("group"),
-        "id",
-        F.lit(1).alias("size"),
-    )
-    placed = tiles.all_tiles(members, block_rows, probing=F.lit(True))
-    links = store(
-        tiles.map_tiles(
-            placed.withColumn("table", F.col("group.table")).drop("group"),
-            distinct.select("id", "copies", "embedding", "codes"),
-            partial(_verify, threshold=threshold),
-            "id binary, root binary, links long",
-        )
+        "vec_id",
+        "embedding",
+        F.xxhash64("label", F.size("embedding")).alias("kind"),
+        F.when(_comparable(), _digest()).alias("id"),
     )
+    distinct = _hash_distinct(rows.where("id IS NOT NULL"), threshold, miss_rate)
+    links = store(_bucket_links(distinct, threshold, block_rows).union(_crowd_links(distinct)))
 
     edges = links.where("id != root").select("id", "root").toDF("src", "dst")
     linked = store(
@@ -134,26 +86,66 @@ def _digest() -> Column:
     return F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length in double precision, scaled exactly so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _hash_distinct(rows: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each distinct vector with its ``copies``, their ``smallest`` id, its ``codes`` and ``crowd``."""
+    spark = rows.sparkSession
+    most_of_a_kind = rows.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
+    hashing = SignHashing.sized_for(most_of_a_kind, threshold, miss_rate)
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_ROWS).select("kind", "embedding")
+    crowds = Crowds.in_sample(*(column.combine_chunks() for column in sample.toArrow()), threshold)
+    return store(
+        rows.groupBy("id", "kind")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("vec_id").alias("smallest"),
+            F.first("embedding").alias("embedding"),
+        )
+        .select(
+            "*",
+            batch_function(spark, hashing.codes, "array<long>")("embedding").alias("codes"),
+            batch_function(spark, crowds.assign, "long")("kind", "embedding").alias("crowd"),
+        )
+    )
+
+
+def _bucket_links(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """``(id, root, links)``: a vector, one that it is connected to, and some of its links."""
+    members = distinct.select("*", F.posexplode("codes").alias("table", "code")).select(
+        F.struct("table", F.xxhash64("kind", "code")).alias("group"),
+        "id",
+        "crowd",
+        F.lit(1).alias("size"),
+    )
+    placed = tiles.all_tiles(members, block_rows, probing=F.col("crowd").isNull())
+    return tiles.map_tiles(
+        placed.withColumn("table", F.col("group.table")).drop("group"),
+        distinct.select("id", "copies", "embedding", "codes", "crowd"),
+        partial(_verify, threshold=threshold),
+        "id binary, root binary, links long",
+    )
+
+
+def _crowd_links(distinct: DataFrame) -> DataFrame:
+    """The same for the links within crowds."""
+    members = distinct.where("crowd IS NOT NULL").select("id", "copies", "crowd")
+    totals = members.groupBy("crowd").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    return lookup_join(members, totals, ["crowd"]).select("id", "root", F.expr("total - copies"))
 
 
 def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """Count the links of a tile's probes, each link only in the first table that finds it."""
+    """Count a tile's links, each only in the first table that finds it."""
     probes, targets = tiles.sides(tile)
-    matrix = _matrix(tile["embedding"])
-    norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix[probes] @ matrix[targets].T / np.outer(norms[probes], norms[targets])
-    linked = (cosines >= threshold) & (probes[:, None] != targets)
+    matrix = as_matrix(tile["embedding"])
+    linked = (cosines(matrix[probes], matrix[targets]) >= threshold) & (probes[:, None] != targets)
     if linked.any():
         codes = tile["codes"].flatten().to_numpy().reshape(len(tile), -1)
         for earlier in codes.T[: tile["table"][0].as_py()]:
             linked &= earlier[probes, None] != earlier[targets]
 
-    links = np.zeros(len(tile), np.int64)
-    links[probes] = linked @ tile["copies"].to_numpy()[targets]
+    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    links[probes] = linked @ copies[targets]
+    # A crowd's members never probe, so their side of a link is counted here too.
+    links[targets] += (copies[probes] @ linked) * np.asarray(tile["crowd"].is_valid())[targets]
     root = tiles.roots(len(tile), probes, targets, linked)
     found = np.flatnonzero((links > 0) | (root != np.arange(len(tile))))
     ids = tile["id"]

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from carecensus.llm import jobs
-from carecensus.llm.embedding_dedup import SignHashing, embedding_components
+from carecensus.llm.embedding_dedup import embedding_components
+from carecensus.llm.vectors import Crowds, SignHashing
 from tests.support import groups_of, read_rows
 
 
@@ -35,19 +36,31 @@ def test_the_job_equals_brute_force(spark, corpus_dir):
     assert Counter(map(tuple, jobs.embedding_near_dedup(spark, corpus_dir).collect())) == expected
 
 
-def test_crowds_chains_and_copies_in_small_blocks(spark):
+@pytest.mark.parametrize("spread, miss_rate", [(0.03, 0.001), (0.045, 1e-6)])
+def test_crowds_chains_and_copies_in_small_blocks(spark, spread, miss_rate):
     rng = np.random.default_rng(0)
     centre, *plane = np.linalg.qr(rng.normal(size=(16, 3)))[0].T
-    crowd = centre + 0.03 * rng.normal(size=(150, 16))
+    crowd = centre + spread * rng.normal(size=(150, 16))
     chain = [np.cos(turn) * plane[0] + np.sin(turn) * plane[1] for turn in np.arange(0, 3, 0.25)]
     points = [*crowd, *[crowd[0]] * 40, *chain, *rng.normal(size=(60, 16))]
     ids = rng.permutation(len(points)).tolist()
     vectors = [(ids[at], point.tolist(), int(at < 30)) for at, point in enumerate(points)]
     frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")
-    found = embedding_components(frame, block_rows=16).collect()
+    found = embedding_components(frame, miss_rate=miss_rate, block_rows=16).collect()
     assert Counter(map(tuple, found)) == brute_force(vectors)
 
 
+def test_a_crowd_links_within_itself_and_with_no_other():
+    rng = np.random.default_rng(2)
+    turns = np.repeat([0, 0.4, 1.5], 100) + 0.08 * rng.normal(size=300)
+    vectors = pa.array(np.column_stack([np.cos(turns), np.sin(turns)]).tolist())
+    kinds = pa.array([7] * 300)
+    crowd = Crowds.in_sample(kinds, vectors, 0.93).assign(kinds, vectors).fill_null(-1).to_numpy()
+    turns, crowd = turns[crowd >= 0], crowd[crowd >= 0]
+    assert len(set(crowd)) == 2
+    assert ((np.cos(turns[:, None] - turns) >= 0.93) == (crowd[:, None] == crowd)).all()
+
+
 @pytest.mark.parametrize("rows", [100, 10**10])
 def test_pairs_at_the_threshold_collide_at_every_size(rows):
     bases = np.linalg.qr(np.random.default_rng(1).normal(size=(4000, 64, 2)))[0]
