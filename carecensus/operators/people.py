@@ -116,21 +116,23 @@ def _only_pairs(staff: DataFrame) -> DataFrame:
 
 
 def _initials(staff: DataFrame) -> DataFrame:
-    """Candidates for rule 3. The same profile fits best, also with a typing error in the surname."""
+    """Candidates for rule 3. The same profile fits best, also with a misspelled surname."""
     blocks = (
         F.xxhash64("place", F.substring("first", 1, 1), shared) for shared in ("profile", "last")
     )
     blocked = staff.select("*", F.posexplode(F.array(*blocks)).alias("level", "block"))
     initials = blocked.where(_is_initial(F.col("first")))
     full_names = blocked.where(~_is_initial(F.col("first")))
-    full_names = spread_join(full_names, initials.select("block").distinct(), ["block"], "left_semi")
+    asked = initials.select("block").distinct()
+    full_names = spread_join(full_names, asked, ["block"], "left_semi")
 
     tolerance = F.when(F.col("level") == 0, F.col("least_shared"))
     pattern = F.explode(spellings(F.col("last"), tolerance))
+    lowest = F.min(F.struct("first", "npi", "node"))
     fits = (
         full_names.withColumn("pattern", pattern)
         .groupBy("block", "pattern")
-        .agg(F.min(F.struct("first", "npi", "node")).alias("lowest"), F.max("first").alias("highest"))
+        .agg(lowest.alias("lowest"), F.max("first").alias("highest"))
     )
     return (
         spread_join(initials.withColumn("pattern", pattern), fits, ["block", "pattern"])

@@ -17,7 +17,9 @@ from carecensus.functions.addresses import address, is_domestic, normalized_addr
 from carecensus.functions.text import digest, null_if_empty, plain_capitals
 from carecensus.sources.workspace import materialize, stores_result
 
-_STREET_TYPES = "AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY"
+_STREET_TYPES = (
+    "AVE|BLVD|CIR|CIRCLE|COURT|CT|DR|HIGHWAY|HWY|LANE|LN|PARKWAY|PKWY|PL|PLACE|RD|ST|WAY"
+)
 _STREET_TYPE = rf"(?<=\S) +({_STREET_TYPES})\z"
 
 # A word that tells neighbours apart and must match exactly: it has a digit or is one letter.

@@ -84,8 +84,8 @@ class Output:
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that versions add rows to; empty until one has."""
-        complete, adding = (set(files.list_names(self.spark, self.root, n)) for n in (_MARKER, name))
-        versions = filter(None, map(self._parse, complete & adding))
+        complete, adding = (files.list_names(self.spark, self.root, n) for n in (_MARKER, name))
+        versions = filter(None, map(self._parse, set(complete) & set(adding)))
         paths = [version.table_path(name) for version in versions]
         if not paths:
             return empty_frame(self.spark, schema)

@@ -40,7 +40,9 @@ def size_of(paths) -> int:
     return sum(path.stat().st_size for path in paths)
 
 
-@pytest.mark.parametrize("definition", [counts.practice_sizes, lambda: counts.size_distribution(["FL"])])
+@pytest.mark.parametrize(
+    "definition", [counts.practice_sizes, lambda: counts.size_distribution(["FL"])]
+)
 def test_one_update_reads_and_writes_little_of_the_state(spark, tmp_path, files_read, definition):
     def physician(npi: int, house: int) -> dict:
         return provider(npi, "207R", address_line1=f"{house} ELM ST", state="FL")

@@ -8,12 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carecensus import settings
-from carecensus.distributed.graphs import connected_components, follow_links
+from carecensus.distributed.graphs import connected_components, follow_links, page_rank
 from carecensus.distributed.joins import HotKeys, lookup_join, spread_join
 from carecensus.distributed.sequences import Sequences
 from carecensus.distributed.similarity import similar_texts
 from carecensus.session import session_conf
-from carecensus.sources.workspace import materialize
+from carecensus.sources import files
+from carecensus.sources.workspace import materialize, shared_dir
 from tests.support import assert_same_rows, groups_of, physical_plan, rows
 
 ROWS = 30_000
@@ -63,6 +64,28 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
         assert "Broadcast" not in physical_plan(lookup_join(skewed, lookup, ["key"]))
 
 
+def test_a_lookup_is_computed_once_for_its_size_and_its_join(spark, skewed):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lookup = spark.range(2_000).toDF("key").mapInArrow(counting, "key long")
+    assert lookup_join(skewed, lookup, ["key"]).count() > 0
+    assert computed.value == 2_000
+
+
+def test_page_rank_keeps_only_its_result(spark):
+    work = f"{shared_dir(spark)}/carecensus/work"
+    before = set(files.list_names(spark, work))
+    edges = spark.range(4).selectExpr("id AS src", "(id + 1) % 4 AS dst", "1 AS weight")
+    ranks = page_rank(spark.range(4).toDF("node"), edges, iterations=5, damping=0.85)
+    assert_same_rows(rows(ranks), [(node, 0.25) for node in range(4)])
+    assert len(set(files.list_names(spark, work)) - before) == 1
+
+
 def test_sliced_sequences_equal_plain_windows_and_are_balanced(skewed):
     sequences, window = Sequences(["key"], "id"), Window.partitionBy("key").orderBy("id")
     value = F.when(F.col("id") % 5 > 0, F.col("id"))

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carecensus.catalog import jobs
 from carecensus.session import session_conf
@@ -32,9 +33,21 @@ def comparisons(request, spark):
         assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
         assert_matches_sql(result, data_dir, sql_for(job))
 
+    def checked_write(writer, *args, **options):
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(writer._df))
+        return write(writer, *args, **options)
+
+    write = DataFrameWriter.parquet
     cases = (item.callspec.params for item in request.session.items if item.path == request.path)
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
-    with session_conf(spark, conf), ThreadPoolExecutor(6) as pool:
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        session_conf(spark, conf),
+        ThreadPoolExecutor(6) as pool,
+    ):
+        if request.param == "sample":
+            # Many jobs return stored rows, so the plans that matter are those of their writes.
+            patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield {name: pool.submit(compare, STATED_JOBS[name]) for name in names}
 
 

@@ -155,7 +155,7 @@ DISGUISES = {
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_planted_duplicates_are_found_at_workplaces_of_any_size(spark, sample_root, tmp_path, scale):
+def test_planted_duplicates_are_found_at_any_workplace(spark, sample_root, tmp_path, scale):
     registry, rng = read_rows(sample_root / scale, "providers"), random.Random(0)
     named = [row for row in registry if len(row["first_name"] or "") > 1 and row["address_line1"]]
     staff = Counter(row["address_line1"] for row in named)

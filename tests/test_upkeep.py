@@ -98,6 +98,17 @@ def test_a_stored_series_can_be_extended_but_not_moved_to_other_states(spark, tm
         run(states=["OH"])
 
 
+def test_a_new_taxonomy_restates_the_stored_summary(spark, tmp_path, output):
+    known = [{"code": "20A", "classification": "A"}]
+    registry = [provider(1, "20A"), provider(2, "20B")]
+    data = write_tables(tmp_path, providers=registry, taxonomy=known)
+    run = partial(streams.stream_top_classification, spark, data, output_dir=output.root)
+    assert rows(run()) == [(None, "A", 1)]
+    add_rows(data, "taxonomy", [{"code": "20B", "classification": "B"}])
+    add_rows(data, "provider_updates", [update(1, "2017-06-01", provider(3, "20B"))])
+    assert rows(run()) == [(None, "B", 2)]
+
+
 def test_ingest_loads_each_file_once_across_stops(spark, tmp_path, output, monkeypatch):
     lines = awkward_tables(seed=2)["registry_lines"]
     data = write_tables(tmp_path, registry_lines=[x for x in lines if x["file_name"] < "o"])

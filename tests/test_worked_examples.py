@@ -25,8 +25,8 @@ def physician(npi, enumerated=None, deactivated=None, reactivated=None, state="F
     return provider(npi, "207R", state=state, **dates, **fields)
 
 
-def taxonomy_of(classifications_by_code: dict) -> list[dict]:
-    return [{"code": code, "classification": name} for code, name in classifications_by_code.items()]
+def taxonomy_of(names: dict) -> list[dict]:
+    return [{"code": code, "classification": name} for code, name in names.items()]
 
 
 def test_survival_is_censored_after_the_snapshot_day(run):
@@ -177,7 +177,8 @@ def test_practices_close_reopen_and_hand_over(run):
         physician(5, "1/1/2010", "1/1/2011", "1/1/2013", city="REOPENED"),
         physician(6, "5/8/2017", city="NOT YET OPEN"),
     ]
-    assert [(row[2], *row[6:]) for row in run(lifecycle.practice_lifespans, providers=registry)] == [
+    lifespans = run(lifecycle.practice_lifespans, providers=registry)
+    assert [(row[2], *row[6:]) for row in lifespans] == [
         ("CLOSED", date(2010, 1, 1), date(2014, 1, 1), 2, 0),
         ("HANDED OVER", date(2010, 1, 1), None, 1, 1),
         ("REOPENED", date(2010, 1, 1), None, 1, 1),
