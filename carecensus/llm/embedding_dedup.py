@@ -87,7 +87,7 @@ def _digest() -> Column:
 
 
 def _hash_distinct(rows: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each distinct vector with its ``copies``, their ``smallest`` id, its ``codes`` and ``crowd``."""
+    """Each distinct vector with ``copies``, their ``smallest`` id, ``codes`` and ``crowd``."""
     spark = rows.sparkSession
     most_of_a_kind = rows.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
     hashing = SignHashing.sized_for(most_of_a_kind, threshold, miss_rate)

@@ -131,9 +131,13 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def valid_text() -> Column:
+    """The ``text``, empty for null, and with U+FFFD for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
 
 
 def lower_ascii(text: Column) -> Column:

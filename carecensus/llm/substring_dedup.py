@@ -25,6 +25,7 @@ from carecensus.llm.runtime import (
     map_batches,
     store,
     unused_name,
+    valid_text,
 )
 from carecensus.llm.words import Words
 from carecensus.sources.workspace import stores_result
@@ -128,9 +129,9 @@ def _with_cuts(docs: DataFrame, matching: PassageMatching) -> tuple[DataFrame, s
     per_text = repeated_passages(docs, matching).select(
         "doc_id", F.col("text_hash").alias(text_hash), F.struct("spans", "source_ids").alias(found)
     )
-    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    hashed = docs.withColumn(text_hash, F.xxhash64(valid_text()))
     cut = batch_function(docs.sparkSession, _cut, "string")
-    rest = cut(F.when(F.col(found).isNotNull(), F.col("text")), F.col(found)["spans"])
+    rest = cut(F.when(F.col(found).isNotNull(), valid_text()), F.col(found)["spans"])
     marked = attach(hashed, per_text, ["doc_id", text_hash], "left")
     marked = marked.select(hashed["*"], found, rest.alias(remaining))
     return marked.drop(text_hash), found, remaining

@@ -117,7 +117,8 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
     def encode_chunks(chunks: pa.Array) -> pa.Array:
         closed = pc.binary_join_element_wise(chunks, b"", _SEPARATOR.encode())
         text = unpack(closed)[0].tobytes().decode()
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, id_type)
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, id_type)
         ends = np.flatnonzero(ids == separator) - np.arange(len(chunks))
         return pack(ids[ids != separator], np.r_[0, ends])
 

@@ -14,7 +14,7 @@ from tests.support import groups_of, read_rows, rows
 
 
 def brute_force(docs: list[tuple]) -> Counter:
-    named = [(doc_id, words_of((text or "").lower())) for doc_id, text in docs if doc_id is not None]
+    named = [(key, words_of((text or "").lower())) for key, text in docs if key is not None]
     bags = [Counter(shingles_of(words) or [tuple(words)]) for _, words in named]
     holders = defaultdict(list)
     for place, bag in enumerate(bags):

@@ -56,7 +56,8 @@ def test_the_index_ranks_as_plain_bm25_does():
     words = Words.of(pa.array(map(" ".join, texts)))
     terms = Bags.of(words.hashes(), words.bounds, bits=32)
     slots = np.bincount(terms.elements.astype(int) % FREQUENCY_SLOTS, minlength=FREQUENCY_SLOTS)
-    index = ShardIndex(terms, np.diff(words.bounds), CorpusStatistics.of(slots, 60, words.bounds[-1]))
+    statistics = CorpusStatistics.of(slots, 60, words.bounds[-1])
+    index = ShardIndex(terms, np.diff(words.bounds), statistics)
 
     def score(text: list[str]) -> float:
         norm, total = 1.2 * (0.25 + 0.75 * len(text) * 60 / words.bounds[-1]), 0

@@ -1,7 +1,9 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from carecensus.llm import recipe
 from carecensus.sources.workspace import materialize
-from tests.llm.corpus import prose, reworded, write_corpus
+from tests.llm.corpus import frame_of, prose, reworded, write_corpus
 from tests.llm.test_packing import assert_is_packing
 
 
@@ -17,6 +19,17 @@ def test_stages_keep_the_columns_and_end_in_a_packing(spark, corpus_dir):
     assert_is_packing(pack(spark, docs, corpus_dir).collect(), remaining)
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(spark, empty_corpus_dir):
+    # Deliberately corrupted: the byte FF can't occur in UTF-8.
+    shared, own = prose(60, "shared"), prose(60, "own")
+    broken = F.concat(F.lit(b"\xff").cast("string"), "text")
+    docs = frame_of(spark, [f" {shared}", f"{own} {shared}"])
+    docs = docs.withColumns({"text": broken, "lang": F.lit("en")})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, empty_corpus_dir))
+    assert_is_packing(docs.collect(), [(0, f"\ufffd {shared}"), (1, f"\ufffd{own} ")])
+
+
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     # Made-up junk: what the rules know, and a kind that only the classifier can learn.
     clean = [prose(80, n) for n in range(200)]

@@ -52,7 +52,8 @@ def test_the_rules_reject_junk_that_the_base_rule_lets_through(spark, sample_roo
 @pytest.mark.parametrize("events, trials", [(0, 1), (0, 59), (3, 200), (40, 400), (7, 7)])
 def test_binomial_tails_and_bounds_are_exact(events, trials):
     def tail(rate: float) -> float:
-        return sum(math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(events + 1))
+        counts = range(events + 1)
+        return sum(math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in counts)
 
     assert binomial.at_most(events, trials, 0.05) == pytest.approx(tail(0.05))
     bound = binomial.upper_bound(events, trials, 0.01)

@@ -100,7 +100,8 @@ def test_which_passages_are_cut(spark, request, large):
     passages += [reworded(long, range(44, 190, 46)), shortened, reworded(long, range(0, 200, 9))]
     passages += [f"{prose(60, 'twice')} {prose(60, 'twice')}"]
     cut = cut_repeated_passages(frame_of(spark, [embedded(p, n) for n, p in enumerate(passages)]))
-    assert rows(cut.where("n_removed_words > 0").select("doc_id", "removed_spans", "source_ids")) == [
+    shorter = cut.where("n_removed_words > 0")
+    assert rows(shorter.select("doc_id", "removed_spans", "source_ids")) == [
         (1, [(30, 80)], [0]),
         (2, [(30, 80)], [0]),
         (6, [(30, 230)], [5]),
@@ -127,4 +128,5 @@ def test_rows_with_one_id_are_cut_on_their_own_texts(spark):
     docs = [(1, passage), (2, f"Hello,\n{passage}\n\nbye "), (2, other), (2, "hi"), (3, passage)]
     docs += [(None, passage), (4, None), (5, "")]
     remaining = drop_repeated_passages(frame_of(spark, docs))
-    assert Counter(rows(remaining)) == Counter([docs[0], (2, "Hello,\nbye "), *docs[2:4], *docs[5:]])
+    expected = [docs[0], (2, "Hello,\nbye "), *docs[2:4], *docs[5:]]
+    assert Counter(rows(remaining)) == Counter(expected)

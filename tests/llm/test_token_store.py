@@ -47,7 +47,8 @@ def test_any_token_of_a_file_is_reached_by_a_few_small_reads():
 
     assert len(source.content) < 0.7 * 4 * len(ids)
     assert file.documents()[0].to_pylist() == [None, 4]
-    assert (file.tokens(0, len(ids)) == ids).all() and (file.tokens(700, 9001) == ids[700:9001]).all()
+    assert (file.tokens(0, len(ids)) == ids).all()
+    assert (file.tokens(700, 9001) == ids[700:9001]).all()
     for place in [0, 511, 512, len(ids) - 1, *rng.integers(len(ids), size=2000).tolist()]:
         source.bytes_read = 0
         assert file.tokens(place, place + 1) == ids[place]
