@@ -5,10 +5,11 @@ enough of the template's distinct words. With words ordered from the corpus's ra
 frequent, two sets that overlap enough must share a word of their short prefixes. Blocks meet
 templates only on those words, and lengths and positions rule out most pairs before any is
 counted. No match is lost. Every step is a built-in DataFrame operation.
+
+The texts are read once. What is kept of a text is a code for each word: its number among the
+templates' words, or 0 for any other word, which can't add to an overlap.
 """
 
-import json
-import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from carecensus.functions.arrays import literal_array
 from carecensus.llm.license_templates import PHRASES, TEMPLATES, Template
-from carecensus.llm.runtime import lower_ascii
+from carecensus.llm.runtime import lower_ascii, store
+
+# Words are runs of digits, small letters and characters beyond ASCII; these lie between them.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Words are runs of digits, small letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+THRESHOLD = 0.85
 
 # The templates' words become constants of the plan, and their prefixes are broadcast.
 MAX_TEMPLATE_WORDS = 100_000
@@ -31,7 +34,7 @@ def scan_licenses(
     *,
     phrases: Mapping[str, str] = PHRASES,
     templates: Sequence[Template] = TEMPLATES,
-    threshold: float = 0.85,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Report the licenses that each row's text names.
 
@@ -44,27 +47,24 @@ def scan_licenses(
     Only A-Z are lower-cased. A null text has no words. Every row is scanned on its own text,
     whether its id is null or repeated.
     """
-    ranking = Window.partitionBy("doc_id", "text_hash", "block_start", "family").orderBy(
+    join = _TemplateJoin(templates, threshold)
+    places = (_places(_words_of(phrase), label) for phrase, label in phrases.items())
+    nowhere = F.array().cast("array<struct<start: long, label: string>>")
+    coded = join.encode(docs, F.concat(nowhere, *places).alias("places"))
+
+    ranking = Window.partitionBy("row", "block_start", "family").orderBy(
         F.desc("containment"), F.desc("overlap"), "label"
     )
     matched = (
-        matching_blocks(docs, templates, threshold)
+        join.matches(coded)
         .withColumn("place", F.row_number().over(ranking))
         .where("place = 1")
-        .groupBy(F.struct("doc_id", "text_hash").alias("text_key"))
+        .groupBy("row")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
     )
-
-    places = [_places(_words_of(phrase), label) for phrase, label in phrases.items()]
-    nowhere = F.array().cast("array<struct<start: long, label: string>>")
-    base = _with_words(docs).select(
-        F.struct("doc_id", "text_hash").alias("text_key"),
-        F.size("words").cast("long").alias("n_words"),
-        F.concat(nowhere, *places).alias("places"),
-    )
     base_labels = F.col("places.label")
-    return base.join(matched, "text_key", "left").select(
-        "text_key.doc_id",
+    return coded.join(matched, "row", "left").select(
+        "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").alias("first_word"),
@@ -76,96 +76,113 @@ def scan_licenses(
 
 
 def matching_blocks(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.85
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Every block and template whose ``containment`` is at least the threshold.
 
-    Returns ``(doc_id, text_hash, block_start, label, family, overlap, containment)``. A block is
-    twice as long as the longest template and starts every half block, so that any notice lies
-    whole in one, however the text is broken into lines.
+    Returns ``(doc_id, block_start, label, family, overlap, containment)``. A block is twice as
+    long as the longest template and starts every half block, so that any notice lies whole in
+    one, however the text is broken into lines.
     """
-    notices = [_words_of(template.text) for template in templates]
-    if not notices or not all(notices) or sum(map(len, notices)) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Templates need words, and at most {MAX_TEMPLATE_WORDS} in all.")
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = _with_words(docs)
-    vocabulary = _by_frequency(texts, {word for notice in notices for word in notice})
-    prefixes = _template_prefixes(docs.sparkSession, templates, vocabulary, threshold)
-    least = min(_needed(len(set(notice)), threshold) for notice in notices)
-    stride = max(map(len, notices))
-
-    # A word's rank is its place among the templates' words, counted so that the rarest is lowest.
-    # Other words can't add to any overlap, and are left out.
-    def rank(word: Column) -> Column:
-        place = F.array_position(literal_array(vocabulary, "string"), word)
-        return F.when(word.isin(vocabulary), -place).otherwise(0)
-
-    def block(start: Column) -> Column:
-        known = F.array_distinct(F.array_remove(F.slice("ranked", start + 1, 2 * stride), 0))
-        return F.struct(start.alias("block_start"), F.sort_array(known).alias("ranks"))
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size("ranked") - stride - 1, F.lit(0)), F.lit(stride))
-    prefix = F.slice("ranks", 1, F.greatest(F.size("ranks") - least + 1, F.lit(0)))
-    # Blocks are cut within the row, since each exploded row would carry a copy of the whole text.
-    probes = (
-        texts.withColumn("ranked", F.transform("words", rank))
-        .select("doc_id", "text_hash", F.inline_outer(F.transform(starts, block)))
-        .select("*", F.posexplode_outer(prefix).alias("position", "rank"))
-    )
+    join = _TemplateJoin(templates, threshold)
+    return join.matches(join.encode(docs)).drop("row")
+
+
+class _TemplateJoin:
+    def __init__(self, templates: Sequence[Template], threshold: float):
+        notices = [_words_of(template.text) for template in templates]
+        if not notices or not all(notices) or sum(map(len, notices)) > MAX_TEMPLATE_WORDS:
+            raise ValueError(f"Templates need words, and at most {MAX_TEMPLATE_WORDS} in all.")
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+        self._templates, self._threshold = templates, threshold
+        self._stride = max(map(len, notices))
+        # Short words tend to be the frequent ones, and are found soonest at the front.
+        self._vocabulary = sorted(set().union(*notices), key=lambda word: (len(word), word))
+        code_of = {word: code for code, word in enumerate(self._vocabulary, start=1)}
+        self._code_sets = [{code_of[word] for word in notice} for notice in notices]
+
+    def encode(self, docs: DataFrame, *from_words: Column) -> DataFrame:
+        """Store ``(row, doc_id, n_words, codes)``, and further columns made from the ``words``."""
+
+        def code(word: Column) -> Column:
+            place = F.array_position(literal_array(self._vocabulary, "string"), word)
+            return F.when(word.isin(self._vocabulary), place.cast("int")).otherwise(0)
+
+        words = F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), SEPARATORS), "")
+        return store(
+            docs.select("doc_id", words.alias("words")).select(
+                F.monotonically_increasing_id().alias("row"),
+                "doc_id",
+                F.size("words").cast("long").alias("n_words"),
+                F.transform("words", code).alias("codes"),
+                *from_words,
+            )
+        )
 
-    long_enough = F.size("ranks") >= F.col("needed")
-    enough_left = F.size("ranks") - F.col("position") >= F.col("needed")
-    common = F.array_intersect("ranks", "template_ranks")
-    return (
-        probes.join(F.broadcast(prefixes), "rank")
-        .where(long_enough & enough_left)
-        # A pair may meet on several words; it is counted at the rarest that the two share.
-        .where((F.size(common) >= F.col("needed")) & (F.array_min(common) == F.col("rank")))
-        .select(
-            *("doc_id", "text_hash", "block_start", "label", "family"),
-            F.size(common).alias("overlap"),
-            (F.size(common) / F.size("template_ranks")).alias("containment"),
+    def matches(self, coded: DataFrame) -> DataFrame:
+        ranks = self._ranks(coded)
+        prefixes = self._template_prefixes(coded.sparkSession, ranks)
+        long_enough = F.size("ranks") >= F.col("needed")
+        enough_left = F.size("ranks") - F.col("position") >= F.col("needed")
+        common = F.array_intersect("ranks", "template_ranks")
+        return (
+            self._block_prefixes(coded, ranks)
+            .join(F.broadcast(prefixes), "rank")
+            .where(long_enough & enough_left)
+            # A pair may meet on several words; it is counted at the rarest that the two share.
+            .where((F.size(common) >= F.col("needed")) & (F.array_min(common) == F.col("rank")))
+            .select(
+                *("row", "doc_id", "block_start", "label", "family"),
+                F.size(common).alias("overlap"),
+                (F.size(common) / F.size("template_ranks")).alias("containment"),
+            )
         )
-    )
 
+    def _needed(self, size: int) -> int:
+        """The least overlap that meets the threshold for a template of so many distinct words."""
+        return next(shared for shared in range(size + 1) if shared / size >= self._threshold)
+
+    def _ranks(self, coded: DataFrame) -> list[int]:
+        """By code, each word's place in the order from the corpus's rarest to its most frequent."""
+        codes = coded.select(F.explode("codes").alias("code")).where("code > 0")
+        counts = dict(codes.groupBy("code").count().collect())
+        every = range(len(self._vocabulary) + 1)
+        rarest_first = sorted(every, key=lambda code: counts.get(code, 0))
+        return sorted(every, key=rarest_first.__getitem__)
+
+    def _block_prefixes(self, coded: DataFrame, ranks: list[int]) -> DataFrame:
+        """Each block's ordered ``ranks``, once per ``rank`` and ``position`` of its prefix."""
+        stride, rank_of = self._stride, literal_array(ranks, "int")
+
+        def block(start: Column) -> Column:
+            codes = F.array_distinct(F.array_remove(F.slice("codes", start + 1, 2 * stride), 0))
+            ordered = F.sort_array(F.transform(codes, lambda code: rank_of[code]))
+            return F.struct(start.alias("block_start"), ordered.alias("ranks"))
+
+        last_start = F.greatest(F.size("codes") - stride - 1, F.lit(0))
+        # Blocks are cut within the row, or each exploded row would carry a copy of the whole text.
+        blocks = F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
+        least = min(self._needed(len(codes)) for codes in self._code_sets)
+        prefix = F.slice("ranks", 1, F.greatest(F.size("ranks") - least + 1, F.lit(0)))
+        return coded.select("row", "doc_id", F.inline_outer(blocks)).select(
+            "*", F.posexplode_outer(prefix).alias("position", "rank")
+        )
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
-    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
+    def _template_prefixes(self, spark: SparkSession, ranks: list[int]) -> DataFrame:
+        """A row for each word of each template's prefix: one more than a match may lack."""
+        rows = []
+        for (label, family, _), codes in zip(self._templates, self._code_sets):
+            own, needed = sorted(ranks[code] for code in codes), self._needed(len(codes))
+            described = {"label": label, "family": family, "template_ranks": own, "needed": needed}
+            rows += [{"rank": rank, **described} for rank in own[: len(own) - needed + 1]]
+        fields = "rank: int, label: string, family: string, template_ranks: array<int>, needed: int"
+        constant = literal_array(rows, f"struct<{fields}>")
+        return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
-
-
-def _needed(size: int, threshold: float) -> int:
-    """The least overlap that meets the threshold for a template of so many distinct words."""
-    return next(n for n in range(math.floor(size * threshold), size + 1) if n / size >= threshold)
-
-
-def _by_frequency(texts: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The given words from the most to the least frequent in the corpus."""
-    words = texts.select(F.explode_outer("words").alias("word"))
-    counts = dict(words.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
-
-
-def _template_prefixes(
-    spark: SparkSession, templates: Sequence[Template], vocabulary: list[str], threshold: float
-) -> DataFrame:
-    """A row for each word of each template's prefix: one more than a match may lack."""
-    rank_of = {word: -place for place, word in enumerate(vocabulary, start=1)}
-    rows = []
-    for label, family, text in templates:
-        ranks = sorted({rank_of[word] for word in _words_of(text)})
-        needed = _needed(len(ranks), threshold)
-        described = {"label": label, "family": family, "template_ranks": ranks, "needed": needed}
-        rows += [{"rank": rank, **described} for rank in ranks[: len(ranks) - needed + 1]]
-    fields = "rank: long, label: string, family: string, template_ranks: array<long>, needed: int"
-    constant = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(constant))
+    return list(filter(None, re.split(SEPARATORS, text.encode().lower().decode())))
 
 
 def _places(phrase: list[str], label: str) -> Column:

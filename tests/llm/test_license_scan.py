@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 
-from carecensus.llm import jobs
+from carecensus.llm import jobs, license_scan
 from carecensus.llm.license_scan import matching_blocks, scan_licenses
 from carecensus.llm.license_templates import TEMPLATES, Template
+from carecensus.llm.runtime import store
 from tests.llm.corpus import frame_of, prose
 from tests.support import physical_plan, read_rows, rows
 
@@ -25,7 +26,13 @@ def brute_force_base(text: str | None) -> tuple:
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
-def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus_dir):
+def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus_dir, monkeypatch):
+    def store_and_note(frame):
+        plans.append(physical_plan(frame))
+        return store(frame)
+
+    plans = []
+    monkeypatch.setattr(license_scan, "store", store_and_note)
     scanned = jobs.license_scan(spark, corpus_dir)
     found, stored = scanned.collect(), read_rows(corpus_dir, "documents")
     expected = Counter((row["doc_id"], *brute_force_base(row["text"])) for row in stored)
@@ -33,7 +40,7 @@ def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus_dir):
     for row in found:
         assert {*row.base_labels.split(",")} <= {"", *row.labels.split(",")}
         assert 0 <= row.score <= 1
-    assert not re.search("Python|Arrow|Pandas|RDD", physical_plan(scanned))
+    assert not re.search("Python|Arrow|Pandas|RDD", "".join(plans) + physical_plan(scanned))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
