@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, by random-hyperplane hashing (Charikar, 2002).
 
 A vector's code in one table is the side on which it lies of each of that table's hyperplanes.
-Vectors with one label and one code are candidates, and their exact cosine decides.
+Vectors with one label and one code are candidates, and their exact cosine decides. Further signs
+make a short sketch that screens the candidates first, so that few whole vectors have to travel.
 
 Two kinds of hot group are spared their pairs. Exact copies go on as one vector with a count. Near
 copies in a tight crowd, which a sample reveals, are known to link from their cosines with its
@@ -26,6 +27,11 @@ from carecensus.sources.workspace import stores_result
 # The vectors that are searched for crowds. A crowd that they miss costs time, but no links.
 _SAMPLE_ROWS = 2_000
 
+_SKETCH = SignHashing(bits=63, tables=4, seed=1)
+
+# Sketches are passed over only if they fall this many standard errors short of the threshold.
+_STANDARD_ERRORS = 5
+
 
 @stores_result
 def embedding_components(
@@ -87,7 +93,7 @@ def _digest() -> Column:
 
 
 def _hash_distinct(rows: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each distinct vector with ``copies``, their ``smallest`` id, ``codes`` and ``crowd``."""
+    """Each distinct vector with its ``copies``, their ``smallest`` id, its signs and crowd."""
     spark = rows.sparkSession
     most_of_a_kind = rows.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
     hashing = SignHashing.sized_for(most_of_a_kind, threshold, miss_rate)
@@ -103,6 +109,7 @@ def _hash_distinct(rows: DataFrame, threshold: float, miss_rate: float) -> DataF
         .select(
             "*",
             batch_function(spark, hashing.codes, "array<long>")("embedding").alias("codes"),
+            batch_function(spark, _SKETCH.codes, "array<long>")("embedding").alias("sketch"),
             batch_function(spark, crowds.assign, "long")("kind", "embedding").alias("crowd"),
         )
     )
@@ -117,8 +124,14 @@ def _bucket_links(distinct: DataFrame, threshold: float, block_rows: int) -> Dat
         F.lit(1).alias("size"),
     )
     placed = tiles.all_tiles(members, block_rows, probing=F.col("crowd").isNull())
-    return tiles.map_tiles(
+    screened = tiles.map_tiles(
         placed.withColumn("table", F.col("group.table")).drop("group"),
+        distinct.select("id", "sketch"),
+        partial(_screen, threshold=threshold),
+        "id binary, tile long, probe boolean, target boolean, table int",
+    )
+    return tiles.map_tiles(
+        store(screened),
         distinct.select("id", "copies", "embedding", "codes", "crowd"),
         partial(_verify, threshold=threshold),
         "id binary, root binary, links long",
@@ -132,6 +145,18 @@ def _crowd_links(distinct: DataFrame) -> DataFrame:
     return lookup_join(members, totals, ["crowd"]).select("id", "root", F.expr("total - copies"))
 
 
+def _screen(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """The members of a tile whose sketch is close to that of one on the other side."""
+    probes, targets = tiles.sides(tile)
+    sketches = tile["sketch"].flatten().to_numpy().reshape(len(tile), -1)
+    differing = sum(np.bitwise_count(part[probes, None] ^ part[targets]) for part in sketches.T)
+    bits, chance = _SKETCH.bits * _SKETCH.tables, math.acos(threshold) / math.pi
+    most = bits * chance + _STANDARD_ERRORS * math.sqrt(bits * chance * (1 - chance)) + 1
+    close = (differing <= most) & (probes[:, None] != targets)
+    found = np.union1d(probes[close.any(axis=1)], targets[close.any(axis=0)])
+    return tile.select(["id", "tile", "probe", "target", "table"]).take(found)
+
+
 def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """Count a tile's links, each only in the first table that finds it."""
     probes, targets = tiles.sides(tile)
