@@ -22,8 +22,7 @@ def test_classifications_are_found_without_shuffling_providers(spark, sample_dir
     conf = {settings.SMALL_INPUT_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_conf(spark, conf):
         plan = physical_plan(classifications.physician_classifications(spark, sample_dir))
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-    assert shuffled and not any("npi" in columns for columns in shuffled)
+    assert ") BroadcastExchange" in plan and ") Exchange" not in plan
 
 
 def test_the_largest_practices_are_cut_before_the_shuffle(spark, sample_dir):
