@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carecensus.llm.arrays import as_lists, flatten, pack, unpack
 from carecensus.llm.prefix_bpe import PrefixBpe, load_ranks
 from carecensus.llm.runtime import Batches, id_and_text, map_batches, text_slices
-from carecensus.llm.tokenizing import ENCODING_SLICE_BYTES, ChunkEncoder, broadcast_vocabulary
+from carecensus.llm.tokenizing import ChunkEncoder, broadcast_vocabulary
 
 _EDITABLE = "doc_id long, text string, prefix_table array<int>, ids array<int>"
 
@@ -29,7 +29,7 @@ def encode(docs: DataFrame, ranks_path: str, *, decode_again: bool = False) -> D
 
     def encode_batches(batches: Batches) -> Batches:
         encoder = _encoder(ranks.value)
-        for batch in text_slices(batches, ENCODING_SLICE_BYTES):
+        for batch in text_slices(batches):
             columns = {"doc_id": batch["doc_id"], "ids": as_lists(*encoder.encode(batch["text"]))}
             if decode_again:
                 columns["decoded"] = _decode(columns["ids"], load_ranks(ranks.value))

@@ -18,13 +18,8 @@ from pyspark.sql import functions as F
 
 from carecensus.llm.arrays import exponential, mix, offsets, pack, unpack
 from carecensus.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, ShardIndex
-from carecensus.llm.runtime import Batches, id_and_text, map_batches, runs, slices, text_slices
-from carecensus.llm.tokenizing import (
-    ENCODING_SLICE_BYTES,
-    ID_TYPE,
-    broadcast_vocabulary,
-    library_encoder,
-)
+from carecensus.llm.runtime import Batches, id_and_text, map_batches, runs, text_slices
+from carecensus.llm.tokenizing import ID_TYPE, broadcast_vocabulary, library_encoder
 from carecensus.llm.words import Bags, Words
 
 _ROUTES = 1 << 16
@@ -71,14 +66,14 @@ def pack_by_retrieval(
 
     def prepare(batches: Batches) -> Batches:
         encoder, copies = library_encoder(definition.value), Counter()
-        for batch in text_slices(batches, ENCODING_SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, bounds = encoder.encode(batch["text"], end_id)
-            encoded = {"tokens": np.diff(bounds), "ids": pack(ids, bounds)}
-            for rows in slices(batch["text"]):
-                placed = _place(batch[rows], corpus.value[1], shard_bytes, copies)
-                yield pa.record_batch(placed | {name: encoded[name][rows] for name in encoded})
+            placed = _place(batch, corpus.value[1], shard_bytes, copies)
+            yield pa.record_batch(placed | {"tokens": np.diff(bounds), "ids": pack(ids, bounds)})
 
     def fill(batches: Batches) -> Batches:
+        # All texts are encoded by now, and the indexes can use the encoder's memory.
+        library_encoder.cache_clear()
         for shard in runs(batches, "shard"):
             yield _pack_shard(shard, corpus.value[0], sequence_tokens, query_terms)
 

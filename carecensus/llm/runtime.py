@@ -2,7 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 from uuid import uuid4
 from zipfile import ZipFile
@@ -26,10 +26,18 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python steps. One that hasn't bounded its Arrow batches gets a bound."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, unless it came in an archive that they have too."""
     package = Path(__file__).parents[1]
@@ -48,15 +56,22 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    @wraps(getattr(function, "func", function), assigned=["__name__"], updated=[])
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and Arrow's allocator would keep the task's peak for it.
+        pa.default_memory_pool().release_unused()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(run_task, schema)
 
 
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
     """A column function from one that maps Arrow arrays to an Arrow array."""
-    _ship_package(spark)
+    _prepare(spark)
     # Without the mark, Spark would call it once for a filter and again for the columns.
     return F.arrow_udf(lambda *columns: function(*columns), result_type).asNondeterministic()
 

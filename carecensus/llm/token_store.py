@@ -19,9 +19,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecensus.llm.arrays import offsets, pack
-from carecensus.llm.runtime import Batches, attach, id_and_text, map_batches, store, text_slices
+from carecensus.llm.runtime import (
+    SLICE_BYTES,
+    Batches,
+    attach,
+    id_and_text,
+    map_batches,
+    store,
+    text_slices,
+)
 from carecensus.llm.token_file import TokenFile, write_token_file
-from carecensus.llm.tokenizing import ENCODING_SLICE_BYTES, broadcast_vocabulary, library_encoder
+from carecensus.llm.tokenizing import broadcast_vocabulary, library_encoder
 from carecensus.sources import files
 from carecensus.sources.workspace import work_scope
 
@@ -56,7 +64,7 @@ class TokenStore:
         def write_files(batches: Batches) -> Batches:
             encoder = library_encoder(definition.value)
             pending, tokens, written = [], 0, 0
-            for batch in text_slices(batches, min(file_tokens, ENCODING_SLICE_BYTES)):
+            for batch in text_slices(batches, min(file_tokens, SLICE_BYTES)):
                 ids, bounds = encoder.encode(batch["text"], end_id)
                 pending.append((batch["doc_id"].to_pylist(), ids, np.diff(bounds)))
                 tokens += len(ids)

@@ -23,12 +23,10 @@ from carecensus.llm.words import hash_ranges
 # How token ids are held in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A larger slice has more repeats of a chunk, which are looked up only once.
-ENCODING_SLICE_BYTES = 4 << 20
-
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_REMEMBERED_CHUNKS = 1 << 21
+_HASH_SLOTS = 1 << 22
+_REMEMBERED_CHUNKS = _HASH_SLOTS // 3
 _REMEMBERED_CHUNK_BYTES = 32
 _CHUNKS_PER_CALL = 512
 
@@ -38,6 +36,29 @@ _SEPARATOR = "\x7f \x7f"
 _PROBE = "It's  2 o'clock,  ΟΔΟΣ.\n\n  Café; x=1...\tWell?! \n"
 
 
+class _Pool:
+    """A binary column that grows in place, up to a fixed size. It starts with one empty value."""
+
+    def __init__(self, mean_bytes: int):
+        self._content = np.empty(_REMEMBERED_CHUNKS * mean_bytes, np.uint8)
+        self._bounds = np.zeros(_REMEMBERED_CHUNKS + 1, np.int32)
+        self.rows = 1
+
+    def values(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.binary(), self.rows, buffers)
+
+    def has_room_for(self, values: pa.Array) -> bool:
+        free_bytes = len(self._content) - self._bounds[self.rows]
+        return self.rows + len(values) < len(self._bounds) and values.nbytes <= free_bytes
+
+    def extend(self, values: pa.Array) -> None:
+        (content, bounds), used = unpack(values), self._bounds[self.rows]
+        self._content[used : used + len(content)] = content
+        self._bounds[self.rows : self.rows + len(bounds)] = used + bounds
+        self.rows += len(values)
+
+
 class ChunkEncoder:
     """Encodes texts, given a function from an array of chunks to the packed ids of each."""
 
@@ -45,8 +66,8 @@ class ChunkEncoder:
         self.id_type = id_type
         self._encode_chunks = encode_chunks
         # The chunks met so far and their ids. No chunk is empty, so row 0 matches none.
-        self._chunks = self._ids = pa.array([b""])
-        self._row_by_hash = np.zeros(4 * _REMEMBERED_CHUNKS, np.int32)
+        self._chunks, self._ids = _Pool(12), _Pool(6 * id_type.itemsize)
+        self._row_by_hash = np.zeros(_HASH_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's bounds in them. ``end_id`` closes every text."""
@@ -61,29 +82,31 @@ class ChunkEncoder:
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         content, bounds = unpack(chunks)
-        hashes = hash_ranges(content, bounds[:-1], bounds[1:]).view(np.int64)
-        slots = hashes & (len(self._row_by_hash) - 1)
+        slots = hash_ranges(content, bounds[:-1], bounds[1:]).view(np.int64) & (_HASH_SLOTS - 1)
         rows = self._row_by_hash[slots]
-        is_new = pc.not_equal(self._chunks.take(rows), chunks).to_numpy(zero_copy_only=False)
+        is_new = np.asarray(pc.not_equal(self._chunks.values().take(rows), chunks))
+        ids = self._ids.values().take(rows)
         if not is_new.any():
-            return self._ids.take(rows)
+            return ids
         new = chunks.filter(is_new)
         calls = (new.slice(done, _CHUNKS_PER_CALL) for done in range(0, len(new), _CHUNKS_PER_CALL))
         new_ids = pa.concat_arrays([self._encode_chunks(some) for some in calls])
-        ids = pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
         short = np.diff(bounds)[is_new] <= _REMEMBERED_CHUNK_BYTES
         self._remember(slots[is_new][short], new.filter(short), new_ids.filter(short))
-        return ids
+        return pc.replace_with_mask(ids, is_new, new_ids)
 
     def _remember(self, slots: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
-        kept = len(self._chunks)
-        if kept > _REMEMBERED_CHUNKS:
+        def fits() -> bool:
+            return self._chunks.has_room_for(chunks) and self._ids.has_room_for(ids)
+
+        if not fits():
             # Frequent chunks turn up early, so the latest arrivals are the ones to make room.
-            kept = _REMEMBERED_CHUNKS // 2
-            self._row_by_hash[self._row_by_hash >= kept] = 0
-        self._row_by_hash[slots] = kept + np.arange(len(slots))
-        self._chunks = pa.concat_arrays([self._chunks[:kept], chunks])
-        self._ids = pa.concat_arrays([self._ids[:kept], ids])
+            self._chunks.rows = self._ids.rows = self._ids.rows - self._ids.rows // 4
+            self._row_by_hash[self._row_by_hash >= self._ids.rows] = 0
+        if fits():
+            self._row_by_hash[slots] = self._ids.rows + np.arange(len(slots))
+            self._chunks.extend(chunks)
+            self._ids.extend(ids)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -3,13 +3,14 @@ from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carecensus.llm import byte_pair, jobs
+from carecensus.llm import byte_pair, jobs, tokenizing
 from carecensus.llm.prefix_bpe import SPLIT_PATTERN, PrefixBpe, load_ranks
 from carecensus.llm.tokenizing import library_encoder, vocabulary_path
 from tests.llm.corpus import frame_of, library_ids, prose
@@ -53,6 +54,14 @@ def test_chunks_encode_as_the_whole_text_does(name, text):
     assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(name, text)
 
 
+def test_an_encoder_that_must_forget_chunks_stays_exact(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_HASH_SLOTS", 64)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 40)
+    encoder = tokenizing.ChunkEncoder(lambda chunks: chunks, np.dtype(np.uint8))
+    for text in (prose(n % 70, n) for n in range(300)):
+        assert encoder.encode(pa.array([text]))[0].tobytes() == text.encode()
+
+
 @in_memory
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
 def test_an_edited_table_equals_a_new_one(head, old, tail, new):
