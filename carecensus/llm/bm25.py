@@ -1,5 +1,6 @@
 """BM25 over hashed terms: statistics of the whole corpus, and the inverted index of one shard."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,37 +31,40 @@ class ShardIndex:
     """The postings of a shard's documents, which are numbered from 0."""
 
     def __init__(self, terms: Bags, words: np.ndarray, statistics: CorpusStatistics):
-        self._terms, self._idf = terms, statistics.idf
-        self._norms = K1 * (1 - B + B * words / statistics.mean_words)
+        idf = statistics.idf[terms.elements & (FREQUENCY_SLOTS - 1)]
+        document = owners(terms.bounds).astype(np.int32)
+        norms = (K1 * (1 - B + B * words / statistics.mean_words)).astype(np.float32)
+        weights = idf * terms.counts
+        gains = weights * (K1 + 1) / (terms.counts + norms[document])
+
         postings = terms.elements.astype(np.uint64) << 32
-        postings |= np.arange(len(postings), dtype=np.uint64)
+        postings |= np.arange(len(postings), dtype=np.uint32)
         postings.sort()
         entries = postings.astype(np.uint32)
-        opens = run_starts(postings >> 32)
-        self._documents = owners(terms.bounds)[entries]
-        self._counts = terms.counts[entries]
+        opens = run_starts(terms.elements[entries])
+        self._documents, self._gains = document[entries], gains[entries]
         self._list_bounds = np.append(np.flatnonzero(opens), len(opens))
         self._list_sizes = np.diff(self._list_bounds)
+
+        # For each document's terms, their lists and their weights in a query; 0 if unshared.
+        self._term_bounds = terms.bounds
         self._list_of = np.empty(len(entries), np.int32)
         self._list_of[entries] = np.cumsum(opens, dtype=np.int32) - 1
+        self._query_weights = weights * (self._list_sizes > 1)[self._list_of]
 
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int | None) -> np.ndarray:
+    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int | None) -> Iterator[int]:
         """The unused documents that have any of the seed's query terms, best score first.
 
         The query is the seed's weightiest terms by count and rarity, of those that another
         document of the shard has too; all of these if ``query_terms`` is None.
         """
-        own = slice(*self._terms.bounds[seed : seed + 2])
-        lists = self._list_of[own]
-        shared = np.flatnonzero(self._list_sizes[lists] > 1)
-        idf = self._idf[self._terms.elements[own][shared] % FREQUENCY_SLOTS]
-        chosen = np.argsort(-idf * self._terms.counts[own][shared], kind="stable")[:query_terms]
-        lists = lists[shared[chosen]]
-
+        own = slice(self._term_bounds[seed], self._term_bounds[seed + 1])
+        lists, weights = self._list_of[own], self._query_weights[own]
+        if query_terms and len(lists) > query_terms:
+            lists = lists[weights >= np.partition(weights, -query_terms)[-query_terms]]
         postings = ranges(self._list_bounds[lists], self._list_sizes[lists])
-        documents, counts = self._documents[postings], self._counts[postings]
-        weights = idf[chosen].repeat(self._list_sizes[lists]) * unused[documents]
-        gains = weights * counts * (K1 + 1) / (counts + self._norms[documents])
-        scores = np.bincount(documents, gains)
-        found = np.flatnonzero(scores > 0)
-        return found[np.argsort(-scores[found], kind="stable")]
+        scores = np.bincount(self._documents[postings], self._gains[postings], len(unused)) * unused
+        # Few neighbours fill a sequence, so the rest are never put in order.
+        while scores[best := scores.argmax()] > 0:
+            scores[best] = 0
+            yield best

@@ -54,9 +54,10 @@ def pack_by_retrieval(
     little-endian uint32 bytes. Every id is in exactly one piece, and every sequence but a shard's
     last is full. A sequence's id is its shard times 2**32 plus its number in the shard.
 
-    A seed asks with its ``query_terms`` weightiest terms, and with all of them if that leaves
-    room; unrelated documents fill the rest. Ties go to the smaller id. ``end_id`` closes every
-    document and is all there is of a null or empty text. Each row is a document, whatever its id.
+    A seed asks with its ``query_terms`` weightiest terms and any that tie with them, and with all
+    if that leaves room; unrelated documents fill the rest. Of equal neighbours the smaller id goes
+    first. ``end_id`` closes every document and is all there is of a null or empty text. Each row is
+    a document, whatever its id.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs)
