@@ -5,19 +5,23 @@ runs from a word into the white space after it, or from a letter into a punctuat
 can be cut there into chunks that encode alike wherever they stand.
 """
 
+import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from carecensus.llm.arrays import pack, run_starts, unpack
+from carecensus.llm.prefix_bpe import SPLIT_PATTERN
 from carecensus.llm.words import hash_ranges
 
 # How token ids are held in binary columns: little-endian unsigned 32-bit integers.
@@ -28,11 +32,19 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _HASH_SLOTS = 1 << 22
 _REMEMBERED_CHUNKS = _HASH_SLOTS // 3
 _REMEMBERED_CHUNK_BYTES = 32
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_CALL = 1024
 
 # Can't occur in a chunk, which would have been cut before the space.
 _SEPARATOR = "\x7f \x7f"
 
+_PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+# A byte-level vocabulary writes printable bytes as themselves, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
+    chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
+}
+
 _PROBE = "It's  2 o'clock,  ΟΔΟΣ.\n\n  Café; x=1...\tWell?! \n"
 
 
@@ -136,12 +148,11 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
     tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
     separator = tokenizer.token_to_id(_SEPARATOR)
     id_type = np.min_scalar_type(separator)
+    encode = _by_ranks(json.loads(definition), separator) or partial(_ids_of, tokenizer)
 
     def encode_chunks(chunks: pa.Array) -> pa.Array:
         closed = pc.binary_join_element_wise(chunks, b"", _SEPARATOR.encode())
-        text = unpack(closed)[0].tobytes().decode()
-        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, id_type)
+        ids = np.array(encode(unpack(closed)[0].tobytes().decode()), id_type)
         ends = np.flatnonzero(ids == separator) - np.arange(len(chunks))
         return pack(ids[ids != separator], np.r_[0, ends])
 
@@ -152,6 +163,35 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
     return encoder
 
 
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _by_ranks(definition: dict, separator: int) -> Callable[[str], np.ndarray] | None:
+    """A much faster way to the same ids, if the tokenizer is byte-level BPE and nothing more.
+
+    Its ids must also be in the order of its merges, so that they can serve as tiktoken's ranks.
+    """
+    model, splitting = definition["model"], definition["pre_tokenizer"] or {}
+    if (
+        definition["normalizer"]
+        or not splitting.items() >= _PLAIN_BYTE_LEVEL.items()
+        or model.get("type") != "BPE"
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or not all(token["special"] for token in definition["added_tokens"])
+    ):
+        return None
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"].get(token) for token in [*_BYTE_OF, *merged]]
+    if None in ids or any(a >= b for a, b in pairwise(ids[len(_BYTE_OF) :])):
+        return None
+    ranks = dict(zip((bytes(map(_BYTE_OF.get, token)) for token in [*_BYTE_OF, *merged]), ids))
+    encoding = tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: separator}
+    )
+    return partial(encoding.encode_to_numpy, allowed_special="all")
+
+
 def _chunk_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Where chunks start in UTF-8 content, and where the last one ends."""
     cuts = np.flatnonzero(content < ord("0"))
