@@ -9,16 +9,20 @@ entry depends only on the bytes up to it, the table outlasts appends and most of
 
 from base64 import b64decode
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import accumulate, pairwise
 
 import regex
+import tiktoken
 
 # The split pattern of the GPT-2 vocabulary. Its matches, the pieces, are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _find_pieces = regex.compile(SPLIT_PATTERN).findall
 
+# The pattern's character classes, each with an ASCII member that is in none of its contractions.
+_CLASS_MEMBERS = {r"\p{L}": "a", r"\p{N}": "0", r"\s": "\t", r"[^\s\p{L}\p{N}]": "#"}
+
 # Stands for the empty text before a piece's first token.
 _START = -1
 
@@ -145,5 +149,30 @@ def load_ranks(definition: bytes) -> PrefixBpe:
     return PrefixBpe({b64decode(token): int(rank) for token, rank in lines})
 
 
+@cache
+def _class_matcher(character_class: str) -> tiktoken.Encoding:
+    """An encoding that has ids only for the characters of a class."""
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    return tiktoken.Encoding("", pat_str=character_class, mergeable_ranks=ranks, special_tokens={})
+
+
+def _stand_in(code_point: int) -> str:
+    """An ASCII character that splits as this one does by tiktoken's version of Unicode."""
+    if (character := chr(code_point)).isascii():
+        return character
+    return next(
+        member
+        for character_class, member in _CLASS_MEMBERS.items()
+        if _class_matcher(character_class).encode_ordinary(character)
+    )
+
+
+_stand_ins = _Memo(_stand_in)
+
+
 def _pieces(text: str) -> Iterable[bytes]:
-    return map(str.encode, _find_pieces(text))
+    if text.isascii():
+        return map(str.encode, _find_pieces(text))
+    # The regex module may know letters that tiktoken still takes for symbols, or the reverse.
+    bounds = accumulate(map(len, _find_pieces(text.translate(_stand_ins))), initial=0)
+    return (text[start:stop].encode() for start, stop in pairwise(bounds))

@@ -2,10 +2,12 @@ from collections import Counter
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +48,25 @@ def test_any_text_encodes_as_in_tiktoken(name, text):
     assert bpe.encode(text) == bpe.encode(text, bpe.table(text)) == library.encode_ordinary(text)
 
 
+@pytest.fixture(scope="module")
+def recent_characters() -> str:
+    """Letters and digits too new for Python's tables, each before a suffix that tells its class."""
+    unassigned = "".join(c for c in map(chr, range(0x40000)) if category(c) == "Cn")
+    return " ".join(f"{c}'s" for c in regex.findall(r"[\p{L}\p{N}]", unassigned))
+
+
+def test_recent_characters_split_as_in_tiktoken(recent_characters):
+    bpe, library = encoders()
+    assert np.array_equal(bpe.encode(recent_characters), library.encode_ordinary(recent_characters))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_recent_characters_split_as_in_tokenizers(name, recent_characters):
+    encoder = library_encoder(Path(vocabulary_path(name)).read_bytes())
+    ids, _ = encoder.encode(pa.array([recent_characters]))
+    assert np.array_equal(ids, library_ids(name, recent_characters))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @in_memory
 @given(text=TEXTS)
