@@ -63,16 +63,15 @@ class KeyedTable:
         """The current rows, or those that a version still being written will leave."""
         return self._merge(self._scan(self._layers(unfinished))).where(self.keep)
 
-    def with_replaced_rows(self) -> DataFrame:
-        """The stored rows, also those since replaced or removed; cheaper than :meth:`read`."""
-        return reduce(DataFrame.union, self._scan(self._layers()))
+    def buckets_for(self, wanted: DataFrame) -> DataFrame:
+        """All rows in the buckets of ``wanted``'s keys, also those since replaced or removed."""
+        return reduce(DataFrame.union, self._scan_for(self._layers(), wanted))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``wanted``."""
-        layers, touched = self._layers(), None
-        if (buckets := max((layer.buckets for layer in layers), default=1)) > 1:
-            touched = [row[0] for row in wanted.select(self._bucket(buckets)).distinct().collect()]
-        found = self._filter_by_keys(self._stack(self._scan(layers, touched)), wanted, "left_semi")
+        layers = self._layers()
+        nearby = self._stack(self._scan_for(layers, wanted))
+        found = self._filter_by_keys(nearby, wanted, "left_semi")
         newest = self._newest(found) if len(layers) > 1 else found.drop(_NUMBER)
         return newest.where(self.keep)
 
@@ -109,6 +108,13 @@ class KeyedTable:
         path = version.table_path(self._listing)
         files.write_file(version.spark, path, json.dumps(listed).encode())
 
+    def _scan_for(self, layers: Sequence[_Layer], wanted: DataFrame) -> list:
+        """The layers' rows in the buckets that hold any of ``wanted``'s keys."""
+        if (buckets := max((layer.buckets for layer in layers), default=1)) == 1:
+            return self._scan(layers)
+        touched = wanted.select(self._bucket(buckets)).distinct().collect()
+        return self._scan(layers, [row[0] for row in touched])
+
     def _scan(self, layers: Sequence[_Layer], touched: Sequence[int] | None = None) -> list:
         """The layers' rows. Bucket counts are powers of two, so a bucket tells its coarser ones."""
         spark, frames = self.output.spark, []

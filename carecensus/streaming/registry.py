@@ -10,7 +10,10 @@ from carecensus.sources.output import Output
 
 
 class StoredRegistry:
-    """Each provider's current record. A merge writes only the records that it replaces."""
+    """Each provider's current record.
+
+    A merge reads only the buckets of its providers, and writes only the records that it replaces.
+    """
 
     def __init__(self, output: Output):
         self.output = output
@@ -26,7 +29,7 @@ class StoredRegistry:
         """Take over the updates that are newer than the stored records."""
         arrived = latest_updates(updates, PROVIDER_FIELDS)
         # Any update supersedes a snapshot record, so file statistics let this skip the snapshot.
-        stored = self.table.with_replaced_rows().where(F.col("version.update_id").isNotNull())
+        stored = self.table.buckets_for(updates).where(F.col("version.update_id").isNotNull())
         is_stale = (stored["npi"] == arrived["npi"]) & (stored["version"] >= arrived["version"])
         with self.output.new_version("updates") as version:
             self.table.upsert(version, arrived.join(stored, is_stale, "left_anti"))

@@ -14,6 +14,7 @@ from carecensus.sources.workspace import shared_dir
 from carecensus.streaming import counts
 from carecensus.streaming.feed import DeactivationAlerts
 from carecensus.streaming.live_count import LiveCount
+from carecensus.streaming.registry import StoredRegistry
 from tests.support import provider, rows, update, write_tables
 
 
@@ -64,6 +65,29 @@ def test_one_update_reads_and_writes_little_of_the_state(spark, tmp_path, files_
     assert rows(live.counts.read().groupBy("practice_size").count()) == [(1, 39_998), (2, 1)]
 
 
+def test_a_small_merge_opens_little_of_the_stored_registry(spark, tmp_path, files_read):
+    feed = [
+        update(1, "2017-07-01", provider(5, state="FL")),
+        update(2, "2017-06-01", provider(5, state="NY")),
+        update(3, "2017-06-01", provider(6, state="TX")),
+    ]
+    snapshot = [provider(n) for n in range(20_000)]
+    data = write_tables(tmp_path, providers=snapshot, provider_updates=feed)
+    updates = read_table(spark, data, "provider_updates")
+    registry = StoredRegistry(Output(spark, tmp_path / "out"))
+    with session_conf(spark, {BUCKET_BYTES.key: "4000"}):
+        registry.seed(read_table(spark, data, "providers"))
+        stored = set((tmp_path / "out").rglob("*.parquet"))
+        files_read.clear()
+        registry.merge(updates.where("update_id = 1"))
+        registry.merge(updates.where("update_id > 1"))
+
+    assert 0 < size_of(files_read & stored) < 0.1 * size_of(stored)
+    changed = registry.read().where("last_update_id IS NOT NULL")
+    assert rows(changed.select("last_update_id", "state")) == [(1, "FL"), (3, "TX")]
+    assert registry.read().count() == len(snapshot)
+
+
 def test_bookkeeping_does_not_grow_with_the_number_of_batches(spark, tmp_path, files_read):
     reported = spark.sql("SELECT '3000000001' AS npi, DATE '2017-01-01' AS reported_date")
     alerts = DeactivationAlerts(Output(spark, tmp_path / "out"), reported)
