@@ -34,6 +34,9 @@ _REMEMBERED_CHUNKS = _HASH_SLOTS // 3
 _REMEMBERED_CHUNK_BYTES = 32
 _CHUNKS_PER_CALL = 1024
 
+# tiktoken's pattern matcher runs out of stack on about a million white-space characters in a row.
+_MAX_RANKED_CHUNK_BYTES = 1 << 18
+
 # Can't occur in a chunk, which would have been cut before the space.
 _SEPARATOR = "\x7f \x7f"
 
@@ -148,9 +151,12 @@ def library_encoder(definition: bytes) -> ChunkEncoder:
     tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
     separator = tokenizer.token_to_id(_SEPARATOR)
     id_type = np.min_scalar_type(separator)
-    encode = _by_ranks(json.loads(definition), separator) or partial(_ids_of, tokenizer)
+    by_library = partial(_ids_of, tokenizer)
+    fastest = _by_ranks(json.loads(definition), separator) or by_library
 
     def encode_chunks(chunks: pa.Array) -> pa.Array:
+        longest = pc.max(pc.binary_length(chunks)).as_py()
+        encode = fastest if longest <= _MAX_RANKED_CHUNK_BYTES else by_library
         closed = pc.binary_join_element_wise(chunks, b"", _SEPARATOR.encode())
         ids = np.array(encode(unpack(closed)[0].tobytes().decode()), id_type)
         ends = np.flatnonzero(ids == separator) - np.arange(len(chunks))

@@ -75,6 +75,13 @@ def test_chunks_encode_as_the_whole_text_does(name, text):
     assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(name, text)
 
 
+@pytest.mark.parametrize("spaces", [250_000, 1_200_000])
+def test_a_very_long_run_of_white_space(spaces):
+    name, text = "byte_bpe_50k.json", f"before{' ' * spaces}after"
+    ids, _ = library_encoder(Path(vocabulary_path(name)).read_bytes()).encode(pa.array([text]))
+    assert np.array_equal(ids, library_ids(name, text))
+
+
 def test_an_encoder_that_must_forget_chunks_stays_exact(monkeypatch):
     monkeypatch.setattr(tokenizing, "_HASH_SLOTS", 64)
     monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 40)
