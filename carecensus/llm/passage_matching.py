@@ -36,7 +36,8 @@ class PassageMatching:
     """What counts as a repeated passage, and how many hash functions look for one.
 
     Two passages of ``min_words`` words match if the Jaccard similarity of their bags of shingles
-    reaches ``threshold``. They are verified if ``min_agreeing`` of their min-hashes are equal.
+    reaches ``threshold``. They are found if any of their min-hashes is equal, and without a search
+    if ``min_agreeing`` of them name one first holder.
     """
 
     min_words: int = 50
@@ -56,6 +57,11 @@ class PassageMatching:
         """The tokens in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def needed(self) -> int:
+        """The fewest tokens that two matching passages share."""
+        return next(n for n in range(self.width + 1) if n / (2 * self.width - n) >= self.threshold)
+
     def windows(self, batches: Batches) -> Batches:
         """Every text's compact windows. ``leading`` marks a min-hash's first window in a text."""
         for batch in text_slices(batches):
@@ -84,8 +90,9 @@ class PassageMatching:
         """Join the ranges of each document's shared windows across the hash functions.
 
         Where enough of them name one earlier source, they become ranges to verify against it, one
-        for each alignment. A range without a source is contested: each of its min-hashes is also
-        in another document, and too few of them name this place for a later copy to find it.
+        for each alignment. A range without a source has a min-hash that another document has too.
+        It is contested if all of them are such, and too few name this place for a later copy to
+        find it.
         """
         for batch in batches:
             shared, bounds = flatten(batch["shared"])
@@ -109,9 +116,11 @@ class PassageMatching:
             own_low, own_high = covered(first[own], stop[own], self.min_agreeing)
             low, high = covered(first, stop, self.hashes)
             end = len(batch) * _LANE
-            low, high = covered(np.r_[low, 0, own_high], np.r_[high, own_low, end], 2)
-            nobody = pa.nulls(len(low), pa.int64()), pa.nulls(len(low), pa.int32())
-            yield _ranges_batch(batch["doc_id"].take(low // _LANE), low, high, *nobody)
+            disputed = covered(np.r_[low, 0, own_high], np.r_[high, own_low, end], 2)
+            for (low, high), contested in ((disputed, True), (covered(first, stop), False)):
+                nobody = pa.nulls(len(low), pa.int64()), pa.nulls(len(low), pa.int32())
+                holder = batch["doc_id"].take(low // _LANE)
+                yield _ranges_batch(holder, low, high, *nobody, contested)
 
     def excerpts(self, batches: Batches) -> Batches:
         """32 bits of each token of a source's wanted passages; zeros beyond its text's ends."""
@@ -137,12 +146,13 @@ class PassageMatching:
         """Word spans ``[start, end)`` of each text that match a source's excerpt.
 
         Each contested passage that no source holds word for word comes with its fingerprint in
-        place of a source.
+        place of a source. All such passages with a shared min-hash come as regions of ``tokens``,
+        in which ``asking`` marks the starts of those that the matches don't cover.
         """
         for batch in text_slices(batches):
             tokens, bounds = self._tokens(batch)
             candidates, candidate_bounds = flatten(batch["candidates"])
-            first, starts, source, excerpt = candidates.flatten()
+            first, starts, source, excerpt, contested = candidates.flatten()
             row, starts = owners(candidate_bounds), starts.to_numpy()
             first = bounds[row] + first.to_numpy()
             # A range can overrun only if it was found in another text with the same id.
@@ -158,9 +168,13 @@ class PassageMatching:
             words = high - low + self.shingle_words - 1
             yield _spans_batch(batch, bounds, places[low], words, source=matched)
 
-            unsettled = np.zeros(len(tokens), bool)
-            unsettled[ranges(first[fits & ~sourced], starts[fits & ~sourced])] = True
-            unsettled[places[exact]] = False
+            shared = _flags(len(tokens), first[fits & ~sourced], starts[fits & ~sourced])
+            shared[places[exact]] = False
+            cut = _flags(len(tokens), places[low], high - low)
+            yield self._regions(batch, tokens, bounds, np.flatnonzero(shared), cut)
+
+            contested = fits & contested.to_numpy(zero_copy_only=False)
+            unsettled = shared & _flags(len(tokens), first[contested], starts[contested])
             places = np.flatnonzero(unsettled)
             prints = tokens[places + self.width - 1]
             for step in range(0, self.width - 1, self.shingle_words):
@@ -168,15 +182,15 @@ class PassageMatching:
             prints = prints.view(np.int64)
             yield _spans_batch(batch, bounds, places, self.min_words, fingerprint=prints)
 
-    def merge(self, batches: Batches) -> Batches:
-        """Unite each text's matches into ``spans`` of a passage's length, with their sources."""
+    def merge(self, batches: Batches, shortest: int) -> Batches:
+        """Unite each text's matches into ``spans`` of at least ``shortest`` words."""
         for batch in batches:
             matches, bounds = flatten(batch["matches"])
             start, end, source = map(np.asarray, matches.flatten())
             row, rows = owners(bounds), np.arange(len(bounds))
             start, end = row * _LANE + start, row * _LANE + end
             spans = np.stack(covered(start, end))
-            low, high = spans = spans[:, spans[1] - spans[0] >= self.min_words]
+            low, high = spans = spans[:, spans[1] - spans[0] >= shortest]
             used = np.flatnonzero(np.searchsorted(low, end) > np.searchsorted(high, start, "right"))
             used = used[_lanes(source[used], row[used])[1]]
             spans = pa.StructArray.from_arrays(list(spans % _LANE), ["start", "end"])
@@ -192,14 +206,25 @@ class PassageMatching:
     def _tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return Words.of(batch["text"], lower=True).shingles(self.shingle_words)
 
+    def _regions(self, batch: pa.RecordBatch, tokens, bounds, starts, cut) -> pa.RecordBatch:
+        """The stretches of tokens that the passages at ``starts`` make up."""
+        so_far, asking = offsets(cut), np.zeros(len(tokens), bool)
+        asking[starts] = so_far[starts + self.width] - so_far[starts] < self.width
+        low = np.searchsorted(bounds, starts, "right") * _LANE + starts
+        low, high = covered(low, low + self.width)
+        low, sizes = low % _LANE, high - low
+        places, ends = ranges(low, sizes), offsets(sizes)
+        content = {"tokens": tokens[places].view(np.int64), "asking": asking[places]}
+        content = {name: as_lists(flat, ends) for name, flat in content.items()}
+        return _spans_batch(batch, bounds, low, sizes + self.shingle_words - 1, **content)
+
     def _compare(self, ours: np.ndarray, theirs: np.ndarray, bounds: np.ndarray) -> tuple:
         """Compare aligned excerpts, passage by passage.
 
         Returns the starts of the equal passages, and the token ranges that the matching ones
         cover once the tokens that the source lacks are trimmed from their ends.
         """
-        width, excerpt = self.width, owners(bounds)
-        needed = next(n for n in range(width + 1) if n / (2 * width - n) >= self.threshold)
+        width, needed, excerpt = self.width, self.needed, owners(bounds)
         starts = ranges(bounds[:-1], np.diff(bounds) - width + 1)
 
         def per_passage(flags: np.ndarray) -> np.ndarray:
@@ -215,7 +240,7 @@ class PassageMatching:
         for done in range(0, len(unsure), SLICE_ROWS):
             some = unsure[done : done + SLICE_ROWS]
             a, b = (sliding_window_view(side, width)[starts[some]] for side in (ours, theirs))
-            matches[some] = _bag_overlap(a, b) >= needed
+            matches[some] = bag_overlap(a, b) >= needed
 
         known, matched = np.flatnonzero(known), starts[matches]
         lane = excerpt[matched] * _LANE
@@ -225,7 +250,7 @@ class PassageMatching:
         return starts[equal == width], low % _LANE, high % _LANE
 
 
-def _bag_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def bag_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row by row, the size of the intersection of two multisets."""
 
     def numbered(rows: np.ndarray) -> np.ndarray:
@@ -246,10 +271,17 @@ def _lanes(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lane, order[opens]
 
 
-def _ranges_batch(doc_id, low: np.ndarray, high: np.ndarray, source, shift) -> pa.RecordBatch:
+def _flags(size: int, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    flags = np.zeros(size, bool)
+    flags[ranges(first, lengths)] = True
+    return flags
+
+
+def _ranges_batch(doc_id, low, high, source, shift, contested: bool = False) -> pa.RecordBatch:
     first, starts = (low % _LANE).astype(np.int32), (high - low).astype(np.int32)
     return pa.record_batch(
         {"doc_id": doc_id, "first": first, "starts": starts, "source": source, "shift": shift}
+        | {"contested": np.full(len(low), contested)}
     )
 
 
@@ -258,4 +290,6 @@ def _spans_batch(batch: pa.RecordBatch, bounds, places, words, **evidence) -> pa
     start, absent = places - bounds[row], pa.nulls(len(row), pa.int64())
     text = {name: batch[name].take(row) for name in ("doc_id", "text_hash")}
     spans = {"start": start, "end": start + words, "source": absent, "fingerprint": absent}
-    return pa.record_batch(text | spans | evidence)
+    lists = {"tokens": pa.int64(), "asking": pa.bool_()}
+    lists = {name: pa.nulls(len(row), pa.list_(kind)) for name, kind in lists.items()}
+    return pa.record_batch(text | spans | lists | evidence)

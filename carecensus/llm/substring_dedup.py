@@ -7,9 +7,13 @@
 4. Those are verified against the source's tokens.
 
 A still earlier document with only a part of a passage can draw its pointers away. Such contested
-passages are compared by fingerprint, so that no word-for-word repeat is ever missed.
+passages are compared by fingerprint, so that no word-for-word repeat is ever missed. What is then
+still uncut is searched for among all distinct earlier variants. A near repeat can be missed only if
+none of its min-hashes equals its source's, whatever other documents hold.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from carecensus.distributed.joins import spread_join
 from carecensus.llm.arrays import flatten, ranges
 from carecensus.llm.passage_matching import PassageMatching
+from carecensus.llm.passage_search import asking_passages, match_variants
 from carecensus.llm.runtime import (
     attach,
     batch_function,
@@ -34,13 +39,18 @@ _WINDOWS = (
     "min_hash long, function int, doc_id long, centre int, before int, starts int, "
     "unique boolean, leading boolean"
 )
-_CANDIDATES = "doc_id long, first int, starts int, source long, shift int"
+_CANDIDATES = "doc_id long, first int, starts int, source long, shift int, contested boolean"
 _EXCERPTS = "source long, source_first int, starts int, excerpt binary"
-_VERIFIED = "doc_id long, text_hash long, start long, end long, source long, fingerprint long"
+_VERIFIED = (
+    "doc_id long, text_hash long, start long, end long, source long, fingerprint long, "
+    "tokens array<long>, asking array<boolean>"
+)
 _MERGED = (
     "doc_id long, text_hash long, spans array<struct<start: long, end: long>>, "
     "source_ids array<long>"
 )
+_TEXT = ["doc_id", "text_hash"]
+_SPAN = [*_TEXT, "start", "end"]
 
 
 def cut_repeated_passages(
@@ -88,35 +98,82 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     verified = _verify(texts, _candidates(texts, matching), matching)
-    contested = verified.where("source IS NULL").drop("source")
+    contested = verified.where("fingerprint IS NOT NULL").select(*_SPAN, "fingerprint")
     first_holders = _first_holders(contested, "fingerprint")
     repeats = spread_join(contested, first_holders, ["fingerprint"]).where("source < doc_id")
-    per_text = (
-        verified.where("source IS NOT NULL")
-        .unionByName(repeats)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "end", "source")).alias("matches"))
+    sourced = verified.where("source IS NOT NULL").select(*_SPAN, "source")
+    matches = sourced.union(store(repeats.select(*_SPAN, "source")))
+    regions = verified.where("tokens IS NOT NULL").select(*_TEXT, "start", "tokens", "asking")
+    matches = _with_near_repeats(texts, regions, matches, matching)
+    return store(_merged(matches, matching, matching.min_words).where(F.size("spans") > 0))
+
+
+def _merged(matches: DataFrame, matching: PassageMatching, shortest: int) -> DataFrame:
+    found = F.collect_set(F.struct("start", "end", "source")).alias("matches")
+    merge = partial(matching.merge, shortest=shortest)
+    return map_batches(matches.groupBy(*_TEXT).agg(found), merge, _MERGED)
+
+
+def _with_near_repeats(
+    texts: DataFrame, regions: DataFrame, matches: DataFrame, matching: PassageMatching
+) -> DataFrame:
+    """Add the matches of the regions' uncovered passages, with whichever earlier document."""
+    token = F.posexplode("tokens").alias("offset", "token")
+    held = regions.select("doc_id", "start", token).withColumn("at", F.expr("start + offset"))
+    first_place = F.min_by("at", "doc_id").alias("at")
+    firsts = store(_first_holders(held, "token", first_place, F.count("*").alias("holders")))
+    unsettled = regions.where(F.array_contains("asking", True))
+    known = (
+        spread_join(unsettled.select(*_TEXT, "start", token), firsts.drop("at"), ["token"])
+        .where("source < doc_id")
+        .groupBy(*_TEXT, "start")
+        .agg(F.collect_set(F.struct("offset", "holders")).alias("known"))
+        .where(F.size("known") >= matching.needed)
     )
-    return store(map_batches(per_text, matching.merge, _MERGED).where(F.size("spans") > 0))
+    unsettled = store(unsettled.join(known, [*_TEXT, "start"]))
+
+    # The first holders of its rarest tokens mostly settle a passage, so few meet all the others.
+    for holders in (firsts, held.withColumnRenamed("doc_id", "source")):
+        spans = _merged(matches, matching, 1).drop("source_ids")
+        asking = store(asking_passages(unsettled.join(spans, _TEXT, "left"), matching))
+        if asking.isEmpty():
+            break
+        variants = _variants(texts, holders.select("token", "source", "at"), asking, matching)
+        matches = matches.union(store(match_variants(asking, variants, matching)))
+    return matches
 
 
 @stores_result
-def _verify(texts: DataFrame, candidates: DataFrame, matching: PassageMatching) -> DataFrame:
-    """Bring each candidate its source's excerpt, which is cut once however many ask for it."""
-    wanted = (
-        candidates.where("source IS NOT NULL")
-        .groupBy(F.col("source").alias("doc_id"))
-        .agg(F.collect_set(F.struct("source_first", "starts")).alias("wanted"))
+def _variants(
+    texts: DataFrame, holders: DataFrame, asking: DataFrame, matching: PassageMatching
+) -> DataFrame:
+    """The distinct excerpts around each token that is looked up, each with its first source."""
+    probes = asking.select(F.explode("probes").alias("token")).distinct()
+    first = (F.col("at") - matching.width + 1).cast("int")
+    around = {"source_first": first, "starts": F.lit(matching.width)}
+    places = store(attach(holders, probes, ["token"], "left_semi").withColumns(around))
+    excerpts = _with_excerpts(texts, places, matching)
+    return store(excerpts.groupBy("token", "excerpt").agg(F.min("source").alias("source")))
+
+
+def _with_excerpts(texts: DataFrame, places: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Bring each row its source's excerpt, which is cut once however many ask for it."""
+    wanted = places.groupBy(F.col("source").alias("doc_id")).agg(
+        F.collect_set(F.struct("source_first", "starts")).alias("wanted")
     )
     sources = attach(texts, wanted, ["doc_id"], "inner")
     excerpts = map_batches(sources, matching.excerpts, _EXCERPTS).distinct()
-    sourced = spread_join(
-        candidates.where("source IS NOT NULL"), excerpts, ["source", "source_first", "starts"]
-    )
+    return spread_join(places, excerpts, ["source", "source_first", "starts"])
+
+
+@stores_result
+def _verify(texts: DataFrame, candidates: DataFrame, matching: PassageMatching) -> DataFrame:
+    sourced = _with_excerpts(texts, candidates.where("source IS NOT NULL"), matching)
+    candidate = F.struct("first", "starts", "source", "excerpt", "contested")
     per_document = (
         sourced.unionByName(candidates.where("source IS NULL"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "starts", "source", "excerpt")).alias("candidates"))
+        .agg(F.collect_list(candidate).alias("candidates"))
     )
     suspects = attach(texts, candidates.select("doc_id").distinct(), ["doc_id"], "left_semi")
     to_verify = suspects.join(per_document, "doc_id").withColumn("text_hash", F.xxhash64("text"))

@@ -116,6 +116,17 @@ def test_repeats_are_found_although_earlier_documents_hold_all_their_parts(spark
     assert_cuts_are_whole_and_founded(docs, cut_repeated_passages(frame_of(spark, docs)))
 
 
+def test_near_repeats_are_found_although_earlier_documents_hold_parts(spark):
+    texts = []
+    for n in range(20):
+        words = prose(50, f"near {n}").split()
+        changed = [*words[:25], "changed", *words[26:]]
+        texts += map(" ".join, (words[:45], words[6:], words, changed))
+    cut = cut_repeated_passages(frame_of(spark, [embedded(p, n) for n, p in enumerate(texts)]))
+    shorter = cut.where("n_removed_words > 0").select("doc_id", "removed_spans", "source_ids")
+    assert rows(shorter) == [(n, [(30, 80)], [n - 1]) for n in range(3, 80, 4)]
+
+
 def test_collages_of_a_few_phrases(spark):
     rng = random.Random(0)
     phrases = [prose(rng.randint(3, 30), n) for n in range(8)] + ["again " * 25 + "and again"]
