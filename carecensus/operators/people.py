@@ -7,7 +7,8 @@ same at a sole practice and at a head office:
 1. They have the same profile of credentials and specialty codes, and their names are equal up to a
    typing error in one of the two.
 2. Their profiles differ, but their names are that close and no third colleague competes for the
-   match. A changed letter in a first name doesn't count here, as it is how relatives differ.
+   match, by fitting either in name and fields too. Records that rule 1 joins are one colleague.
+   A changed letter in a first name doesn't count here, as it is how relatives differ.
 3. One has an initial, and of the colleagues who fit it best, all have the same first name.
 
 Links of the last two kinds must also stand up to the records' other fields.
@@ -28,6 +29,9 @@ from carecensus.sources.workspace import materialize, stores_result
 # So many leading characters of a specialty code name its profession.
 _PROFESSION_LENGTH = 2
 
+_NAME = ["first", "last"]
+_FIELDS = ["credentials", "professions", "phone", "suite"]
+
 
 def resolve_people(providers: DataFrame) -> DataFrame:
     """The individual providers, each with ``person_id`` and that person's ``registrations``.
@@ -50,13 +54,17 @@ def resolve_people(providers: DataFrame) -> DataFrame:
 def _linked_registrations(individuals: DataFrame) -> DataFrame:
     people = materialize(_describe(individuals)).dropna(subset=["last", "first"])
     staff = people.withColumn("place", F.explode(F.array("street", "phone"))).dropna(subset="place")
-    candidates = _only_pairs(staff).union(_initials(staff))
+    candidates = _initials(staff)
     for end in ("src", "dst"):
         records = people.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_record"))
         candidates = candidates.join(records, end)
     a, b = F.col("src_record"), F.col("dst_record")
-    confirmed = candidates.where((_is_initial(a["first"]) | _close(a, b)) & _consistent(a, b))
-    edges = _same_profile(staff).union(confirmed.select("src", "dst"))
+    confirmed = candidates.where(_consistent(a, b)).select("src", "dst")
+    alike = connected_components(_same_profile(staff))
+    colleagues = staff.join(alike, "node", "left").select(
+        "place", *_NAME, *_FIELDS, F.coalesce("component", "node").alias("person")
+    )
+    edges = confirmed.union(_only_pairs(colleagues)).union(alike.select("node", "component"))
     return connected_components(edges).join(people, "node").select("npi", "component")
 
 
@@ -100,18 +108,72 @@ def _same_profile(staff: DataFrame) -> DataFrame:
     return links_by_spelling(staff.select("node", F.inline(F.array(*sides))))
 
 
-def _only_pairs(staff: DataFrame) -> DataFrame:
-    """Candidates for rule 2: the only two colleagues with some first, last or full name."""
-    names = (["first"], [F.lit(0), "last"], ["first", F.lit(0), "last"])
-    blocks = F.array(*(F.xxhash64("place", *name) for name in names))
+def _only_pairs(colleagues: DataFrame) -> DataFrame:
+    """Rule 2: two persons who are each other's only match at some place.
+
+    Records that are equal in all that is compared make one kind, and meet the others only once.
+    """
+    records = materialize(
+        colleagues.select(
+            *("place", "person", *_NAME),
+            F.xxhash64("place", "first", F.lit(0), "last").alias("name"),
+            F.xxhash64(F.to_json(F.struct("place", *_NAME, *_FIELDS))).alias("kind"),
+            F.struct(*_FIELDS).alias("fields"),
+        )
+    )
+    kinds = materialize(
+        records.groupBy("name", "kind", "fields").agg(_first_three("person").alias("persons"))
+    )
+    others = kinds.select(F.col("name").alias("other"), F.col("fields").alias("theirs"), "persons")
+    asking = spread_join(kinds.drop("persons"), _close_names(records), ["name"])
+    matches = (
+        spread_join(materialize(asking), others, ["other"])
+        .where(_consistent(F.col("fields"), F.col("theirs")))
+        .select("kind", F.explode("persons").alias("person"))
+        .groupBy("kind")
+        .agg(_first_three("person").alias("matches"))
+        .where(F.size("matches") > 1)
+    )
     return (
-        staff.where(~_is_initial(F.col("first")))
-        .select("node", F.explode(blocks).alias("block"))
-        .groupBy("block")
-        .agg(F.min("node").alias("src"), F.max("node").alias("dst"), F.count("*").alias("bearers"))
-        .where(F.col("bearers") == 2)
+        spread_join(records, matches, ["kind"])
+        .select("place", "person", F.explode("matches").alias("match"))
+        .where(F.col("match") != F.col("person"))
+        .groupBy("place", "person")
+        .agg(F.min("match").alias("match"), F.max("match").alias("rival"))
+        .where(F.col("match") == F.col("rival"))
+        .withColumns({"src": F.least("person", "match"), "dst": F.greatest("person", "match")})
+        .groupBy("place", "src", "dst")
+        .agg((F.min("person") != F.max("person")).alias("mutual"))
+        .where("mutual")
         .select("src", "dst")
+    )
+
+
+def _first_three(person: str) -> Column:
+    """Enough persons to tell whether one of them has no match, one, or several."""
+    return F.slice(F.sort_array(F.collect_set(person)), 1, 3)
+
+
+def _close_names(records: DataFrame) -> DataFrame:
+    """Each ``name`` with itself and with every ``other`` name at its place that is close to it."""
+    sides = (
+        F.struct(
+            F.xxhash64("place", F.lit(shared), shared).alias("block"), F.col(compared).alias("word")
+        )
+        for shared, compared in (("last", "first"), ("first", "last"))
+    )
+    names = records.select("name", "place", *_NAME).distinct()
+    keyed = (
+        names.select(F.struct("name", *_NAME).alias("a"), F.inline(F.array(*sides)))
+        .withColumn("pattern", F.explode(spellings(F.col("word"), F.lit(MOSTLY_SHARED))))
+        .select("a", F.xxhash64("block", "pattern").alias("key"))
+    )
+    return (
+        keyed.join(keyed.withColumnRenamed("a", "b"), "key")
+        .where((F.col("a.name") != F.col("b.name")) & _close(F.col("a"), F.col("b")))
+        .select("a.name", F.col("b.name").alias("other"))
         .distinct()
+        .union(names.select("name", "name"))
     )
 
 

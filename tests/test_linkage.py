@@ -146,6 +146,41 @@ def test_namesakes_at_a_crowded_address_stay_apart_and_their_copies_are_found(sp
     assert persons_found(spark, data) == {frozenset({"x", "y"}), frozenset({"7", "z"})}
 
 
+def test_only_a_colleague_who_fits_too_competes_for_a_match(spark, tmp_path):
+    doctor = {"credential": "MD", "code_1": "207R"}
+    retrained = {"credential": "MD, PhD", "code_1": "208D"}
+    registry = [
+        person("a1", "OSKAR", "BRELIN", **doctor),
+        person("a2", "OSKAR", "BRELIN", **doctor),
+        person("a3", "OSKAR", "BRELLIN", **retrained),
+        person("same first name", "OSKAR", "TANNIK", **doctor),
+        person("same surname", "MELKA", "BRELIN", **doctor),
+        person("other profession", "OSKAR", "BRELIN", credential="RN", code_1="163W"),
+        person("either of two", "JORVIN", "VELMORA", credential="MD, RN"),
+        person("rival 1", "JORVIN", "VELMRA", **doctor),
+        person("rival 2", "JORVIN", "VELMORRA", credential="RN", code_1="163W"),
+    ]
+    found = persons_found(spark, write_tables(tmp_path, providers=registry))
+    assert found == {frozenset({"a1", "a2", "a3"})}
+
+
+def test_copies_with_another_credential_are_found_at_the_head_office(spark, sample_root, tmp_path):
+    registry = read_rows(sample_root / "sf0.01", "providers")
+    named = [row for row in registry if len(row["first_name"] or "") > 2 and row["address_line1"]]
+    ((office, _),) = Counter(row["address_line1"] for row in named).most_common(1)
+    bearers = Counter((row["first_name"], row["last_name"], row["address_line1"]) for row in named)
+    staff = [row for row in named if row["address_line1"] == office and row["credential"]]
+    sole = [row for row in staff if bearers[row["first_name"], row["last_name"], office] == 1]
+    copies = [
+        row
+        | {"npi": f"x{row['npi']}", "credential": f"{row['credential']}, MBA"}
+        | {"last_name": row["last_name"] + row["last_name"][-1]}
+        for row in random.Random(0).sample(sole, 60)
+    ]
+    persons = persons_found(spark, write_tables(tmp_path, providers=registry + copies))
+    assert sum(f"x{npi}" in npis for npis in persons for npi in npis) >= 0.95 * 60
+
+
 DISGUISES = {
     "same": lambda first, last: (first, last.title()),
     "initial": lambda first, last: (f"{first[0]}.", last),
