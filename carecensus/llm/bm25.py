@@ -19,12 +19,14 @@ K1, B = 1.2, 0.75
 class CorpusStatistics:
     idf: np.ndarray
     mean_words: float
+    # The idf of a term that only one document has.
+    sole_idf: float
 
     @classmethod
     def of(cls, frequencies: np.ndarray, documents: int, words: int) -> "CorpusStatistics":
-        frequencies = np.minimum(frequencies, documents)
-        idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
-        return cls(idf.astype(np.float32), max(words, 1) / max(documents, 1))
+        frequencies = np.minimum(np.append(frequencies, 1), documents)
+        idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
+        return cls(idf[:-1], max(words, 1) / max(documents, 1), idf[-1])
 
 
 class ShardIndex:

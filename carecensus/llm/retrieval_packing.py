@@ -1,10 +1,13 @@
 """Packing documents into training sequences so that related ones share a sequence.
 
-1. A first pass counts the corpus's BM25 statistics and the bytes under each routing term. That is
-   a weighted min-hash of a document's words, so documents with many words in common tend to agree.
-2. The routes are laid end to end and cut into shards of equal size, a crowded one into many.
+1. A first pass counts the corpus's BM25 statistics. A document's route is a series of min-hashes of
+   its words, weighted by count and rarity, so documents that share rare words tend to agree.
+2. The documents are put in the order of their routes and cut into shards of about equal size. Those
+   with one min-hash are told apart by the next, and only those with the same route by chance.
 3. Each shard gets an inverted index. A seed document opens a sequence, and its best unused
    neighbours fill it. The document that overflows is the seed of the next sequence.
+
+The search is approximate: a neighbour in another shard is no candidate.
 """
 
 from collections import Counter, defaultdict
@@ -12,19 +15,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.llm.arrays import exponential, mix, offsets, pack, unpack
+from carecensus.llm.arrays import exponential, mix, offsets, pack, run_starts, unpack
 from carecensus.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, ShardIndex
 from carecensus.llm.runtime import Batches, id_and_text, map_batches, runs, text_slices
 from carecensus.llm.tokenizing import ID_TYPE, broadcast_vocabulary, library_encoder
 from carecensus.llm.words import Bags, Words
 
-_ROUTES = 1 << 16
 _COUNTER_PARTS = 64
 
+# A place is a route and a draw. Its bytes compare as those numbers do, one after the other.
+_ROUTE_HASHES = 4
+_PLACE = np.dtype([("route", ">u4", _ROUTE_HASHES), ("draw", ">u8")])
+_PLACE_BYTES = f"S{_PLACE.itemsize}"
+
+# The shards' bounds come from a sample of about so many documents for each.
+_SAMPLED_PER_SHARD = 256
+
 # What a document weighs in a shard beyond its text, so that empty ones fill shards too.
 _ROW_BYTES = 256
 
@@ -61,27 +72,27 @@ def pack_by_retrieval(
     """
     spark = docs.sparkSession
     texts = id_and_text(docs)
-    statistics, route_bounds = _count_corpus(texts)
-    corpus = spark.sparkContext.broadcast((statistics, route_bounds))
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    corpus = spark.sparkContext.broadcast(_count_corpus(texts))
+    shard_bounds = spark.sparkContext.broadcast(_shard_bounds(keyed, corpus, shard_bytes))
     definition = broadcast_vocabulary(spark, tokenizer_path)
 
     def prepare(batches: Batches) -> Batches:
         encoder, copies = library_encoder(definition.value), Counter()
         for batch in text_slices(batches):
             ids, bounds = encoder.encode(batch["text"], end_id)
-            placed = _place(batch, corpus.value[1], shard_bytes, copies)
+            placed = _place(batch, corpus.value, shard_bounds.value, copies)
             yield pa.record_batch(placed | {"tokens": np.diff(bounds), "ids": pack(ids, bounds)})
 
     def fill(batches: Batches) -> Batches:
         # All texts are encoded by now, and the indexes can use the encoder's memory.
         library_encoder.cache_clear()
         for shard in runs(batches, "shard"):
-            yield _pack_shard(shard, corpus.value[0], sequence_tokens, query_terms)
+            yield _pack_shard(shard, corpus.value, sequence_tokens, query_terms)
 
-    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     # Shards are dealt out in turn, which loads the tasks more evenly than their hashes would.
     most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(int(route_bounds[-1]) // shard_bytes + 1, most_tasks)
+    tasks = min(len(shard_bounds.value) + 1, most_tasks)
     task = (F.col("shard") % tasks).cast("int")
     shards = map_batches(keyed, prepare, _PREPARED).repartitionById(tasks, task)
     return map_batches(shards.sortWithinPartitions("shard", "doc_id", "draw"), fill, _PIECES)
@@ -103,30 +114,23 @@ def padded_sequences(pieces: DataFrame, *, pad_id: int, sequence_tokens: int = 2
     return joined.withColumn("ids", ids)
 
 
-def _describe(texts: pa.Array) -> tuple[Bags, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's terms, its number of words, its route, and its weight in bytes."""
+def _describe(texts: pa.Array) -> tuple[Bags, np.ndarray]:
+    """Each text's terms and its number of words."""
     words = Words.of(texts, lower=True)
-    terms = Bags.of(words.hashes(), words.bounds, bits=32)
-    # A positive float orders like its bits, whose lowest can carry the route along.
-    races = (exponential(mix(terms.elements)) / terms.counts).view(np.uint64)
-    races ^= (races ^ terms.elements) & (_ROUTES - 1)
-    routes, worded = np.zeros(len(texts), np.int64), np.diff(terms.bounds) > 0
-    routes[worded] = np.minimum.reduceat(races, terms.bounds[:-1][worded]) & (_ROUTES - 1)
-    return terms, np.diff(words.bounds), routes, np.diff(words.text_bounds) + _ROW_BYTES
+    return Bags.of(words.hashes(), words.bounds, bits=32), np.diff(words.bounds)
 
 
-def _count_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """The corpus's statistics and its routes' bounds in bytes, from a fixed number of counters."""
-    counters = np.zeros(FREQUENCY_SLOTS + _ROUTES + 2, np.int64)
-    size, sections = len(counters), [FREQUENCY_SLOTS, FREQUENCY_SLOTS + _ROUTES]
+def _count_corpus(texts: DataFrame) -> CorpusStatistics:
+    """The corpus's statistics, from a fixed number of counters."""
+    counters = np.zeros(FREQUENCY_SLOTS + 2, np.int64)
+    size, sections = len(counters), [FREQUENCY_SLOTS]
 
     def count(batches: Batches) -> Batches:
         counted = np.zeros(size, np.int64)
-        frequencies, route_bytes, totals = np.split(counted, sections)
+        frequencies, totals = np.split(counted, sections)
         for batch in text_slices(batches):
-            terms, words, routes, weights = _describe(batch["text"])
+            terms, words = _describe(batch["text"])
             np.add.at(frequencies, terms.elements.view(np.int64) & (FREQUENCY_SLOTS - 1), 1)
-            np.add.at(route_bytes, routes, weights)
             totals += len(batch), words.sum()
         if totals.any():
             yield from _counter_rows(enumerate(np.array_split(counted, _COUNTER_PARTS)))
@@ -143,26 +147,67 @@ def _count_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     parts = np.array_split(counters, _COUNTER_PARTS)
     for part, counts in map_batches(counted, add_up, schema).collect():
         parts[part] += np.frombuffer(counts, np.int64)
-    frequencies, route_bytes, totals = np.split(counters, sections)
-    return CorpusStatistics.of(frequencies, *totals), offsets(route_bytes)
+    frequencies, totals = np.split(counters, sections)
+    return CorpusStatistics.of(frequencies, *totals)
 
 
 def _counter_rows(parts) -> Batches:
     return (pa.record_batch({"part": [part], "counts": [sums.tobytes()]}) for part, sums in parts)
 
 
-def _place(batch: pa.RecordBatch, route_bounds: np.ndarray, shard_bytes: int, copies: Counter):
-    """Index a slice's texts and give each a random place on its route, and so a shard."""
-    terms, words, routes, _ = _describe(batch["text"])
+def _shard_bounds(keyed: DataFrame, corpus: Broadcast, shard_bytes: int) -> np.ndarray:
+    """The places at which the shards after the first begin, from a sample drawn by size."""
+    step = max(shard_bytes // _SAMPLED_PER_SHARD, 1)
+
+    def sample(batches: Batches) -> Batches:
+        copies = Counter()
+        for batch in text_slices(batches):
+            draws = _draws(batch, copies)
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
+            if len(chosen := np.flatnonzero(draws % step < sizes)):
+                terms, _ = _describe(batch["text"].take(chosen))
+                places = pa.array(_places(terms, draws[chosen], corpus.value).tolist(), pa.binary())
+                yield pa.record_batch({"place": places, "bytes": np.maximum(sizes[chosen], step)})
+
+    sampled = map_batches(keyed, sample, "place binary, bytes long").toArrow()
+    places = sampled["place"].to_numpy().astype(_PLACE_BYTES)
+    order = np.argsort(places)
+    shards = offsets(sampled["bytes"].to_numpy()[order])[:-1] // shard_bytes
+    return places[order[run_starts(shards)][1:]]
+
+
+def _places(terms: Bags, draws: np.ndarray, statistics: CorpusStatistics) -> np.ndarray:
+    """Each text's route and draw, as bytes by which the texts are put in order."""
+    places, worded = np.zeros(len(draws), _PLACE), np.diff(terms.bounds) > 0
+    idf = statistics.idf[terms.elements & (FREQUENCY_SLOTS - 1)]
+    # A term of one document leads to no neighbour, so it wins only where there is no other.
+    weights = np.where(idf < statistics.sole_idf, terms.counts * idf**2, 1e-30)
+    for function in range(_ROUTE_HASHES):
+        # A positive float orders like its bits, whose lowest can carry the term along.
+        races = (exponential(mix(terms.elements, function + 1)) / weights).view(np.uint64)
+        races ^= (races ^ terms.elements) & 0xFFFFFFFF
+        winners = np.minimum.reduceat(races, terms.bounds[:-1][worded])
+        places["route"][worded, function] = winners.astype(np.uint32)
+    places["draw"] = draws
+    return places.view(_PLACE_BYTES)
+
+
+def _draws(batch: pa.RecordBatch, copies: Counter) -> np.ndarray:
     # Further copies of a row are numbered by task, so that they don't all draw the same place.
     numbers, task = [], TaskContext.get().partitionId()
     for key in batch["key"].to_pylist():
         numbers.append((task << 32) + copies[key] if copies[key] else 0)
         copies[key] += 1
-    draws = (mix(batch["key"].to_numpy().view(np.uint64), np.array(numbers)) >> 1).view(np.int64)
-    route_bytes = np.maximum(route_bounds[routes + 1] - route_bounds[routes], 1)
+    return (mix(batch["key"].to_numpy().view(np.uint64), np.array(numbers)) >> 1).view(np.int64)
+
+
+def _place(
+    batch: pa.RecordBatch, statistics: CorpusStatistics, shard_bounds: np.ndarray, copies: Counter
+):
+    """Index a slice's texts and give each the shard of its place."""
+    (terms, words), draws = _describe(batch["text"]), _draws(batch, copies)
     return {
-        "shard": (route_bounds[routes] + draws % route_bytes) // shard_bytes,
+        "shard": np.searchsorted(shard_bounds, _places(terms, draws, statistics), "right"),
         "doc_id": batch["doc_id"],
         "draw": draws,
         "words": words,

@@ -86,6 +86,14 @@ def test_sequences_keep_to_a_topic_however_the_input_is_divided(spark):
     assert sorted(pack(docs.repartition(3), **options).collect()) == sorted(pieces)
 
 
+def test_rare_words_bring_documents_together_however_often_a_common_one_stands(spark):
+    texts = [" ".join(["the"] * 200 + [f"rare{n // 2}x{k}" for k in range(5)]) for n in range(400)]
+    pieces = pack(frame_of(spark, texts), shard_bytes=22_000).collect()
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    parted = sum(shard[n] != shard[n + 1] for n in range(0, 400, 2))
+    assert max(shard.values()) >= 15 and parted <= max(shard.values())
+
+
 def test_a_crowd_of_equal_rows_is_spread_over_shards(spark):
     pieces = pack(frame_of(spark, [(5, "same")] * 2000), shard_bytes=52_200).collect()
     sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
