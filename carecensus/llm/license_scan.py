@@ -12,8 +12,9 @@ templates' words, or 0 for any other word, which can't add to an overlap.
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecensus.functions.arrays import literal_array
@@ -42,7 +43,8 @@ def scan_licenses(
     ``first_word`` and ``last_word`` at which one starts (from 0; null without any), the phrases'
     ``base_labels``, ``labels`` with those of the matched templates too (both sorted and joined by
     commas), and as ``score`` the best match's containment, or 0. Of a family's templates that
-    match a block, the best contained counts, then the longest, then the first by label.
+    match the same words of a block, the one most nearly in their order counts, then the best
+    contained, then the longest, then the first by label. Separate notices keep their labels.
 
     Only A-Z are lower-cased. A null text has no words. Every row is scanned on its own text,
     whether its id is null or repeated.
@@ -52,13 +54,12 @@ def scan_licenses(
     nowhere = F.array().cast("array<struct<start: long, label: string>>")
     coded = join.encode(docs, F.concat(nowhere, *places).alias("places"))
 
-    ranking = Window.partitionBy("row", "block_start", "family").orderBy(
-        F.desc("containment"), F.desc("overlap"), "label"
-    )
+    match = F.struct("label", "containment", "overlap", join.stands().alias("stands"))
     matched = (
         join.matches(coded)
-        .withColumn("place", F.row_number().over(ranking))
-        .where("place = 1")
+        .groupBy("row", "block_start", "family")
+        .agg(F.collect_list(match).alias("rivals"))
+        .select("row", F.inline(_unbeaten(F.col("rivals"))))
         .groupBy("row")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
     )
@@ -85,7 +86,7 @@ def matching_blocks(
     one, however the text is broken into lines.
     """
     join = _TemplateJoin(templates, threshold)
-    return join.matches(join.encode(docs)).drop("row")
+    return join.matches(join.encode(docs)).drop("row", "codes", "wording")
 
 
 class _TemplateJoin:
@@ -100,7 +101,8 @@ class _TemplateJoin:
         # Short words tend to be the frequent ones, and are found soonest at the front.
         self._vocabulary = sorted(set().union(*notices), key=lambda word: (len(word), word))
         code_of = {word: code for code, word in enumerate(self._vocabulary, start=1)}
-        self._code_sets = [{code_of[word] for word in notice} for notice in notices]
+        self._wordings = [[code_of[word] for word in notice] for notice in notices]
+        self._code_sets = list(map(set, self._wordings))
 
     def encode(self, docs: DataFrame, *from_words: Column) -> DataFrame:
         """Store ``(row, doc_id, n_words, codes)``, and further columns made from the ``words``."""
@@ -133,12 +135,52 @@ class _TemplateJoin:
             # A pair may meet on several words; it is counted at the rarest that the two share.
             .where((F.size(common) >= F.col("needed")) & (F.array_min(common) == F.col("rank")))
             .select(
-                *("row", "doc_id", "block_start", "label", "family"),
+                *("row", "doc_id", "block_start", "label", "family", "codes", "wording"),
                 F.size(common).alias("overlap"),
                 (F.size(common) / F.size("template_ranks")).alias("containment"),
             )
         )
 
+    def stands(self) -> Column:
+        """Where in its block a match stands: the ``(fit, first, last)`` that fit its wording best.
+
+        A stretch of the template's length fits by the share of the template's pairs of adjacent
+        words that it has. It reaches from the first word of those pairs to the last.
+        """
+        base, length = F.lit(len(self._vocabulary) + 1).cast("long"), F.size("wording") - 1
+
+        def pairs(codes: str) -> Column:
+            return F.transform(codes, lambda code, at: code * base + F.get(codes, at + 1))
+
+        distinct_pairs = F.size(F.array_distinct(F.array_compact(pairs("wording"))))
+
+        def stretches(hits: Column) -> Column:
+            def stretch(own: Column) -> Column:
+                return F.struct(
+                    (F.size(F.array_distinct(own["pair"])) / distinct_pairs).alias("fit"),
+                    F.array_min(own["at"]).alias("first"),
+                    (F.array_max(own["at"]) + 1).alias("last"),
+                )
+
+            def from_hit(first: Column) -> Column:
+                return F.filter(hits, lambda hit: (hit.at - first.at).between(0, length - 1))
+
+            return F.transform(F.transform(hits, from_hit), stretch)
+
+        def hits(wanted: Column) -> Column:
+            placed = F.transform(
+                pairs("codes"), lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))
+            )
+            return F.filter(placed, lambda one: F.array_contains(wanted, one.pair))
+
+        def best(every: Column) -> Column:
+            fittest = F.filter(every, lambda one: one.fit == F.array_max(every["fit"]))
+            whole = F.lit(0.0).alias("fit"), F.lit(0).alias("first"), F.size("codes").alias("last")
+            return F.when(F.size(every) > 0, fittest).otherwise(F.array(F.struct(*whole)))
+
+        # Each step gets its input as a lambda's variable, which is evaluated only once.
+        return reduce(F.transform, (hits, stretches, best), F.array(pairs("wording")))[0]
+
     def _needed(self, size: int) -> int:
         """The least overlap that meets the threshold for a template of so many distinct words."""
         return next(shared for shared in range(size + 1) if shared / size >= self._threshold)
@@ -156,9 +198,12 @@ class _TemplateJoin:
         stride, rank_of = self._stride, literal_array(ranks, "int")
 
         def block(start: Column) -> Column:
-            codes = F.array_distinct(F.array_remove(F.slice("codes", start + 1, 2 * stride), 0))
+            words = F.slice("codes", start + 1, 2 * stride)
+            codes = F.array_distinct(F.array_remove(words, 0))
             ordered = F.sort_array(F.transform(codes, lambda code: rank_of[code]))
-            return F.struct(start.alias("block_start"), ordered.alias("ranks"))
+            return F.struct(
+                start.alias("block_start"), ordered.alias("ranks"), words.alias("codes")
+            )
 
         last_start = F.greatest(F.size("codes") - stride - 1, F.lit(0))
         # Blocks are cut within the row, or each exploded row would carry a copy of the whole text.
@@ -172,15 +217,37 @@ class _TemplateJoin:
     def _template_prefixes(self, spark: SparkSession, ranks: list[int]) -> DataFrame:
         """A row for each word of each template's prefix: one more than a match may lack."""
         rows = []
-        for (label, family, _), codes in zip(self._templates, self._code_sets):
-            own, needed = sorted(ranks[code] for code in codes), self._needed(len(codes))
+        for (label, family, _), wording in zip(self._templates, self._wordings):
+            own = sorted(ranks[code] for code in set(wording))
+            needed = self._needed(len(own))
             described = {"label": label, "family": family, "template_ranks": own, "needed": needed}
+            described["wording"] = wording
             rows += [{"rank": rank, **described} for rank in own[: len(own) - needed + 1]]
-        fields = "rank: int, label: string, family: string, template_ranks: array<int>, needed: int"
+        fields = (
+            "rank: int, label: string, family: string, template_ranks: array<int>, needed: int, "
+            "wording: array<int>"
+        )
         constant = literal_array(rows, f"struct<{fields}>")
         return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
+def _unbeaten(rivals: Column) -> Column:
+    """The matches of a family in a block that stand somewhere where no better one does."""
+
+    def merit(match: Column, stand: Column) -> Column:
+        order = -stand.fit, -match.containment, -match.overlap, match.label
+        return F.struct(*(value.alias(f"by_{n}") for n, value in enumerate(order)))
+
+    def beaten(match: Column, ours: Column) -> Column:
+        def beats(rival: Column, theirs: Column) -> Column:
+            same_words = (theirs["first"] <= ours["last"]) & (ours["first"] <= theirs["last"])
+            return same_words & (merit(rival, theirs) < merit(match, ours))
+
+        return F.exists(rivals, lambda rival: F.exists(rival.stands, lambda at: beats(rival, at)))
+
+    return F.filter(rivals, lambda match: F.exists(match.stands, lambda at: ~beaten(match, at)))
+
+
 def _words_of(text: str) -> list[str]:
     return list(filter(None, re.split(SEPARATORS, text.encode().lower().decode())))
 

@@ -74,3 +74,15 @@ def test_notices_get_their_own_label_wherever_they_stand(spark):
     scanned = rows(scan_licenses(frame_of(spark, texts)).select("doc_id", "labels", "score"))
     assert [labels for _, labels, _ in scanned] == list(notices.values())
     assert [score for _, _, score in scanned] == [1, 1, 1, 1, 7 / 8, 18 / 19, 0]
+
+
+def test_separate_notices_of_one_family_keep_their_labels(spark):
+    cc, gnu = "Licensed under CC {} 4.0.", "Licensed under the GNU {} General Public License."
+    notices = {
+        f"{cc.format('BY-SA')} Images {cc.format('BY-NC')}": "cc-by,cc-by-nc,cc-by-sa",
+        f"{cc.format('BY-NC-SA')} {cc.format('BY-ND')}": "cc-by,cc-by-nc-sa,cc-by-nd",
+        f"{cc.format('BY-NC-SA')} {cc.format('BY-NC-SA')}": "cc-by,cc-by-nc-sa",
+        f"{gnu.format('Lesser')} {gnu.format('Affero')}": "agpl,gpl,lgpl",
+    }
+    scanned = rows(scan_licenses(frame_of(spark, list(notices))).select("doc_id", "labels"))
+    assert [labels for _, labels in scanned] == list(notices.values())
