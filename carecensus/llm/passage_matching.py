@@ -126,21 +126,18 @@ class PassageMatching:
         """32 bits of each token of a source's wanted passages; zeros beyond its text's ends."""
         for batch in text_slices(batches):
             tokens, bounds = self._tokens(batch)
-            wanted, wanted_bounds = flatten(batch["wanted"])
-            first, starts = (field.to_numpy() for field in wanted.flatten())
-            row, sizes = owners(wanted_bounds), starts + self.width - 1
-            places, holder = ranges(bounds[row] + first, sizes), np.repeat(row, sizes)
-            inside = (places >= bounds[holder]) & (places < bounds[holder + 1])
-            excerpt = np.zeros(len(places), np.uint32)
-            excerpt[inside] = tokens[places[inside]]
-            yield pa.record_batch(
-                {
-                    "source": batch["doc_id"].take(row),
-                    "source_first": first,
-                    "starts": starts,
-                    "excerpt": pack(excerpt, offsets(sizes)),
-                }
-            )
+            all_wanted, wanted_bounds = flatten(batch["wanted"])
+            rows = owners(wanted_bounds)
+            for done in range(0, len(rows), SLICE_ROWS):
+                wanted = pa.RecordBatch.from_struct_array(all_wanted[done : done + SLICE_ROWS])
+                first, starts = (wanted[name].to_numpy() for name in ("source_first", "starts"))
+                row, sizes = rows[done : done + SLICE_ROWS], starts + self.width - 1
+                places, holder = ranges(bounds[row] + first, sizes), np.repeat(row, sizes)
+                inside = (places >= bounds[holder]) & (places < bounds[holder + 1])
+                excerpt = np.zeros(len(places), np.uint32)
+                excerpt[inside] = tokens[places[inside]]
+                wanted = wanted.append_column("source", batch["doc_id"].take(row))
+                yield wanted.append_column("excerpt", pack(excerpt, offsets(sizes)))
 
     def verify(self, batches: Batches) -> Batches:
         """Word spans ``[start, end)`` of each text that match a source's excerpt.

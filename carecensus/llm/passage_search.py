@@ -9,32 +9,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import HotKeys
-from carecensus.llm.arrays import (
-    as_lists,
-    flatten,
-    offsets,
-    owners,
-    pack,
-    ranges,
-    run_starts,
-    unpack,
-)
-from carecensus.llm.passage_matching import PassageMatching, bag_overlap
-from carecensus.llm.runtime import SLICE_ROWS, Batches, batch_function, map_batches, slices
+from carecensus.distributed.joins import spread_join
+from carecensus.llm.arrays import as_lists, flatten, offsets, owners, pack, ranges
+from carecensus.llm.passage_alignment import TRIMS, align_tiles
+from carecensus.llm.passage_matching import PassageMatching
+from carecensus.llm.runtime import SLICE_ROWS, Batches, map_batches, store
+from carecensus.llm.tiles import all_tiles
+from carecensus.sources.workspace import stores_result
 
-_ASKING = (
-    "doc_id long, text_hash long, first long, passage binary, ours array<long>, probes array<long>"
-)
-_MATCHES = "doc_id long, text_hash long, start long, end long, source long"
+_ASKING = "doc_id long, text_hash long, first long, passage binary, probes array<long>"
 
-# The variants around one token are spread over tasks beyond this many.
-_HOT_VARIANTS = 500
+# The passages and the stretches of one token are spread over tasks in blocks of this many bytes.
+_BLOCK_BYTES = 2 << 20
 
-_SIGNATURE_LONGS = 8
+_COUNT_RANGE = 1 << 32
+
+
+def known_token(offset: Column, holders: Column) -> Column:
+    """An element of ``known``. One number is much cheaper to collect than a pair of them."""
+    return offset.cast("long") * _COUNT_RANGE + F.least(holders, F.lit(_COUNT_RANGE - 1))
 
 
 def asking_passages(regions: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -46,26 +42,45 @@ def asking_passages(regions: DataFrame, matching: PassageMatching) -> DataFrame:
     return map_batches(regions, partial(_ask, matching), _ASKING)
 
 
+@stores_result
 def match_variants(asking: DataFrame, variants: DataFrame, matching: PassageMatching) -> DataFrame:
-    """The spans that match an earlier ``(token, excerpt, source)``, each with its first source."""
-    probes = asking.withColumn("token", F.explode("probes")).drop("probes")
-    sign = batch_function(asking.sparkSession, _signatures, "array<long>")
-    signed = variants.withColumn("theirs", sign("excerpt"))
-    pairs = HotKeys.find(variants, ["token"], _HOT_VARIANTS).join(signed, probes)
-    # Each bit that only the passage has stands for a token that the excerpt lacks.
-    lacking = sum(F.expr(f"bit_count(ours[{n}] & ~theirs[{n}])") for n in range(_SIGNATURE_LONGS))
-    pairs = pairs.where("source < doc_id").where(lacking <= matching.width - matching.needed)
-    matches = map_batches(pairs.drop("ours", "theirs"), partial(_match, matching), _MATCHES)
-    spans = matches.groupBy("doc_id", "text_hash", "start", "end")
-    return spans.agg(F.min("source").alias("source"))
+    """The spans that match an earlier ``(token, excerpt, centres, source)``, with the first source.
+
+    Equal passages are looked up once, for the last document that has them, and equal variants
+    stand for their first source.
+    """
+    probes = asking.withColumn("token", F.explode("probes"))
+    probes = probes.withColumn("id", F.xxhash64("token", "passage"))
+    passages = probes.groupBy("id", "token", F.col("passage").alias("content"))
+    stretches = variants.withColumn("id", F.xxhash64("token", "excerpt", "centres"))
+    stretches = stretches.groupBy("id", "token", F.col("excerpt").alias("content"), "centres")
+    payloads = store(
+        passages.agg(F.max("doc_id").alias("doc_id")).unionByName(
+            stretches.agg(F.min("source").alias("doc_id")), allowMissingColumns=True
+        )
+    )
+    members = payloads.withColumns({"group": F.col("token"), "size": F.length("content")})
+    tiles = all_tiles(members, _BLOCK_BYTES, F.col("centres").isNull()).drop("group")
+    placed = tiles.join(payloads.drop("token"), "id").where("probe OR centres IS NOT NULL")
+    placed = placed.repartition("tile").sortWithinPartitions("tile")
+    trims = map_batches(placed, partial(align_tiles, matching), TRIMS)
+    trims = trims.groupBy("id", "head", "tail").agg(F.min("source").alias("source"))
+    start = (F.col("first") + F.col("head")).alias("start")
+    end = (F.col("first") + matching.min_words - F.col("tail")).alias("end")
+    return store(
+        spread_join(probes.select("id", "doc_id", "text_hash", "first"), trims, ["id"])
+        .where("source < doc_id")
+        .groupBy("doc_id", "text_hash", start, end)
+        .agg(F.min("source").alias("source"))
+    )
 
 
 def _ask(matching: PassageMatching, batches: Batches) -> Batches:
     width, needed = matching.width, matching.needed
     for batch in batches:
         tokens, bounds = map(np.asarray, flatten(batch["tokens"]))
-        known, known_bounds = flatten(batch["known"])
-        offset, counts = map(np.asarray, known.flatten())
+        known, known_bounds = map(np.asarray, flatten(batch["known"]))
+        offset, counts = np.divmod(known, _COUNT_RANGE)
         holders = np.zeros(len(tokens), np.int64)
         holders[bounds[owners(known_bounds)] + offset] = counts
         so_far = offsets(holders > 0)
@@ -92,7 +107,6 @@ def _ask(matching: PassageMatching, batches: Batches) -> Batches:
                     "text_hash": batch["text_hash"].take(row),
                     "first": first,
                     "passage": passages,
-                    "ours": _signatures(passages),
                     "probes": as_lists(own[probed], offsets(probed.sum(axis=1))),
                 }
             ).filter(probed.any(axis=1))
@@ -108,48 +122,3 @@ def _span_numbers(batch: pa.RecordBatch, bounds: np.ndarray, matching: PassageMa
     numbers = np.zeros(bounds[-1], np.int64)
     numbers[ranges(low, high - low)] = owners(offsets(high - low)) + 1
     return numbers
-
-
-def _signatures(packed: pa.Array) -> pa.Array:
-    """For each row, a bit set in which each of its tokens has set one bit."""
-    tokens, bounds = unpack(packed, np.uint32)
-    bits = np.zeros((len(packed), 64 * _SIGNATURE_LONGS), bool)
-    bits[owners(bounds), tokens % bits.shape[1]] = True
-    return as_lists(np.packbits(bits).view(np.int64), np.arange(len(bounds)) * _SIGNATURE_LONGS)
-
-
-def _match(matching: PassageMatching, batches: Batches) -> Batches:
-    """Compare each passage with its excerpt at every alignment, and keep the best that matches."""
-    width, needed = matching.width, matching.needed
-    for batch in (batch[rows] for batch in batches for rows in slices(batch["excerpt"])):
-        ours = unpack(batch["passage"], np.uint32)[0].reshape(len(batch), -1)
-        theirs = unpack(batch["excerpt"], np.uint32)[0].reshape(len(batch), -1)
-        so_far = np.pad(_among(theirs, ours).cumsum(axis=1), ((0, 0), (1, 0)))
-        row, shift = np.nonzero(so_far[:, width:] - so_far[:, :-width] >= needed)
-        theirs, overlap = sliding_window_view(theirs, width, axis=1), np.zeros(len(row), int)
-        for done in range(0, len(row), SLICE_ROWS):
-            some = slice(done, done + SLICE_ROWS)
-            overlap[some] = bag_overlap(ours[row[some]], theirs[row[some], shift[some]])
-        best = np.lexsort((-overlap, row))[run_starts(row)]
-        best = best[overlap[best] >= needed]
-        matched = batch.take(row[best])
-        held = _among(ours[row[best]], theirs[row[best], shift[best]])
-        yield pa.record_batch(
-            {
-                "doc_id": matched["doc_id"],
-                "text_hash": matched["text_hash"],
-                **_trimmed(matched["first"].to_numpy(), held, matching),
-                "source": matched["source"],
-            }
-        )
-
-
-def _among(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row, which of ``a``'s tokens ``b`` has too."""
-    return (a[:, None, :] == b[:, :, None]).any(axis=1)
-
-
-def _trimmed(first: np.ndarray, held: np.ndarray, matching: PassageMatching) -> dict:
-    """The words of each passage from its first held token to its last."""
-    end = first + matching.min_words - held[:, ::-1].argmax(axis=1)
-    return {"start": first + held.argmax(axis=1), "end": end}

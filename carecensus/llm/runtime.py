@@ -106,13 +106,13 @@ def runs(batches: Batches, key: str) -> Batches:
         yield _drain(parts)
 
 
-def coalesced(batches: Iterable[pa.RecordBatch]) -> Batches:
+def coalesced(batches: Iterable[pa.RecordBatch], least_rows: int = SLICE_ROWS) -> Batches:
     """Join many tiny batches of narrow rows, each of which would cost a message to the JVM."""
     parts, rows = [], 0
     for batch in filter(len, batches):
         parts.append(batch)
         rows += len(batch)
-        if rows >= SLICE_ROWS:
+        if rows >= least_rows:
             yield _drain(parts)
             rows = 0
     if parts:

@@ -16,13 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import spread_join
 from carecensus.llm.arrays import flatten, ranges
 from carecensus.llm.passage_matching import PassageMatching
-from carecensus.llm.passage_search import asking_passages, match_variants
+from carecensus.llm.passage_search import asking_passages, known_token, match_variants
 from carecensus.llm.runtime import (
     attach,
     batch_function,
@@ -33,14 +33,13 @@ from carecensus.llm.runtime import (
     valid_text,
 )
 from carecensus.llm.words import Words
-from carecensus.sources.workspace import stores_result
+from carecensus.sources.workspace import release, stores_result
 
 _WINDOWS = (
     "min_hash long, function int, doc_id long, centre int, before int, starts int, "
     "unique boolean, leading boolean"
 )
 _CANDIDATES = "doc_id long, first int, starts int, source long, shift int, contested boolean"
-_EXCERPTS = "source long, source_first int, starts int, excerpt binary"
 _VERIFIED = (
     "doc_id long, text_hash long, start long, end long, source long, fingerprint long, "
     "tokens array<long>, asking array<boolean>"
@@ -52,6 +51,12 @@ _MERGED = (
 _TEXT = ["doc_id", "text_hash"]
 _SPAN = [*_TEXT, "start", "end"]
 
+# The occurrences of a token within a section of so many words share one excerpt.
+_SECTION_WORDS = 256
+
+# So many of a matching passage's tokens must show when regions are screened.
+_SCREENED_TOKENS = 4
+
 
 def cut_repeated_passages(
     docs: DataFrame, matching: PassageMatching = PassageMatching()
@@ -118,19 +123,10 @@ def _with_near_repeats(
     texts: DataFrame, regions: DataFrame, matches: DataFrame, matching: PassageMatching
 ) -> DataFrame:
     """Add the matches of the regions' uncovered passages, with whichever earlier document."""
-    token = F.posexplode("tokens").alias("offset", "token")
-    held = regions.select("doc_id", "start", token).withColumn("at", F.expr("start + offset"))
+    held = regions.select("doc_id", "start", _tokens()).withColumn("at", F.expr("start + offset"))
     first_place = F.min_by("at", "doc_id").alias("at")
     firsts = store(_first_holders(held, "token", first_place, F.count("*").alias("holders")))
-    unsettled = regions.where(F.array_contains("asking", True))
-    known = (
-        spread_join(unsettled.select(*_TEXT, "start", token), firsts.drop("at"), ["token"])
-        .where("source < doc_id")
-        .groupBy(*_TEXT, "start")
-        .agg(F.collect_set(F.struct("offset", "holders")).alias("known"))
-        .where(F.size("known") >= matching.needed)
-    )
-    unsettled = store(unsettled.join(known, [*_TEXT, "start"]))
+    unsettled = _with_known(regions.where(F.array_contains("asking", True)), firsts, matching)
 
     # The first holders of its rarest tokens mostly settle a passage, so few meet all the others.
     for holders in (firsts, held.withColumnRenamed("doc_id", "source")):
@@ -139,31 +135,84 @@ def _with_near_repeats(
         if asking.isEmpty():
             break
         variants = _variants(texts, holders.select("token", "source", "at"), asking, matching)
-        matches = matches.union(store(match_variants(asking, variants, matching)))
+        matches = matches.union(match_variants(asking, variants, matching))
+        release(asking)
     return matches
 
 
+def _tokens() -> Column:
+    return F.posexplode("tokens").alias("offset", "token")
+
+
 @stores_result
+def _with_known(regions: DataFrame, firsts: DataFrame, matching: PassageMatching) -> DataFrame:
+    """The regions with enough tokens ``known`` from earlier documents for a match."""
+    regions = _screened(regions, firsts, matching)
+    known = (
+        spread_join(regions.select(*_TEXT, "start", _tokens()), firsts.drop("at"), ["token"])
+        .where("source < doc_id")
+        .groupBy(*_TEXT, "start")
+        .agg(F.collect_set(known_token(F.col("offset"), F.col("holders"))).alias("known"))
+        .where(F.size("known") >= matching.needed)
+    )
+    return store(regions.join(known, [*_TEXT, "start"]))
+
+
+def _screened(regions: DataFrame, firsts: DataFrame, matching: PassageMatching) -> DataFrame:
+    """The regions that can hold a match, judged by every few tokens so that less is shuffled.
+
+    No match is lost: a passage lacks no more of these tokens than it may lack in all.
+    """
+    slack = matching.width - matching.needed
+    step = max(matching.width // (slack + _SCREENED_TOKENS), 1)
+    tokens = regions.select("doc_id", "start", _tokens())
+    hopeful = (
+        spread_join(tokens.where(F.col("offset") % step == 0), firsts, ["token"])
+        .where("source < doc_id")
+        .groupBy("doc_id", "start")
+        .count()
+        .where(F.col("count") >= matching.width // step - slack)
+    )
+    return store(attach(regions, hopeful.drop("count"), ["doc_id", "start"], "left_semi"))
+
+
 def _variants(
     texts: DataFrame, holders: DataFrame, asking: DataFrame, matching: PassageMatching
 ) -> DataFrame:
-    """The distinct excerpts around each token that is looked up, each with its first source."""
+    """The excerpts around each token that is looked up.
+
+    ``centres`` are the places of the token in an excerpt, counted from the first of them.
+    """
     probes = asking.select(F.explode("probes").alias("token")).distinct()
-    first = (F.col("at") - matching.width + 1).cast("int")
-    around = {"source_first": first, "starts": F.lit(matching.width)}
-    places = store(attach(holders, probes, ["token"], "left_semi").withColumns(around))
-    excerpts = _with_excerpts(texts, places, matching)
-    return store(excerpts.groupBy("token", "excerpt").agg(F.min("source").alias("source")))
+    sections = (
+        attach(holders, probes, ["token"], "left_semi")
+        .groupBy("token", "source", F.floor(F.col("at") / _SECTION_WORDS))
+        .agg(F.min("at").alias("low"), F.sort_array(F.collect_set("at")).alias("places"))
+    )
+    places = sections.select(
+        "token",
+        "source",
+        (F.col("low") - matching.width + 1).cast("int").alias("source_first"),
+        (F.array_max("places") - F.col("low") + matching.width).cast("int").alias("starts"),
+        F.transform("places", lambda at: (at - F.col("low")).cast("int")).alias("centres"),
+    )
+    return _excerpts(texts, places, matching)
 
 
 def _with_excerpts(texts: DataFrame, places: DataFrame, matching: PassageMatching) -> DataFrame:
     """Bring each row its source's excerpt, which is cut once however many ask for it."""
+    place = ["source", "source_first", "starts"]
+    return spread_join(places, _excerpts(texts, places.select(place), matching).distinct(), place)
+
+
+def _excerpts(texts: DataFrame, places: DataFrame, matching: PassageMatching) -> DataFrame:
+    """The distinct places, each with its ``excerpt`` from every text of its source."""
+    details = places.drop("source")
     wanted = places.groupBy(F.col("source").alias("doc_id")).agg(
-        F.collect_set(F.struct("source_first", "starts")).alias("wanted")
+        F.collect_set(F.struct(*details.columns)).alias("wanted")
     )
-    sources = attach(texts, wanted, ["doc_id"], "inner")
-    excerpts = map_batches(sources, matching.excerpts, _EXCERPTS).distinct()
-    return spread_join(places, excerpts, ["source", "source_first", "starts"])
+    schema = ", ".join([*map(" ".join, details.dtypes), "source long", "excerpt binary"])
+    return map_batches(attach(texts, wanted, ["doc_id"], "inner"), matching.excerpts, schema)
 
 
 @stores_result

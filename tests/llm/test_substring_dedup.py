@@ -2,13 +2,16 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carecensus.llm import jobs
+from carecensus.llm import jobs, passage_search, substring_dedup
 from carecensus.llm.arrays import offsets
 from carecensus.llm.compact_windows import compact_windows
+from carecensus.llm.passage_alignment import first_sources
+from carecensus.llm.passage_matching import PassageMatching
 from carecensus.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
 from tests.llm.corpus import frame_of, prose, reworded, shingles_of, words_of
 from tests.support import read_rows, rows
@@ -127,6 +130,57 @@ def test_near_repeats_are_found_although_earlier_documents_hold_parts(spark):
     assert rows(shorter) == [(n, [(30, 80)], [n - 1]) for n in range(3, 80, 4)]
 
 
+@pytest.mark.parametrize("small_tiles", [False, True])
+def test_a_run_of_one_word_is_searched_as_one_excerpt(spark, monkeypatch, small_tiles):
+    # Made-up junk. The first run is too short to be a source, so all the others are searched.
+    runs = [44, *(45 + n % 5 for n in range(30)), 120]
+    texts = [embedded(" ".join(["la"] * run), n) for n, run in enumerate(runs)]
+    searched = []
+
+    def match_and_count(asking, variants, matching):
+        searched.append(variants.count())
+        return passage_search.match_variants(asking, variants, matching)
+
+    monkeypatch.setattr(substring_dedup, "match_variants", match_and_count)
+    if small_tiles:
+        monkeypatch.setattr(passage_search, "_BLOCK_BYTES", 4000)
+    shorter = cut_repeated_passages(frame_of(spark, texts)).where("n_removed_words > 0")
+    assert rows(shorter.select("doc_id", "removed_spans", "source_ids")) == [(31, [(30, 150)], [1])]
+    assert max(searched) == len(runs)
+
+
+_TOKENS = st.lists(st.integers(1, 4), min_size=16, max_size=16)
+
+
+@settings(database=None, deadline=None)
+@given(
+    st.lists(st.tuples(_TOKENS, st.none() | st.sets(st.integers(0, 5), min_size=1)), min_size=9),
+    st.integers(1, 6),
+    st.sampled_from([0.3, 0.6, 1.0]),
+)
+def test_alignment_finds_the_first_source_of_every_trim(members, width, threshold):
+    matching, expected = PassageMatching(width, 1, threshold), {}
+    passages = {n: tokens[:width] for n, (tokens, centres) in enumerate(members) if not centres}
+    for n, passage in passages.items():
+        for source, (tokens, centres) in list(enumerate(members))[n % 2 : n : 2]:
+            for centre in centres or ():
+                windows = [tokens[start : start + width] for start in range(centre, centre + width)]
+                shared = [(Counter(passage) & Counter(window)).total() for window in windows]
+                if max(shared) >= matching.needed:
+                    held = [token in windows[np.argmax(shared)] for token in passage]
+                    expected.setdefault((n, held.index(True), held[::-1].index(True)), source)
+
+    tile = [
+        {"id": n, "doc_id": n, "tile": n % 2, "probe": not centres, "target": True}
+        | {"content": np.array(passages.get(n, tokens), np.uint32).tobytes()}
+        for n, (tokens, centres) in enumerate(members)
+    ]
+    lists = pa.array([centres and sorted(centres) for _, centres in members], pa.list_(pa.int32()))
+    tile = pa.RecordBatch.from_pylist(tile).append_column("centres", lists)
+    found = first_sources(matching, tile)
+    assert {tuple(row[:3]): row[3] for row in zip(*found.to_pydict().values())} == expected
+
+
 def test_collages_of_a_few_phrases(spark):
     rng = random.Random(0)
     phrases = [prose(rng.randint(3, 30), n) for n in range(8)] + ["again " * 25 + "and again"]
