@@ -5,7 +5,7 @@ changed, added or dropped, or two neighbours swapped. The patterns are join keys
 with one key are tied to the first of them, so the work grows with the records and not their pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import spread_join
@@ -68,3 +68,42 @@ def links_by_spelling(mentions: DataFrame) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
+
+
+def close_words(mentions: DataFrame) -> DataFrame:
+    """For the distinct ``(block, word)`` rows, each ``other`` word of the block one error away.
+
+    ``shared`` is the share of letters by which :func:`spellings` judges the two, and
+    ``changed_letter`` says that the error is of that kind. Such words are equal once a letter is
+    left out of one or both. That is done after the shuffle, which so carries each word only once.
+    """
+    word, gap = F.col("word"), F.col("gap")
+    rest = F.when(gap == 0, word).otherwise(F.overlay(word, F.lit(""), gap, 1))
+    pairs = (
+        mentions.repartition("block")
+        .withColumn("mentions", F.count("*").over(Window.partitionBy("block")))
+        .where("mentions > 1")
+        .select("block", "word")
+        .distinct()
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(word))))
+        .groupBy(F.xxhash64("block", rest), "block")
+        .agg(F.collect_list(F.struct(word, gap)).alias("alike"))
+        .where(F.size("alike") > 1)
+        .withColumn("a", F.explode("alike"))
+        .select("block", "a", F.explode("alike").alias("b"))
+    )
+    changed = F.expr("a.gap = b.gap")
+    added = F.expr("a.gap = 0 OR b.gap = 0")
+    moved = F.expr("abs(a.gap - b.gap) = 1 AND substr(a.word, a.gap, 1) = substr(b.word, b.gap, 1)")
+    longer = F.greatest(F.length("a.word"), F.length("b.word"))
+    return (
+        pairs.where((F.col("a.word") != F.col("b.word")) & (changed | added | moved))
+        .select(
+            "block",
+            "a.word",
+            F.col("b.word").alias("other"),
+            F.when(changed | added, F.try_divide(longer - 1, longer)).otherwise(1).alias("shared"),
+            changed.alias("changed_letter"),
+        )
+        .distinct()
+    )

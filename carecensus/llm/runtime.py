@@ -16,9 +16,8 @@ from pyspark.sql.types import StructType
 
 from carecensus.distributed.joins import should_broadcast
 from carecensus.llm.arrays import offsets
-from carecensus.session import session_conf
 from carecensus.sources.files import write_file
-from carecensus.sources.workspace import materialize, new_work_folder
+from carecensus.sources.workspace import new_work_folder, store
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,7 +26,6 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
@@ -125,12 +123,6 @@ def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return whole
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Materialize a frame, and free the disk that its shuffles took."""
-    with session_conf(frame.sparkSession, _REMOVE_SHUFFLE_FILES):
-        return materialize(frame)
-
-
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join wide rows with a narrow table, which is broadcast if it measures small enough.
 

@@ -12,6 +12,9 @@ same at a sole practice and at a head office:
 3. One has an initial, and of the colleagues who fit it best, all have the same first name.
 
 Links of the last two kinds must also stand up to the records' other fields.
+
+Most records have no colleague of a like name. Hashes of the names single out those that do, and
+only these are compared. Each step frees its shuffle files before the next begins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +22,12 @@ from pyspark.sql import functions as F
 
 from carecensus.distributed.graphs import connected_components
 from carecensus.distributed.joins import spread_join
-from carecensus.distributed.spelling import MOSTLY_SHARED, links_by_spelling, spellings
+from carecensus.distributed.spelling import MOSTLY_SHARED, close_words
 from carecensus.functions.addresses import normalize_field
 from carecensus.functions.identifiers import clean_phone
 from carecensus.functions.text import ascii_upper, plain_capitals
 from carecensus.schema import CODE_COLUMNS, ORGANISATION
-from carecensus.sources.workspace import materialize, stores_result
+from carecensus.sources.workspace import materialize, release, store, stores_result
 
 # So many leading characters of a specialty code name its profession.
 _PROFESSION_LENGTH = 2
@@ -52,20 +55,19 @@ def resolve_people(providers: DataFrame) -> DataFrame:
 
 @stores_result
 def _linked_registrations(individuals: DataFrame) -> DataFrame:
-    people = materialize(_describe(individuals)).dropna(subset=["last", "first"])
-    staff = people.withColumn("place", F.explode(F.array("street", "phone"))).dropna(subset="place")
-    candidates = _initials(staff)
-    for end in ("src", "dst"):
-        records = people.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_record"))
-        candidates = candidates.join(records, end)
-    a, b = F.col("src_record"), F.col("dst_record")
-    confirmed = candidates.where(_consistent(a, b)).select("src", "dst")
-    alike = connected_components(_same_profile(staff))
-    colleagues = staff.join(alike, "node", "left").select(
-        "place", *_NAME, *_FIELDS, F.coalesce("component", "node").alias("person")
-    )
-    edges = confirmed.union(_only_pairs(colleagues)).union(alike.select("node", "component"))
-    return connected_components(edges).join(people, "node").select("npi", "component")
+    described = materialize(_describe(individuals))
+    named = described.dropna(subset=_NAME)
+    close = _close_names(_staff(named), "place")
+    sought = _sought_by_initials(_staff(named))
+    people = _with_like_colleagues(named, close, sought)
+    release(described)
+
+    alike = connected_components(_same_profile(_staff(people)))
+    labelled = store(people.join(alike, "node", "left"))
+    colleagues = _staff(labelled).withColumn("person", F.coalesce("component", "node"))
+    edges = _initials(people, sought).union(_only_pairs(colleagues, close))
+    edges = edges.union(alike.select("node", "component"))
+    return store(connected_components(edges).join(people, "node").select("npi", "component"))
 
 
 def _describe(individuals: DataFrame) -> DataFrame:
@@ -95,47 +97,97 @@ def _is_initial(name: Column) -> Column:
     return F.length(name) == 1
 
 
-def _same_profile(staff: DataFrame) -> DataFrame:
-    """Rule 1. The profile and one name make the block, in which the other name is compared."""
-    sides = (
-        F.struct(
-            F.xxhash64("place", "profile", F.lit(shared), shared).alias("block"),
-            F.col(compared).alias("word"),
-            F.when(~_is_initial(F.col(compared)), F.col("least_shared")).alias("least_shared"),
+def _staff(people: DataFrame) -> DataFrame:
+    """Each record once for every ``place`` at which it works."""
+    return people.withColumn("place", F.explode(F.array("street", "phone"))).dropna(subset="place")
+
+
+def _part_hash(part: str, word: Column | str) -> Column:
+    return F.xxhash64(F.lit(part), word)
+
+
+def _name_hash(*scope: str, first: Column | str = "first", last: Column | str = "last") -> Column:
+    """A hash of a name within a scope, from which either part can be taken out again."""
+    name = _part_hash("first", first).bitwiseXOR(_part_hash("last", last))
+    return name.bitwiseXOR(F.xxhash64(*scope))
+
+
+def _abbreviated(*scope: str, last: str = "last") -> Column:
+    return _name_hash(*scope, first=F.substring("first", 1, 1), last=last)
+
+
+def _close_names(staff: DataFrame, *scope: str) -> DataFrame:
+    """Each ``name`` with every ``other`` in its scope that differs by one error in one part."""
+
+    def differing_in(part: str) -> DataFrame:
+        block = _name_hash(*scope).bitwiseXOR(_part_hash(part, part))
+        return close_words(staff.select(block.alias("block"), F.col(part).alias("word"))).select(
+            F.col("block").bitwiseXOR(_part_hash(part, "word")).alias("name"),
+            F.col("block").bitwiseXOR(_part_hash(part, "other")).alias("other"),
+            "shared",
+            (_is_initial(F.col("word")) | _is_initial(F.col("other"))).alias("in_initial"),
+            (F.col("changed_letter") & F.lit(part == "first")).alias("like_relatives"),
         )
-        for shared, compared in (("last", "first"), ("first", "last"))
+
+    return store(differing_in("first")).union(store(differing_in("last")))
+
+
+@stores_result
+def _with_like_colleagues(people: DataFrame, close: DataFrame, sought: DataFrame) -> DataFrame:
+    """The records that any rule can link, going by their names and places alone."""
+
+    def bearers(name: Column) -> DataFrame:
+        return _staff(people).select("node", name.alias("name"))
+
+    def among(rows: DataFrame, names: DataFrame) -> DataFrame:
+        return store(spread_join(rows, names.distinct(), ["name"], "left_semi").select("node"))
+
+    full = bearers(_name_hash("place"))
+    repeated = store(full.groupBy("name").count().where("count > 1").select("name"))
+    nodes = among(full, repeated.union(close.select("name")))
+    nodes = nodes.union(among(bearers(_abbreviated("place")), sought.select("name")))
+    return store(people.join(nodes, "node", "left_semi"))
+
+
+@stores_result
+def _same_profile(staff: DataFrame) -> DataFrame:
+    """Rule 1. A name's bearers are tied to the first of them, who stands for them all."""
+    scope = ("place", "profile")
+    close = _close_names(staff, *scope).where("name < other AND NOT in_initial")
+    bearers = staff.select("node", "least_shared", _name_hash(*scope).alias("name"))
+    repeated = bearers.groupBy("name").count().where("count > 1").select("name")
+    names = repeated.union(close.select(F.explode(F.array("name", "other")))).distinct()
+    bearers = store(spread_join(bearers, names, ["name"], "left_semi"))
+    anchors = bearers.groupBy("name").agg(
+        F.min("node").alias("dst"), F.max("least_shared").alias("least")
+    )
+    equal = spread_join(bearers, anchors, ["name"]).where("node != dst").select("node", "dst")
+    misspelled = (
+        close.join(anchors.select(F.col("name").alias("other"), F.col("dst").alias("src")), "other")
+        .join(anchors, "name")
+        .where("shared >= least")
     )
-    return links_by_spelling(staff.select("node", F.inline(F.array(*sides))))
+    return store(misspelled.select("src", "dst").union(equal))
 
 
-def _only_pairs(colleagues: DataFrame) -> DataFrame:
+@stores_result
+def _only_pairs(colleagues: DataFrame, close: DataFrame) -> DataFrame:
     """Rule 2: two persons who are each other's only match at some place.
 
     Records that are equal in all that is compared make one kind, and meet the others only once.
     """
     records = materialize(
         colleagues.select(
-            *("place", "person", *_NAME),
-            F.xxhash64("place", "first", F.lit(0), "last").alias("name"),
+            F.xxhash64("place").alias("place"),
+            "person",
+            _name_hash("place").alias("name"),
             F.xxhash64(F.to_json(F.struct("place", *_NAME, *_FIELDS))).alias("kind"),
             F.struct(*_FIELDS).alias("fields"),
         )
     )
-    kinds = materialize(
-        records.groupBy("name", "kind", "fields").agg(_first_three("person").alias("persons"))
-    )
-    others = kinds.select(F.col("name").alias("other"), F.col("fields").alias("theirs"), "persons")
-    asking = spread_join(kinds.drop("persons"), _close_names(records), ["name"])
-    matches = (
-        spread_join(materialize(asking), others, ["other"])
-        .where(_consistent(F.col("fields"), F.col("theirs")))
-        .select("kind", F.explode("persons").alias("person"))
-        .groupBy("kind")
-        .agg(_first_three("person").alias("matches"))
-        .where(F.size("matches") > 1)
-    )
-    return (
-        spread_join(records, matches, ["kind"])
+    close = close.where((F.col("shared") >= MOSTLY_SHARED) & ~F.col("like_relatives"))
+    return store(
+        spread_join(records.select("place", "person", "kind"), _matches(records, close), ["kind"])
         .select("place", "person", F.explode("matches").alias("match"))
         .where(F.col("match") != F.col("person"))
         .groupBy("place", "person")
@@ -149,75 +201,90 @@ def _only_pairs(colleagues: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
+def _matches(records: DataFrame, close: DataFrame) -> DataFrame:
+    """For each ``kind`` that fits several persons, up to three of them as ``matches``.
+
+    Any three show that a person has rivals, so a kind that finds them under its own name doesn't
+    go on to the close names.
+    """
+    kinds = store(
+        records.groupBy("name", "kind", "fields").agg(_first_three("person").alias("persons"))
+    )
+    others = kinds.select(F.col("name").alias("other"), F.col("fields").alias("theirs"), "persons")
+
+    def fitting(asking: DataFrame) -> DataFrame:
+        pairs = spread_join(asking.select("kind", "fields", "other"), others, ["other"])
+        return pairs.where(_consistent(F.col("fields"), F.col("theirs"))).select("kind", "persons")
+
+    def per_kind(fits: DataFrame) -> DataFrame:
+        persons = fits.select("kind", F.explode("persons").alias("person"))
+        return persons.groupBy("kind").agg(_first_three("person").alias("matches"))
+
+    namesakes = store(per_kind(fitting(kinds.withColumn("other", F.col("name")))))
+    undecided = store(kinds.join(namesakes.where(F.size("matches") == 3), "kind", "left_anti"))
+    asking = spread_join(undecided, close, ["name"]).select("kind", "fields", "other")
+    return store(per_kind(fitting(store(asking)).union(namesakes)).where(F.size("matches") > 1))
+
+
 def _first_three(person: str) -> Column:
     """Enough persons to tell whether one of them has no match, one, or several."""
     return F.slice(F.sort_array(F.collect_set(person)), 1, 3)
 
 
-def _close_names(records: DataFrame) -> DataFrame:
-    """Each ``name`` with itself and with every ``other`` name at its place that is close to it."""
-    sides = (
-        F.struct(
-            F.xxhash64("place", F.lit(shared), shared).alias("block"), F.col(compared).alias("word")
+@stores_result
+def _sought_by_initials(staff: DataFrame) -> DataFrame:
+    """The abbreviated names under which each record with an initial looks for a colleague.
+
+    A ``fit`` is a ``name`` with the profile, if that must agree too. The same profile fits best,
+    also with a misspelled surname, and so has the lower ``rank``.
+    """
+    staff = staff.withColumn("block", F.xxhash64("place", F.substring("first", 1, 1), "profile"))
+    staff = staff.withColumn("word", F.col("last"))
+    initials = staff.where(_is_initial(F.col("first")))
+    asked = initials.select("block").distinct()
+    surnames = spread_join(staff.select("block", "word"), asked, ["block"], "left_semi")
+    misspelled = spread_join(initials, close_words(surnames), ["block", "word"])
+
+    def option(rank: int, last: str, *agreeing: str) -> Column:
+        return F.struct(
+            F.lit(rank).alias("rank"),
+            _abbreviated("place", last=last).alias("name"),
+            _abbreviated("place", *agreeing, last=last).alias("fit"),
         )
-        for shared, compared in (("last", "first"), ("first", "last"))
-    )
-    names = records.select("name", "place", *_NAME).distinct()
-    keyed = (
-        names.select(F.struct("name", *_NAME).alias("a"), F.inline(F.array(*sides)))
-        .withColumn("pattern", F.explode(spellings(F.col("word"), F.lit(MOSTLY_SHARED))))
-        .select("a", F.xxhash64("block", "pattern").alias("key"))
-    )
-    return (
-        keyed.join(keyed.withColumnRenamed("a", "b"), "key")
-        .where((F.col("a.name") != F.col("b.name")) & _close(F.col("a"), F.col("b")))
-        .select("a.name", F.col("b.name").alias("other"))
-        .distinct()
-        .union(names.select("name", "name"))
-    )
 
+    exact = F.inline(F.array(option(0, "last", "profile"), option(2, "last")))
+    near = F.inline(F.array(option(1, "other", "profile")))
+    misspelled = misspelled.where("shared >= least_shared")
+    return store(initials.select("node", exact).union(misspelled.select("node", near)))
 
-def _initials(staff: DataFrame) -> DataFrame:
-    """Candidates for rule 3. The same profile fits best, also with a misspelled surname."""
-    blocks = (
-        F.xxhash64("place", F.substring("first", 1, 1), shared) for shared in ("profile", "last")
-    )
-    blocked = staff.select("*", F.posexplode(F.array(*blocks)).alias("level", "block"))
-    initials = blocked.where(_is_initial(F.col("first")))
-    full_names = blocked.where(~_is_initial(F.col("first")))
-    asked = initials.select("block").distinct()
-    full_names = spread_join(full_names, asked, ["block"], "left_semi")
 
-    tolerance = F.when(F.col("level") == 0, F.col("least_shared"))
-    pattern = F.explode(spellings(F.col("last"), tolerance))
-    lowest = F.min(F.struct("first", "npi", "node"))
+def _initials(people: DataFrame, sought: DataFrame) -> DataFrame:
+    """Rule 3."""
+    fit = F.explode(F.array(_abbreviated("place", "profile"), _abbreviated("place")))
+    full_names = _staff(people).where(~_is_initial(F.col("first")))
+    full_names = full_names.select("first", "npi", "node", fit.alias("fit"))
     fits = (
-        full_names.withColumn("pattern", pattern)
-        .groupBy("block", "pattern")
-        .agg(lowest.alias("lowest"), F.max("first").alias("highest"))
+        spread_join(full_names, sought.select("fit").distinct(), ["fit"], "left_semi")
+        .groupBy("fit")
+        .agg(
+            F.min(F.struct("first", "npi", "node")).alias("lowest"), F.max("first").alias("highest")
+        )
     )
-    return (
-        spread_join(initials.withColumn("pattern", pattern), fits, ["block", "pattern"])
-        .groupBy("node", "level", (F.col("pattern") != F.col("last")).alias("misspelled"))
+    candidates = store(
+        spread_join(sought, fits, ["fit"])
+        .groupBy("node", "rank")
         .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
         .groupBy(F.col("node").alias("src"))
-        .agg(F.min(F.struct("level", "misspelled", "lowest", "highest")).alias("best"))
+        .agg(F.min(F.struct("rank", "lowest", "highest")).alias("best"))
         .where(F.col("best.lowest.first") == F.col("best.highest"))
         .select("src", F.col("best.lowest.node").alias("dst"))
     )
-
-
-def _close(a: Column, b: Column) -> Column:
-    """Whether two records' names are as close as rule 2 asks."""
-
-    def one_error(name: str) -> Column:
-        return F.arrays_overlap(*(spellings(side[name], F.lit(MOSTLY_SHARED)) for side in (a, b)))
-
-    ours, theirs = a["first"], b["first"]
-    changed_letter = (F.length(ours) == F.length(theirs)) & (F.levenshtein(ours, theirs) == 1)
-    return ((ours == theirs) & one_error("last")) | (
-        (a["last"] == b["last"]) & one_error("first") & ~changed_letter
-    )
+    for end in ("src", "dst"):
+        records = people.select(F.col("node").alias(end), F.struct(*_FIELDS).alias(f"{end}_record"))
+        candidates = candidates.join(records, end)
+    confirmed = candidates.where(_consistent(F.col("src_record"), F.col("dst_record")))
+    return store(confirmed.select("src", "dst"))
 
 
 def _consistent(a: Column, b: Column) -> Column:

@@ -3,16 +3,23 @@
 import random
 import re
 from collections import Counter
-from itertools import cycle
+from contextlib import suppress
+from itertools import cycle, product
+from pathlib import Path
+from string import ascii_uppercase
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from carecensus.distributed import spelling
 from carecensus.functions.addresses import normalized_address
 from carecensus.plans import inputs_sql as sql
 from carecensus.plans import linkage
 from carecensus.schema import ADDRESS_COLUMNS
+from carecensus.session import session_conf
 from carecensus.sources.output import Output
+from carecensus.sources.workspace import shared_dir
 from tests.support import (
     assert_same_rows,
     groups_of,
@@ -181,6 +188,48 @@ def test_copies_with_another_credential_are_found_at_the_head_office(spark, samp
     assert sum(f"x{npi}" in npis for npis in persons for npi in npis) >= 0.95 * 60
 
 
+@pytest.mark.parametrize("least_shared", [0.0, spelling.MOSTLY_SHARED])
+def test_close_words_are_those_that_share_a_pattern(spark, least_shared):
+    words = ["".join(letters) for size in range(1, 6) for letters in product("ABЖ", repeat=size)]
+    mentions = spark.createDataFrame([*product([0, 0], words), (1, "AB")], "block int, word string")
+    patterns = spelling.spellings(F.col("word"), F.lit(least_shared))
+    keyed = mentions.withColumn("pattern", F.explode(patterns))
+    pairs = keyed.join(keyed.withColumnRenamed("word", "other"), ["block", "pattern"])
+    expected = pairs.where("word != other").select("block", "word", "other").distinct()
+    found = spelling.close_words(mentions).where(F.col("shared") >= least_shared)
+    assert rows(found.select(expected.columns)) == rows(expected)
+
+
+def test_resolving_people_takes_little_disk_for_each_record(spark, tmp_path, monkeypatch):
+    rng = random.Random(0)
+    names = [["".join(rng.choices(ascii_uppercase, k=9)) for _ in "fl"] for _ in range(10_000)]
+    registry = [
+        person(n, *name, f"{n % 50} ELM ST", phone=f"01000000{n % 50:02}")
+        for n, name in enumerate(names)
+    ]
+    data = write_tables(tmp_path, providers=[*registry, registry[7] | {"npi": "copy"}])
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(shared_dir(spark).removeprefix("file:")), *map(Path, blocks.localDirsString())]
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for path in (path for folder in folders for path in folder.rglob("*.*")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    earlier, used, write = files(), [], DataFrameWriter.parquet
+
+    def write_and_measure(writer, path):
+        write(writer, path)
+        used.append(sum(size for path, size in files().items() if path not in earlier))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert persons_found(spark, data) == {frozenset({"7", "copy"})}
+    assert max(used) < 400 * len(registry)
+
+
 DISGUISES = {
     "same": lambda first, last: (first, last.title()),
     "initial": lambda first, last: (f"{first[0]}.", last),
