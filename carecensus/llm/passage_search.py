@@ -2,8 +2,13 @@
 
 A passage may lack only a few of its tokens in a match, so a match has one of any set of one more
 than that. The rarest such set is looked up, and no holder is left out.
+
+Most holders of a token have little else of the passage. So a token is looked up with a ``sketch``,
+in which each token of the passages that ask for it has set a bit, and a holder's excerpt leaves its
+task only if enough of its tokens find their bit set.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,20 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecensus.distributed.joins import spread_join
-from carecensus.llm.arrays import as_lists, flatten, offsets, owners, pack, ranges
+from carecensus.llm.arrays import as_lists, flatten, offsets, owners, pack, ranges, unpack
 from carecensus.llm.passage_alignment import TRIMS, align_tiles
 from carecensus.llm.passage_matching import PassageMatching
 from carecensus.llm.runtime import SLICE_ROWS, Batches, map_batches, store
 from carecensus.llm.tiles import all_tiles
 from carecensus.sources.workspace import stores_result
 
-_ASKING = "doc_id long, text_hash long, first long, passage binary, probes array<long>"
+_ASKING = (
+    "doc_id long, text_hash long, first long, passage binary, probes array<long>, "
+    "sketch array<long>"
+)
 
 # The passages and the stretches of one token are spread over tasks in blocks of this many bytes.
 _BLOCK_BYTES = 2 << 20
 
 _COUNT_RANGE = 1 << 32
 
+# A sketch has so many bits for each token of a passage, which leaves most of them unset.
+_BITS_PER_TOKEN = 5
+
 
 def known_token(offset: Column, holders: Column) -> Column:
     """An element of ``known``. One number is much cheaper to collect than a pair of them."""
@@ -42,6 +53,29 @@ def asking_passages(regions: DataFrame, matching: PassageMatching) -> DataFrame:
     return map_batches(regions, partial(_ask, matching), _ASKING)
 
 
+def probe_sketches(asking: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Each ``token`` to look up, with the united ``sketch`` of the passages that ask for it."""
+    parts = (F.bit_or(F.col("sketch")[n]) for n in range(_sketch_bits(matching) // 64))
+    probes = asking.select(F.explode("probes").alias("token"), "sketch")
+    return probes.groupBy("token").agg(F.array(*parts).alias("sketch"))
+
+
+def promising_excerpts(matching: PassageMatching, batches: Batches) -> Batches:
+    """The wanted excerpts in which some window has enough tokens of their ``sketch``.
+
+    No match is lost: every token that a window shares with a passage is in the sketch.
+    """
+    width, bits = matching.width, _sketch_bits(matching)
+    for batch in matching.excerpts(batches):
+        tokens, bounds = unpack(batch["excerpt"], np.uint32)
+        sketches = np.unpackbits(batch["sketch"].flatten().to_numpy().view(np.uint8))
+        so_far = offsets(sketches[owners(bounds) * bits + tokens % bits])
+        windows = np.diff(bounds) - width + 1
+        starts = ranges(bounds[:-1], windows)
+        most = np.maximum.reduceat(so_far[starts + width] - so_far[starts], offsets(windows)[:-1])
+        yield batch.filter(most >= matching.needed)
+
+
 @stores_result
 def match_variants(asking: DataFrame, variants: DataFrame, matching: PassageMatching) -> DataFrame:
     """The spans that match an earlier ``(token, excerpt, centres, source)``, with the first source.
@@ -100,18 +134,29 @@ def _ask(matching: PassageMatching, batches: Batches) -> Batches:
             outside = (within == 0) | (within != within[:, [width // 2]])
             rarer = (held * outside).sum(axis=1) < (held * rarest).sum(axis=1)
             probed = np.where(rarer[:, None], outside, rarest) & (held > 0)
-            passages = pack(own.astype(np.uint32).ravel(), np.arange(len(row) + 1) * width)
+            passages = own.astype(np.uint32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
                     "text_hash": batch["text_hash"].take(row),
                     "first": first,
-                    "passage": passages,
+                    "passage": pack(passages.ravel(), np.arange(len(row) + 1) * width),
                     "probes": as_lists(own[probed], offsets(probed.sum(axis=1))),
+                    "sketch": _sketches(passages, _sketch_bits(matching)),
                 }
             ).filter(probed.any(axis=1))
 
 
+def _sketch_bits(matching: PassageMatching) -> int:
+    return 64 * math.ceil(matching.width * _BITS_PER_TOKEN / 64)
+
+
+def _sketches(passages: np.ndarray, bits: int) -> pa.Array:
+    flags = np.zeros((len(passages), bits), bool)
+    np.put_along_axis(flags, passages % bits, True, 1)
+    return as_lists(np.packbits(flags).view(np.int64), np.arange(len(flags) + 1) * (bits // 64))
+
+
 def _span_numbers(batch: pa.RecordBatch, bounds: np.ndarray, matching: PassageMatching):
     """For each token of the regions, a number for the span that has all its words, or 0."""
     spans, span_bounds = flatten(batch["spans"])

@@ -12,18 +12,27 @@ still uncut is searched for among all distinct earlier variants. A near repeat c
 none of its min-hashes equals its source's, whatever other documents hold.
 """
 
-from functools import partial
+import math
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecensus.distributed.joins import spread_join
+from carecensus.distributed.joins import should_broadcast, spread_join
 from carecensus.llm.arrays import flatten, ranges
 from carecensus.llm.passage_matching import PassageMatching
-from carecensus.llm.passage_search import asking_passages, known_token, match_variants
+from carecensus.llm.passage_search import (
+    asking_passages,
+    known_token,
+    match_variants,
+    probe_sketches,
+    promising_excerpts,
+)
 from carecensus.llm.runtime import (
+    Batches,
     attach,
     batch_function,
     id_and_text,
@@ -33,7 +42,7 @@ from carecensus.llm.runtime import (
     valid_text,
 )
 from carecensus.llm.words import Words
-from carecensus.sources.workspace import release, stores_result
+from carecensus.sources.workspace import input_bytes, release, stores_result
 
 _WINDOWS = (
     "min_hash long, function int, doc_id long, centre int, before int, starts int, "
@@ -57,6 +66,11 @@ _SECTION_WORDS = 256
 # So many of a matching passage's tokens must show when regions are screened.
 _SCREENED_TOKENS = 4
 
+# Tokens take a few times more disk in a shuffle than when stored, so they are shuffled in passes:
+# one for so many stored bytes, but no more than it takes to keep a pass below the stored size.
+_PASS_BYTES = 128 << 20
+_MOST_PASSES = 4
+
 
 def cut_repeated_passages(
     docs: DataFrame, matching: PassageMatching = PassageMatching()
@@ -124,8 +138,8 @@ def _with_near_repeats(
 ) -> DataFrame:
     """Add the matches of the regions' uncovered passages, with whichever earlier document."""
     held = regions.select("doc_id", "start", _tokens()).withColumn("at", F.expr("start + offset"))
-    first_place = F.min_by("at", "doc_id").alias("at")
-    firsts = store(_first_holders(held, "token", first_place, F.count("*").alias("holders")))
+    details = F.min_by("at", "doc_id").alias("at"), F.count("*").alias("holders")
+    firsts = _in_passes(lambda share: _first_holders(share, "token", *details), held)
     unsettled = _with_known(regions.where(F.array_contains("asking", True)), firsts, matching)
 
     # The first holders of its rarest tokens mostly settle a passage, so few meet all the others.
@@ -136,7 +150,7 @@ def _with_near_repeats(
             break
         variants = _variants(texts, holders.select("token", "source", "at"), asking, matching)
         matches = matches.union(match_variants(asking, variants, matching))
-        release(asking)
+        release(asking, variants)
     return matches
 
 
@@ -144,20 +158,38 @@ def _tokens() -> Column:
     return F.posexplode("tokens").alias("offset", "token")
 
 
+def _in_passes(step: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    """Apply a step to one share of the tables' tokens at a time, freeing each share's shuffles."""
+    passes = min(math.ceil(input_bytes(tables[0]) / _PASS_BYTES), _MOST_PASSES)
+    if passes <= 1:
+        return store(step(*tables))
+    shares = (F.pmod("token", F.lit(passes)) == n for n in range(passes))
+    results = [store(step(*(table.where(share) for table in tables))) for share in shares]
+    return reduce(lambda so_far, result: so_far.union(result), results)
+
+
 @stores_result
 def _with_known(regions: DataFrame, firsts: DataFrame, matching: PassageMatching) -> DataFrame:
     """The regions with enough tokens ``known`` from earlier documents for a match."""
     regions = _screened(regions, firsts, matching)
     known = (
-        spread_join(regions.select(*_TEXT, "start", _tokens()), firsts.drop("at"), ["token"])
-        .where("source < doc_id")
+        _in_passes(_known, regions.select(*_TEXT, "start", _tokens()), firsts.drop("at"))
         .groupBy(*_TEXT, "start")
-        .agg(F.collect_set(known_token(F.col("offset"), F.col("holders"))).alias("known"))
+        .agg(F.flatten(F.collect_list("known")).alias("known"))
         .where(F.size("known") >= matching.needed)
     )
     return store(regions.join(known, [*_TEXT, "start"]))
 
 
+def _known(tokens: DataFrame, firsts: DataFrame) -> DataFrame:
+    return (
+        spread_join(tokens, firsts, ["token"])
+        .where("source < doc_id")
+        .groupBy(*_TEXT, "start")
+        .agg(F.collect_set(known_token(F.col("offset"), F.col("holders"))).alias("known"))
+    )
+
+
 def _screened(regions: DataFrame, firsts: DataFrame, matching: PassageMatching) -> DataFrame:
     """The regions that can hold a match, judged by every few tokens so that less is shuffled.
 
@@ -176,43 +208,49 @@ def _screened(regions: DataFrame, firsts: DataFrame, matching: PassageMatching)
     return store(attach(regions, hopeful.drop("count"), ["doc_id", "start"], "left_semi"))
 
 
+@stores_result
 def _variants(
     texts: DataFrame, holders: DataFrame, asking: DataFrame, matching: PassageMatching
 ) -> DataFrame:
-    """The excerpts around each token that is looked up.
+    """The excerpts around each token that is looked up, as far as they can hold a match.
 
     ``centres`` are the places of the token in an excerpt, counted from the first of them.
     """
-    probes = asking.select(F.explode("probes").alias("token")).distinct()
-    sections = (
-        attach(holders, probes, ["token"], "left_semi")
-        .groupBy("token", "source", F.floor(F.col("at") / _SECTION_WORDS))
-        .agg(F.min("at").alias("low"), F.sort_array(F.collect_set("at")).alias("places"))
+    probes = store(probe_sketches(asking, matching))
+    if should_broadcast(probes, holders):
+        probed = holders.join(F.broadcast(probes), "token")
+    else:
+        probed = _in_passes(partial(spread_join, on=["token"]), holders, probes)
+    section = F.floor(F.col("at") / _SECTION_WORDS)
+    sections = probed.groupBy("token", "sketch", "source", section).agg(
+        F.min("at").alias("low"), F.sort_array(F.collect_set("at")).alias("places")
     )
     places = sections.select(
         "token",
+        "sketch",
         "source",
         (F.col("low") - matching.width + 1).cast("int").alias("source_first"),
         (F.array_max("places") - F.col("low") + matching.width).cast("int").alias("starts"),
         F.transform("places", lambda at: (at - F.col("low")).cast("int")).alias("centres"),
     )
-    return _excerpts(texts, places, matching)
+    return store(_excerpts(texts, places, partial(promising_excerpts, matching)).drop("sketch"))
 
 
 def _with_excerpts(texts: DataFrame, places: DataFrame, matching: PassageMatching) -> DataFrame:
     """Bring each row its source's excerpt, which is cut once however many ask for it."""
     place = ["source", "source_first", "starts"]
-    return spread_join(places, _excerpts(texts, places.select(place), matching).distinct(), place)
+    excerpts = _excerpts(texts, places.select(place), matching.excerpts)
+    return spread_join(places, store(excerpts.distinct()), place)
 
 
-def _excerpts(texts: DataFrame, places: DataFrame, matching: PassageMatching) -> DataFrame:
+def _excerpts(texts: DataFrame, places: DataFrame, cut: Callable[[Batches], Batches]) -> DataFrame:
     """The distinct places, each with its ``excerpt`` from every text of its source."""
     details = places.drop("source")
-    wanted = places.groupBy(F.col("source").alias("doc_id")).agg(
-        F.collect_set(F.struct(*details.columns)).alias("wanted")
-    )
+    per_source = places.groupBy(F.col("source").alias("doc_id"))
+    wanted = store(per_source.agg(F.collect_set(F.struct(*details.columns)).alias("wanted")))
+    sources = attach(texts, wanted.select("doc_id"), ["doc_id"], "left_semi")
     schema = ", ".join([*map(" ".join, details.dtypes), "source long", "excerpt binary"])
-    return map_batches(attach(texts, wanted, ["doc_id"], "inner"), matching.excerpts, schema)
+    return map_batches(sources.join(wanted, "doc_id"), cut, schema)
 
 
 @stores_result

@@ -13,6 +13,8 @@ from carecensus.llm.compact_windows import compact_windows
 from carecensus.llm.passage_alignment import first_sources
 from carecensus.llm.passage_matching import PassageMatching
 from carecensus.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
+from carecensus.session import session_conf
+from carecensus.settings import SMALL_INPUT_BYTES
 from tests.llm.corpus import frame_of, prose, reworded, shingles_of, words_of
 from tests.support import read_rows, rows
 
@@ -149,6 +151,28 @@ def test_a_run_of_one_word_is_searched_as_one_excerpt(spark, monkeypatch, small_
     assert max(searched) == len(runs)
 
 
+def test_holders_of_half_a_passage_send_no_excerpts(spark, monkeypatch):
+    words = prose(50, "halves").split()
+    parts = [words[:28], words[22:]] * 20 + [words, [*words[:25], "changed", *words[26:]]]
+    docs = frame_of(spark, [embedded(" ".join(part), n) for n, part in enumerate(parts)])
+    senders = set()
+
+    def match_and_note(asking, variants, matching):
+        senders.update(row.source for row in variants.collect())
+        return passage_search.match_variants(asking, variants, matching)
+
+    monkeypatch.setattr(substring_dedup, "match_variants", match_and_note)
+    with session_conf(spark, {SMALL_INPUT_BYTES.key: "0"}):
+        shorter = cut_repeated_passages(docs).where("n_removed_words > 0")
+    assert rows(shorter.select("doc_id", "removed_spans", "source_ids")) == [(41, [(30, 80)], [40])]
+    assert senders == {40, 41}
+
+
+def test_near_repeats_are_found_when_tokens_are_shuffled_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_PASS_BYTES", 1)
+    test_near_repeats_are_found_although_earlier_documents_hold_parts(spark)
+
+
 _TOKENS = st.lists(st.integers(1, 4), min_size=16, max_size=16)
 
 
