registry_change_log: shuffle records as lines of text

Symptom: registry_change_log wrote and read 137 MB of shuffle for 48 MB of input.
Evidence: 105 MB of it was the snapshot on its way to the join, each row an array with an eight-byte slot for each of 24 columns, null or not, and padded texts.
Fix: Both sides travel as one lossless tab-separated line. Unchanged records are dropped before they are split, and only differing fields are read back. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 359 -> 352 s, shuffle 1.41 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 256 -> 222 MB; at 6 GB of input CPU 999 -> 1041 s, shuffle 8.31 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 352 -> 292 s, shuffle 1.39 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 256 -> 239 MB.

@@ -15,6 +15,7 @@ from carecensus.distributed.sequences import Sequences
 from carecensus.functions.addresses import address
 from carecensus.functions.codes import is_physician
 from carecensus.functions.dates import parse_date
+from carecensus.functions.tab_lines import NULL_FIELD, field_value, split_line, to_line
 from carecensus.schema import PROVIDER_COLUMNS
 
 _VERSIONS = Sequences(["npi"], "version")
@@ -70,21 +71,28 @@ def superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def change_log(providers: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per provider and column whose current value differs from the snapshot's."""
-    values = F.array(*columns)
-    current = latest_updates(updates.withColumn("new", values), ["new"])
-    position = F.col("position")
+    """One row per provider and column whose current value differs from the snapshot's.
+
+    The whole snapshot is shuffled to meet the feed, so records travel as lines of text, and only
+    the fields that differ are read back.
+    """
+    record = to_line(columns)
+    current = latest_updates(updates.withColumn("new", record), ["new"])
+    old, new, position = F.col("old"), F.col("new"), F.col("position")
+    old_field, new_field = F.coalesce(old[position], F.lit(NULL_FIELD)), F.col("new_field")
     return (
-        current.join(providers.select("npi", values.alias("old")), "npi", "left")
-        .select("npi", "old", F.posexplode("new").alias("position", "new_value"))
+        current.join(providers.select("npi", record.alias("old")), "npi", "left")
+        .where(~old.eqNullSafe(new))
+        .withColumn("old", split_line(old))
+        .select("npi", "old", F.posexplode(split_line(new)).alias("position", "new_field"))
+        .where(old_field != new_field)
         .select(
             "npi",
             F.lit(list(columns))[position].alias("column_name"),
-            F.col("old")[position].alias("old_value"),
-            "new_value",
-            F.col("old").isNull().alias("is_new"),
+            field_value(old_field).alias("old_value"),
+            field_value(new_field).alias("new_value"),
+            old.isNull().alias("is_new"),
         )
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from carecensus import settings
 from carecensus.schema import CODE_COLUMNS, TABLE_SCHEMAS
+from carecensus.session import session_conf
 
 # Makes small data take the paths of large data: nothing is broadcast, and keys run hot.
 AS_IF_LARGE = {
@@ -128,6 +129,19 @@ def physical_plan(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled(frame: DataFrame, metric: str) -> int:
+    """Run a frame without automatic broadcasts, and sum a metric over its shuffles."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_conf(frame.sparkSession, conf):
+        frame.collect()
+        return total(frame._jdf.queryExecution().executedPlan())
+
+
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     """The groups that chains of ``(a, b)`` links connect."""
     group_of = {}
