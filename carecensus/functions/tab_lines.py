@@ -24,6 +24,12 @@ def to_line(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *(_to_field(F.col(column)) for column in columns))
 
 
+def from_line(line: Column, columns: Sequence[str]) -> list[Column]:
+    """The columns that :func:`to_line` made a line of."""
+    fields = split_line(line)
+    return [field_value(fields[position]).alias(name) for position, name in enumerate(columns)]
+
+
 def split_line(line: Column) -> Column:
     """The fields of a line, which can be compared as they are or read with :func:`field_value`."""
     return F.split(F.decode(line.cast("binary"), _BYTEWISE), "\t")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carecensus.distributed.joins import HotKeys, lookup_join, spread_join
 from carecensus.functions.addresses import SIZE_BANDS, address, normalized_address, size_band
 from carecensus.functions.dates import parse_date
+from carecensus.functions.tab_lines import from_line, to_line
 from carecensus.operators.taxonomy import look_up_codes, with_codes
 from carecensus.schema import ADDRESS_COLUMNS
 from carecensus.sources.workspace import materialize
@@ -144,25 +145,35 @@ def city_concentration(practices: DataFrame) -> DataFrame:
     )
 
 
-def classification_holders(physicians: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def classification_holders(
+    physicians: DataFrame, taxonomy: DataFrame, *, by_line: bool = False
+) -> DataFrame:
     """Practices with ``practice_size`` and ``holders``, a map from classification to physicians.
 
     Physicians are counted before the map is built, so it has at most one entry per classification
     however large the practice.
+
+    ``by_line`` groups on the address as one line of text, which shuffles less. It gives the same
+    practices in another order, and that would alter what a seeded model draws from them.
     """
+    key = fields = ADDRESS_COLUMNS
+    if by_line:
+        physicians = physicians.withColumn("line", to_line(ADDRESS_COLUMNS))
+        key, fields = ["line"], from_line(F.col("line"), ADDRESS_COLUMNS)
     entry = F.when(F.col("classification").isNotNull(), F.struct("classification", "holders"))
     return (
         look_up_codes(with_codes(physicians), taxonomy)
-        .groupBy(*ADDRESS_COLUMNS, "classification")
+        .groupBy(*key, "classification")
         .agg(
             F.count_if("is_holding").alias("holders"),
             F.count_if(F.col("slot") == 1).alias("physicians"),
         )
-        .groupBy(*ADDRESS_COLUMNS)
+        .groupBy(*key)
         .agg(
             F.sum("physicians").alias("practice_size"),
             F.map_from_entries(F.collect_list(entry)).alias("holders"),
         )
+        .select(*fields, "practice_size", "holders")
     )
 
 

@@ -40,7 +40,8 @@ def physician_practice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def practice_specialty_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell single-specialty from multi-specialty groups, and name each one's leading specialty."""
     physicians, taxonomy = read_physicians_and_taxonomy(spark, data_dir)
-    return practices.specialty_mix(practices.classification_holders(physicians, taxonomy))
+    holders = practices.classification_holders(physicians, taxonomy, by_line=True)
+    return practices.specialty_mix(holders)
 
 
 def city_practice_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
